@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 AMOUNT = "decimal(28,4)"
 TOTAL = "decimal(38,4)"
 
 
-def or_zero(amount: Column | str) -> Column:
-    """The amount as a total, with 0 in place of null."""
-    return F.coalesce(amount, F.expr(f"CAST(0 AS {TOTAL})"))
+def sum_or_zero(amount: str, where: str = "true") -> str:
+    """SQL for the sum over the rows that satisfy ``where``; 0 if there is nothing to sum."""
+    return f"coalesce(sum(if({where}, {amount}, NULL)), CAST(0 AS {TOTAL}))"
 
 
-def sum_or_zero(amount: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: the sum over the rows that satisfy ``where``; 0 if there is nothing to sum."""
-    value = F.col(amount) if isinstance(amount, str) else amount
-    return or_zero(F.sum(value if where is None else F.when(where, value)))
+def ratio(part: str, whole: str) -> str:
+    """SQL for ``part / whole``, null if ``whole`` is 0. Decimal division would cut digits."""
+    return f"try_divide(double({part}), double({whole}))"
 
 
-def ratio(part: Column, whole: Column) -> Column:
-    """``part / whole`` as a double, null if ``whole`` is 0. Decimal division would cut digits."""
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+def twice_median(amounts: str) -> str:
+    """SQL for twice the median of a sorted array, null if it is empty. Halving would cut digits."""
+    size = f"array_size({amounts})"
+    return f"(get({amounts}, int(({size} - 1) DIV 2)) + get({amounts}, int({size} DIV 2)))"

@@ -1,4 +1,4 @@
-"""Column names that come from data, made safe for use in expressions."""
+"""Names and text that come from data or arguments, made safe for use in SQL."""
 
 from __future__ import annotations
 
@@ -6,3 +6,8 @@ from __future__ import annotations
 def quoted(name: str) -> str:
     """Quote a name, so that dots, spaces and back ticks in it are not read as syntax."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """A string literal. The dollar sign is escaped because Spark substitutes ``${name}``."""
+    return "'" + text.translate({ord(char): f"\\u{ord(char):04x}" for char in "\\'$"}) + "'"

@@ -21,11 +21,11 @@ WHITE_SPACE = (
 )
 
 _NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_DATE = r"^\d\d\d\d-\d\d-\d\d\z"
 
-# Nearly all values are spelt like this and can be cast as they are, several times faster.
-_PLAIN_INTEGER = r"^[0-9]++\z"
-_PLAIN_AMOUNT = r"^-?[0-9]++\.?[0-9]*+\z"
+# Nearly all values are spelt like this. They need no stripping, and parse several times faster.
+_PLAIN_INTEGER = r"^\d++\z"
+_PLAIN_AMOUNT = r"^-?\d[\d,]*+\.?\d*+\z"
 
 
 def strip_text(column: str) -> Column:
@@ -42,7 +42,8 @@ def parse_amount(column: str) -> Column:
     raw = quoted(column)
     text = f"replace({_stripped(raw)}, ',', '')"
     return F.expr(
-        f"""CASE WHEN {raw} RLIKE r'{_PLAIN_AMOUNT}' THEN try_cast({raw} AS {AMOUNT})
+        f"""CASE WHEN {raw} RLIKE r'{_PLAIN_AMOUNT}'
+                 THEN try_cast(replace({raw}, ',', '') AS {AMOUNT})
                  WHEN {text} RLIKE r'{_NUMBER}' THEN {_to_decimal(text, AMOUNT)} END"""
     )
 
@@ -63,7 +64,8 @@ def parse_whole_number(column: str) -> Column:
 def parse_date(column: str) -> Column:
     """Read a real calendar day that is written exactly as ``yyyy-MM-dd``."""
     text = quoted(column)
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast({text} AS date) END")
+    is_iso = f"{text} RLIKE r'{_ISO_DATE}' AND {text} >= '0001'"
+    return F.expr(f"CASE WHEN {is_iso} THEN try_cast({text} AS date) END")
 
 
 def _stripped(text: str) -> str:

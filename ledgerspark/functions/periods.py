@@ -1,11 +1,9 @@
-"""Months, fiscal quarters and the labels that reports show for them."""
+"""Months, fiscal quarters and the labels that reports show for them.
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Each function takes SQL expressions and returns one, so that it serves DataFrames and views alike.
+"""
 
-from ledgerspark.functions.names import quoted
+from __future__ import annotations
 
 # The fiscal year starts in October.
 FISCAL_START_MONTH = 10
@@ -13,40 +11,39 @@ FISCAL_START_MONTH = 10
 _SECONDS_PER_DAY = 86_400
 
 
-def month_start(date: str) -> Column:
+def month_start(date: str) -> str:
     """The first day of the date's month, as a date."""
-    return F.trunc(date, "month")
+    return f"trunc({date}, 'month')"
 
 
-def month_number(date: str) -> Column:
+def month_number(date: str) -> str:
     """A count of months in which neighbouring months differ by 1, also across New Year."""
-    return F.expr(f"year({quoted(date)}) * 12 + month({quoted(date)}) - 1")
+    return f"(year({date}) * 12 + month({date}) - 1)"
 
 
-def fiscal_quarter(date: str, start_month: int = FISCAL_START_MONTH) -> Column:
+def fiscal_quarter(date: str, start_month: int = FISCAL_START_MONTH) -> str:
     """The quarter, 1 to 4, of a fiscal year that starts in ``start_month``."""
     if not 1 <= start_month <= 12:
         raise ValueError(f"start_month must lie in 1 to 12, not {start_month}")
-    return F.expr(f"int(pmod(month({quoted(date)}) - {start_month}, 12) DIV 3 + 1)")
+    return f"int(pmod(month({date}) - {start_month}, 12) DIV 3 + 1)"
 
 
-def utc_date(timestamp: str) -> Column:
+def utc_date(timestamp: str) -> str:
     """The day of a timestamp in UTC, whatever the session's time zone."""
-    days = f"floor(unix_seconds({quoted(timestamp)}) / {_SECONDS_PER_DAY})"
-    return F.expr(f"date_from_unix_date(int({days}))")
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})))"
 
 
-def fiscal_year_label(year: str) -> Column:
+def fiscal_year_label(year: str) -> str:
     """Such as ``FY2024``; null for a null year."""
-    return F.expr(f"concat('FY', string({quoted(year)}))")
+    return f"concat('FY', string({year}))"
 
 
-def fiscal_quarter_label(year: str, date: str, start_month: int | None = None) -> Column:
+def fiscal_quarter_label(year: str, date: str, start_month: int | None = None) -> str:
     """Such as ``FY2024-Q3``. Without a ``start_month`` every period is labelled ``Q1``."""
-    quarter = F.lit(1) if start_month is None else fiscal_quarter(date, start_month)
-    return F.concat(fiscal_year_label(year), F.lit("-Q"), quarter.cast("string"))
+    quarter = "1" if start_month is None else fiscal_quarter(date, start_month)
+    return f"concat({fiscal_year_label(year)}, '-Q', string({quarter}))"
 
 
-def calendar_month_label(date: str) -> Column:
+def calendar_month_label(date: str) -> str:
     """Such as ``September 2024``; null for a null date."""
-    return F.date_format(date, "MMMM yyyy")
+    return f"date_format({date}, 'MMMM yyyy')"

@@ -5,6 +5,7 @@
 * **Silver rows**: the first valid row per agency or line item, across all years.
 * **Entries**: the first valid row per date, fiscal year, category and line. Every period
   survives and only repeats are dropped, so reports are built on these.
+* **Readings**: a cash line's first entry per date, whatever fiscal year it is reported under.
 
 "First" always means the lowest ``arrival_seq``, never the physical order of rows.
 """
@@ -16,9 +17,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.errors import MissingColumnsError
 from ledgerspark.functions.parsing import parse_amount, parse_date, parse_whole_number, strip_text
-from ledgerspark.operators.frames import computed_once, keep_first
-from ledgerspark.statements import ARRIVAL, AUDIT_COLUMNS, FULL_KEY, TYPED_COLUMNS, Statement
+from ledgerspark.operators.frames import computed_once, first_values, keep_first, summarize
+from ledgerspark.statements import (
+    ARRIVAL,
+    AUDIT_COLUMNS,
+    CASH_BALANCE,
+    FULL_KEY,
+    TYPED_COLUMNS,
+    Statement,
+)
 
 PARSERS = {
     "date": parse_date,
@@ -28,9 +37,7 @@ PARSERS = {
     "amount": parse_amount,
 }
 
-
-class MissingColumnsError(ValueError):
-    """A Bronze table lacks a field that cleaning needs."""
+SERIES = ("category", "line")
 
 
 def typed_rows(
@@ -39,37 +46,33 @@ def typed_rows(
     columns: Sequence[str] = TYPED_COLUMNS,
     carry: Sequence[str | Column] = (),
 ) -> DataFrame:
-    """Parse ``columns``, keeping the arrival order, the audit columns and those in ``carry``."""
-    needed = [ARRIVAL, *AUDIT_COLUMNS, *(statement.fields[column] for column in columns)]
+    """Parse the typed columns among ``columns``; keep arrival order, audit columns and ``carry``."""
+    fields = {column: statement.fields[column] for column in TYPED_COLUMNS if column in columns}
     present = set(bronze.columns)
-    if missing := [field for field in needed if field not in present]:
+    if missing := [f for f in (ARRIVAL, *AUDIT_COLUMNS, *fields.values()) if f not in present]:
         raise MissingColumnsError(f"Bronze table {statement.name} lacks {', '.join(missing)}")
-    parsed = {column: PARSERS[column](statement.fields[column]) for column in columns}
+    parsed = {column: PARSERS[column](field) for column, field in fields.items()}
     return bronze.select(computed_once(**parsed), ARRIVAL, *AUDIT_COLUMNS, *carry)
 
 
-def has_values(columns: Sequence[str]) -> Column:
-    """True for a row in which none of ``columns`` is null."""
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns) or "true")
-
-
-def valid_rows(bronze: DataFrame, statement: Statement) -> DataFrame:
-    """The typed rows that have all of the statement's required values."""
-    return typed_rows(bronze, statement).where(has_values(statement.required))
-
-
-def silver_rows(bronze: DataFrame, statement: Statement) -> DataFrame:
-    """The first valid row per short key. Rows are validated first, so a bad row claims no key."""
-    typed = typed_rows(bronze, statement, statement.silver_columns)
-    return keep_first(typed.where(has_values(statement.required)), statement.short_key, ARRIVAL)
+def is_valid(statement: Statement) -> str:
+    """SQL that is true for a typed row with all of the statement's required values."""
+    return f"({' AND '.join(f'{column} IS NOT NULL' for column in statement.required) or 'true'})"
 
 
-ENTRY_REQUIRED = ("date", "fiscal_year", "category", "amount")
+def valid_rows(
+    bronze: DataFrame, statement: Statement, columns: Sequence[str] = TYPED_COLUMNS
+) -> DataFrame:
+    """The typed ``columns`` of the rows that have all required values."""
+    typed = typed_rows(bronze, statement, (*statement.required, *columns))
+    return typed.where(is_valid(statement)).drop(*set(TYPED_COLUMNS).difference(columns))
 
 
-def dated_rows(bronze: DataFrame, statement: Statement) -> DataFrame:
+def dated_rows(
+    bronze: DataFrame, statement: Statement, columns: Sequence[str] = TYPED_COLUMNS
+) -> DataFrame:
     """The valid rows that can be placed in a period: they have a date and a fiscal year."""
-    return typed_rows(bronze, statement).where(has_values(ENTRY_REQUIRED))
+    return valid_rows(bronze, statement.at_stated_grain(), columns)
 
 
 def entries(bronze: DataFrame, statement: Statement) -> DataFrame:
@@ -77,6 +80,42 @@ def entries(bronze: DataFrame, statement: Statement) -> DataFrame:
     return keep_first(dated_rows(bronze, statement), FULL_KEY, ARRIVAL)
 
 
+def readings(cash_bronze: DataFrame) -> DataFrame:
+    """The first dated row per cash line and date, so at most one per line and calendar day."""
+    dated = dated_rows(cash_bronze, CASH_BALANCE).select(*SERIES, "date", "amount", ARRIVAL)
+    return keep_first(dated, (*SERIES, "date"), ARRIVAL)
+
+
+def cleaning_groups(bronze: DataFrame, statement: Statement) -> DataFrame:
+    """The Silver rows, each with the number of Bronze ``rows`` that it stands for.
+
+    One further row, on which ``valid`` is false, counts the rows that lack a required value. They
+    are set aside before deduplication, so a bad row never claims a key.
+    """
+    key = statement.dedup_key
+    typed = typed_rows(bronze, statement, (*statement.silver_columns, *statement.required, *key))
+    valid = is_valid(statement)
+    grouping = [f"{valid} AS valid", *(f"if({valid}, {c}, NULL) AS {c}" for c in key)]
+    values = first_values((column for column in typed.columns if column not in key), ARRIVAL)
+    return summarize(typed, [F.expr(each) for each in grouping], **values, rows="count(*)")
+
+
+def silver_table(groups: DataFrame, statement: Statement) -> DataFrame:
+    """The rows and columns that Silver stores of a statement's ``cleaning_groups``."""
+    kept = groups.where("valid").select(*AUDIT_COLUMNS, *statement.silver_columns)
+    return with_own_names(kept, statement)
+
+
+def raw_fields(bronze: DataFrame) -> list[str]:
+    """The columns of a Bronze table other than its arrival order and audit columns."""
+    return [column for column in bronze.columns if column not in (ARRIVAL, *AUDIT_COLUMNS)]
+
+
 def with_own_names(rows: DataFrame, statement: Statement) -> DataFrame:
     """Rename ``category``, ``line`` and ``amount`` to what the statement calls them."""
     return rows.withColumnsRenamed(dict(statement.names))
+
+
+def with_own_labels(rows: DataFrame, statement: Statement) -> DataFrame:
+    """Rename only ``category`` and ``line``, for reports whose ``amount`` is a sum."""
+    return rows.withColumnsRenamed({column: statement.own_name(column) for column in SERIES})

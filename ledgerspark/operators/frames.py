@@ -5,12 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.functions.names import quoted
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame], *, allow_missing: bool = False) -> DataFrame:
     """Concatenate by column name, keeping repeats; ``allow_missing`` fills gaps with nulls."""
     return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)
@@ -21,26 +29,47 @@ def union_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
+def summarize(rows: DataFrame, keys: Sequence[str | Column], /, **measures: str) -> DataFrame:
+    """Group by ``keys``, and compute one column for each named SQL aggregate."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+
+
 def computed_once(**columns: Column) -> Column:
     """For ``select``: the given columns, each evaluated once per row.
 
     Catalyst copies an expression into every filter on its result, which doubles the cost of
     parsing and can make the generated method too large to compile. It cannot do that to the
-    output of a generator, which is what this returns. Filters on other columns still reach the scan.
+    output of a generator, which is what this returns. Other filters still reach the scan.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
-def first_values(columns: Iterable[str], order: str) -> list[Column]:
-    """Aggregates: each column's value in the group's row with the lowest ``order``."""
-    return [F.expr(f"min_by({quoted(c)}, {quoted(order)}) AS {quoted(c)}") for c in columns]
+def first_values(columns: Iterable[str], order: str) -> dict[str, str]:
+    """For ``summarize``: each column's value in the group's row with the lowest ``order``."""
+    return {quoted(column): f"min_by({quoted(column)}, {order})" for column in columns}
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Per key, the row with the lowest ``order``. Null keys are equal; tied rows must be copies.
+def keep_first(rows: DataFrame, keys: Sequence[str], order: str, /, **measures: str) -> DataFrame:
+    """Per key, the row with the lowest ``order``, followed by any ``measures`` of its group.
 
-    This is an aggregation, not a window: each task reduces a key to one row before the shuffle,
-    so a hot key costs no more than any other, and unused columns are never computed.
+    Null keys are equal, and rows that tie on ``order`` must be copies. This is an aggregation,
+    not a window: each task reduces a key to one row before the shuffle, so a hot key costs no
+    more than any other.
     """
     others = [column for column in rows.columns if column not in keys]
-    return rows.groupBy(*keys).agg(*first_values(others, order)).select(*rows.columns)
+    groups = summarize(rows, keys, **first_values(others, order), **measures)
+    return groups.select(*rows.columns, *measures)
+
+
+def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """One row per key of either table, with each table's first row as ``old_*`` and ``new_*``.
+
+    ``order`` is a column of both that is never null, so it also tells whether a side has the key.
+    Null keys match. One shuffle does the work of two deduplications and a full outer join.
+    """
+    sides, measures = [], {}
+    for side, rows in {"old": old, "new": new}.items():
+        names = {column: f"{side}_{column}" for column in rows.columns if column not in keys}
+        sides.append(rows.withColumnsRenamed(names))
+        measures |= first_values(names.values(), names[order])
+    return summarize(union_all(sides, allow_missing=True), keys, **measures)

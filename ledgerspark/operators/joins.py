@@ -1,14 +1,24 @@
-"""Joins in which null keys can match and one key may hold a large share of the rows."""
+"""Joins in which null keys match and one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.names import quoted
-from ledgerspark.runtime import shuffle_partitions
+
+# A key with more rows than this is split over several tasks.
+ROWS_PER_TASK_SETTING = "spark.ledgerspark.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 1_000_000
+
+# The list of hot keys is broadcast. At 16 bytes per key this keeps it below 2 MB.
+_MAX_HOT_KEYS = 100_000
+
+_BYTES_PER_VALUE = 16
+_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -18,26 +28,73 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size figure for ``rows`` is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    lookup_rows: int | None = None,
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a flat ``lookup`` with few rows per key.
+
+    The lookup is broadcast if its measured size allows; otherwise this is a ``salted_join``.
+    Measuring reads the lookup, so pass a stored table, or an upper bound in ``lookup_rows``.
+    """
+    if fits_broadcast(lookup, lookup_rows):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, spread_by, how)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
+    """A shuffle join that splits each hot key of ``rows`` over as many tasks as its size needs.
 
-    A lookup that is known to be small is broadcast, so pass a stored table where there is one.
-    Otherwise each row gets a salt from its ``spread_by`` columns, which must vary within a hot
-    key, and a lookup row is repeated only for the salts that its key really has. The salt is a
-    hash, so a retried task sends its rows to the same place. Null keys match each other.
+    Only the lookup rows of hot keys are repeated. The salt is a hash of the ``spread_by`` columns,
+    which must vary within a key, so a retried task sends its rows to the same place.
     """
-    if fits_broadcast(lookup):
-        return join_null_safe(rows, F.broadcast(lookup), keys, "left")
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    spread = join_null_safe(salted.select(*keys, "_salt").distinct(), lookup, keys, "inner")
-    return join_null_safe(salted, spread, [*keys, "_salt"], "left").drop("_salt")
+    setting = rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK))
+    key_hash = F.xxhash64(*keys)
+    hot_keys = F.broadcast(
+        rows.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.expr(f"ceil(count(*) / {int(setting)}) AS _salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_key_hash")
+        .limit(_MAX_HOT_KEYS)
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        sized = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+        return sized.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
+
+    spread = ", ".join(map(quoted, spread_by))
+    left = salted(rows, f"pmod(xxhash64({spread}), coalesce(_salts, 1))")
+    right = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return join_null_safe(left, right, [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame, row_count: int | None = None) -> bool:
+    """Whether a flat table's uncompressed size is within the session's broadcast threshold.
+
+    A table without text is sized from ``row_count``, if that is given. Any other is measured.
+    """
+    limit = _broadcast_threshold(rows.sparkSession)
+    width = _BYTES_PER_VALUE * len(rows.columns)
+    if limit < 0 or (row_count or 0) * width > limit:
+        return False
+    texts = [quoted(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    if row_count is not None and not texts:
+        return True
+    row_bytes = " + ".join([f"{width}L", *(f"coalesce(octet_length({t}), 0)" for t in texts)])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * _UNITS[unit]

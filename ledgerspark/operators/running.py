@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.joins import join_null_safe
 from ledgerspark.runtime import materialize
 
@@ -14,14 +15,15 @@ from ledgerspark.runtime import materialize
 def running_totals(
     rows: DataFrame,
     order: Sequence[Column | str],
-    totals: Mapping[str, Column],
+    totals: Mapping[str, str],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add, per group of ``within``, the sum of each value in ``totals`` up to and with each row.
+    """Per group of ``within``, sum each SQL value in ``totals`` up to and including each row.
 
-    ``order`` must have no ties. Summing ``lit(1)`` gives a rank. A plain window would sort a whole
-    group in one task; here the rows are cut into ranges of similar size, which are summed side by
-    side. The ranges come from a sample, so they are stored before anything depends on them.
+    Each total also gets a column ``<name>_end``, its value on the group's last row. ``order`` must
+    have no ties, and summing ``1`` gives a rank. A plain window would sort a whole group in one
+    task; here the rows are cut into ranges of similar size, which are summed side by side. The
+    ranges come from a sample, so they are stored before anything depends on them.
     """
     ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     stored = materialize(ranged, "ranges")
@@ -32,26 +34,25 @@ def blockwise_totals(
     rows: DataFrame,
     block: str,
     order: Sequence[Column | str],
-    totals: Mapping[str, Column],
+    totals: Mapping[str, str],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Running totals in the order of ``block`` (nulls last), then ``order``.
+    """``running_totals`` in the order of the column ``block`` (nulls last), then ``order``.
 
     Each block is summed on its own and then shifted by the sum of the blocks before it. Only one
     row per block meets in a single task, so the number of blocks per group must be bounded.
     """
     keys = [*within, block]
-    earlier_blocks = (
-        Window.partitionBy(*within)
-        .orderBy(F.asc_nulls_last(block))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    block_sums = rows.groupBy(*keys).agg(*(F.sum(v).alias(name) for name, v in totals.items()))
-    offsets = block_sums.select(
-        *keys, *(F.sum(name).over(earlier_blocks).alias(f"_before_{name}") for name in totals)
+    blocks = Window.partitionBy(*within).orderBy(F.asc_nulls_last(block))
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = summarize(rows, keys, **{name: f"sum({sql})" for name, sql in totals.items()}).select(
+        *keys,
+        *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals),
+        *(F.sum(name).over(everywhere).alias(f"{name}_end") for name in totals),
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = rows.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+    local = rows.withColumns({n: F.expr(f"sum({sql})").over(so_far) for n, sql in totals.items()})
     return (
         join_null_safe(local, offsets, keys, "inner")
         .withColumns({name: F.expr(f"{name} + coalesce(_before_{name}, 0)") for name in totals})

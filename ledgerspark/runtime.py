@@ -9,7 +9,10 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerspark.errors import TooManyRowsError
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -44,16 +47,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_measured(
-    rows: DataFrame, purpose: str, **metrics: Column
+    rows: DataFrame, purpose: str, /, **metrics: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and also return aggregates that are taken during the write."""
+    """Like ``materialize``, and also return SQL aggregates that are taken during the write."""
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
+    named = [F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]
     stored = materialize(rows.observe(observation, *named), purpose)
     # Spark reports no metrics if it can tell that the result is empty without computing it.
     return stored, observation.get or stored.agg(*named).first().asDict()
 
 
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that has to be short. A longer one is refused, never cut."""
+    found = rows.take(limit + 1)
+    if len(found) > limit:
+        raise TooManyRowsError(f"There are more than {limit:,} {what}")
+    return found
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -67,6 +78,11 @@ def concurrently(
     return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Like ``concurrently``, for jobs that differ."""
+    return concurrently(spark, lambda job: job(), jobs)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which is sized to the cluster."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

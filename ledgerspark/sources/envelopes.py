@@ -88,6 +88,21 @@ def field_names() -> Column:
     return F.expr("array_distinct(flatten(transform(records, record -> map_keys(record))))")
 
 
+def field_counts() -> Column:
+    """Per field ``name`` of a parsed response: in how many records it is present and filled."""
+
+    def counts(name: Column) -> Column:
+        present = F.filter("records", lambda record: F.array_contains(F.map_keys(record), name))
+        filled = F.filter("records", lambda record: F.try_element_at(record, name).isNotNull())
+        return F.struct(
+            name.alias("name"),
+            F.array_size(present).alias("present"),
+            F.array_size(filled).alias("filled"),
+        )
+
+    return F.transform(field_names(), counts)
+
+
 def _parse_body(as_type: str) -> str:
     """SQL for the body as ``as_type``; null unless it is exactly one JSON value of that type.
 

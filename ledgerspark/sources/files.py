@@ -19,13 +19,24 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
-        found = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        return sorted(status.getPath().getName() for status in self._matches(pattern))
+
+    def count(self, pattern: str = "*") -> int:
+        """The number of entries that match a glob."""
+        return len(self._matches(pattern))
 
     def exists(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._child(name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether the entry is a file, not a folder."""
+        return self._fs.getFileStatus(self._child(name)).isFile()
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._fs.open(self._child(name))
@@ -53,5 +64,8 @@ class Folder:
         if not self._fs.rename(self._child(name), target):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
+    def _matches(self, pattern: str) -> Any:
+        return self._fs.globStatus(self._child(pattern)) or []
+
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")

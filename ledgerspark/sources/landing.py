@@ -42,5 +42,6 @@ def inspect_responses(responses: DataFrame, quarantine: Table) -> DataFrame:
         }
     )
     verdicts = materialize(judged.drop("records").distinct(), "verdicts")
-    quarantine.replace(verdicts.where(F.col("verdict") != GOOD).select(*responses.columns, "verdict"))
+    rejected = verdicts.where(F.col("verdict") != GOOD)
+    quarantine.replace(rejected.select(*responses.columns, "verdict"))
     return verdicts.select("page_id", "verdict", "record_count", "total_pages", "body_length")

@@ -12,130 +12,89 @@ which spreads them evenly however large one source or extract is.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.frames import first_values, summarize
+from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.running import running_totals
-from ledgerspark.runtime import materialize
+from ledgerspark.runtime import materialize, together
 from ledgerspark.sources.envelopes import parse_responses, record_count, unnest_records
+from ledgerspark.sources.tables import Table
 from ledgerspark.statements import ARRIVAL
 
 EXTRACT_KEY = ("source_name", "endpoint", "request_year")
 PAGE_KEY = (*EXTRACT_KEY, "page_number")
 ARRIVAL_ORDER = ("request_year", "source_name", "page_number")
 
+# Takes endpoints and request years, and returns the log of the responses for them.
+PageSource = Callable[[Sequence[str], Sequence[int]], DataFrame]
+
 # A long extract is handled in blocks of 4,096 page numbers, never in one task.
 _BLOCK = "shiftright(page_number, 12)"
 
 
-def select_responses(
-    responses: DataFrame, endpoints: Iterable[str], years: Iterable[int]
-) -> DataFrame:
-    """The responses for these endpoints and request years. The filter reaches the scan."""
-    return responses.where(
-        F.col("endpoint").isin(list(endpoints)) & F.col("request_year").isin(list(years))
-    )
-
+def logged_source(responses: DataFrame) -> PageSource:
+    """A stored response log as a source of pages. The choice of pages reaches the scan."""
 
-def attempts(responses: DataFrame, **details: Column) -> DataFrame:
-    """One narrow row per request attempt, with any further ``details`` of its parsed body."""
-    return (
-        parse_responses(responses)
-        .select(
-            *PAGE_KEY,
-            "page_id",
-            "fetched_at",
-            "total_pages",
-            record_count().alias("record_count"),
-            *(detail.alias(name) for name, detail in details.items()),
+    def select(endpoints: Sequence[str], years: Sequence[int]) -> DataFrame:
+        return responses.where(
+            F.col("endpoint").isin(list(endpoints)) & F.col("request_year").isin(list(years))
         )
-        .distinct()
-    )
 
-
-def answered_pages(attempted: DataFrame) -> DataFrame:
-    """One row per attempted page: counts of its attempts, and the columns of its answer if any."""
-    answer_columns = [column for column in attempted.columns if column not in PAGE_KEY]
-    good_id = "if(total_pages IS NOT NULL, page_id, NULL)"
-    return attempted.groupBy(*PAGE_KEY).agg(
-        F.expr("count(*) AS responses"),
-        F.expr("count_if(total_pages IS NULL) AS bad_responses"),
-        F.expr("min(fetched_at) AS first_fetched_at"),
-        *(F.expr(f"min_by({column}, {good_id}) AS {column}") for column in answer_columns),
-    )
+    return select
 
 
-def page_index(attempted: DataFrame) -> DataFrame:
-    """The answered pages, each with its extract's ``stated_pages`` and ``expected_pages``.
-
-    ``is_expected`` tells whether the page is one of those, and ``is_received`` whether it is
-    expected and has an answer.
-    """
-    pages = materialize(answered_pages(attempted), "page-index")
-    heads = pages.groupBy(*EXTRACT_KEY).agg(
-        F.expr("max(if(page_number = 1, total_pages, NULL)) AS stated_pages"),
-        F.expr(f"collect_set({_BLOCK}) AS blocks"),
-    )
-    return (
-        _join_extracts(pages, heads)
-        .withColumn("expected_pages", F.expr("greatest(stated_pages, 1L)"))
-        .withColumn("is_expected", F.expr("page_number >= 1 AND page_number <= expected_pages"))
-        .withColumn("is_received", F.expr("is_expected AND page_id IS NOT NULL"))
+def attempts(responses: DataFrame, **details: Column) -> DataFrame:
+    """One narrow row per logged response, with any further ``details`` of its parsed body."""
+    return parse_responses(responses).select(
+        *PAGE_KEY,
+        "page_id",
+        "fetched_at",
+        "total_pages",
+        record_count().alias("record_count"),
+        *(detail.alias(name) for name, detail in details.items()),
     )
 
 
-def extract_status(index: DataFrame) -> DataFrame:
-    """One row per extract of a ``page_index``: what arrived when, and what is still missing."""
-    status = index.groupBy(*EXTRACT_KEY).agg(
-        F.expr("sum(responses) AS responses"),
-        F.expr("sum(bad_responses) AS bad_responses"),
-        F.expr("max(expected_pages) AS expected_pages"),
-        F.expr("count_if(is_received) AS received_pages"),
-        F.expr("count_if(NOT is_expected) AS stray_pages"),
-        F.expr("sum(if(is_received, record_count, 0)) AS record_count"),
-        F.expr("min(first_fetched_at) AS started_at"),
-        F.expr("max(if(is_received, fetched_at, NULL)) AS completed_at"),
-        F.expr(f"collect_set({_BLOCK}) AS blocks"),
-    )
-    return status.withColumns(
-        {
-            "missing_pages": F.expr("expected_pages - received_pages"),
-            "complete": F.expr("expected_pages = received_pages"),
-            "completed_at": F.expr("if(expected_pages = received_pages, completed_at, NULL)"),
-        }
-    )
+def answered_pages(attempted: DataFrame, **measures: str) -> DataFrame:
+    """One row per attempted page: its answer, null if it has none, and ``measures`` of all tries."""
+    answer = [column for column in attempted.columns if column not in PAGE_KEY]
+    good_id = "if(total_pages IS NOT NULL, page_id, NULL)"
+    return summarize(attempted, PAGE_KEY, **first_values(answer, good_id), **measures)
 
 
-def first_missing_pages(index: DataFrame) -> DataFrame:
-    """Per incomplete extract, its lowest expected page without an answer.
+def page_index(pages: DataFrame) -> DataFrame:
+    """Give each of the ``answered_pages`` its extract's ``stated_pages`` and ``expected_pages``.
 
-    That is page 1 or the successor of a received page, so the expected pages are never listed: a
-    service that claims a billion pages costs nothing.
+    ``is_expected`` tells whether the page is one of those, and ``is_received`` whether it is
+    expected and has an answer. The pages are read twice, so pass them stored.
     """
-    marks = index.selectExpr(
-        *EXTRACT_KEY,
-        "expected_pages",
-        """inline(array(
-            struct(if(is_received, page_number + 1L, 1L) AS page, false AS received),
-            struct(if(is_received, bigint(page_number), 1L) AS page, is_received AS received),
-            struct(1L AS page, false AS received)))""",
+    heads = summarize(
+        pages,
+        EXTRACT_KEY,
+        stated_pages="max(if(page_number = 1, total_pages, NULL))",
+        blocks=f"collect_set({_BLOCK})",
     )
-    return (
-        marks.where("page <= expected_pages")
-        .groupBy(*EXTRACT_KEY, "page")
-        .agg(F.expr("bool_or(received) AS received"))
-        .where("NOT received")
-        .groupBy(*EXTRACT_KEY)
-        .agg(F.expr("min(page) AS first_missing_page"))
+    return _join_extracts(pages, heads).selectExpr(
+        "*",
+        "greatest(stated_pages, 1L) AS expected_pages",
+        "page_number >= 1 AND page_number <= expected_pages AS is_expected",
+        "is_expected AND page_id IS NOT NULL AS is_received",
     )
 
 
-def pages_of_complete_extracts(index: DataFrame, status: DataFrame) -> DataFrame:
-    """The expected pages of the extracts that ``status`` shows as complete."""
-    complete = status.where("complete").select(*EXTRACT_KEY, "blocks")
-    return _join_extracts(index.where("is_received"), complete)
+def extract_status(index: DataFrame, **measures: str) -> DataFrame:
+    """One row per extract of a ``page_index``: whether it is ``complete``, and ``measures``."""
+    return summarize(
+        index,
+        EXTRACT_KEY,
+        expected_pages="max(expected_pages)",
+        received_pages="count_if(is_received)",
+        **measures,
+    ).selectExpr("*", "expected_pages = received_pages AS complete")
 
 
 def in_arrival_order(pages: DataFrame) -> DataFrame:
@@ -143,9 +102,8 @@ def in_arrival_order(pages: DataFrame) -> DataFrame:
 
     Pages arrive by request year, source and page number.
     """
-    totals = {"records_before": F.col("record_count")}
-    counted = running_totals(pages, ARRIVAL_ORDER, totals, within=["endpoint"])
-    return counted.withColumn("records_before", F.expr("records_before - record_count"))
+    counted = running_totals(pages, ARRIVAL_ORDER, {"records": "record_count"}, ["endpoint"])
+    return counted.selectExpr(*pages.columns, "records - record_count AS records_before")
 
 
 def read_records(responses: DataFrame, ordered_pages: DataFrame) -> DataFrame:
@@ -156,46 +114,34 @@ def read_records(responses: DataFrame, ordered_pages: DataFrame) -> DataFrame:
     return records.withColumn(ARRIVAL, F.expr("records_before + position")).drop("records_before")
 
 
-def schema_drift(responses: DataFrame) -> DataFrame:
-    """Per endpoint, year with records and field ever seen: how often it is there and filled.
+def scan_pages(
+    source: PageSource, endpoint: str, years: Sequence[int], incomplete: Table
+) -> DataFrame:
+    """The expected pages of an endpoint's complete extracts, in arrival order.
 
-    ``change`` says whether the field was ``added`` or ``removed`` since the endpoint's previous
-    year with records, or is the ``same``.
+    The source is read the way a client pages through a service: first pages first, and then only
+    the pages that those announce. The extracts that are left out replace the table ``incomplete``.
     """
-    answers = (
-        parse_responses(responses)
-        .where("total_pages IS NOT NULL")
-        .groupBy(*PAGE_KEY)
-        .agg(F.expr("min_by(records, page_id) AS records"))
-    )
-    # Every record also counts under a null field name, which gives the record totals.
-    fields = unnest_records(answers, "endpoint", "request_year").selectExpr(
-        "endpoint", "request_year", "explode(array_append(map_entries(record), NULL)) AS field"
-    )
-    counts = materialize(
-        fields.groupBy("endpoint", "request_year", F.col("field.key").alias("field_name")).agg(
-            F.expr("count(*) AS present_count"), F.expr("count(field.value) AS filled_count")
-        ),
-        "field-counts",
+    responses = source([endpoint], years)
+    extracts = responses.selectExpr(*EXTRACT_KEY, "1 AS page_number").distinct()
+    tried = attempts(responses.where("page_number = 1")).unionByName(extracts, True)
+    first = materialize(answered_pages(tried), "first-pages")
+
+    last_pages = first.where("total_pages > 1").selectExpr(*EXTRACT_KEY, "total_pages AS last_page")
+    later = lookup_join(
+        responses.where("page_number > 1"), last_pages, EXTRACT_KEY, ["page_id"], "inner"
     )
-    years = counts.where("field_name IS NULL").selectExpr(
-        "endpoint", "request_year", "present_count AS record_count"
-    )
-    names = counts.where("field_name IS NOT NULL").select("endpoint", "field_name").distinct()
-    by_year = Window.partitionBy("endpoint", "field_name").orderBy("request_year")
-    return (
-        years.join(names, "endpoint")
-        .join(counts, ["endpoint", "request_year", "field_name"], "left")
-        .fillna(0, ["present_count", "filled_count"])
-        .withColumn("before", F.lag("present_count").over(by_year))
-        .withColumn(
-            "change",
-            F.expr("""CASE WHEN before = 0 AND present_count > 0 THEN 'added'
-                           WHEN before > 0 AND present_count = 0 THEN 'removed'
-                           ELSE 'same' END"""),
-        )
-        .drop("before")
+    further = answered_pages(attempts(later.where("page_number <= last_page")))
+    index = page_index(first.unionByName(materialize(further, "further-pages")))
+
+    status = extract_status(index, blocks=f"collect_set({_BLOCK})")
+    pages = _join_extracts(index, status.where("complete").select(*EXTRACT_KEY, "blocks"))
+    ordered, _ = together(
+        responses.sparkSession,
+        lambda: in_arrival_order(pages),
+        lambda: incomplete.replace(status.where("NOT complete").drop("blocks", "complete")),
     )
+    return ordered
 
 
 def _join_extracts(pages: DataFrame, extracts: DataFrame) -> DataFrame:

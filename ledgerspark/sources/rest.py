@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 
 from ledgerspark.runtime import materialize, shuffle_partitions
 from ledgerspark.sources.envelopes import parse_responses
-from ledgerspark.sources.pages import EXTRACT_KEY, PAGE_KEY
+from ledgerspark.sources.pages import EXTRACT_KEY, PAGE_KEY, PageSource
 
-# What to fetch: one row per source, endpoint and year, with the endpoint's address.
-EXTRACT_SCHEMA = "source_name string, endpoint string, request_year int, url string"
+# Where to fetch from: one row per source and endpoint.
+ADDRESS_SCHEMA = "source_name string, endpoint string, url string"
 
 # Takes a URL and a timeout in seconds; returns the HTTP status and the body.
 Transport = Callable[[str, float], tuple[int, str | None]]
 
 _FETCHED_SCHEMA = (
-    f"{EXTRACT_SCHEMA}, page_number int, fetched_at timestamp, http_status int, response_body string"
+    "source_name string, endpoint string, request_year int, url string, page_number int, "
+    "fetched_at timestamp, http_status int, response_body string"
 )
 _PAGES_PER_BATCH = 64
 
@@ -108,8 +109,19 @@ class PagedService:
                 )
 
 
+def live_source(addresses: DataFrame, service: PagedService) -> PageSource:
+    """The services at ``addresses`` (see ``ADDRESS_SCHEMA``) as a source of pages."""
+
+    def fetch(endpoints: Sequence[str], years: Sequence[int]) -> DataFrame:
+        chosen = addresses.where(F.col("endpoint").isin(list(endpoints)))
+        each_year = F.explode(F.lit(sorted(set(years))).cast("array<int>"))
+        return fetch_responses(chosen.withColumn("request_year", each_year), service)
+
+    return fetch
+
+
 def fetch_responses(extracts: DataFrame, service: PagedService) -> DataFrame:
-    """Fetch every page of each extract (see ``EXTRACT_SCHEMA``) into a stored response log.
+    """Fetch every page of each extract, from its ``url``, into a stored response log.
 
     All first pages are fetched, then all the further pages that they announce. Both steps are
     stored at once, so later stages and their retries never call the service again. A timeout or

@@ -19,12 +19,21 @@ from datetime import datetime, timezone
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerspark.functions.names import quoted
+from ledgerspark.operators.frames import empty_frame
+from ledgerspark.runtime import concurrently
+from ledgerspark.sources.catalog import Schema
 from ledgerspark.sources.files import Folder
 
+Labels = Mapping[str, Any]
+
+# One partition per plausible fiscal year and one for all others, so dirty years add no folders.
+BY_FISCAL_YEAR = "if(fiscal_year BETWEEN 1950 AND 2149, fiscal_year, NULL)"
+
 _PART = "_part"
 _WHOLE = "all"
 
@@ -39,7 +48,7 @@ class Version:
 
     Attributes:
         number: Counts from 0.
-        operation: ``write``, ``append``, ``merge`` or ``rollback``.
+        operation: ``write``, ``append``, ``merge``, ``compact`` or ``rollback``.
         committed_at: ISO time in UTC.
         schema: The table's schema in Spark's JSON form; for a ``TableSet``, one per member.
         parts: Partition or member name -> its folder below the table.
@@ -57,15 +66,16 @@ class Version:
 class _Versioned:
     """A folder of immutable data, with a numbered file per version."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, views: Schema | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._versions = Folder(spark, f"{self.path}/versions")
+        self._views = views
+        self._folder = Folder(spark, self.path)
 
     def latest(self) -> Version | None:
         """The newest committed version, found from storage alone; None before the first commit."""
-        names = self._versions.names("*.json")
-        return Version(**self._versions.read_json(names[-1])) if names else None
+        count = self._version_count()
+        return self._load(count - 1) if count else None
 
     def version(self, number: int | None = None) -> Version:
         """The version of this number, by default the newest."""
@@ -73,32 +83,51 @@ class _Versioned:
             if latest := self.latest():
                 return latest
             raise NoVersionError(f"{self.path} has no committed version")
-        if not self._versions.exists(_version_file(number)):
+        if not self._folder.exists(_version_file(number)):
             raise NoVersionError(f"{self.path} has no version {number}")
-        return Version(**self._versions.read_json(_version_file(number)))
+        return self._load(number)
 
     def history(self) -> list[Version]:
         """All committed versions, oldest first."""
-        return [Version(**self._versions.read_json(n)) for n in self._versions.names("*.json")]
+        return [self._load(number) for number in range(self._version_count())]
 
     def rollback(self, number: int) -> Version:
         """Make an earlier version current again, as a new version. No data is copied."""
         restored = self.version(number)
-        labels = {"restored_version": number}
+        labels = {**restored.labels, "restored_version": number}
         return self._commit(self.latest(), "rollback", restored.schema, restored.parts, labels)
 
+    def expose(self) -> None:
+        """Show the newest version in SQL. From then on, the views follow every commit."""
+
+        def point(view: tuple[str, str]) -> None:
+            name, folder = view
+            self._views.create_view(name, f"SELECT * FROM parquet.{quoted(self._url(folder))}")
+
+        concurrently(self.spark, point, self._view_folders(self.version()).items())
+
+    def _view_folders(self, version: Version) -> dict[str, str]:
+        return version.parts
+
+    def _version_count(self) -> int:
+        return self._folder.count("versions/*.json")
+
+    def _load(self, number: int) -> Version:
+        return Version(**self._folder.read_json(_version_file(number)))
+
+    def _url(self, folder: str) -> str:
+        return f"{self.path}/{folder}"
+
     def _write(self, rows: DataFrame) -> str:
         folder = _new_folder()
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(self._url(folder))
         return folder
 
     def _scan(self, schema: dict[str, Any], folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
         struct = StructType.fromJson(schema)
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in struct)
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(struct).parquet(*paths)
+        if paths := [self._url(folder) for folder in folders]:
+            return self.spark.read.schema(struct).parquet(*paths)
+        return empty_frame(self.spark, struct)
 
     def _commit(
         self,
@@ -106,13 +135,15 @@ class _Versioned:
         operation: str,
         schema: dict[str, Any],
         parts: dict[str, str],
-        labels: Mapping[str, Any] | None,
+        labels: Labels | None,
     ) -> Version:
         """Publish the successor of ``base``. This fails if somebody else has done so meanwhile."""
         number = base.number + 1 if base else 0
         now = datetime.now(timezone.utc).isoformat()
         version = Version(number, operation, now, schema, parts, dict(labels or {}))
-        self._versions.write_json(_version_file(number), asdict(version))
+        self._folder.write_json(_version_file(number), asdict(version))
+        if base and self._views and any(map(self._views.owns_view, self._view_folders(version))):
+            self.expose()
         return version
 
 
@@ -120,29 +151,47 @@ class Table(_Versioned):
     """A versioned table, optionally cut into partitions that can be replaced one by one.
 
     Args:
-        partition_by: A SQL expression with few distinct values, such as ``fiscal_year``.
+        partition_by: A SQL expression with few distinct values, such as ``BY_FISCAL_YEAR``.
+        views: Where ``expose`` shows the table. Only a table that is replaced whole can be shown.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        views: Schema | None = None,
+    ) -> None:
+        super().__init__(spark, path, views)
         self.partition_by = partition_by
 
+    @property
+    def part_name(self) -> str:
+        """SQL for the name of a row's partition."""
+        if self.partition_by is None:
+            return f"'{_WHOLE}'"
+        return f"coalesce(string({self.partition_by}), 'other')"
+
     def read(self, version: int | None = None, parts: Iterable[str] | None = None) -> DataFrame:
         """A committed version, by default the newest; with ``parts``, only those partitions."""
         state = self.version(version)
         wanted = state.parts if parts is None else [name for name in parts if name in state.parts]
         return self._scan(state.schema, (state.parts[name] for name in wanted))
 
-    def location(self) -> str:
-        """The one folder that holds the newest version of an unpartitioned table."""
-        return f"{self.path}/{self.version().parts[_WHOLE]}"
+    def size(self) -> int:
+        """The bytes that the newest version takes in storage."""
+        return sum(map(self._folder.size, self.version().parts.values()))
 
-    def replace(self, rows: DataFrame, labels: Mapping[str, Any] | None = None) -> Version:
+    def replace(self, rows: DataFrame, labels: Labels | None = None) -> Version:
         """Replace all rows and the schema."""
         base = self.latest()
         return self._commit(base, "write", rows.schema.jsonValue(), self._write_parts(rows), labels)
 
-    def append(self, rows: DataFrame, part: str) -> Version:
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """Replace the table with ``rows``, and return them as stored."""
+        return self.read(self.replace(rows).number)
+
+    def append(self, rows: DataFrame, part: str, labels: Labels | None = None) -> Version:
         """Add a delivery as a partition of its own. A ``part`` that is stored already is skipped.
 
         New columns widen the schema. Earlier files stay as they are and show nulls for them.
@@ -151,11 +200,11 @@ class Table(_Versioned):
         if base and part in base.parts:
             return base
         schema = _widened(base, rows.schema)
-        parts = {**(base.parts if base else {}), part: self._write(rows)}
-        return self._commit(base, "append", schema, parts, None)
+        parts = _parts_except(base, ()) | {part: self._write(rows)}
+        return self._commit(base, "append", schema, parts, labels)
 
     def replace_parts(
-        self, rows: DataFrame, parts: Iterable[str], labels: Mapping[str, Any] | None = None
+        self, rows: DataFrame, parts: Iterable[str], labels: Labels | None = None
     ) -> Version:
         """Make ``rows`` the whole content of the named partitions; all others keep their files."""
         base, parts = self.latest(), set(parts)
@@ -163,26 +212,26 @@ class Table(_Versioned):
         written = self._write_parts(rows)
         if stray := written.keys() - parts:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(stray)}")
-        kept = {n: f for n, f in (base.parts if base else {}).items() if n not in parts}
-        return self._commit(base, "merge", schema, kept | written, labels)
+        return self._commit(base, "merge", schema, _parts_except(base, parts) | written, labels)
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions into which ``rows`` fall."""
-        return sorted(row[0] for row in rows.select(self.part_name()).distinct().collect())
+    def compact(self, parts: Iterable[str], into: str) -> Version:
+        """Rewrite several appended deliveries as one. Rows and labels stay the same."""
+        base, parts = self.version(), set(parts)
+        folded = {into: self._write(self.read(base.number, parts))}
+        kept = _parts_except(base, parts)
+        return self._commit(base, "compact", base.schema, kept | folded, base.labels)
 
-    def part_name(self) -> Column:
-        """The name of a row's partition."""
-        if self.partition_by is None:
-            return F.lit(_WHOLE)
-        return F.expr(f"coalesce(string({self.partition_by}), 'none')")
+    def _view_folders(self, version: Version) -> dict[str, str]:
+        name = self.path.rpartition("/")[2]
+        return {name: version.parts[_WHOLE]} if version.parts.keys() == {_WHOLE} else {}
 
     def _write_parts(self, rows: DataFrame) -> dict[str, str]:
         if self.partition_by is None:
             return {_WHOLE: self._write(rows)}
         folder = _new_folder()
-        path = f"{self.path}/{folder}"
-        rows.withColumn(_PART, self.part_name()).write.partitionBy(_PART).parquet(path)
-        names = Folder(self.spark, path).names(f"{_PART}=*")
+        named = rows.withColumn(_PART, F.expr(self.part_name))
+        named.write.partitionBy(_PART).parquet(self._url(folder))
+        names = self._folder.names(f"{folder}/{_PART}=*")
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
 
@@ -194,17 +243,14 @@ class TableSet(_Versioned):
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """One member of a committed version, by default the newest."""
-        return self.read_all(version)[name]
+        state = self.version(version)
+        return self._scan(state.schema[name], [state.parts[name]])
 
     def read_all(self, version: int | None = None) -> dict[str, DataFrame]:
         """All members of one and the same version, by default the newest."""
         state = self.version(version)
         return {n: self._scan(state.schema[n], [folder]) for n, folder in state.parts.items()}
 
-    def locations(self) -> dict[str, str]:
-        """The folder of each member in the newest version."""
-        return {name: f"{self.path}/{folder}" for name, folder in self.version().parts.items()}
-
     def draft(self) -> Draft:
         """Start the next version."""
         return Draft(self)
@@ -225,24 +271,28 @@ class Draft:
         self._schemas[name] = rows.schema.jsonValue()
         return self._tables._scan(self._schemas[name], [self._folders[name]])
 
-    def publish(self, labels: Mapping[str, Any] | None = None) -> Version:
+    def publish(self, labels: Labels | None = None) -> Version:
         """Make all members visible at once."""
         return self._tables._commit(self._base, "write", self._schemas, self._folders, labels)
 
 
 def _version_file(number: int) -> str:
-    return f"{number:08d}.json"
+    return f"versions/{number:08d}.json"
 
 
 def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 
 
+def _parts_except(base: Version | None, names: Iterable[str]) -> dict[str, str]:
+    return {name: folder for name, folder in base.parts.items() if name not in names} if base else {}
+
+
 def _widened(base: Version | None, incoming: StructType) -> dict[str, Any]:
     """The stored columns, followed by those that only ``incoming`` has. Types may not change."""
     fields = {field.name: field for field in StructType.fromJson(base.schema)} if base else {}
     for field in incoming:
         stored = fields.setdefault(field.name, field).dataType.simpleString()
-        if stored != field.dataType.simpleString():
-            raise TypeError(f"{field.name} is stored as {stored}, not {field.dataType.simpleString()}")
+        if stored != (given := field.dataType.simpleString()):
+            raise TypeError(f"{field.name} is stored as {stored}, not {given}")
     return StructType(list(fields.values())).jsonValue()

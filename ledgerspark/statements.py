@@ -8,7 +8,7 @@ the raw fields they are read from and to the names under which they are publishe
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 ARRIVAL = "arrival_seq"
 AUDIT_COLUMNS = ("_ingested_at", "_source")
@@ -17,6 +17,9 @@ AUDIT_COLUMNS = ("_ingested_at", "_source")
 FULL_KEY = ("date", "fiscal_year", "category", "line")
 TYPED_COLUMNS = (*FULL_KEY, "amount")
 
+# What a row needs in order to count towards a period's figures.
+ENTRY_REQUIRED = ("date", "fiscal_year", "category", "amount")
+
 # The fiscal year is reported, not derived from the date, so one month can occur in several years.
 PERIOD = ("period_start_date", "fiscal_year")
 
@@ -32,9 +35,9 @@ class Statement:
         name: The name of its endpoint and of its Bronze and Silver tables.
         fields: Typed column -> the raw API field it is parsed from.
         names: Typed column -> the statement's own name for it, where that differs.
-        silver_columns: The typed columns that Silver stores after the audit columns, in order.
+        silver_columns: The columns that Silver stores after the audit columns, in order.
         required: The typed columns without which a row is dropped.
-        short_key: The typed columns on which Silver keeps one row by default.
+        dedup_key: The typed columns on which cleaning keeps one row.
         business_names: Typed column -> its name in the staging view, in the view's order.
     """
 
@@ -43,17 +46,21 @@ class Statement:
     names: Mapping[str, str]
     silver_columns: tuple[str, ...]
     required: tuple[str, ...]
-    short_key: tuple[str, ...]
+    dedup_key: tuple[str, ...]
     business_names: Mapping[str, str]
 
     def own_name(self, column: str) -> str:
         """The statement's name for a typed column, such as ``net_cost`` for ``amount``."""
         return self.names.get(column, column)
 
-    @property
-    def own_columns(self) -> tuple[str, ...]:
-        """The five typed columns under the statement's names."""
-        return tuple(self.own_name(column) for column in TYPED_COLUMNS)
+    def at_stated_grain(self) -> Statement:
+        """The same statement, cleaned so that every period survives and only repeats go."""
+        return replace(
+            self,
+            dedup_key=FULL_KEY,
+            required=ENTRY_REQUIRED,
+            silver_columns=(*TYPED_COLUMNS, ARRIVAL),
+        )
 
 
 _PERIOD_FIELDS = {"date": "record_date", "fiscal_year": "stmt_fiscal_year"}
@@ -71,7 +78,7 @@ REVENUES = Statement(
     names={"category": "agency_name", "line": "line_nbr", "amount": "net_cost"},
     silver_columns=("date", "fiscal_year", "category", "amount"),
     required=("date", "fiscal_year", "category", "amount"),
-    short_key=("category",),
+    dedup_key=("category",),
     business_names={
         "date": "cost_date",
         "category": "us_department_name",
@@ -87,7 +94,7 @@ OUTLAYS = Statement(
     names={"category": "account", "line": "line_item", "amount": "consol_cost"},
     silver_columns=("date", "category", "line", "amount", "fiscal_year"),
     required=("category", "amount"),
-    short_key=("line",),
+    dedup_key=("line",),
     business_names={
         "date": "operations_date",
         "category": "account_name",
@@ -104,7 +111,7 @@ CASH_BALANCE = Statement(
     names={"category": "account", "line": "line_item", "amount": "position_amt"},
     silver_columns=("date", "category", "line", "amount", "fiscal_year"),
     required=("category", "amount"),
-    short_key=("line",),
+    dedup_key=("line",),
     business_names={
         "date": "cash_balance_date",
         "category": "account_name",
