@@ -19,6 +19,9 @@ _WORDS = r"array_distinct(regexp_extract_all(lower(line), r'[\p{L}\p{M}\p{N}]+',
 # Every item has this word. It makes the commonest account a candidate even for unknown text.
 _ANY_WORD = "''"
 
+# A word speaks only for accounts with this share of its items, so for 200 at most.
+_MIN_SHARE = 0.005
+
 # Scores are added up as decimals, so that they do not depend on the order of rows.
 _SCORE = "decimal(28,15)"
 
@@ -33,28 +36,31 @@ def line_items(dated: DataFrame) -> DataFrame:
     )
 
 
-def train_model(items: DataFrame, smoothing: float = 20.0, min_items: int = 2) -> DataFrame:
+def train_model(items: DataFrame) -> DataFrame:
     """The ``weight`` that a ``word`` lends to an ``account``, beside the account's ``log_prior``.
 
-    Args:
-        smoothing: Each word counts as if it also occurred in this many items of average accounts.
-        min_items: A word must occur in this many items of an account to get a weight for it.
+    Counts are smoothed after Witten and Bell: the more accounts a word was seen in, the less it
+    says about any of them.
     """
     sizes, totals = materialize_measured(
         summarize(items, ["account"], size="count(*)"), "accounts", items="sum(size)"
     )
     prior = f"(size / {totals['items'] or 1})"
     words = items.selectExpr("account", f"explode({_WORDS}) AS word")
-    pairs = summarize(words, ["word", "account"], items="count(*)").where(f"items >= {min_items}")
+    pairs = summarize(words, ["word", "account"], items="count(*)").selectExpr(
+        "*",
+        "count(*) OVER (PARTITION BY word) AS accounts",
+        "items / sum(items) OVER (PARTITION BY word) AS share",
+    )
     commonest = sizes.orderBy(F.desc("size"), "account").limit(1)
-    fallback = commonest.selectExpr("*", f"{_ANY_WORD} AS word", "0L AS items")
+    fallback = commonest.selectExpr("*", f"{_ANY_WORD} AS word", "0L AS items", "1L AS accounts")
     return (
-        lookup_join(pairs, sizes, ["account"], ["word"])
-        .unionByName(fallback)
+        lookup_join(pairs.where(f"share >= {_MIN_SHARE}"), sizes, ["account"], ["word"])
+        .unionByName(fallback, allowMissingColumns=True)
         .selectExpr(
             "word",
             "account",
-            f"CAST(log1p(items / ({smoothing} * {prior})) AS {_SCORE}) AS weight",
+            f"CAST(log1p(items / (accounts * {prior})) AS {_SCORE}) AS weight",
             f"ln({prior}) AS log_prior",
         )
     )

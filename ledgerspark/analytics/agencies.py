@@ -39,9 +39,8 @@ def consolidate(units: DataFrame, entries: DataFrame) -> DataFrame:
 
     An entry belongs to the lowest unit with its agency's name, and is left out if there is none.
     """
-    owners = summarize(units, [strip_text("agency_nm").alias("category")], node="min(unit_id)")
     yearly = summarize(entries, ["category", "fiscal_year"], own_amount="sum(amount)")
-    own = materialize(yearly.join(owners, "category").drop("category"), "own-amounts")
+    own = materialize(yearly.join(_owners(units), "category").drop("category"), "own-amounts")
     measures = own.selectExpr("node", "fiscal_year", "own_amount AS total", "1L AS reporting_units")
     totals = subtree_sums(_links(units), measures, by=["fiscal_year"])
     return totals.join(own, ["node", "fiscal_year"], "left").selectExpr(
@@ -53,6 +52,18 @@ def consolidate(units: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def unassigned_amounts(units: DataFrame, entries: DataFrame) -> DataFrame:
+    """What ``consolidate`` leaves out: per agency without a unit, its entries in each year."""
+    yearly = summarize(
+        entries,
+        ["category", "fiscal_year"],
+        entry_count="count(*)",
+        amount="sum(amount)",
+        last_date="max(date)",
+    )
+    return yearly.join(_owners(units), "category", "anti")
+
+
 def name_clusters(valid: DataFrame) -> DataFrame:
     """Group the category names that chains of single edits join, under their commonest spelling.
 
@@ -66,7 +77,8 @@ def name_clusters(valid: DataFrame) -> DataFrame:
     folded = names.select("node", F.regexp_replace(lower, r"[ \t\r\n]+", " ").alias("text"))
     forms = summarize(folded, ["text"], first="min(node)", spellings="count(*)")
 
-    alike = salted_join(folded, forms.where("spellings > 1"), ["text"], ["node"], "inner")
+    shared = forms.where("spellings > 1")
+    alike = salted_join(folded, shared, ["text"], ["node"], "inner", key_size="spellings")
     near = one_edit_links(forms.selectExpr("first AS node", "text"))
     components = connected_components(near.union(alike.select("node", "first")))
 
@@ -80,7 +92,12 @@ def name_clusters(valid: DataFrame) -> DataFrame:
         cluster_size="count(*)",
         cluster_total="sum(total)",
     )
-    return salted_join(members, clusters, ["component"], ["node"]).drop("node", "total", "component")
+    grouped = salted_join(members, clusters, ["component"], ["node"], key_size="cluster_size")
+    return grouped.drop("node", "total", "component")
+
+
+def _owners(units: DataFrame) -> DataFrame:
+    return summarize(units, [strip_text("agency_nm").alias("category")], node="min(unit_id)")
 
 
 def _links(units: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Where an auditor should look: a sample weighted by money, and months that are out of line."""
+"""Where an auditor should look: a sample weighted by money, and figures that are out of line."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import ratio, twice_median
+from ledgerspark.functions.money import ratio, sum_or_zero, twice_median
+from ledgerspark.functions.periods import fiscal_year_of
 from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.running import blockwise_totals
 from ledgerspark.reports.trends import monthly_series
@@ -80,3 +81,23 @@ def unusual_months(entries: DataFrame, min_months: int = 12, deviations: int = 1
             f"{ratio(offset_x4, 'spread_x4')} AS score",
         )
     )
+
+
+def out_of_period_amounts(entries: DataFrame) -> DataFrame:
+    """A cut-off test: per fiscal year and category, what was booked before or after that year.
+
+    Only groups with such entries appear. ``outside_share`` weighs them by absolute amount, so that
+    adjustments of opposite sign do not hide each other.
+    """
+    groups = summarize(
+        entries.selectExpr("*", f"{fiscal_year_of('date')} AS booked_in"),
+        ["fiscal_year", "category"],
+        year_total="sum(amount)",
+        booked_early=sum_or_zero("amount", "booked_in < fiscal_year"),
+        booked_late=sum_or_zero("amount", "booked_in > fiscal_year"),
+        outside_entries="count_if(booked_in != fiscal_year)",
+        outside_share=ratio(
+            sum_or_zero("abs(amount)", "booked_in != fiscal_year"), "sum(abs(amount))"
+        ),
+    )
+    return groups.where("outside_entries > 0")

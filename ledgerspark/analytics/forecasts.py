@@ -41,7 +41,7 @@ def seasonal_forecast(entries: DataFrame, start: date, min_months: int = 24) ->
         ["category"],
         history="collect_list(struct(t, double(amount) AS x)) FILTER (WHERE t < 0)",
         sign="if(sum(signum(amount)) FILTER (WHERE t < 0) < 0, -1, 1)",
-        sums="map_from_entries(collect_list(struct(t, amount)) FILTER (WHERE t BETWEEN -12 AND 11))",
+        sums="map_from_entries(collect_list(struct(t, amount)) FILTER (WHERE abs(t) <= 12))",
     ).where(f"array_size(history) >= {min_months}")
 
     log_forecast = "levels[ahead] + growth * ahead"

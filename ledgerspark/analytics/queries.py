@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.analytics.accounts import accuracy, line_items, predict_accounts, train_model
-from ledgerspark.analytics.agencies import consolidate, name_clusters, top_level_agencies
-from ledgerspark.analytics.audit import sample_by_amount, unusual_months
+from ledgerspark.analytics.agencies import (
+    consolidate,
+    name_clusters,
+    top_level_agencies,
+    unassigned_amounts,
+)
+from ledgerspark.analytics.audit import out_of_period_amounts, sample_by_amount, unusual_months
 from ledgerspark.analytics.estimates import (
     amount_quantiles,
     distinct_lines,
@@ -23,6 +28,7 @@ from ledgerspark.analytics.forecasts import forecast_errors, seasonal_forecast,
 from ledgerspark.analytics.seasons import cluster_profiles, season_profiles
 from ledgerspark.operators.cleaning import (
     dated_rows,
+    entries,
     readings,
     valid_rows,
     with_own_labels,
@@ -31,7 +37,7 @@ from ledgerspark.operators.cleaning import (
 from ledgerspark.runtime import materialize
 from ledgerspark.sources.inputs import for_each_statement, read_bronze, read_entries, read_input
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.statements import CASH_BALANCE, OUTLAYS, REVENUES
+from ledgerspark.statements import CASH_BALANCE, OUTLAYS, REVENUES, Statement
 
 log = logging.getLogger(__name__)
 
@@ -68,17 +74,33 @@ def net_cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_own_labels(unusual_months(read_entries(spark, data_dir, REVENUES)), REVENUES)
 
 
+def out_of_period_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's net cost and outlays was booked outside that fiscal year."""
+
+    def test_cut_off(bronze: DataFrame, statement: Statement) -> DataFrame:
+        return out_of_period_amounts(entries(bronze, statement))
+
+    return for_each_statement(spark, data_dir, test_cut_off, (REVENUES, OUTLAYS))
+
+
 def agency_top_level_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit's top-level agency, through any number of levels, with broken chains flagged."""
-    return top_level_agencies(read_input(spark, data_dir, "agency_units", spread=False))
+    return top_level_agencies(read_input(spark, data_dir, "agency_units"))
 
 
 def agency_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit's own yearly net cost, and that of its whole subtree."""
-    units = read_input(spark, data_dir, "agency_units", spread=False)
+    units = read_input(spark, data_dir, "agency_units")
     return consolidate(units, read_entries(spark, data_dir, REVENUES))
 
 
+def agencies_without_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net cost that the hierarchy misses because the master data lacks its agency."""
+    units = read_input(spark, data_dir, "agency_units")
+    missed = unassigned_amounts(units, read_entries(spark, data_dir, REVENUES))
+    return with_own_labels(missed, REVENUES)
+
+
 def agency_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that split one agency's figures, grouped under one name."""
     valid = valid_rows(read_bronze(spark, data_dir, REVENUES), REVENUES, ["category", "amount"])

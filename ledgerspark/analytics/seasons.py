@@ -69,5 +69,6 @@ def _with_cluster_ids(profiles: DataFrame, clusters: int, seed: int) -> DataFram
     # The seeds that k-means draws depend on the layout, so that is made a function of the data.
     tasks = math.ceil(found["rows"] / _PROFILES_PER_TASK)
     laid_out = points.repartition(tasks, "category").sortWithinPartitions("category")
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(laid_out)
+    # Only the row solver copes with fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id").fit(laid_out)
     return model.transform(points).drop("features")

@@ -1,7 +1,8 @@
 -- Exponential smoothing of each cash line, with the best of ten weights.
 -- uses: bronze_tables, statement_rows
 WITH series AS (
-    SELECT category AS account, line AS line_item, count(*) AS reading_count, max(date) AS last_date,
+    SELECT category AS account, line AS line_item, count(*) AS reading_count,
+           max(date) AS last_date,
            list({'level': CAST(amount AS DOUBLE), 'squares': CAST(0 AS DOUBLE)} ORDER BY date)
                AS steps
     FROM readings GROUP BY ALL HAVING count(*) >= 10

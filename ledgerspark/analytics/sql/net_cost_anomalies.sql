@@ -10,7 +10,9 @@ centres AS (
           FROM months GROUP BY ALL)
     WHERE n >= 12
 ),
-distances AS (SELECT *, abs(amount - centre) AS distance FROM months JOIN centres USING (agency_name)),
+distances AS (
+    SELECT *, abs(amount - centre) AS distance FROM months JOIN centres USING (agency_name)
+),
 spreads AS (
     SELECT agency_name, (sorted[(n + 1) // 2] + sorted[n // 2 + 1]) * 0.5 AS spread
     FROM (SELECT agency_name, list(distance ORDER BY distance) AS sorted, count(*) AS n

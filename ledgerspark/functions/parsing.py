@@ -2,7 +2,10 @@
 
 Each parser takes the name of a text column and returns a native Spark expression. Text that does
 not parse becomes null, never an error, with ANSI mode on or off. Spark's own casts accept too much
-(``2024`` as a date, Arabic digits as a number), so a pattern admits the text before it is cast.
+(``2024`` as a date, Arabic digits as a number), so the text is vetted before it is cast.
+
+Parsing is most of the work of most jobs. Plainly spelt values are therefore vetted by a few byte
+comparisons, and only the rest is stripped and matched against a pattern.
 """
 
 from __future__ import annotations
@@ -21,29 +24,22 @@ WHITE_SPACE = (
 )
 
 _NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ISO_DATE = r"^\d\d\d\d-\d\d-\d\d\z"
-
-# Nearly all values are spelt like this. They need no stripping, and parse several times faster.
-_PLAIN_INTEGER = r"^\d++\z"
-_PLAIN_AMOUNT = r"^-?\d[\d,]*+\.?\d*+\z"
 
 
 def strip_text(column: str) -> Column:
     """Remove outer white space; case, inner space and Unicode form are kept."""
     raw = quoted(column)
-    # Trimming by a character set is slow, so text with visible ASCII at both ends skips it.
-    ends = (f"substring(binary({raw}), {position}, 1)" for position in (1, -1))
-    is_bare = " AND ".join(f"{byte} > X'20' AND {byte} < X'7F'" for byte in ends)
-    return F.expr(f"if({is_bare}, {raw}, {_stripped(raw)})")
+    return F.expr(f"if({_ends_between(raw, '!', '~')}, {raw}, {_stripped(raw)})")
 
 
 def parse_amount(column: str) -> Column:
     """Read money such as `` 1,200.50`` or ``1e2``, to four decimals with halves away from zero."""
     raw = quoted(column)
+    is_plain = f"""{_ends_between(raw, "-", "9")} AND octet_length({raw}) = length({raw})
+                   AND NOT contains({raw}, 'e') AND NOT contains({raw}, 'E')"""
     text = f"replace({_stripped(raw)}, ',', '')"
     return F.expr(
-        f"""CASE WHEN {raw} RLIKE r'{_PLAIN_AMOUNT}'
-                 THEN try_cast(replace({raw}, ',', '') AS {AMOUNT})
+        f"""CASE WHEN {is_plain} THEN try_cast(replace({raw}, ',', '') AS {AMOUNT})
                  WHEN {text} RLIKE r'{_NUMBER}' THEN {_to_decimal(text, AMOUNT)} END"""
     )
 
@@ -51,21 +47,34 @@ def parse_amount(column: str) -> Column:
 def parse_whole_number(column: str) -> Column:
     """Read a bigint such as a fiscal year: ``2024.0`` counts, ``2024.5`` and ``FY24`` do not."""
     raw = quoted(column)
+    plain = f"try_cast({raw} AS bigint)"
+    is_four_digits = f"octet_length({raw}) = 4 AND {raw} <= '9999' AND {plain} >= 1000"
     text = _stripped(raw)
     nearest = f"try_cast({_to_decimal(text, 'decimal(19,0)')} AS bigint)"
     # A number is whole exactly if the nearest integer has the same significant digits.
     is_whole = f"{_significant_digits(text)} = {_significant_digits(f'string({nearest})')}"
     return F.expr(
-        f"""CASE WHEN {raw} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({raw} AS bigint)
+        f"""CASE WHEN {is_four_digits} THEN {plain}
                  WHEN {text} RLIKE r'{_NUMBER}' THEN CASE WHEN {is_whole} THEN {nearest} END END"""
     )
 
 
 def parse_date(column: str) -> Column:
-    """Read a real calendar day that is written exactly as ``yyyy-MM-dd``."""
-    text = quoted(column)
-    is_iso = f"{text} RLIKE r'{_ISO_DATE}' AND {text} >= '0001'"
-    return F.expr(f"CASE WHEN {is_iso} THEN try_cast({text} AS date) END")
+    """Read a real calendar day from year 1 on that is written exactly as ``yyyy-MM-dd``."""
+    raw = quoted(column)
+    is_iso = f"""octet_length({raw}) = 10 AND {raw} >= '0001' AND {_ends_between(raw, "0", "9")}
+                 AND {_byte(raw, 5)} = binary('-') AND {_byte(raw, 8)} = binary('-')"""
+    return F.expr(f"if({is_iso}, try_cast({raw} AS date), NULL)")
+
+
+def _byte(text: str, position: int) -> str:
+    return f"substring(binary({text}), {position}, 1)"
+
+
+def _ends_between(text: str, low: str, high: str) -> str:
+    """Whether the first and the last character both lie in a range of ASCII."""
+    first = f"{text} >= '{low}' AND {text} < chr({ord(high) + 1})"
+    return f"{first} AND {_byte(text, -1)} BETWEEN binary('{low}') AND binary('{high}')"
 
 
 def _stripped(text: str) -> str:

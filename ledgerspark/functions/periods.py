@@ -28,6 +28,11 @@ def fiscal_quarter(date: str, start_month: int = FISCAL_START_MONTH) -> str:
     return f"int(pmod(month({date}) - {start_month}, 12) DIV 3 + 1)"
 
 
+def fiscal_year_of(date: str, start_month: int = FISCAL_START_MONTH) -> str:
+    """The fiscal year that a date falls in, which is named after the calendar year it ends in."""
+    return f"year(add_months({date}, {(13 - start_month) % 12}))"
+
+
 def utc_date(timestamp: str) -> str:
     """The day of a timestamp in UTC, whatever the session's time zone."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})))"

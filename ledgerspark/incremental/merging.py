@@ -22,7 +22,8 @@ def merge_changes(
     Args:
         deleted: SQL that is true for a change that removes its row.
     """
-    stored, found = materialize_measured(changes, "changes", parts=f"collect_set({table.part_name})")
+    touched = f"collect_set({table.part_name})"
+    stored, found = materialize_measured(changes, "changes", parts=touched)
     if parts := list(found["parts"]):
         current = table.read(parts=parts)
         untouched = join_null_safe(current, stored.select(*keys), keys, "anti")

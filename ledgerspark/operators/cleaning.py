@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ledgerspark.errors import MissingColumnsError
 from ledgerspark.functions.parsing import parse_amount, parse_date, parse_whole_number, strip_text
@@ -39,6 +38,8 @@ PARSERS = {
 
 SERIES = ("category", "line")
 
+_TEXT_COLUMNS = (*SERIES, "_source")
+
 
 def typed_rows(
     bronze: DataFrame,
@@ -46,7 +47,7 @@ def typed_rows(
     columns: Sequence[str] = TYPED_COLUMNS,
     carry: Sequence[str | Column] = (),
 ) -> DataFrame:
-    """Parse the typed columns among ``columns``; keep arrival order, audit columns and ``carry``."""
+    """Parse the typed ones of ``columns``; keep arrival order, audit columns and ``carry``."""
     fields = {column: statement.fields[column] for column in TYPED_COLUMNS if column in columns}
     present = set(bronze.columns)
     if missing := [f for f in (ARRIVAL, *AUDIT_COLUMNS, *fields.values()) if f not in present]:
@@ -94,10 +95,17 @@ def cleaning_groups(bronze: DataFrame, statement: Statement) -> DataFrame:
     """
     key = statement.dedup_key
     typed = typed_rows(bronze, statement, (*statement.silver_columns, *statement.required, *key))
+    values = [column for column in typed.columns if column not in key]
     valid = is_valid(statement)
-    grouping = [f"{valid} AS valid", *(f"if({valid}, {c}, NULL) AS {c}" for c in key)]
-    values = first_values((column for column in typed.columns if column not in key), ARRIVAL)
-    return summarize(typed, [F.expr(each) for each in grouping], **values, rows="count(*)")
+    claimed = (f"if({valid}, {column}, NULL) AS {column}" for column in key)
+    groups = typed.selectExpr(f"{valid} AS valid", *claimed, *values, "1L AS rows")
+    if set(key) != set(FULL_KEY):
+        # Spark sorts the input of an aggregation that picks text. A short key has many rows but
+        # few texts, so a hash aggregation that groups by those too leaves little to sort.
+        texts = [column for column in values if column in _TEXT_COLUMNS]
+        numbers = first_values((column for column in values if column not in texts), ARRIVAL)
+        groups = summarize(groups, ["valid", *key, *texts], **numbers, rows="sum(rows)")
+    return summarize(groups, ["valid", *key], **first_values(values, ARRIVAL), rows="sum(rows)")
 
 
 def silver_table(groups: DataFrame, statement: Statement) -> DataFrame:

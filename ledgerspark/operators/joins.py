@@ -35,6 +35,7 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "left",
     lookup_rows: int | None = None,
+    key_size: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a flat ``lookup`` with few rows per key.
 
@@ -43,7 +44,7 @@ def lookup_join(
     """
     if fits_broadcast(lookup, lookup_rows):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, spread_by, how)
+    return salted_join(rows, lookup, keys, spread_by, how, key_size)
 
 
 def salted_join(
@@ -52,17 +53,23 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    key_size: str | None = None,
 ) -> DataFrame:
     """A shuffle join that splits each hot key of ``rows`` over as many tasks as its size needs.
 
     Only the lookup rows of hot keys are repeated. The salt is a hash of the ``spread_by`` columns,
     which must vary within a key, so a retried task sends its rows to the same place.
+
+    Args:
+        key_size: A column of the lookup that says how many rows its key has. If the lookup has
+            every key that could be hot, this spares a pass over ``rows`` to count them.
     """
-    setting = rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK))
+    per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
     key_hash = F.xxhash64(*keys)
+    counted = lookup.where(f"{key_size} > {per_task}") if key_size else rows
     hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.expr(f"ceil(count(*) / {int(setting)}) AS _salts"))
+        counted.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.expr(f"ceil(sum({key_size or 1}) / {per_task}) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(_MAX_HOT_KEYS)

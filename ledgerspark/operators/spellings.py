@@ -43,9 +43,10 @@ def _deletions(texts: DataFrame) -> DataFrame:
     positions before it and shifts those after it, so running XORs give all hashes in time linear
     in the text's length, where building the shortened texts would take its square.
     """
+    # The null after the last character stands for deleting nothing.
+    spelt_out = "array_append(array_remove(split(text, ''), ''), NULL)"
     characters = texts.repartition(shuffle_partitions(texts.sparkSession), "node").selectExpr(
-        "node",
-        "posexplode(array_append(array_remove(split(text, ''), ''), NULL)) AS (position, character)",
+        "node", f"posexplode({spelt_out}) AS (position, character)"
     )
     ordered = "PARTITION BY node ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND"
 

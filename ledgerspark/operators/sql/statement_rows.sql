@@ -19,7 +19,8 @@ numbers AS (
 ),
 typed AS (
     SELECT table_name, arrival_seq, _ingested_at, _source,
-           CASE WHEN regexp_full_match(record_date, '\d{4}-\d{2}-\d{2}') AND record_date NOT LIKE '0000%'
+           CASE WHEN regexp_full_match(record_date, '\d{4}-\d{2}-\d{2}')
+                     AND record_date NOT LIKE '0000%'
                 THEN try_cast(record_date AS DATE) END AS date,
            CAST(date_trunc('month', date) AS DATE) AS period_start_date,
            CAST((month(date) + 2) % 12 // 3 + 1 AS INTEGER) AS fiscal_quarter,

@@ -24,7 +24,7 @@ class _Pass:
     """What is known after one doubling.
 
     Attributes:
-        ended: The nodes whose chain is known to end, with its ``status``.
+        ended: The nodes whose chain is known to end; ``rooted`` if not at an unknown parent.
         climbing: The others, with the ``ancestor`` they reached and the ``lowest`` node passed.
         climbing_count: The number of those.
         stalled: No chain ended in this pass, so all that still climb never end.
@@ -45,9 +45,9 @@ def chain_ends(links: DataFrame) -> DataFrame:
     last = next(each for each in _passes(links) if each.stalled or not each.climbing_count)
     return last.ended.unionByName(last.climbing).selectExpr(
         "node",
-        "coalesce(status, 'cycle') AS status",
-        "if(status = 'ok', top, NULL) AS top",
-        "if(status = 'ok', depth, NULL) AS depth",
+        "CASE WHEN rooted THEN 'ok' WHEN NOT rooted THEN 'orphan' ELSE 'cycle' END AS status",
+        "if(rooted, top, NULL) AS top",
+        "if(rooted, depth, NULL) AS depth",
     )
 
 
@@ -87,17 +87,17 @@ def _passes(links: DataFrame) -> Iterator[_Pass]:
         "node AS top",
         "node AS lowest",
         "0L AS depth",
-        "if(parent IS NULL, 'ok', NULL) AS status",
+        "if(parent IS NULL, true, NULL) AS rooted",
     )
     ended, node_count = step.limit(0), 0
     for doublings in itertools.count():
         stored, counts = materialize_measured(
-            step, "ancestors", nodes="count(*)", ended="count(status)"
+            step, "ancestors", nodes="count(*)", ended="count(rooted)"
         )
         node_count = max(node_count, counts["nodes"])
         everyone = ended.unionByName(stored)
-        ended = ended.unionByName(stored.where("status IS NOT NULL"))
-        climbing = stored.where("status IS NULL")
+        ended = ended.unionByName(stored.where("rooted IS NOT NULL"))
+        climbing = stored.where("rooted IS NULL")
         stalled = doublings > 0 and counts["ended"] == 0
         yield _Pass(ended, climbing, counts["nodes"] - counts["ended"], stalled)
         step = _doubled(climbing, everyone, node_count)
@@ -107,7 +107,7 @@ def _doubled(climbing: DataFrame, everyone: DataFrame, node_count: int) -> DataF
     """Let every climbing node continue along the way that its ancestor has already gone."""
     above = everyone.selectExpr(
         "node AS ancestor",
-        *(f"{name} AS next_{name}" for name in ("ancestor", "top", "lowest", "depth", "status")),
+        *(f"{name} AS next_{name}" for name in ("ancestor", "top", "lowest", "depth", "rooted")),
     )
     return lookup_join(climbing, above, ["ancestor"], ["node"], lookup_rows=node_count).selectExpr(
         "node",
@@ -115,7 +115,7 @@ def _doubled(climbing: DataFrame, everyone: DataFrame, node_count: int) -> DataF
         "next_top AS top",
         "least(lowest, next_lowest) AS lowest",
         "depth + 1 + next_depth AS depth",
-        "if(next_lowest IS NULL, 'orphan', next_status) AS status",
+        "if(next_lowest IS NULL, false, next_rooted) AS rooted",
     )
 
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from ledgerspark.quality.checks import Check, require_passed, suite_results
+from ledgerspark.quality.checks import Check, Suites, require_passed, suite_results
 from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.statements import ACCEPTED_YEARS, STATEMENT_NAMES
@@ -12,12 +10,13 @@ from ledgerspark.statements import ACCEPTED_YEARS, STATEMENT_NAMES
 DEFAULT_SUITES = dict.fromkeys(STATEMENT_NAMES, (Check("between", "fiscal_year", *ACCEPTED_YEARS),))
 
 
-def validate(warehouse: Warehouse, suites: Mapping[str, Sequence[Check]] = DEFAULT_SUITES) -> None:
+def validate(warehouse: Warehouse, suites: Suites = DEFAULT_SUITES) -> None:
     """Run each Silver table's suite, and store the outcome as a new version of ``gate_results``.
 
     Raises:
         ChecksFailedError: It names every table with a check that failed or could not run.
     """
+    suites = {**dict.fromkeys(STATEMENT_NAMES, ()), **suites}
     tables = {name: warehouse.silver(name).read() for name in suites}
     results = gate_results(warehouse).stored(suite_results(tables, suites))
     require_passed(results, "The quality gate", list(suites))

@@ -5,14 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions.money import TOTAL
-from ledgerspark.operators.frames import empty_frame, union_all
+from ledgerspark.functions.names import quoted
+from ledgerspark.operators.frames import empty_frame, union_all, union_tagged
+from ledgerspark.plans.bronze import LANDING_COLUMNS
 from ledgerspark.plans.gold import MODELS, Model
-from ledgerspark.plans.models import FACTS
+from ledgerspark.plans.models import FACTS, Fact
 from ledgerspark.runtime import concurrently
 from ledgerspark.sources.tables import Version
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.statements import STATEMENTS
 
+_SHOWN_FIELDS = (
+    "record_date",
+    "record_fiscal_year",
+    "stmt_fiscal_year",
+    "agency_nm",
+    "account_desc",
+    "line_item_desc",
+)
+_RECORD_SCHEMA = (
+    "table_name string, _source string, request_year int, page_number int, position int, "
+    f"{' string, '.join(_SHOWN_FIELDS)} string, amount_text string, field_count int"
+)
 _TABLE_SCHEMA = (
     f"layer string, table_name string, attempt int, row_count bigint, amount_total {TOTAL}"
 )
@@ -54,6 +68,41 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
     return union_all(described)
 
 
+def landed_records(warehouse: Warehouse) -> DataFrame:
+    """The records of all committed Bronze tables, with their origin and the statements' fields."""
+    tables = [empty_frame(warehouse.spark, _RECORD_SCHEMA)]
+    for statement in STATEMENTS:
+        if not warehouse.bronze(statement.name).latest():
+            continue
+        bronze = warehouse.bronze(statement.name).read()
+        fields = [column for column in bronze.columns if column not in LANDING_COLUMNS]
+        shown = {name: name for name in _SHOWN_FIELDS} | {statement.fields["amount"]: "amount_text"}
+        values = f"CAST(array({', '.join(map(quoted, fields))}) AS array<string>)"
+        tables.append(
+            bronze.selectExpr(
+                f"'{statement.name}' AS table_name",
+                "_source",
+                "_request_year AS request_year",
+                "_page_number AS page_number",
+                "_position AS position",
+                *(f"{field} AS {name}" for field, name in shown.items() if field in fields),
+                f"array_size(array_compact({values})) AS field_count",
+            )
+        )
+    return union_all(tables, allow_missing=True)
+
+
+def stacked_facts(warehouse: Warehouse) -> DataFrame:
+    """The rows of both committed facts under common column names, told apart by ``fact_name``."""
+    marts = warehouse.gold().read_all()
+
+    def renamed(fact: Fact) -> DataFrame:
+        names = {fact.category: "category", fact.amount: "amount", fact.count: "row_count"}
+        return marts[fact.name].withColumnsRenamed(names)
+
+    return union_tagged("fact_name", {fact.name: renamed(fact) for fact in FACTS})
+
+
 def _size_and_total(amount: str | None) -> tuple[str, str]:
     total = f"sum({amount})" if amount else f"CAST(NULL AS {TOTAL})"
     return "count(*) AS row_count", f"{total} AS amount_total"

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from ledgerspark.plans.gold import read_models
-from ledgerspark.quality.checks import Check, require_passed, suite_results
+from ledgerspark.quality.checks import Check, Suites, require_passed, suite_results
 from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
 
@@ -30,9 +28,7 @@ DECLARED_TESTS = {
 }
 
 
-def run_model_tests(
-    warehouse: Warehouse, tests: Mapping[str, Sequence[Check]] = DECLARED_TESTS
-) -> None:
+def run_model_tests(warehouse: Warehouse, tests: Suites = DECLARED_TESTS) -> None:
     """Run every test on the built models, and store the outcome in ``model_test_results``.
 
     Raises:

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.errors import ChecksFailedError, IngestError
 from ledgerspark.functions.money import TOTAL
-from ledgerspark.functions.names import quoted
 from ledgerspark.operators.cleaning import typed_rows, valid_rows, with_own_names
-from ledgerspark.operators.frames import empty_frame, union_all, union_tagged
-from ledgerspark.plans.bronze import LANDING_COLUMNS, ingest
+from ledgerspark.operators.frames import empty_frame, union_tagged
+from ledgerspark.plans.bronze import ingest
 from ledgerspark.plans.gate import gate_results, validate
 from ledgerspark.plans.gold import build_star, register_views, transform
-from ledgerspark.plans.inventory import model_inventory
+from ledgerspark.plans.inventory import landed_records, model_inventory, stacked_facts
 from ledgerspark.plans.model_tests import model_test_results, run_model_tests
 from ledgerspark.plans.models import (
     DIMENSION,
@@ -55,18 +54,6 @@ log = logging.getLogger(__name__)
 
 REQUEST_YEARS = (2021, 2022, 2023, 2024, 2025)
 
-_SHOWN_FIELDS = (
-    "record_date",
-    "record_fiscal_year",
-    "stmt_fiscal_year",
-    "agency_nm",
-    "account_desc",
-    "line_item_desc",
-)
-_RECORD_SCHEMA = (
-    "table_name string, _source string, request_year int, page_number int, position int, "
-    f"{' string, '.join(_SHOWN_FIELDS)} string, amount_text string, field_count int"
-)
 _FACT_SCHEMA = (
     "fact_name string, period_id bigint, period_start_date date, fiscal_year_label string, "
     "fiscal_quarter_label string, calendar_month_label string, fiscal_year bigint, "
@@ -78,13 +65,14 @@ def job_full_refresh(
     spark: SparkSession, data_dir: str, years: Sequence[int] = REQUEST_YEARS
 ) -> DataFrame:
     """Refresh from API pages to the star schema. Returns both facts; nothing if a stage fails."""
-    warehouse = Warehouse.scratch(spark)
-    try:
-        refresh(warehouse, logged_source(read_responses(spark, data_dir)), years)
-    except StageFailedError as error:
-        log.error("%s", error)
-        return empty_frame(spark, _FACT_SCHEMA)
-    return _stacked_facts(warehouse, "row_count")
+    return _refreshed_facts(spark, data_dir, years, stated_grain=False)
+
+
+def job_stated_grain_refresh(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = REQUEST_YEARS
+) -> DataFrame:
+    """The refresh with every period kept and the star schema audited. Returns both facts."""
+    return _refreshed_facts(spark, data_dir, years, stated_grain=True)
 
 
 def job_bronze_ingest(
@@ -239,34 +227,9 @@ def fct_outlays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_stated_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both audited facts with one row per period and category, and true quarters."""
-    facts = _stacked_facts(_star(spark, data_dir, FACTS, stated_grain=True), "entry_count")
-    return facts.select(
-        "fact_name", "period_id", *PERIOD, *PERIOD_LABELS, "category", "amount", "entry_count"
-    )
-
-
-def landed_records(warehouse: Warehouse) -> DataFrame:
-    """The records of all committed Bronze tables, with their origin and the statements' fields."""
-    tables = [empty_frame(warehouse.spark, _RECORD_SCHEMA)]
-    for statement in STATEMENTS:
-        if not warehouse.bronze(statement.name).latest():
-            continue
-        bronze = warehouse.bronze(statement.name).read()
-        fields = [column for column in bronze.columns if column not in LANDING_COLUMNS]
-        shown = {name: name for name in _SHOWN_FIELDS} | {statement.fields["amount"]: "amount_text"}
-        values = f"CAST(array({', '.join(map(quoted, fields))}) AS array<string>)"
-        tables.append(
-            bronze.selectExpr(
-                f"'{statement.name}' AS table_name",
-                "_source",
-                "_request_year AS request_year",
-                "_page_number AS page_number",
-                "_position AS position",
-                *(f"{field} AS {name}" for field, name in shown.items() if field in fields),
-                f"array_size(array_compact({values})) AS field_count",
-            )
-        )
-    return union_all(tables, allow_missing=True)
+    facts = stacked_facts(_star(spark, data_dir, FACTS, stated_grain=True))
+    period = ("period_id", *PERIOD, *PERIOD_LABELS)
+    return facts.selectExpr("fact_name", *period, "category", "amount", "row_count AS entry_count")
 
 
 def _cleaned(
@@ -292,11 +255,13 @@ def _monthly_with_repeats(spark: SparkSession, data_dir: str, fact: Fact) -> Dat
     return fact.monthly(with_own_names(valid, statement))
 
 
-def _stacked_facts(warehouse: Warehouse, count_name: str) -> DataFrame:
-    marts = warehouse.gold().read_all()
-
-    def renamed(fact: Fact) -> DataFrame:
-        names = {fact.category: "category", fact.amount: "amount", fact.count: count_name}
-        return marts[fact.name].withColumnsRenamed(names)
-
-    return union_tagged("fact_name", {fact.name: renamed(fact) for fact in FACTS})
+def _refreshed_facts(
+    spark: SparkSession, data_dir: str, years: Sequence[int], stated_grain: bool
+) -> DataFrame:
+    warehouse, source = Warehouse.scratch(spark), logged_source(read_responses(spark, data_dir))
+    try:
+        refresh(warehouse, source, years, stated_grain=stated_grain)
+    except StageFailedError as error:
+        log.error("%s", error)
+        return empty_frame(spark, _FACT_SCHEMA)
+    return stacked_facts(warehouse)

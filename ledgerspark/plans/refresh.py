@@ -15,14 +15,15 @@ from typing import Any
 
 from ledgerspark.errors import DataError
 from ledgerspark.plans.bronze import ingest
-from ledgerspark.plans.gate import validate
+from ledgerspark.plans.gate import DEFAULT_SUITES, validate
 from ledgerspark.plans.gold import transform
 from ledgerspark.plans.silver import process
+from ledgerspark.quality.checks import Suites
 from ledgerspark.sources.files import Folder
 from ledgerspark.sources.pages import PageSource
 from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.statements import STATEMENT_NAMES, STATEMENTS
+from ledgerspark.statements import STATEMENT_NAMES
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +86,7 @@ def refresh(
     source: PageSource,
     years: Sequence[int],
     *,
+    suites: Suites = DEFAULT_SUITES,
     stated_grain: bool = False,
     resume: bool = False,
 ) -> Run:
@@ -92,6 +94,7 @@ def refresh(
 
     Args:
         years: The request years to land.
+        suites: The checks of the quality gate.
         stated_grain: Keep every period in Silver, and build the star schema at that grain.
         resume: Continue the last run if it did not finish. Finished stages and landed endpoints
             are skipped; any other stage that was stopped runs again as a whole.
@@ -100,7 +103,6 @@ def refresh(
         StageFailedError: A stage refused its input.
     """
     run = Run.begin(warehouse, {"years": sorted(years), "stated_grain": stated_grain}, resume)
-    statements = [each.at_stated_grain() if stated_grain else each for each in STATEMENTS]
 
     def ingest_rest() -> None:
         if endpoints := [name for name in STATEMENT_NAMES if not run.wrote(warehouse.bronze(name))]:
@@ -108,8 +110,8 @@ def refresh(
 
     jobs = {
         "ingest": ingest_rest,
-        "process": lambda: process(warehouse, statements, run.labels),
-        "validate": lambda: validate(warehouse),
+        "process": lambda: process(warehouse, stated_grain, run.labels),
+        "validate": lambda: validate(warehouse, suites),
         "transform": lambda: transform(warehouse, stated_grain, run.labels),
     }
     for stage in STAGES:

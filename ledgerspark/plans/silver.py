@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -32,9 +32,14 @@ class RowCounts:
 
 
 def process(
-    warehouse: Warehouse, statements: Sequence[Statement] = STATEMENTS, labels: Labels | None = None
+    warehouse: Warehouse, stated_grain: bool = False, labels: Labels | None = None
 ) -> dict[str, RowCounts]:
-    """Clean the warehouse's latest Bronze tables into its Silver tables."""
+    """Clean the warehouse's latest Bronze tables into its Silver tables.
+
+    By default Silver keeps one row per agency or line item across all years. At the stated grain
+    it keeps one per date, fiscal year, category and line.
+    """
+    statements = [each.at_stated_grain() if stated_grain else each for each in STATEMENTS]
     bronze = {statement: warehouse.bronze(statement.name).read() for statement in statements}
     return store_silver(warehouse, bronze, labels)
 

@@ -1,12 +1,5 @@
--- Entries summed per period and category, with that one period's id and true labels.
--- uses: bronze_tables, statement_rows
-SELECT if(table_name = 'revenues', 'fct_revenue', 'fct_outlays') AS fact_name,
-       dense_rank() OVER (ORDER BY period_start_date, fiscal_year) AS period_id,
-       period_start_date, fiscal_year,
-       format('FY{}', fiscal_year) AS fiscal_year_label,
-       format('FY{}-Q{}', fiscal_year, fiscal_quarter) AS fiscal_quarter_label,
-       format('{} {:04d}', monthname(period_start_date), year(period_start_date))
-           AS calendar_month_label,
-       category, sum(amount) AS amount, count(*) AS entry_count
-FROM entries WHERE table_name IN ('revenues', 'outlays')
-GROUP BY table_name, period_start_date, fiscal_year, fiscal_quarter, category
+-- Both facts at the stated grain.
+-- uses: bronze_tables, statement_rows, stated_grain_facts
+SELECT fact_name, period_id, period_start_date, fiscal_year, fiscal_year_label,
+       fiscal_quarter_label, calendar_month_label, category, amount, row_count AS entry_count
+FROM stated_facts

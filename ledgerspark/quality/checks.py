@@ -62,14 +62,18 @@ class Check:
         if self.kind == "not_null":
             return self.is_null
         if self.kind == "between":
-            bounds = {"<": self.min_value, ">": self.max_value}
-            beyond = [f"{quoted(self.column)} {op} {b}" for op, b in bounds.items() if b is not None]
+            value, bounds = quoted(self.column), {"<": self.min_value, ">": self.max_value}
+            beyond = [f"{value} {op} {bound}" for op, bound in bounds.items() if bound is not None]
             return " OR ".join(beyond) or "false"
         if self.kind == "satisfies" and self.condition:
             return f"NOT ({self.condition})"
         return None
 
 
+# Table name -> its checks.
+Suites = Mapping[str, Sequence[Check]]
+
+
 def check_results(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with ``row_count``, ``null_count``, ``failed_count`` and ``outcome``.
 
@@ -95,9 +99,7 @@ def check_results(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return _tallies(rows, counts, repeats).selectExpr(results).selectExpr("*", OUTCOME)
 
 
-def suite_results(
-    tables: Mapping[str, DataFrame], suites: Mapping[str, Sequence[Check]]
-) -> DataFrame:
+def suite_results(tables: Mapping[str, DataFrame], suites: Suites) -> DataFrame:
     """The ``check_results`` of each table's suite, stacked under ``table_name``."""
     results = {name: check_results(tables[name], suite) for name, suite in suites.items()}
     return union_tagged("table_name", results)

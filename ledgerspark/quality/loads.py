@@ -46,8 +46,8 @@ def publish_loads(
     ).selectExpr("*", "valid_rows > 0 AND failed_rows = 0 AS published")
 
     draft = tables.draft()
-    held = draft.add("loads", verdicts).where("NOT published").selectExpr(*LOAD_KEY, "true AS _held")
-    judged = lookup_join(bronze, held, LOAD_KEY, [ARRIVAL])
+    held = draft.add("loads", verdicts).where("NOT published")
+    judged = lookup_join(bronze, held.selectExpr(*LOAD_KEY, "true AS _held"), LOAD_KEY, [ARRIVAL])
     passed = valid_rows(judged.where("_held IS NULL"), statement)
     together(
         tables.spark,

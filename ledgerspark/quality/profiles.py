@@ -9,6 +9,8 @@ from ledgerspark.functions.names import quoted, sql_text
 from ledgerspark.functions.parsing import strip_text
 from ledgerspark.operators.cleaning import raw_fields, typed_rows, valid_rows
 from ledgerspark.operators.frames import summarize
+from ledgerspark.operators.joins import lookup_join
+from ledgerspark.runtime import materialize_measured
 from ledgerspark.statements import ARRIVAL, FULL_KEY, Statement
 
 _PARSED = ("date", "fiscal_year", "amount")
@@ -69,9 +71,17 @@ def unparsed_patterns(bronze: DataFrame, statement: Statement) -> DataFrame:
 
 
 def repeated_keys(bronze: DataFrame, statement: Statement) -> DataFrame:
-    """The full keys, without nulls, that several valid rows share, and whether amounts conflict."""
+    """The full keys, without nulls, that several valid rows share, and whether amounts conflict.
+
+    Two distinct counts shuffle every row six times, and most keys occur once. So a first pass
+    counts the keys' hashes, and only rows whose hash repeats are counted in full.
+    """
+    keyed = valid_rows(bronze, statement).dropna(subset=list(FULL_KEY))
+    hashed = keyed.withColumn("hash", F.xxhash64(*FULL_KEY))
+    repeats = summarize(hashed, ["hash"], rows="count(*)").where("rows > 1")
+    suspects, found = materialize_measured(repeats, "repeats", hashes="count(*)")
     keys = summarize(
-        valid_rows(bronze, statement).dropna(subset=list(FULL_KEY)),
+        lookup_join(hashed, suspects, ["hash"], [ARRIVAL], "inner", found["hashes"], "rows"),
         FULL_KEY,
         copies="count(*)",
         distinct_amounts="count(DISTINCT amount)",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.names import quoted
 from ledgerspark.operators.cleaning import (
+    PARSERS,
     cleaning_groups,
     is_valid,
     raw_fields,
@@ -42,10 +43,9 @@ def dropped_rows(bronze: DataFrame, statement: Statement, kept: DataFrame) -> Da
     row has the same full key; or ``short_key``, if only the narrower key of Silver was taken.
     For the last two, ``kept_seq`` names the row that Silver holds instead.
     """
-    key = statement.dedup_key
-    raw = F.struct(*map(quoted, raw_fields(bronze))).alias("raw")
-    winners = kept.selectExpr(*key, f"{ARRIVAL} AS kept_seq")
-    rows = lookup_join(typed_rows(bronze, statement, carry=[raw]), winners, key, [ARRIVAL])
+    key = {f"_key_{c}": PARSERS[c](statement.fields[c]) for c in statement.dedup_key}
+    winners = kept.select(*statement.dedup_key, ARRIVAL).toDF(*key, "kept_seq")
+    rows = lookup_join(bronze.withColumns(key), winners, list(key), [ARRIVAL])
 
     # Joining on the arrival number, not on the full key, spreads a large group of copies.
     firsts = summarize(valid_rows(bronze, statement), FULL_KEY, first_seq=f"min({ARRIVAL})")
@@ -53,7 +53,9 @@ def dropped_rows(bronze: DataFrame, statement: Statement, kept: DataFrame) -> Da
 
     valid = is_valid(statement)
     missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in statement.required)
-    return marked.where(f"NOT {ARRIVAL} <=> kept_seq").selectExpr(
+    raw = F.struct(*map(quoted, raw_fields(bronze))).alias("raw")
+    typed = typed_rows(marked, statement, statement.required, carry=[raw, "kept_seq", "first_seq"])
+    return typed.where(f"NOT {ARRIVAL} <=> kept_seq").selectExpr(
         ARRIVAL,
         f"""CASE WHEN NOT {valid} THEN 'missing_value'
                  WHEN first_seq IS NULL THEN 'repeat' ELSE 'short_key' END AS reason""",

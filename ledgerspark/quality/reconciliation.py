@@ -20,7 +20,10 @@ def period_tallies(bronze: DataFrame, statement: Statement) -> DataFrame:
     """
     key = list(statement.dedup_key)
     typed = typed_rows(bronze, statement, statement.silver_columns).selectExpr(
-        "*", f"{is_valid(statement)} AS valid", f"{month_start('date')} AS month", "fiscal_year AS year"
+        "*",
+        f"{is_valid(statement)} AS valid",
+        f"{month_start('date')} AS month",
+        "fiscal_year AS year",
     )
     sets = [["valid", "year", "month"], ["valid", *key]]
     groups = typed.groupingSets(sets, "valid", "year", "month", *key).agg(
@@ -43,7 +46,7 @@ def period_tallies(bronze: DataFrame, statement: Statement) -> DataFrame:
 
 
 def coverage(tallies: DataFrame) -> DataFrame:
-    """From all statements' ``period_tallies``: who reports a period, and if the dimension has it."""
+    """From all ``period_tallies``: who reports a period, and whether the dimension has it."""
 
     def rows_of(statement: Statement) -> str:
         return f"sum(if(table_name = '{statement.name}', valid_rows, 0))"

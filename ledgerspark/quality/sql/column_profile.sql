@@ -18,7 +18,8 @@ WITH cells AS (
 SELECT table_name, field_name,
        CAST(sum(copies) AS BIGINT) AS row_count,
        CAST(sum(if(cell IS NULL, copies, 0)) AS BIGINT) AS null_count,
-       CAST(sum(if(regexp_full_match(cell, '[\t-\r\x1c-\x1f\x85\p{Z}]*'), copies, 0)) AS BIGINT) AS blank_count,
+       CAST(sum(if(regexp_full_match(cell, '[\t-\r\x1c-\x1f\x85\p{Z}]*'), copies, 0)) AS BIGINT)
+           AS blank_count,
        count(cell) AS distinct_count,
        max(length(cell)) AS max_length,
        first(cell ORDER BY copies DESC, cell) FILTER (cell IS NOT NULL) AS top_value,

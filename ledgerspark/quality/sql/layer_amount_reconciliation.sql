@@ -12,7 +12,8 @@ WITH layers AS (
     GROUP BY ALL
 )
 SELECT *,
-       (SELECT count(*) FROM periods WHERE periods.fiscal_year = layers.fiscal_year) AS period_count,
+       (SELECT count(*) FROM periods WHERE periods.fiscal_year = layers.fiscal_year)
+           AS period_count,
        (SELECT coalesce(sum(amount), 0) FROM facts
         WHERE facts.fiscal_year IS NOT DISTINCT FROM layers.fiscal_year
           AND fact_name = if(table_name = 'revenues', 'fct_revenue', 'fct_outlays')) AS fact_total

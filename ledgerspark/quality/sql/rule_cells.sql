@@ -18,6 +18,7 @@ rule_cells AS (
            CASE role WHEN 'date' THEN CAST(date AS VARCHAR) WHEN 'category' THEN category
                      WHEN 'line' THEN line ELSE CAST(number AS VARCHAR) END AS cell,
            CASE check_type WHEN 'not_null' THEN cell IS NULL
-                           WHEN 'between' THEN number < min_value OR number > max_value END AS broken
+                           WHEN 'between' THEN number < min_value OR number > max_value
+           END AS broken
     FROM usable_rules JOIN valid ON table_name = statement_name
 )

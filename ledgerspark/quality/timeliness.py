@@ -64,7 +64,8 @@ def gaps(bronze: DataFrame, statement: Statement) -> DataFrame:
         reported=f"bool_or({is_valid(statement)})",
         rows="count(*)",
     )
-    earlier = "PARTITION BY category ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = """PARTITION BY category ORDER BY month
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     runs = summarize(
         months.selectExpr("*", f"max(if(reported, month, NULL)) OVER ({earlier}) AS last_report"),
         ["category", "last_report"],
@@ -81,7 +82,7 @@ def gaps(bronze: DataFrame, statement: Statement) -> DataFrame:
 
 
 def known_and_final_totals(bronze: DataFrame, statement: Statement, cutoff: datetime) -> DataFrame:
-    """Per fiscal year and category: the figures up to ``cutoff`` as known then, and as known now."""
+    """Per fiscal year and category: the figures up to ``cutoff`` as known then and now."""
     if cutoff.tzinfo is None:
         raise ValueError("The cutoff needs a time zone")
     rows = (

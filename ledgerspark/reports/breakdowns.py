@@ -16,8 +16,8 @@ _LEVELS = ("fiscal_year", "fiscal_quarter", "category", "line")
 def shares(entries: DataFrame) -> DataFrame:
     """Each category's share of its fiscal year, its rank by amount and the cumulative share."""
     years = summarize(entries, ["fiscal_year", "category"], amount="sum(amount)")
-    largest_first = [F.desc("amount"), "category"]
-    ranked = running_totals(years, largest_first, {"rank": "1L", "total": "amount"}, ["fiscal_year"])
+    order = [F.desc("amount"), "category"]
+    ranked = running_totals(years, order, {"rank": "1L", "total": "amount"}, ["fiscal_year"])
     return ranked.selectExpr(
         *years.columns,
         "total_end AS year_total",

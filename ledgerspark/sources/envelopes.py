@@ -6,6 +6,8 @@ known beforehand, and a broken response gets a verdict instead of failing the jo
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ RESPONSE_SCHEMA = (
 
 GOOD = "good"
 
-_DATA = "data: array<map<string, string>>"
+# The key of the marker that follows a body while it is parsed. No service can guess it.
+_END = f"end_{uuid.uuid4().hex}"
+
+_DATA = f"data: array<map<string, string>>, {_END}: string"
 _META = "meta: struct<`total-pages`: string>"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -106,13 +111,12 @@ def field_counts() -> Column:
 def _parse_body(as_type: str) -> str:
     """SQL for the body as ``as_type``; null unless it is exactly one JSON value of that type.
 
-    ``from_json`` stops after the first value and ignores what follows. Wrapped in an array, a body
-    with trailing text no longer parses, and a second value shows as a second element.
+    ``from_json`` stops after the first value and ignores what follows. So the body is put in an
+    array before a marker, which is the second element only if the body is one whole value.
     """
-    wrapped = """concat('{"body": [', response_body, '], "closed": true}')"""
-    schema = f"body array<{as_type}>, closed boolean, mismatch string"
-    parsed = f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"
-    is_whole = "json.closed AND json.mismatch IS NULL AND array_size(json.body) = 1"
+    wrapped = f"""concat('{{"body": [', response_body, ', {{"{_END}": ""}}]}}')"""
+    parsed = f"from_json({wrapped}, 'body array<{as_type}>, mismatch string', {_STRICT_JSON})"
+    is_whole = f"json.mismatch IS NULL AND get(json.body, 1).{_END} IS NOT NULL"
     return f"transform(array({parsed}), json -> if({is_whole}, get(json.body, 0), NULL))[0]"
 
 

@@ -29,10 +29,6 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._child(name))
 
-    def is_file(self, name: str) -> bool:
-        """Whether the entry is a file, not a folder."""
-        return self._fs.getFileStatus(self._child(name)).isFile()
-
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._child(name)).getLength()

@@ -6,32 +6,20 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.functions.names import quoted
 from ledgerspark.operators.cleaning import entries
 from ledgerspark.operators.frames import union_tagged
 from ledgerspark.runtime import concurrently
-from ledgerspark.sources.files import Folder
 from ledgerspark.statements import STATEMENTS, Statement
 
-# Spark gives a file of up to this size to one or two tasks, which would then do all the parsing.
-_UNSPLIT_BYTES = 8 * 2**20
-_BYTES_WORTH_A_TASK = 2**17
-_TASKS_WORTH_A_SHUFFLE = 4
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table of the folder lies."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
-def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """One input table of the folder.
 
-    With ``spread``, a table that is a single small file is first shared out among the cores. Any
-    larger table is read as it is stored.
-    """
-    folder, file = Folder(spark, data_dir), f"{name}.parquet"
-    rows = spark.read.parquet(f"{folder.path}/{file}")
-    if spread and folder.is_file(file) and (size := folder.size(file)) <= _UNSPLIT_BYTES:
-        tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-        if tasks >= _TASKS_WORTH_A_SHUFFLE:
-            return rows.repartition(tasks, quoted(rows.columns[0]))
-    return rows
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table of the folder."""
+    return spark.read.parquet(input_path(data_dir, name))
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +32,10 @@ def read_bronze(spark: SparkSession, data_dir: str, statement: Statement) -> Dat
     return read_input(spark, data_dir, f"bronze_{statement.name}")
 
 
-def read_extracts(
-    spark: SparkSession, data_dir: str, statement: Statement, spread: bool = True
-) -> list[DataFrame]:
+def read_extracts(spark: SparkSession, data_dir: str, statement: Statement) -> list[DataFrame]:
     """A statement's landed records, and the full extract that follows them."""
     names = (f"bronze_{statement.name}", f"bronze_{statement.name}_next")
-    return concurrently(spark, lambda name: read_input(spark, data_dir, name, spread), names)
+    return concurrently(spark, lambda name: read_input(spark, data_dir, name), names)
 
 
 def read_entries(spark: SparkSession, data_dir: str, statement: Statement) -> DataFrame:

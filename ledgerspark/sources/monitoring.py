@@ -1,4 +1,4 @@
-"""What a response log says about its services: lost pages and changing fields."""
+"""What a response log says about its services: lost pages, changed pages, changing fields."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from ledgerspark.runtime import materialize
 from ledgerspark.sources.envelopes import field_counts
 from ledgerspark.sources.pages import (
     EXTRACT_KEY,
+    PAGE_KEY,
     answered_pages,
     attempts,
     extract_status,
@@ -84,6 +85,27 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
+def changed_pages(responses: DataFrame) -> DataFrame:
+    """The pages whose latest good response has other records than the answer that was landed.
+
+    Bronze keeps a page's first good response, so these are corrections that it has not seen.
+    Responses are compared by a digest that ignores layout, the order of fields and null fields.
+    """
+    fields = "sort_array(filter(map_entries(record), field -> field.value IS NOT NULL))"
+    digest = F.expr(f"sha2(to_json(transform(records, record -> {fields})), 256)")
+    pages = summarize(
+        attempts(responses, digest=digest).where("total_pages IS NOT NULL"),
+        PAGE_KEY,
+        landed_page_id="min(page_id)",
+        latest_page_id="max(page_id)",
+        refetched_at="max_by(fetched_at, page_id)",
+        landed_records="min_by(record_count, page_id)",
+        latest_records="max_by(record_count, page_id)",
+        differs="min_by(digest, page_id) != max_by(digest, page_id)",
+    )
+    return pages.where("differs").drop("differs")
+
+
 def _first_missing_pages(index: DataFrame) -> DataFrame:
     """Per extract with a received page, the lowest page number from 1 up that was not received.
 

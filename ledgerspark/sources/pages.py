@@ -60,7 +60,7 @@ def attempts(responses: DataFrame, **details: Column) -> DataFrame:
 
 
 def answered_pages(attempted: DataFrame, **measures: str) -> DataFrame:
-    """One row per attempted page: its answer, null if it has none, and ``measures`` of all tries."""
+    """One row per attempted page: its answer if it has one, and ``measures`` of its attempts."""
     answer = [column for column in attempted.columns if column not in PAGE_KEY]
     good_id = "if(total_pages IS NOT NULL, page_id, NULL)"
     return summarize(attempted, PAGE_KEY, **first_values(answer, good_id), **measures)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.sources.inputs import read_responses
 from ledgerspark.sources.landing import inspect_responses, land_responses, read_landed
-from ledgerspark.sources.monitoring import completeness, schema_drift
+from ledgerspark.sources.monitoring import changed_pages, completeness, schema_drift
 from ledgerspark.sources.pages import logged_source, scan_pages
 from ledgerspark.sources.warehouse import Warehouse
 
@@ -50,3 +50,8 @@ def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's fields, and the request years in which they appear or vanish."""
     return schema_drift(read_responses(spark, data_dir))
+
+
+def refetched_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that a service has changed since they were landed."""
+    return changed_pages(read_responses(spark, data_dir))

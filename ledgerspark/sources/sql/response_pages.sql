@@ -12,9 +12,10 @@ verdicts AS (
                 WHEN http_status != 200 THEN 'http_error'
                 WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
                 WHEN json_type(body, '$.data') IS DISTINCT FROM 'ARRAY'
-                     OR len(list_filter(records, lambda r: json_type(r) IS DISTINCT FROM 'OBJECT')) > 0
+                     OR NOT list_has_all(['OBJECT'], json_type(body, '$.data[*]'))
                      THEN 'no_data'
-                WHEN NOT coalesce(regexp_full_match(pages_text, '\d+(\.0+)?'), false) THEN 'no_page_count'
+                WHEN NOT coalesce(regexp_full_match(pages_text, '\d+(\.0+)?'), false)
+                     THEN 'no_page_count'
                 ELSE 'good' END AS verdict,
            CASE WHEN verdict = 'good' THEN len(records) END AS record_count,
            CASE WHEN verdict = 'good' THEN try_cast(pages_text AS BIGINT) END AS total_pages

@@ -285,7 +285,8 @@ def _new_folder() -> str:
 
 
 def _parts_except(base: Version | None, names: Iterable[str]) -> dict[str, str]:
-    return {name: folder for name, folder in base.parts.items() if name not in names} if base else {}
+    parts = base.parts if base else {}
+    return {name: folder for name, folder in parts.items() if name not in names}
 
 
 def _widened(base: Version | None, incoming: StructType) -> dict[str, Any]:

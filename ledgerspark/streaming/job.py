@@ -24,7 +24,6 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.spark = warehouse.spark
         self.folder = warehouse.path("streams", name)
-        self.inbox = f"{self.folder}/inbox"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming plan, whose new or updated rows are given to ``commit``."""
@@ -47,29 +46,32 @@ class StreamJob(ABC):
             .foreachBatch(self.commit)
         )
 
-    def catch_up(self, schema: StructType) -> None:
-        """Process the Parquet files that are new below ``inbox`` as one batch, and stop."""
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        query = self.writer(reader.parquet(self.inbox)).trigger(availableNow=True).start()
-        query.awaitTermination()
+    def catch_up(self, folder: str, schema: StructType, files_per_batch: int | None = None) -> None:
+        """Process the Parquet files below ``folder`` that the job has not seen yet, and stop."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit)
+        self.writer(reader.parquet(folder)).trigger(availableNow=True).start().awaitTermination()
 
-    def replay(self, rows: DataFrame, batches: int = 3) -> DataFrame:
-        """Feed a stored table to the job in several batches, and return the job's table.
+    def replay(self, path: str, batches: int = 3) -> DataFrame:
+        """Feed a stored Parquet table to a new job in several batches, and return the job's table.
 
-        This gives a new job its history without one huge batch. The stream stops after each
-        batch and resumes from its checkpoint, as it does when it runs on a schedule.
+        A table of many files is streamed where it lies. Any other is first dealt into deliveries;
+        the stream stops after each and resumes from its checkpoint, as it would on a schedule.
         """
-        folder = Folder(self.spark, self.folder)
-        name = f"replay-{folder.count('replay-*')}"
+        rows = self.spark.read.parquet(path)
+        if (files := Folder(self.spark, path).count("*.parquet")) >= batches:
+            self.catch_up(path, rows.schema, files // batches)
+            return self.read()
+
+        own, inbox = Folder(self.spark, self.folder), f"{self.folder}/inbox"
         delivery = F.pmod(F.xxhash64(quoted(rows.columns[0])), F.lit(batches))
         dealt = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        dealt.parquet(f"{self.folder}/{name}")
-
-        deliveries = folder.names(f"{name}/delivery=*")
-        for number, each in enumerate(deliveries):
-            folder.move(f"{name}/{each}", f"inbox/{name}-{number}")
-            self.catch_up(rows.schema)
+        dealt.parquet(f"{self.folder}/dealt")
+        deliveries = own.names("dealt/delivery=*")
+        for number, name in enumerate(deliveries):
+            own.move(f"dealt/{name}", f"inbox/{number}")
+            self.catch_up(inbox, rows.schema)
         if not deliveries:
-            rows.write.parquet(f"{self.inbox}/{name}")
-            self.catch_up(rows.schema)
+            rows.write.parquet(inbox)
+            self.catch_up(inbox, rows.schema)
         return self.read()

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.sources.envelopes import record_field
-from ledgerspark.sources.inputs import read_bronze, read_responses
+from ledgerspark.sources.inputs import input_path
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.statements import CASH_BALANCE, OUTLAYS, REVENUES
+from ledgerspark.statements import REVENUES
 from ledgerspark.streaming.pages import BronzeRecords, ExtractProgress
 from ledgerspark.streaming.statements import (
     CurrentSilver,
@@ -20,7 +20,7 @@ from ledgerspark.streaming.statements import (
 
 def stream_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each page's answer, landed once however the responses arrive."""
-    records = BronzeRecords(Warehouse.scratch(spark)).replay(read_responses(spark, data_dir))
+    records = BronzeRecords(Warehouse.scratch(spark)).replay(input_path(data_dir, "api_pages"))
     return records.select(
         "*",
         *(record_field(name).alias(name) for name in ("record_date", "stmt_fiscal_year")),
@@ -30,28 +30,28 @@ def stream_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_extract_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extract's expected and received pages, and when it became complete."""
-    return ExtractProgress(Warehouse.scratch(spark)).replay(read_responses(spark, data_dir))
+    return ExtractProgress(Warehouse.scratch(spark)).replay(input_path(data_dir, "api_pages"))
 
 
 def stream_silver_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver revenues table, kept current while Bronze rows stream in."""
     job = CurrentSilver(Warehouse.scratch(spark), REVENUES)
-    silver = job.replay(read_bronze(spark, data_dir, REVENUES))
+    silver = job.replay(input_path(data_dir, "bronze_revenues"))
     return silver.selectExpr("agency_name", "* EXCEPT (agency_name)")
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad net cost records per source and week of loading, with alerts."""
     job = WeeklyQuality(Warehouse.scratch(spark), REVENUES)
-    return job.replay(read_bronze(spark, data_dir, REVENUES))
+    return job.replay(input_path(data_dir, "bronze_revenues"))
 
 
 def stream_monthly_outlays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly outlays per account, from a stream with repeated and very late records."""
-    return MonthlyOutlays(Warehouse.scratch(spark)).replay(read_bronze(spark, data_dir, OUTLAYS))
+    return MonthlyOutlays(Warehouse.scratch(spark)).replay(input_path(data_dir, "bronze_outlays"))
 
 
 def stream_latest_cash_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cash line's latest position and last movement, from reports that come out of order."""
     job = LatestCashPositions(Warehouse.scratch(spark))
-    return job.replay(read_bronze(spark, data_dir, CASH_BALANCE))
+    return job.replay(input_path(data_dir, "bronze_cash_balance"))

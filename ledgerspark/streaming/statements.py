@@ -78,10 +78,9 @@ class WeeklyQuality(StreamJob):
             invalid_rows=f"count_if(NOT {valid})",
             out_of_range_rows=f"count_if({valid} AND NOT {accepted})",
         )
+        alert = f"100 * (invalid_rows + out_of_range_rows) > {self._alert_percent} * row_count"
         return counts.selectExpr(
-            "window.start AS window_start",
-            "* EXCEPT (window)",
-            f"100 * (invalid_rows + out_of_range_rows) > {self._alert_percent} * row_count AS alert",
+            "window.start AS window_start", "* EXCEPT (window)", f"{alert} AS alert"
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
