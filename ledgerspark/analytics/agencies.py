@@ -12,8 +12,8 @@ from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.joins import lookup_join, salted_join
 from ledgerspark.operators.spellings import one_edit_links
-from ledgerspark.operators.trees import chain_ends, subtree_sums
-from ledgerspark.runtime import materialize
+from ledgerspark.operators.trees import Subtrees, chain_ends
+from ledgerspark.runtime import materialize, together
 from ledgerspark.statements import ARRIVAL
 
 
@@ -40,9 +40,13 @@ def consolidate(units: DataFrame, entries: DataFrame) -> DataFrame:
     An entry belongs to the lowest unit with its agency's name, and is left out if there is none.
     """
     yearly = summarize(entries, ["category", "fiscal_year"], own_amount="sum(amount)")
-    own = materialize(yearly.join(_owners(units), "category").drop("category"), "own-amounts")
+    own, subtrees = together(
+        units.sparkSession,
+        lambda: materialize(yearly.join(_owners(units), "category").drop("category"), "own"),
+        lambda: Subtrees(_links(units)),
+    )
     measures = own.selectExpr("node", "fiscal_year", "own_amount AS total", "1L AS reporting_units")
-    totals = subtree_sums(_links(units), measures, by=["fiscal_year"])
+    totals = subtrees.sums(measures, by=["fiscal_year"])
     return totals.join(own, ["node", "fiscal_year"], "left").selectExpr(
         "node AS unit_id",
         "fiscal_year",

@@ -17,7 +17,7 @@ from ledgerspark.runtime import materialize_measured
 _HLL_BITS = 14
 
 # A double holds every amount of up to 15 digits, four of them decimals, without loss.
-_EXACT_AS_DOUBLE = 1e11
+_IS_INEXACT = "abs(estimate) >= 1e11"
 
 # The tasks' sketches are merged in this many groups first, so that no task receives them all.
 _MERGE_GROUPS = 256
@@ -64,15 +64,15 @@ def amount_quantiles(
     estimates, found = materialize_measured(
         sketched.selectExpr(*by, "row_count", f"explode({pairs}) AS (percent, estimate)"),
         "quantiles",
-        rounded=f"count_if(abs(estimate) >= {_EXACT_AS_DOUBLE})",
+        inexact=f"count_if({_IS_INEXACT})",
     )
-    if found["rounded"]:
-        keys = [*by, F.expr("double(amount) AS estimate")]
-        amounts = summarize(valid, keys, amount="min(amount)")
-        exact = join_null_safe(estimates, amounts, [*by, "estimate"], "inner")
-    else:
-        exact = estimates.selectExpr("*", f"CAST(estimate AS {AMOUNT}) AS amount")
-    return exact.select(*by, "percent", "row_count", "amount")
+    amount = f"try_cast(estimate AS {AMOUNT})"
+    if found["inexact"]:
+        large = valid.selectExpr("*", "double(amount) AS estimate").where(_IS_INEXACT)
+        originals = summarize(large, [*by, "estimate"], original="min(amount)")
+        estimates = join_null_safe(estimates, originals, [*by, "estimate"], "left")
+        amount = f"coalesce(original, {amount})"
+    return estimates.selectExpr(*by, "percent", "row_count", f"{amount} AS amount")
 
 
 def frequent_categories(valid: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:

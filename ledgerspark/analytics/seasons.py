@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,11 @@ from ledgerspark.functions.money import TOTAL, ratio, twice_median
 from ledgerspark.functions.periods import FISCAL_START_MONTH
 from ledgerspark.operators.frames import summarize
 from ledgerspark.reports.trends import monthly_sums
-from ledgerspark.runtime import materialize_measured
+from ledgerspark.runtime import concurrently, materialize_measured
 from ledgerspark.sources.tables import Table
 
 _PROFILES_PER_TASK = 100_000
+_MIN_TASKS = 4
 
 
 def season_profiles(entries: DataFrame) -> DataFrame:
@@ -42,12 +43,15 @@ def season_profiles(entries: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, means: Table, clusters: int, seed: int = 1) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, means: Table, clusters: int, starts: int = 4
+) -> DataFrame:
     """Add each profile's k-means ``cluster_id``, and its ``distance`` from that cluster's mean.
 
-    The clusters' mean profiles replace the table ``means``.
+    K-means can settle on outliers, so the best of several seeded ``starts`` is kept. The clusters'
+    mean profiles replace the table ``means``.
     """
-    members = _with_cluster_ids(profiles, clusters, seed)
+    members = _with_cluster_ids(profiles, clusters, starts)
     # Decimal sums make the means independent of the order of rows.
     averages = (f"double(sum(CAST(profile[{m}] AS decimal(21,20)))) / count(*)" for m in range(12))
     centres = summarize(
@@ -61,14 +65,21 @@ def cluster_profiles(profiles: DataFrame, means: Table, clusters: int, seed: int
     )
 
 
-def _with_cluster_ids(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _with_cluster_ids(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     stored, found = materialize_measured(profiles, "profiles", rows="count(*)")
     if not found["rows"]:
         return stored.withColumn("cluster_id", F.lit(0))
     points = stored.withColumn("features", array_to_vector(F.col("profile")))
     # The seeds that k-means draws depend on the layout, so that is made a function of the data.
-    tasks = math.ceil(found["rows"] / _PROFILES_PER_TASK)
+    tasks = max(math.ceil(found["rows"] / _PROFILES_PER_TASK), _MIN_TASKS)
     laid_out = points.repartition(tasks, "category").sortWithinPartitions("category")
-    # Only the row solver copes with fewer distinct profiles than clusters.
-    model = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id").fit(laid_out)
-    return model.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        # Only the row solver copes with fewer distinct profiles than clusters.
+        return KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id").fit(laid_out)
+
+    models = concurrently(stored.sparkSession, fit, range(starts))
+    costs = [model.summary.trainingCost for model in models]
+    # Starts that end in the same clusters differ only by float noise, and the first of them wins.
+    is_best = [math.isclose(cost, min(costs), abs_tol=1e-12) for cost in costs]
+    return models[is_best.index(True)].transform(points).drop("features")

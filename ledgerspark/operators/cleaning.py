@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from ledgerspark.errors import MissingColumnsError
-from ledgerspark.functions.parsing import parse_amount, parse_date, parse_whole_number, strip_text
+from ledgerspark.functions.names import quoted
 from ledgerspark.operators.frames import computed_once, first_values, keep_first, summarize
 from ledgerspark.statements import (
     ARRIVAL,
@@ -28,14 +28,6 @@ from ledgerspark.statements import (
     Statement,
 )
 
-PARSERS = {
-    "date": parse_date,
-    "fiscal_year": parse_whole_number,
-    "category": strip_text,
-    "line": strip_text,
-    "amount": parse_amount,
-}
-
 SERIES = ("category", "line")
 
 _TEXT_COLUMNS = (*SERIES, "_source")
@@ -45,15 +37,15 @@ def typed_rows(
     bronze: DataFrame,
     statement: Statement,
     columns: Sequence[str] = TYPED_COLUMNS,
-    carry: Sequence[str | Column] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Parse the typed ones of ``columns``; keep arrival order, audit columns and ``carry``."""
     fields = {column: statement.fields[column] for column in TYPED_COLUMNS if column in columns}
-    present = set(bronze.columns)
-    if missing := [f for f in (ARRIVAL, *AUDIT_COLUMNS, *fields.values()) if f not in present]:
+    needed, present = [ARRIVAL, *AUDIT_COLUMNS, *fields.values()], set(bronze.columns)
+    if missing := [field for field in needed if field not in present]:
         raise MissingColumnsError(f"Bronze table {statement.name} lacks {', '.join(missing)}")
-    parsed = {column: PARSERS[column](field) for column, field in fields.items()}
-    return bronze.select(computed_once(**parsed), ARRIVAL, *AUDIT_COLUMNS, *carry)
+    parsed = computed_once(**{column: statement.parse(column) for column in fields})
+    return bronze.select(parsed, ARRIVAL, *AUDIT_COLUMNS, *map(quoted, carry))
 
 
 def is_valid(statement: Statement) -> str:

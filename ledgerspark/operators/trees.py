@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.frames import summarize
-from ledgerspark.operators.joins import lookup_join
-from ledgerspark.runtime import materialize, materialize_measured
+from ledgerspark.operators.joins import lookup_join, salted_join
+from ledgerspark.runtime import materialize_measured
 
 
 @dataclass(frozen=True)
@@ -51,32 +51,47 @@ def chain_ends(links: DataFrame) -> DataFrame:
     )
 
 
-def subtree_sums(links: DataFrame, own: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum the measures of ``own`` over every node's subtree, per group of ``by``.
+class Subtrees:
+    """Sums over subtrees. A subtree is a node and all nodes that reach it, so a cycle shares one.
 
-    ``own`` has one row per ``node`` and group; all its other columns are measures. A subtree is a
-    node and all nodes that reach it, so the nodes of a cycle share one subtree.
+    Creating this runs the passes over ``links``; any number of sums can then be taken.
     """
-    measures = {name: f"sum({name})" for name in own.columns if name not in ("node", *by)}
-    sums = own
-    for state in _passes(links):
-        if not state.climbing_count:
-            return sums.join(links, "node", "semi")
-        if state.stalled and (cycles := _cycles(state)) is not None:
-            break
-        # The sums cover 2^k levels. Adding those of the nodes 2^k steps below doubles that.
-        sent = sums.join(state.climbing.select("node", "ancestor"), "node", "left")
-        receivers = F.expr("explode(array_compact(array(node, ancestor)))")
-        sums = summarize(sent.withColumn("node", receivers), ["node", *by], **measures)
-
-    reached = cycles.withColumnRenamed("node", "ancestor")
-    feeders = lookup_join(
-        state.climbing, reached, ["ancestor"], ["node"], lookup_rows=state.climbing_count
-    )
-    fed = own.join(feeders.select("node", "cycle"), "node")
-    cycle_sums = materialize(summarize(fed, ["cycle", *by], **measures), "cycle-sums")
-    on_cycles = lookup_join(cycles, cycle_sums, ["cycle"], ["node"], "inner").drop("cycle")
-    return sums.join(links.join(cycles, "node", "anti"), "node", "semi").unionByName(on_cycles)
+
+    def __init__(self, links: DataFrame) -> None:
+        self._links = links
+        self._jumps: list[DataFrame] = []
+        for state in _passes(links):
+            self._last = state
+            self._cycles = _cycles(state) if state.stalled else None
+            if not state.climbing_count or self._cycles is not None:
+                break
+            self._jumps.append(state.climbing.select("node", "ancestor"))
+
+    def sums(self, own: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Sum the measures of ``own`` over every node's subtree, per group of ``by``.
+
+        ``own`` has one row per ``node`` and group; all its other columns are measures.
+        """
+        measures = {name: f"sum({name})" for name in own.columns if name not in ("node", *by)}
+        sums = own
+        for jump in self._jumps:
+            # The sums cover 2^k levels. Adding those of the nodes 2^k steps below doubles that.
+            receivers = F.expr("explode(array_compact(array(node, ancestor)))")
+            sent = sums.join(jump, "node", "left").withColumn("node", receivers)
+            sums = summarize(sent, ["node", *by], **measures)
+        if (cycles := self._cycles) is None:
+            return sums.join(self._links, "node", "semi")
+
+        # A node on a cycle gets the sum of everything that ends up on that cycle instead.
+        reached, endless = cycles.withColumnRenamed("node", "ancestor"), self._last.climbing
+        feeders = lookup_join(
+            endless, reached, ["ancestor"], ["node"], lookup_rows=self._last.climbing_count
+        )
+        fed = own.join(feeders.select("node", "cycle"), "node")
+        cycle_sums = summarize(fed, ["cycle", *by], **measures)
+        on_cycles = salted_join(cycles, cycle_sums, ["cycle"], ["node"], "inner").drop("cycle")
+        off_cycles = self._links.join(cycles, "node", "anti")
+        return sums.join(off_cycles, "node", "semi").unionByName(on_cycles)
 
 
 def _passes(links: DataFrame) -> Iterator[_Pass]:

@@ -122,7 +122,7 @@ def _audit(fact: Fact, rows: DataFrame, dimension: DataFrame, silver: DataFrame)
     gap = summarize(both_sides, [], amount="sum(amount)", entries="sum(entries)")
     period_ids = rows.select("period_id").distinct()
     findings = {
-        ("references", "period_id"): period_ids.join(dimension, "period_id", "anti"),
+        ("foreign_key", "period_id"): period_ids.join(dimension, "period_id", "anti"),
         ("unique", ", ".join(grain)): summarize(rows, grain, copies="count(*)").where("copies > 1"),
         ("reconciles", fact.amount): gap.where("amount != 0 OR entries != 0"),
     }

@@ -55,7 +55,7 @@ def unparsed_patterns(bronze: DataFrame, statement: Statement) -> DataFrame:
         for column, field in fields.items()
     )
     values = (
-        typed_rows(bronze, statement, _PARSED, carry=list(map(quoted, fields.values())))
+        typed_rows(bronze, statement, _PARSED, carry=list(fields.values()))
         .where(" OR ".join(f"{column} IS NULL" for column in _PARSED))
         .selectExpr(f"stack({len(fields)}, {lost}) AS (field_name, text)", ARRIVAL, "_source")
         .where("text IS NOT NULL")

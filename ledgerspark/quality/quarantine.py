@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.names import quoted
 from ledgerspark.operators.cleaning import (
-    PARSERS,
     cleaning_groups,
     is_valid,
     raw_fields,
@@ -43,7 +42,7 @@ def dropped_rows(bronze: DataFrame, statement: Statement, kept: DataFrame) -> Da
     row has the same full key; or ``short_key``, if only the narrower key of Silver was taken.
     For the last two, ``kept_seq`` names the row that Silver holds instead.
     """
-    key = {f"_key_{c}": PARSERS[c](statement.fields[c]) for c in statement.dedup_key}
+    key = {f"_key_{column}": statement.parse(column) for column in statement.dedup_key}
     winners = kept.select(*statement.dedup_key, ARRIVAL).toDF(*key, "kept_seq")
     rows = lookup_join(bronze.withColumns(key), winners, list(key), [ARRIVAL])
 
@@ -53,8 +52,8 @@ def dropped_rows(bronze: DataFrame, statement: Statement, kept: DataFrame) -> Da
 
     valid = is_valid(statement)
     missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in statement.required)
-    raw = F.struct(*map(quoted, raw_fields(bronze))).alias("raw")
-    typed = typed_rows(marked, statement, statement.required, carry=[raw, "kept_seq", "first_seq"])
+    packed = marked.withColumn("raw", F.struct(*map(quoted, raw_fields(bronze))))
+    typed = typed_rows(packed, statement, statement.required, ["raw", "kept_seq", "first_seq"])
     return typed.where(f"NOT {ARRIVAL} <=> kept_seq").selectExpr(
         ARRIVAL,
         f"""CASE WHEN NOT {valid} THEN 'missing_value'

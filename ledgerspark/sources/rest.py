@@ -14,7 +14,7 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.runtime import materialize, shuffle_partitions
@@ -77,6 +77,10 @@ class PagedService:
         values = (self.year_filter.format(year=year), self.page_size, page, self.sort_field)
         return f"{url}?{urlencode(dict(zip(self.parameters, values)))}"
 
+    def connection(self) -> Column:
+        """The number of the connection to its source over which a page is fetched."""
+        return F.pmod(F.xxhash64(*PAGE_KEY), F.lit(self.connections))
+
     def get(self, url: str) -> str | None:
         """The body of a page; raises ``FetchError`` unless the service answers with status 200."""
         try:
@@ -140,10 +144,9 @@ def fetch_responses(extracts: DataFrame, service: PagedService) -> DataFrame:
 def _fetch(requests: DataFrame, service: PagedService) -> DataFrame:
     # The fetching code travels with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    connection = F.pmod(F.xxhash64(*PAGE_KEY), F.lit(service.connections))
     fetched = (
         requests.select(*EXTRACT_KEY, "url", "page_number")
-        .repartition(shuffle_partitions(requests.sparkSession), "source_name", connection)
+        .repartition(shuffle_partitions(requests.sparkSession), "source_name", service.connection())
         .sortWithinPartitions(*PAGE_KEY)
         .mapInArrow(service.fetch_batches, _FETCHED_SCHEMA)
     )

@@ -29,8 +29,12 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the session's shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """A new, empty warehouse in the session's shared scratch space.
+
+        In a metastore that others use too, its schemas get a prefix and so replace nobody's views.
+        """
+        is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        return cls(spark, scratch_folder(spark, "warehouse"), "" if is_private else "scratch_")
 
     def path(self, *names: str) -> str:
         """A path below the root."""

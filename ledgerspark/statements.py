@@ -7,8 +7,12 @@ the raw fields they are read from and to the names under which they are publishe
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import Column
+
+from ledgerspark.functions.parsing import parse_amount, parse_date, parse_whole_number, strip_text
 
 ARRIVAL = "arrival_seq"
 AUDIT_COLUMNS = ("_ingested_at", "_source")
@@ -17,6 +21,14 @@ AUDIT_COLUMNS = ("_ingested_at", "_source")
 FULL_KEY = ("date", "fiscal_year", "category", "line")
 TYPED_COLUMNS = (*FULL_KEY, "amount")
 
+PARSERS = {
+    "date": parse_date,
+    "fiscal_year": parse_whole_number,
+    "category": strip_text,
+    "line": strip_text,
+    "amount": parse_amount,
+}
+
 # What a row needs in order to count towards a period's figures.
 ENTRY_REQUIRED = ("date", "fiscal_year", "category", "amount")
 
@@ -39,6 +51,7 @@ class Statement:
         required: The typed columns without which a row is dropped.
         dedup_key: The typed columns on which cleaning keeps one row.
         business_names: Typed column -> its name in the staging view, in the view's order.
+        parsers: Typed column -> a parser to use instead of the one in ``PARSERS``.
     """
 
     name: str
@@ -48,6 +61,11 @@ class Statement:
     required: tuple[str, ...]
     dedup_key: tuple[str, ...]
     business_names: Mapping[str, str]
+    parsers: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+
+    def parse(self, column: str) -> Column:
+        """A typed column, read from its raw field."""
+        return self.parsers.get(column, PARSERS[column])(self.fields[column])
 
     def own_name(self, column: str) -> str:
         """The statement's name for a typed column, such as ``net_cost`` for ``amount``."""

@@ -105,11 +105,13 @@ def _last_batch(table: Table) -> int:
 
 
 def _is_due(table: Table, rows: DataFrame, batch_id: int) -> bool:
-    if batch_id > _last_batch(table):
-        return True
-    # Spark saves a batch's aggregation state while its rows are computed, so they must be.
-    rows.write.format("noop").mode("append").save()
-    return False
+    last = _last_batch(table)
+    if batch_id < last:
+        raise RuntimeError(f"{table.path} is at batch {last}; the stream has lost its checkpoint")
+    if batch_id == last:
+        # Spark saves a batch's aggregation state only while it computes the batch's rows.
+        rows.write.format("noop").mode("append").save()
+    return batch_id > last
 
 
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -12,12 +12,17 @@ from ledgerspark.operators.joins import ROWS_PER_TASK_SETTING
 from ledgerspark.sources.warehouse import Warehouse
 from tests import made_up
 
+# The tests run thousands of tiny jobs, for which the JVM's optimizing compiler never pays off.
+_SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _SHORT_JOB_OPTIONS)
+        .config("spark.sql.pyspark.jvmStacktrace.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")

@@ -44,6 +44,7 @@ _RULE_COLUMNS = {
 _UNIT_COLUMNS = {"unit_id": pa.int64(), "parent_unit_id": pa.int64(), "agency_nm": pa.string()}
 
 _PLAIN_LABELS = ["Alpha", "Beta", "Gamma"]
+# Made-up dirt: padding, case, quotes, control characters and near misses.
 _ODD_LABELS = [
     *(None, "", " ", "null", "NULL", "\\N", "#1", "a", "b", "ab", "ba"),
     *(" Alpha\t", "\u00a0Alpha\x1f", "alpha", "ALPHA", "Alpho", "Alphoo", "lphoo", "\ufeffBeta"),
@@ -61,6 +62,7 @@ _ODD_AMOUNTS = [
     *("0", "-0", "5", "-5", "+5", ".5", "5.", "1E-2", " 1,200.50 ", "0.00005", "-0.00005"),
     *("123456789012345678901234.5678", "-999999999999999999999999.9999"),
 ]
+# Broken on purpose; no service sent these.
 _BAD_BODIES = [
     *(None, "", "<html>busy</html>", '{"data": [{"a": "1"}], "meta": {"total-pa', "[]", "null"),
     '{"data": [], "meta": {"total-pages": 1}} trailing',

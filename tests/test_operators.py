@@ -14,7 +14,7 @@ from ledgerspark.operators.frames import keep_first, side_by_side
 from ledgerspark.operators.joins import ROWS_PER_TASK_SETTING, fits_broadcast, salted_join
 from ledgerspark.operators.running import running_totals
 from ledgerspark.operators.spellings import one_edit_links
-from ledgerspark.operators.trees import chain_ends, subtree_sums
+from ledgerspark.operators.trees import Subtrees, chain_ends
 from ledgerspark.runtime import collect_bounded, concurrently, materialize
 from tests.compare import rows_of
 
@@ -137,7 +137,7 @@ def test_subtree_sums_count_each_node_once(spark, parents):
             expected[ancestor, node % 2] += amount
     links = frame(spark, node=parents, parent=parents.values())
     amounts = frame(spark, node=own, year=(node % 2 for node in own), amount=own.values())
-    sums = rows_of(subtree_sums(links, amounts, ["year"]), "node", "year", "amount")
+    sums = rows_of(Subtrees(links).sums(amounts, ["year"]), "node", "year", "amount")
     assert sums == sorted((*key, total) for key, total in expected.items())
 
 

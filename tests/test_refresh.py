@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ledgerspark.cli import main
 from ledgerspark.errors import ChecksFailedError, IngestError, MissingColumnsError
@@ -123,7 +124,7 @@ def test_the_audit_finds_unknown_periods_repeats_and_wrong_totals(refreshed, cap
     dimension = marts[DIMENSION].where("period_id > 1")
     with pytest.raises(ChecksFailedError, match="audit failed for fct_revenue"):
         audit_star(dimension, {REVENUE_FACT: doubled}, {REVENUE_FACT: revenues})
-    assert all(check in caplog.text for check in ("references", "unique", "reconciles"))
+    assert all(check in caplog.text for check in ("foreign_key", "unique", "reconciles"))
 
 
 def test_a_failed_gate_names_every_table_and_leaves_gold(spark, warehouse, caplog):
@@ -192,6 +193,14 @@ def test_cleaning_fails_without_a_needed_column(spark, warehouse):
         store_silver(warehouse, {CASH_BALANCE: bronze})
 
 
+def test_a_statement_can_bring_its_own_key_and_parser(spark, warehouse):
+    day_first = {"date": lambda field: F.try_to_date(field, "dd.MM.yyyy")}
+    statement = replace(OUTLAYS, dedup_key=("date", "line"), parsers=day_first)
+    rows = [(f"{day}.01.2024", "2024", "Cost", "Rent", "1") for day in (30, 31, 31)]
+    store_silver(warehouse, {statement: spark.createDataFrame(made_up.bronze(OUTLAYS, rows))})
+    assert rows_of(warehouse.silver("outlays").read(), "day(date)") == [(30,), (31,)]
+
+
 def test_views_show_the_latest_silver(spark, warehouse):
     def clean(statements, rows):
         bronze = {s: spark.createDataFrame(made_up.bronze(s, rows)) for s in statements}

@@ -19,6 +19,8 @@ from tests.compare import assert_same_table, rows_of
 from tests.made_up import page_body, response, responses
 
 META = '"meta": {"total-pages": 2}'
+
+# Made-up bodies, most of them corrupted on purpose.
 VERDICTS = {
     f'{{"data": [], {META}}}': "good",
     f'\n {{{META},\n"links": [1], "data": [{{"a": {{"b": 1}}}}, {{}}]}}\r\n': "good",

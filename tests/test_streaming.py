@@ -108,3 +108,5 @@ def test_a_journal_folds_old_batches(spark, warehouse):
         assert rows_of(journal.append(spark.range(batch, batch + 1), batch)) == [(batch, batch)]
     assert rows_of(journal.read()) == [(n, n) for n in range(5)]
     assert list(journal.table.version().parts) == ["before-2", "before-4", "batch-4"]
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        journal.append(spark.range(1), 0)
