@@ -12,8 +12,13 @@ from ledgerspark.operators.joins import ROWS_PER_TASK_SETTING
 from ledgerspark.sources.warehouse import Warehouse
 from tests import made_up
 
-# The tests run thousands of tiny jobs, for which the JVM's optimizing compiler never pays off.
-_SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# These make small tables take the paths of large ones: no broadcast, salted keys, several tasks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    ROWS_PER_TASK_SETTING: "3",
+}
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +26,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _SHORT_JOB_OPTIONS)
         .config("spark.sql.pyspark.jvmStacktrace.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -55,11 +59,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Makes small tables take the paths of large ones: no broadcast, salted keys, many tasks."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", 3)
-    configure(ROWS_PER_TASK_SETTING, 3)
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture

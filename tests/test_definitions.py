@@ -1,34 +1,47 @@
 """Every ready-made query against its DuckDB definition, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from ledgerspark.definitions import definition_file
+from ledgerspark.definitions import definition, definition_file
 from ledgerspark.ready_made import ready_made_queries
-from tests.compare import assert_as_defined
+from tests.compare import assert_same_table, run_sql
+from tests.conftest import AS_IF_LARGE
 
 QUERIES = ready_made_queries()
-DEFINED = {name: query for name, query in QUERIES.items() if definition_file(query).exists()}
+DEFINED = [name for name, query in QUERIES.items() if definition_file(query).exists()]
+
+SETTINGS = {
+    "small_dir": {},
+    "awkward_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Sao_Paulo"},
+    "empty_dir": {},
+}
 
-each_query = pytest.mark.parametrize("query", DEFINED.values(), ids=DEFINED)
+# These register views under the same names, so they must not run at the same time.
+WITH_VIEWS = {"job_full_refresh", "job_stated_grain_refresh", "job_gold_build", "staging_views"}
 
 
-@each_query
-def test_ordinary_tables(spark, small_dir, query):
-    assert_as_defined(query(spark, small_dir), query, small_dir)
+@pytest.fixture(scope="module", params=SETTINGS)
+def outcomes(request, spark):
+    """Name -> the query's rows and its definition's. Tiny jobs mostly wait, so several overlap."""
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    for key, value in SETTINGS[request.param].items():
+        session.conf.set(key, value)
 
+    def run(name):
+        query = QUERIES[name]
+        return query(session, folder).toArrow(), run_sql(definition(query), folder)
 
-@each_query
-def test_awkward_tables_treated_as_large(spark, configure, as_if_large, awkward_dir, query):
-    configure("spark.sql.session.timeZone", "America/Sao_Paulo")
-    result = query(spark, awkward_dir)
-    assert_as_defined(result, query, awkward_dir)
+    with ThreadPoolExecutor(5) as pool, ThreadPoolExecutor(1) as queue:
+        return {name: (queue if name in WITH_VIEWS else pool).submit(run, name) for name in DEFINED}
 
 
-@each_query
-def test_empty_tables(spark, empty_dir, query):
-    assert_as_defined(query(spark, empty_dir), query, empty_dir)
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_gives_the_rows_of_its_definition(outcomes, name):
+    assert_same_table(*outcomes[name].result())
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINED.keys()))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(DEFINED)))
 def test_estimates_and_models_give_nothing_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
