@@ -25,6 +25,7 @@ from ledgerspark.sources.rest import ADDRESS_SCHEMA, PagedService, live_source
 from ledgerspark.sources.tables import NoVersionError, Table, TableSet
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.statements import STATEMENT_NAMES
+from ledgerspark.streaming.queries import STREAM_JOBS
 
 log = logging.getLogger("ledgerspark")
 
@@ -98,6 +99,20 @@ def _rollback(spark: SparkSession, options: Namespace) -> None:
     _table(spark, options).rollback(options.version)
 
 
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a table that its newest versions do not need."""
+    for folder in _table(spark, options).unused_folders(options.keep):
+        print(folder)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Let a streaming job catch up on the new Parquet files of a folder."""
+    job = STREAM_JOBS[options.job](_warehouse(spark, options))
+    schema = spark.read.parquet(options.folder, recursiveFileLookup=True).schema
+    job.catch_up(options.folder, schema, options.files_per_batch)
+    _deliver(job.read(), options)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Query the models, such as marts.fct_revenue, in SQL."""
     register_models(_warehouse(spark, options))
@@ -174,6 +189,11 @@ def _parser() -> ArgumentParser:
     add(_status, place, output)
     add(_history, place, table)
     add(_rollback, place, table).add_argument("version", type=int)
+    add(_unused, place, table).add_argument("--keep", type=int, default=10, help="versions to keep")
+    stream = add(_stream, place, output)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("folder", help="where responses or Bronze rows arrive")
+    stream.add_argument("--files-per-batch", type=int)
     add(_sql, place, output).add_argument("statement")
     query = add(_query, output)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")

@@ -26,6 +26,7 @@ GOOD = "good"
 _END = f"end_{uuid.uuid4().hex}"
 
 _DATA = f"data: array<map<string, string>>, {_END}: string"
+_SKIMMED_DATA = f"data: array<struct<{_END}: string>>, {_END}: string"
 _META = "meta: struct<`total-pages`: string>"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -33,14 +34,18 @@ _STRICT_JSON = (
 )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame, skim: bool = False) -> DataFrame:
     """Add each response's ``verdict`` and, if it is good, its ``records`` and ``total_pages``.
 
     The verdict is the first that applies of ``no_response``, ``http_error``, ``bad_json`` (not one
     whole JSON object), ``no_data`` (no array of objects), ``no_page_count`` and ``good``. A good
     body is parsed once; only a bad one is parsed again, to find out what is wrong with it.
+
+    Args:
+        skim: Check and count the records without decoding their fields, which is faster.
     """
-    envelope = F.expr(f"if(http_status = 200, {_parse_body(f'struct<{_DATA}, {_META}>')}, NULL)")
+    data = _SKIMMED_DATA if skim else _DATA
+    envelope = F.expr(f"if(http_status = 200, {_parse_body(f'struct<{data}, {_META}>')}, NULL)")
     unpacked = responses.select("*", computed_once(_page=envelope)).withColumns(
         {"_data": F.col("_page.data"), "_total": F.expr("_page.meta.`total-pages`")}
     )
@@ -49,7 +54,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         WHEN http_status != 200 THEN 'http_error'
         WHEN _good THEN '{GOOD}'
         WHEN {_parse_body("map<string, string>")} IS NULL THEN 'bad_json'
-        WHEN {_all_objects(_parse_body(f"struct<{_DATA}>") + ".data")} THEN 'no_page_count'
+        WHEN {_all_objects(_parse_body(f"struct<{data}>") + ".data")} THEN 'no_page_count'
         ELSE 'no_data' END"""
     return (
         unpacked.withColumn("_total", parse_whole_number("_total"))

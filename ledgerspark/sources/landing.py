@@ -34,7 +34,7 @@ def inspect_responses(responses: DataFrame, quarantine: Table) -> DataFrame:
 
     Bodies are parsed once, and only bad ones travel any further.
     """
-    judged = parse_responses(responses).withColumns(
+    judged = parse_responses(responses, skim=True).withColumns(
         {
             "record_count": record_count(),
             "body_length": F.expr("bigint(length(response_body))"),

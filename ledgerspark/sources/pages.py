@@ -49,7 +49,7 @@ def logged_source(responses: DataFrame) -> PageSource:
 
 def attempts(responses: DataFrame, **details: Column) -> DataFrame:
     """One narrow row per logged response, with any further ``details`` of its parsed body."""
-    return parse_responses(responses).select(
+    return parse_responses(responses, skim=not details).select(
         *PAGE_KEY,
         "page_id",
         "fetched_at",

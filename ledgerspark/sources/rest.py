@@ -57,6 +57,7 @@ class PagedService:
         pause: Seconds between two requests to one source.
         connections: Parallel connections per source. Each pauses that many times longer, so more
             of them hide the service's latency without raising the rate above ``1 / pause``.
+        tasks: The Spark tasks that share the connections; by default one per shuffle partition.
         year_filter: The filter's value, with a place for the year.
         sort_field: The field by which the service is asked to order its records.
         parameters: The names of the filter, page size, page number and sort parameters.
@@ -67,6 +68,7 @@ class PagedService:
     timeout: float = 30.0
     pause: float = 0.5
     connections: int = 1
+    tasks: int | None = None
     year_filter: str = "record_fiscal_year:eq:{year}"
     sort_field: str = "record_date"
     parameters: tuple[str, str, str, str] = ("filters", "page[size]", "page_number", "sort")
@@ -133,7 +135,7 @@ def fetch_responses(extracts: DataFrame, service: PagedService) -> DataFrame:
     """
     first = _fetch(extracts.withColumn("page_number", F.lit(1)), service)
     further = (
-        parse_responses(first)
+        parse_responses(first, skim=True)
         .where("total_pages > 1")
         .withColumn("page_number", F.expr("explode(sequence(2, int(total_pages)))"))
     )
@@ -144,9 +146,10 @@ def fetch_responses(extracts: DataFrame, service: PagedService) -> DataFrame:
 def _fetch(requests: DataFrame, service: PagedService) -> DataFrame:
     # The fetching code travels with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    tasks = service.tasks or shuffle_partitions(requests.sparkSession)
     fetched = (
         requests.select(*EXTRACT_KEY, "url", "page_number")
-        .repartition(shuffle_partitions(requests.sparkSession), "source_name", service.connection())
+        .repartition(tasks, "source_name", service.connection())
         .sortWithinPartitions(*PAGE_KEY)
         .mapInArrow(service.fetch_batches, _FETCHED_SCHEMA)
     )

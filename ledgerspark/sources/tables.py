@@ -13,6 +13,7 @@ This is a folder convention for one writer at a time and any number of readers.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
@@ -97,6 +98,16 @@ class _Versioned:
         labels = {**restored.labels, "restored_version": number}
         return self._commit(self.latest(), "rollback", restored.schema, restored.parts, labels)
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the newest versions needs, such as those of failed writes.
+
+        They can be cleared away while no write is running.
+        """
+        count = self._version_count()
+        kept = map(self._load, range(max(count - max(keep_versions, 1), 0), count))
+        needed = {folder.split("/")[1] for version in kept for folder in version.parts.values()}
+        return [self._url(f"data/{n}") for n in self._folder.names("data/*") if n not in needed]
+
     def expose(self) -> None:
         """Show the newest version in SQL. From then on, the views follow every commit."""
 
@@ -110,7 +121,15 @@ class _Versioned:
         return version.parts
 
     def _version_count(self) -> int:
-        return self._folder.count("versions/*.json")
+        """Found by bisection, since a stream leaves too many versions to list at every commit."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(_version_file(number))
+
+        bound = 1
+        while not is_missing(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_missing)
 
     def _load(self, number: int) -> Version:
         return Version(**self._folder.read_json(_version_file(number)))

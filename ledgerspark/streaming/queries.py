@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ from ledgerspark.streaming.statements import (
     WeeklyQuality,
 )
 
+# Name -> a function that sets the job up on a warehouse.
+STREAM_JOBS = {
+    "bronze_records": BronzeRecords,
+    "extract_progress": ExtractProgress,
+    "silver_revenues": partial(CurrentSilver, statement=REVENUES),
+    "weekly_quality": partial(WeeklyQuality, statement=REVENUES),
+    "monthly_outlays": MonthlyOutlays,
+    "cash_positions": LatestCashPositions,
+}
+
 
 def stream_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each page's answer, landed once however the responses arrive."""

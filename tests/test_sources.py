@@ -38,6 +38,7 @@ VERDICTS = {
     f"{{'data': [], {META}}}": "bad_json",
     f'{{"data": [{{"a": NaN}}], {META}}}': "bad_json",
     f'{{"data": [{{"a": "line\nbreak"}}], {META}}}': "bad_json",
+    f'{{"data": [{{"a": "bad \\x escape"}}], {META}}}': "bad_json",
     f'{{"data": [{{"a": 01}}], {META}}}': "bad_json",
     f'{{"data": 5, {META}, "links": [}}': "bad_json",
     "{}": "no_data",
@@ -72,9 +73,10 @@ def addresses(spark):
     return spark.sql("SELECT 'east' source_name, 'outlays' endpoint, 'https://api.invalid/o' url")
 
 
-def test_verdicts(spark):
+@pytest.mark.parametrize("skim", [False, True])
+def test_verdicts(spark, skim):
     log = spark.createDataFrame(responses(response(*each) for each in enumerate(VERDICTS)))
-    found = rows_of(parse_responses(log.coalesce(1)), "response_body", "verdict")
+    found = rows_of(parse_responses(log.coalesce(1), skim), "response_body", "verdict")
     assert dict(found) == VERDICTS
 
 

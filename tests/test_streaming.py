@@ -1,7 +1,5 @@
 """Streams that are stopped at the worst moment, and the tables that they write to."""
 
-from functools import partial
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,26 +7,20 @@ from pyspark.errors import StreamingQueryException
 from ledgerspark.sources.inputs import input_path
 from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.statements import REVENUES
 from ledgerspark.streaming import queries
-from ledgerspark.streaming.pages import BronzeRecords, ExtractProgress
+from ledgerspark.streaming.pages import BronzeRecords
 from ledgerspark.streaming.sinks import Journal, KeyedTable
-from ledgerspark.streaming.statements import (
-    CurrentSilver,
-    LatestCashPositions,
-    MonthlyOutlays,
-    WeeklyQuality,
-)
+from ledgerspark.streaming.statements import MonthlyOutlays
 from tests.compare import assert_as_defined, assert_same_table, rows_of
 from tests.made_up import page_body, response, responses
 
-JOBS = {
-    "records": (BronzeRecords, "api_pages"),
-    "progress": (ExtractProgress, "api_pages"),
-    "silver": (partial(CurrentSilver, statement=REVENUES), "bronze_revenues"),
-    "quality": (partial(WeeklyQuality, statement=REVENUES), "bronze_revenues"),
-    "outlays": (MonthlyOutlays, "bronze_outlays"),
-    "cash": (LatestCashPositions, "bronze_cash_balance"),
+INPUTS = {
+    "bronze_records": "api_pages",
+    "extract_progress": "api_pages",
+    "silver_revenues": "bronze_revenues",
+    "weekly_quality": "bronze_revenues",
+    "monthly_outlays": "bronze_outlays",
+    "cash_positions": "bronze_cash_balance",
 }
 
 
@@ -42,12 +34,12 @@ def catch_up(job, inbox):
     job.catch_up(str(inbox), job.spark.read.parquet(str(inbox)).schema)
 
 
-@pytest.mark.parametrize(("make_job", "table_name"), JOBS.values(), ids=JOBS)
+@pytest.mark.parametrize("name", queries.STREAM_JOBS)
 def test_a_stop_after_any_commit_loses_and_doubles_nothing(
-    spark, warehouse, awkward_dir, inbox, configure, monkeypatch, make_job, table_name
+    spark, warehouse, awkward_dir, inbox, configure, monkeypatch, name
 ):
     configure("spark.sql.shuffle.partitions", 2)
-    rows = pq.read_table(input_path(awkward_dir, table_name))
+    make_job, rows = queries.STREAM_JOBS[name], pq.read_table(input_path(awkward_dir, INPUTS[name]))
     newest_first = rows.sort_by([(rows.column_names[0], "descending")])
     pq.write_table(newest_first[: len(rows) // 2], inbox / "1.parquet")
     catch_up(make_job(warehouse), inbox)

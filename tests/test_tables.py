@@ -70,6 +70,23 @@ def test_implausible_years_share_one_partition(spark, warehouse):
     assert table.latest() == version
 
 
+def test_a_folder_is_unused_once_no_kept_version_needs_any_part_of_it(spark, warehouse):
+    table = warehouse.table("silver", "entries", BY_FISCAL_YEAR)
+    table.replace(years(spark, "2023", "2024"))
+    outdated = table.replace_parts(years(spark, "2024"), ["2024"])
+    table.replace_parts(years(spark, "2024"), ["2024"])
+    assert table.unused_folders(keep_versions=2) == []
+    (unused,) = table.unused_folders(keep_versions=1)
+    assert f"{table.path}/{outdated.parts['2024']}".startswith(unused)
+
+
+def test_the_latest_of_many_versions_is_found(spark, warehouse):
+    table = warehouse.bronze("revenues")
+    table.replace(spark.range(1))
+    assert [table.rollback(0).number for _ in range(20)] == list(range(1, 21))
+    assert len(table.history()) == 21
+
+
 def test_members_of_a_set_appear_together_and_a_second_writer_is_refused(spark, warehouse):
     gold = warehouse.gold()
     draft, rival = gold.draft(), gold.draft()
