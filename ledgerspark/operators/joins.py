@@ -34,6 +34,7 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    *,
     lookup_rows: int | None = None,
     key_size: str | None = None,
 ) -> DataFrame:
@@ -53,6 +54,7 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    *,
     key_size: str | None = None,
 ) -> DataFrame:
     """A shuffle join that splits each hot key of ``rows`` over as many tasks as its size needs.

@@ -67,7 +67,8 @@ def build_star(
     dimension = draft.add(DIMENSION, period_dimension(silver.values(), start_month))
 
     def add(fact: Fact) -> DataFrame:
-        monthly = fact.monthly(silver[fact], by_line=not stated_grain)
+        # Files in period order let a query on one year or month skip most of their pages.
+        monthly = fact.monthly(silver[fact], by_line=not stated_grain).sortWithinPartitions(*PERIOD)
         return draft.add(fact.name, fact.rows(monthly, dimension, link))
 
     written = dict(zip(facts, warehouse.for_each(add, facts)))

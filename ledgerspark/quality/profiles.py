@@ -79,9 +79,12 @@ def repeated_keys(bronze: DataFrame, statement: Statement) -> DataFrame:
     keyed = valid_rows(bronze, statement).dropna(subset=list(FULL_KEY))
     hashed = keyed.withColumn("hash", F.xxhash64(*FULL_KEY))
     repeats = summarize(hashed, ["hash"], rows="count(*)").where("rows > 1")
-    suspects, found = materialize_measured(repeats, "repeats", hashes="count(*)")
+    stored, found = materialize_measured(repeats, "repeats", hashes="count(*)")
+    suspects = lookup_join(
+        hashed, stored, ["hash"], [ARRIVAL], "inner", lookup_rows=found["hashes"], key_size="rows"
+    )
     keys = summarize(
-        lookup_join(hashed, suspects, ["hash"], [ARRIVAL], "inner", found["hashes"], "rows"),
+        suspects,
         FULL_KEY,
         copies="count(*)",
         distinct_amounts="count(DISTINCT amount)",

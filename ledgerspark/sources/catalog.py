@@ -11,7 +11,12 @@ from ledgerspark.functions.names import quoted, sql_text
 
 @dataclass(frozen=True)
 class Schema:
-    """A SQL schema that holds views over the data in ``folder``."""
+    """A SQL schema that holds views.
+
+    Attributes:
+        folder: Its location, which also marks its views. Dropping a schema deletes its location,
+            so no data may lie there.
+    """
 
     spark: SparkSession
     name: str
@@ -28,6 +33,6 @@ class Schema:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {folder} AS {query}")
 
     def owns_view(self, view: str) -> bool:
-        """Whether the view exists and shows this folder's data, not that of another warehouse."""
+        """Whether the view exists and was made for this warehouse, not for another."""
         catalog, name = self.spark.catalog, self.qualified(view)
         return catalog.tableExists(name) and catalog.getTable(name).description == self.folder

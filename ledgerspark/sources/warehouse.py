@@ -42,7 +42,7 @@ class Warehouse:
 
     def schema(self, layer: str) -> Schema:
         """The SQL schema of a layer."""
-        return Schema(self.spark, self.schema_prefix + layer, self.path(layer))
+        return Schema(self.spark, self.schema_prefix + layer, self.path("schemas", layer))
 
     def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
         """A table of any layer."""

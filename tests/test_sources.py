@@ -56,6 +56,20 @@ VERDICTS = {
 }
 
 
+def python_verdict(body):
+    try:
+        page = json.loads(body)
+    except ValueError:
+        return "bad_json"
+    match page:
+        case {"data": list(data), **others} if all(isinstance(each, dict) for each in data):
+            total = others.get("meta", {}).get("total-pages", -1)
+            return "good" if total >= 0 and total == int(total) else "no_page_count"
+        case dict():
+            return "no_data"
+    return "bad_json"
+
+
 def recording_transport(log_file, total_pages=3, failing_page=None):
     def transport(url, timeout):
         asked = {name: value for name, (value,) in parse_qs(urlsplit(url).query).items()}
@@ -80,6 +94,17 @@ def test_verdicts(spark, skim):
     assert dict(found) == VERDICTS
 
 
+@pytest.mark.parametrize("skim", [False, True])
+def test_every_cut_and_single_edit_of_a_body_is_judged_as_python_would(spark, skim):
+    whole = '{"data": [{"a": "x\\"", "b": 12}, {}], "links": [null], "meta": {"total-pages": 20}}'
+    cuts = [(whole[:place], whole[place:]) for place in range(len(whole) + 1)]
+    noise = ["", *'{}[]",:\\ \t\x00-.1n/']
+    edits = {a + new + b[skip:] for a, b in cuts for new in noise for skip in (0, 1, len(b))}
+    log = spark.createDataFrame(responses(response(*each) for each in enumerate(edits)))
+    found = rows_of(parse_responses(log, skim), "response_body", "verdict")
+    assert [(body, verdict) for body, verdict in found if verdict != python_verdict(body)] == []
+
+
 def test_landing_keeps_every_character_and_quarantines_the_bad(spark, warehouse):
     cut_off = '{"data": [{"a": "\u2028\x00\\ \U0001f600\r\n'
     log = responses([response(1, page_body([{}])), *[response(2, cut_off)] * 2, response(3, None)])

@@ -1,6 +1,8 @@
 """Versioned tables: all-or-nothing writes, history, partitions and views."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -99,6 +101,14 @@ def test_members_of_a_set_appear_together_and_a_second_writer_is_refused(spark,
     assert {n: rows.count() for n, rows in gold.read_all().items()} == {"dimension": 1, "fact": 2}
 
 
+def test_no_data_lies_in_the_location_of_a_schema(spark, warehouse):
+    table = replace(warehouse, schema_prefix="located_").silver("revenues")
+    table.replace(spark.range(1))
+    table.expose()
+    location = spark.catalog.getDatabase("located_silver").locationUri
+    assert list(Path(unquote(urlsplit(location).path)).iterdir()) == []
+
+
 def test_a_view_follows_its_own_table_only(spark, warehouse):
     table = warehouse.silver("followed")
     table.replace(spark.range(1))
