@@ -58,6 +58,7 @@ def cluster_profiles(
         members, ["cluster_id"], members="count(*)", mean_profile=f"array({', '.join(averages)})"
     )
     squares = "zip_with(profile, mean_profile, (own, mean) -> (own - mean) * (own - mean))"
+    # There is one centre per cluster, so they are safe to broadcast.
     return members.join(F.broadcast(means.stored(centres)), "cluster_id").selectExpr(
         *profiles.columns,
         "cluster_id",

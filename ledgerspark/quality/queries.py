@@ -14,7 +14,7 @@ from ledgerspark.quality.profiles import profile_fields, repeated_keys, unparsed
 from ledgerspark.quality.quarantine import clean_with_quarantine
 from ledgerspark.quality.reconciliation import amounts_by_layer, coverage, period_tallies
 from ledgerspark.quality.rules import store_failing_rows, suite_report
-from ledgerspark.quality.timeliness import freshness, gaps, known_and_final_totals
+from ledgerspark.quality.timeliness import development, freshness, gaps, known_and_final_totals
 from ledgerspark.sources.inputs import (
     for_each_statement,
     read_bronze,
@@ -89,6 +89,11 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_statement(spark, data_dir, freshness)
 
 
+def late_arrival_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's net cost and outlays was known after 0, 1, 2 and more months."""
+    return for_each_statement(spark, data_dir, development, (REVENUES, OUTLAYS))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of months in which an agency reported nothing usable."""
     return with_own_labels(gaps(read_bronze(spark, data_dir, REVENUES), REVENUES), REVENUES)

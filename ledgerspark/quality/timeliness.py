@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import sum_or_zero
 from ledgerspark.functions.periods import month_number, month_start, utc_date
-from ledgerspark.operators.cleaning import dated_rows, is_valid, typed_rows
+from ledgerspark.operators.cleaning import dated_rows, entries, is_valid, typed_rows
 from ledgerspark.operators.frames import summarize
 from ledgerspark.statements import ARRIVAL, FULL_KEY, Statement
 
@@ -51,6 +51,27 @@ def freshness(
     return sources.withColumn("stale", silence > stale_after // timedelta(microseconds=1))
 
 
+def development(bronze: DataFrame, statement: Statement) -> DataFrame:
+    """How each month's figures built up: what arrived so many months later, and all up to then.
+
+    The shares of settled months tell how much is still to come for recent ones.
+    """
+    delay = f"{month_number(utc_date('_ingested_at'))} - {month_number('date')} AS months_later"
+    steps = summarize(
+        entries(bronze, statement),
+        [F.expr(f"{month_start('date')} AS period_start_date"), F.expr(delay)],
+        entry_count="count(*)",
+        amount="sum(amount)",
+    )
+    month = "PARTITION BY period_start_date"
+    so_far = f"OVER ({month} ORDER BY months_later)"
+    return steps.selectExpr(
+        "*",
+        f"sum(amount) {so_far} AS known_amount",
+        f"sum(entry_count) {so_far} / sum(entry_count) OVER ({month}) AS known_entry_share",
+    )
+
+
 def gaps(bronze: DataFrame, statement: Statement) -> DataFrame:
     """Per category, each run of months without a valid row that lies between two reported months.
 

@@ -1,7 +1,7 @@
 """Cash positions over time.
 
 A line is open from its first reading to its last, and keeps a position until the next reading.
-Positions add up across lines, never across days. Neither report lists a line's days one by one,
+Positions add up across lines, never across days. No report lists a line's days one by one,
 and no window holds more than one row per calendar day.
 """
 
@@ -15,6 +15,7 @@ from ledgerspark.operators.cleaning import SERIES
 from ledgerspark.operators.frames import summarize
 
 _BY_DATE = "OVER (PARTITION BY category, line ORDER BY date)"
+_HELD_UNTIL = f"coalesce(lead(date) {_BY_DATE} - 1, date) AS held_until"
 
 
 def daily_positions(readings: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def monthly_balances(readings: DataFrame) -> DataFrame:
     """Per line and month in which it is open: opening, closing, lowest and average balance."""
     later_months = f"{month_number('held_until')} - {month_number('date')}"
     spans = (
-        readings.selectExpr("*", f"coalesce(lead(date) {_BY_DATE} - 1, date) AS held_until")
+        readings.selectExpr("*", _HELD_UNTIL)
         .selectExpr("*", f"explode(sequence(0, {later_months})) AS step")
         .selectExpr(
             *SERIES,
@@ -98,3 +99,22 @@ def monthly_balances(readings: DataFrame) -> DataFrame:
         "average_balance",
         "overdrawn_days",
     )
+
+
+def overdrafts(readings: DataFrame) -> DataFrame:
+    """Each unbroken run of days on which a line was below 0, and whether it then recovered."""
+    runs = readings.selectExpr(
+        "*",
+        _HELD_UNTIL,
+        f"count_if(amount >= 0) {_BY_DATE} AS run",
+        f"coalesce(lead(amount) {_BY_DATE} >= 0, false) AS recovers",
+    )
+    return summarize(
+        runs.where("amount < 0"),
+        [*SERIES, "run"],
+        start_date="min(date)",
+        end_date="max(held_until)",
+        overdrawn_days="datediff(max(held_until), min(date)) + 1",
+        lowest_balance="min(amount)",
+        recovered="bool_or(recovers)",
+    ).drop("run")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators.cleaning import readings, with_own_labels
 from ledgerspark.reports.breakdowns import by_quarter, largest_lines, shares, subtotals
-from ledgerspark.reports.cash import daily_positions, monthly_balances
+from ledgerspark.reports.cash import daily_positions, monthly_balances, overdrafts
 from ledgerspark.reports.export import read_csv, write_csv
 from ledgerspark.reports.overview import drill_across
 from ledgerspark.reports.trends import monthly_trend, trailing_totals, year_to_date
@@ -84,6 +84,12 @@ def cash_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_own_labels(balances, CASH_BALANCE)
 
 
+def cash_overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each cash line was overdrawn, for how long and how deeply."""
+    episodes = overdrafts(readings(read_bronze(spark, data_dir, CASH_BALANCE)))
+    return with_own_labels(episodes, CASH_BALANCE)
+
+
 def statements_drill_across(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net cost, outlays and closing cash side by side, per fiscal period."""
     entries = concurrently(spark, lambda each: read_entries(spark, data_dir, each), STATEMENTS)
