@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -27,6 +28,9 @@ ADDRESS_SCHEMA = "source_name string, endpoint string, url string"
 # Takes a URL and a timeout in seconds; returns the HTTP status and the body.
 Transport = Callable[[str, float], tuple[int, str | None]]
 
+# A task takes its sources in turn, so that it works on the others while one has its pause.
+REQUEST_ORDER = ("endpoint", "request_year", "page_number", "source_name")
+
 _FETCHED_SCHEMA = (
     "source_name string, endpoint string, request_year int, url string, page_number int, "
     "fetched_at timestamp, http_status int, response_body string"
@@ -94,20 +98,22 @@ class PagedService:
         return body
 
     def fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Make a task's requests, which come sorted by source, and add the responses to them."""
-        previous_source = None
+        """Make a task's requests, and add the responses to them."""
+        gap, started, answered = self.pause * self.connections, time.monotonic(), {}
         for batch in batches:
             for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
                 requests = batch.slice(start, _PAGES_PER_BATCH)
                 times, bodies = [], []
                 for request in requests.to_pylist():
                     source, page = request["source_name"], request["page_number"]
-                    if self.pause and (source == previous_source or page > 1):
-                        time.sleep(self.pause * self.connections)
-                    previous_source = source
+                    # The first pages may have been fetched right before this task started.
+                    last = answered.get(source, started if page > 1 else -math.inf)
+                    if (wait := last + gap - time.monotonic()) > 0:
+                        time.sleep(wait)
                     times.append(datetime.now(timezone.utc))
                     url = self.page_url(request["url"], request["request_year"], page)
                     bodies.append(self.get(url))
+                    answered[source] = time.monotonic()
                 yield (
                     requests.append_column("fetched_at", pa.array(times, pa.timestamp("us", "UTC")))
                     .append_column("http_status", pa.array([200] * len(bodies), pa.int32()))
@@ -150,7 +156,7 @@ def _fetch(requests: DataFrame, service: PagedService) -> DataFrame:
     fetched = (
         requests.select(*EXTRACT_KEY, "url", "page_number")
         .repartition(tasks, "source_name", service.connection())
-        .sortWithinPartitions(*PAGE_KEY)
+        .sortWithinPartitions(*REQUEST_ORDER)
         .mapInArrow(service.fetch_batches, _FETCHED_SCHEMA)
     )
     # First pages get even ids and further pages odd ones, which keeps the two steps apart.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerspark.operators.frames import summarize
+from ledgerspark.operators.joins import lookup_join
 from ledgerspark.runtime import together
 from ledgerspark.sources.envelopes import (
     is_good,
@@ -87,7 +88,8 @@ class ExtractProgress(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._attempts.append(batch, batch_id)
-        touched = self._attempts.rows_before(batch_id + 1, arrived.select(*EXTRACT_KEY))
+        extracts = arrived.select(*EXTRACT_KEY).distinct()
+        touched = lookup_join(self._attempts.read(), extracts, EXTRACT_KEY, ["page_id"], "semi")
         status = extract_status(
             page_index(answered_pages(touched, started_at="min(fetched_at)")),
             started_at="min(started_at)",

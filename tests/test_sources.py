@@ -158,6 +158,15 @@ def test_requests_to_one_source_are_half_a_second_apart(addresses, tmp_path):
     assert all((later - earlier).total_seconds() >= 0.5 for earlier, later in zip(times, times[1:]))
 
 
+def test_other_sources_are_fetched_while_one_has_its_pause(addresses, tmp_path):
+    many = addresses.selectExpr("explode(array('a', 'b', 'c')) AS source_name", "endpoint", "url")
+    service = PagedService(tasks=1, transport=recording_transport(tmp_path / "log", total_pages=1))
+    fetched = live_source(many, service)(["outlays"], [2023, 2024])
+    times, sources = zip(*rows_of(fetched, "fetched_at", "source_name"))
+    assert "".join(sources) == "abcabc"
+    assert all((later - earlier).total_seconds() >= 0.5 for earlier, later in zip(times, times[3:]))
+
+
 def test_an_http_error_aborts_and_keeps_the_old_table(spark, warehouse, addresses, tmp_path):
     old = warehouse.bronze("outlays").replace(spark.range(1))
     service = PagedService(pause=0, transport=recording_transport(tmp_path / "log", 3, "2"))
