@@ -30,7 +30,7 @@ def seasonal_forecast(entries: DataFrame, start: date, min_months: int = 24) ->
 
     The model is steady growth times a level per month name. It is fitted to logarithms by medians
     (a seasonal Theil-Sen line), so that unit slips and flipped signs do not bend it. Each row also
-    has the month's ``actual`` sum and that of the ``year_before``, to judge the forecast by.
+    has the month's ``actual`` sum and that of the ``year_before``, to score it against.
     """
     first = f"DATE '{start.replace(day=1)}'"
     months = monthly_sums(entries, ["category"]).selectExpr(

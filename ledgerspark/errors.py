@@ -18,7 +18,7 @@ class MissingColumnsError(DataError):
 
 
 class TooManyRowsError(DataError):
-    """A list that has to stay short, such as that of rules or field names, is too long."""
+    """A list that has to stay short, such as that of the quality rules, is too long."""
 
 
 class ChecksFailedError(DataError):

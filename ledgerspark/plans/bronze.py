@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.errors import IngestError
 from ledgerspark.operators.frames import summarize
-from ledgerspark.runtime import collect_bounded, materialize, together
+from ledgerspark.runtime import materialize, together
 from ledgerspark.sources.envelopes import field_names, record_field
 from ledgerspark.sources.pages import (
     PAGE_KEY,
@@ -35,10 +35,14 @@ from ledgerspark.statements import ARRIVAL, AUDIT_COLUMNS
 
 log = logging.getLogger(__name__)
 
-# The columns that landing adds to the fields of a record.
-LANDING_COLUMNS = (ARRIVAL, "_request_year", "_page_number", "_position", *AUDIT_COLUMNS)
+# A service that uses ids as keys has more fields than a table can have columns. The commonest
+# then get columns, and all others are kept in one map.
+MAX_FIELD_COLUMNS = 999
+RARE_FIELDS = "_rare_fields"
 
-MAX_FIELDS = 10_000
+# The columns that landing adds to the fields of a record.
+_ORIGIN = ("_request_year", "_page_number", "_position")
+LANDING_COLUMNS = (ARRIVAL, RARE_FIELDS, *_ORIGIN, *AUDIT_COLUMNS)
 
 
 def ingest(
@@ -80,14 +84,16 @@ def ingest(
     return {name: totals[name].records for name in endpoints}
 
 
-def bronze_rows(records: DataFrame, fields: Iterable[str], loaded_at: datetime) -> DataFrame:
+def bronze_rows(records: DataFrame, fields: Sequence[str], loaded_at: datetime) -> DataFrame:
     """Turn records into rows: a text column per field, where each came from, and when."""
+    names = column_names(fields[:MAX_FIELD_COLUMNS])
+    values = [record_field(field).alias(column) for field, column in names.items()]
+    if len(fields) > MAX_FIELD_COLUMNS:
+        values.append(F.map_filter("record", lambda key, _: ~key.isin(*names)).alias(RARE_FIELDS))
     return records.select(
         ARRIVAL,
-        *(record_field(field).alias(column) for field, column in column_names(fields).items()),
-        F.expr("request_year AS _request_year"),
-        F.expr("page_number AS _page_number"),
-        F.expr("position AS _position"),
+        *values,
+        *(F.col(column.lstrip("_")).alias(column) for column in _ORIGIN),
         F.lit(loaded_at).alias("_ingested_at"),
         F.expr("source_name AS _source"),
     )
@@ -116,8 +122,12 @@ def _endpoint_totals(index: DataFrame) -> dict[str, Row]:
 
 
 def _endpoint_fields(pages: DataFrame) -> list[Row]:
-    fields = pages.selectExpr("endpoint", "explode(fields) AS field").distinct()
-    return collect_bounded(fields, MAX_FIELDS, "different fields")
+    """Each endpoint's fields, commonest first; one more than get columns if there are more."""
+    fields = pages.selectExpr("endpoint", "explode(fields) AS field")
+    ranked = summarize(fields, ["endpoint", "field"], pages="count(*)").selectExpr(
+        "row_number() OVER (PARTITION BY endpoint ORDER BY pages DESC, field) AS rank", "*"
+    )
+    return sorted(ranked.where(f"rank <= {MAX_FIELD_COLUMNS + 1}").collect())
 
 
 def _problem(totals: Row | None) -> str | None:

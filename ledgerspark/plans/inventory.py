@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import TOTAL
 from ledgerspark.functions.names import quoted
 from ledgerspark.operators.frames import empty_frame, union_all, union_tagged
-from ledgerspark.plans.bronze import LANDING_COLUMNS
+from ledgerspark.plans.bronze import LANDING_COLUMNS, RARE_FIELDS
 from ledgerspark.plans.gold import MODELS, Model
 from ledgerspark.plans.models import FACTS, Fact
 from ledgerspark.runtime import concurrently
 from ledgerspark.sources.tables import Version
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.statements import STATEMENTS
+from ledgerspark.statements import STATEMENTS, Statement
 
 _SHOWN_FIELDS = (
     "record_date",
@@ -70,26 +71,9 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
 
 def landed_records(warehouse: Warehouse) -> DataFrame:
     """The records of all committed Bronze tables, with their origin and the statements' fields."""
-    tables = [empty_frame(warehouse.spark, _RECORD_SCHEMA)]
-    for statement in STATEMENTS:
-        if not warehouse.bronze(statement.name).latest():
-            continue
-        bronze = warehouse.bronze(statement.name).read()
-        fields = [column for column in bronze.columns if column not in LANDING_COLUMNS]
-        shown = {name: name for name in _SHOWN_FIELDS} | {statement.fields["amount"]: "amount_text"}
-        values = f"CAST(array({', '.join(map(quoted, fields))}) AS array<string>)"
-        tables.append(
-            bronze.selectExpr(
-                f"'{statement.name}' AS table_name",
-                "_source",
-                "_request_year AS request_year",
-                "_page_number AS page_number",
-                "_position AS position",
-                *(f"{field} AS {name}" for field, name in shown.items() if field in fields),
-                f"array_size(array_compact({values})) AS field_count",
-            )
-        )
-    return union_all(tables, allow_missing=True)
+    tables = {statement: warehouse.bronze(statement.name) for statement in STATEMENTS}
+    landed = [_records(table.read(), each) for each, table in tables.items() if table.latest()]
+    return union_all([empty_frame(warehouse.spark, _RECORD_SCHEMA), *landed], allow_missing=True)
 
 
 def stacked_facts(warehouse: Warehouse) -> DataFrame:
@@ -103,6 +87,21 @@ def stacked_facts(warehouse: Warehouse) -> DataFrame:
     return union_tagged("fact_name", {fact.name: renamed(fact) for fact in FACTS})
 
 
+def _records(bronze: DataFrame, statement: Statement) -> DataFrame:
+    fields = [column for column in bronze.columns if column not in LANDING_COLUMNS]
+    shown = {name: name for name in _SHOWN_FIELDS} | {statement.fields["amount"]: "amount_text"}
+    values = F.array(*map(quoted, fields)).cast("array<string>")
+    if RARE_FIELDS in bronze.columns:
+        values = F.concat(values, F.map_values(RARE_FIELDS))
+    return bronze.select(
+        F.lit(statement.name).alias("table_name"),
+        "_source",
+        *(F.col(f"_{name}").alias(name) for name in ("request_year", "page_number", "position")),
+        *(F.col(field).alias(name) for field, name in shown.items() if field in fields),
+        F.array_size(F.array_compact(values)).alias("field_count"),
+    )
+
+
 def _size_and_total(amount: str | None) -> tuple[str, str]:
     total = f"sum({amount})" if amount else f"CAST(NULL AS {TOTAL})"
     return "count(*) AS row_count", f"{total} AS amount_total"

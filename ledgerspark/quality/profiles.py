@@ -22,8 +22,8 @@ def profile_fields(bronze: DataFrame) -> DataFrame:
     All fields are profiled in one scan, and each value is examined once however often it occurs.
     """
     fields = raw_fields(bronze)
-    texts = ", ".join(f"string({quoted(field)})" for field in fields)
-    cells = bronze.selectExpr(f"posexplode(array({texts})) AS (field, value)")
+    texts = F.array(*(F.col(quoted(field)).cast("string") for field in fields))
+    cells = bronze.select(F.posexplode(texts).alias("field", "value"))
     # An empty table has fields too.
     unseen = bronze.sparkSession.range(len(fields), numPartitions=1).selectExpr(
         "int(id) AS field", "string(NULL) AS value", "0L AS rows"

@@ -52,6 +52,7 @@ _ODD_LABELS = [
     *('say "hi", then go', '"', '""', "back\\", "Caf\u00e9", "Cafe\u0301", "CAF\u00c9"),
     *("\uff5e", "\U0001f600", "x\U0001f600y", "xy", "long " * 80 + "end", "long " * 80 + "and"),
 ]
+_ODD_FIELDS = ["Record_Date", "_source", "a.b c", "", "`", "${system:user.name}"]
 _ODD_DATES = [None, "", "2024", "2024-02-30", "2024-9-30", " 2024-09-30", "2024-09-30\n"]
 _ODD_YEARS = [
     *(None, "", "FY24", "2024.5", "2024.0", " 2023 ", "2.023e3", "+2024", "2019", "2031", "-1"),
@@ -204,7 +205,7 @@ def _awkward_responses(random: Random) -> pa.Table:
         for day, _, *rest in _awkward_rows(random, 5)[: random.randint(0, 5)]:
             year = random.choice([2023, "2023", "2024", "2024.0", None, "FY24"])
             fields = record(statement, day, year, *rest)
-            fields[random.choice(["Record_Date", "_source", "a.b c", "", "`"])] = _label(random)
+            fields[random.choice(_ODD_FIELDS)] = _label(random)
             records.append({name: text for name, text in fields.items() if random.random() < 0.95})
         return page_body(records, random.choice([total, str(total)]))
 

@@ -32,6 +32,15 @@ def test_each_kind_of_check_counts_its_failures(spark):
     }
 
 
+def test_a_suite_may_be_empty_or_long(spark):
+    assert check_results(spark.sql(ROWS), []).isEmpty()
+    assert failing_rows(spark.sql(ROWS), []).isEmpty()
+    checks = [Check("between", "code", max_value=bound, rule_id=bound) for bound in range(500)]
+    failures = rows_of(check_results(spark.sql(ROWS), checks), "rule_id", "failed_count")
+    assert [count for _, count in failures] == [5, 3, 1] + [0] * 497
+    assert max(rows_of(failing_rows(spark.sql(ROWS), checks), "rule_ids")) == ([0, 1, 2],)
+
+
 def test_failing_rows_list_every_rule_they_break(spark):
     checks = [
         Check("not_null", "odd.name", rule_id=9),

@@ -14,7 +14,7 @@ from ledgerspark.plans import silver
 from ledgerspark.plans.bronze import column_names, ingest
 from ledgerspark.plans.gate import gate_results
 from ledgerspark.plans.gold import MODELS, audit_star, register_views
-from ledgerspark.plans.inventory import stacked_facts, table_inventory
+from ledgerspark.plans.inventory import landed_records, stacked_facts, table_inventory
 from ledgerspark.plans.model_tests import model_test_results, run_model_tests
 from ledgerspark.plans.models import DIMENSION, REVENUE_FACT
 from ledgerspark.plans.refresh import Run, StageFailedError, refresh
@@ -182,6 +182,14 @@ def test_a_failed_endpoint_keeps_its_table_and_the_others_land(spark, warehouse)
     assert warehouse.bronze("cash_balance").latest() is None
 
 
+def test_fields_beyond_the_number_of_columns_are_kept_in_a_map(spark, warehouse):
+    ids = [{"record_date": "x", f"id{number}": "y"} for number in range(1200)]
+    log = [response(page, page_body(ids[page - 1 :: 2], 2), page=page) for page in (1, 2)]
+    ingest(warehouse, source_of(spark, responses(log)), ["revenues"], [2024])
+    assert len(warehouse.bronze("revenues").read().columns) < len(ids)
+    assert rows_of(landed_records(warehouse), "record_date", "field_count") == [("x", 2)] * len(ids)
+
+
 def test_clashing_field_names_get_columns_of_their_own():
     names = column_names(["Record_Date", "record_date", "_SOURCE", ""])
     assert list(names.values()) == ["__2", "record_date", "Record_Date__2", "_SOURCE__2"]
