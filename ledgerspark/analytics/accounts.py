@@ -16,12 +16,10 @@ from ledgerspark.statements import ARRIVAL
 
 _WORDS = r"array_distinct(regexp_extract_all(lower(line), r'[\p{L}\p{M}\p{N}]+', 0))"
 
-# Every item has this word. It makes the commonest account a candidate even for unknown text.
+# Every item has this word. It enters the commonest account, which beats any other that no word of
+# the item speaks for, so those need no score.
 _ANY_WORD = "''"
 
-# A word speaks only for accounts with this share of its items, so for 200 at most.
-_MIN_SHARE = 0.005
-
 # Scores are added up as decimals, so that they do not depend on the order of rows.
 _SCORE = "decimal(28,15)"
 
@@ -48,14 +46,12 @@ def train_model(items: DataFrame) -> DataFrame:
     prior = f"(size / {totals['items'] or 1})"
     words = items.selectExpr("account", f"explode({_WORDS}) AS word")
     pairs = summarize(words, ["word", "account"], items="count(*)").selectExpr(
-        "*",
-        "count(*) OVER (PARTITION BY word) AS accounts",
-        "items / sum(items) OVER (PARTITION BY word) AS share",
+        "*", "count(*) OVER (PARTITION BY word) AS accounts"
     )
     commonest = sizes.orderBy(F.desc("size"), "account").limit(1)
     fallback = commonest.selectExpr("*", f"{_ANY_WORD} AS word", "0L AS items", "1L AS accounts")
     return (
-        lookup_join(pairs.where(f"share >= {_MIN_SHARE}"), sizes, ["account"], ["word"])
+        lookup_join(pairs, sizes, ["account"], ["word"])
         .unionByName(fallback, allowMissingColumns=True)
         .selectExpr(
             "word",

@@ -21,30 +21,30 @@ SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 11))
 # A month is compared with the same month in each of the next three years that have one.
 _SLOPE_SPANS = (1, 2, 3)
 
-# No sum of amounts reaches e^80, so this only keeps a runaway trend finite.
+# Nothing grows by a factor of e^80, so this only keeps a runaway trend finite.
 _MAX_LOG = 80
 
 
 def seasonal_forecast(entries: DataFrame, start: date, min_months: int = 24) -> DataFrame:
     """Forecast twelve months from ``start`` for each category, from its earlier months alone.
 
-    The model is steady growth times a level per month name. It is fitted to logarithms by medians
-    (a seasonal Theil-Sen line), so that unit slips and flipped signs do not bend it. Each row also
-    has the month's ``actual`` sum and that of the ``year_before``, to score it against.
+    The model is steady growth times a level per month name. Both are medians (the growth is a
+    seasonal Theil-Sen slope), so unit slips and flipped signs do not bend them. Each row also has
+    the month's ``actual`` sum and that of the ``year_before``, to score it against.
     """
     first = f"DATE '{start.replace(day=1)}'"
     months = monthly_sums(entries, ["category"]).selectExpr(
-        "*", f"{month_number('period_start_date')} - {month_number(first)} AS t"
+        "*",
+        f"{month_number('period_start_date')} - {month_number(first)} AS t",
+        "pmod(t, 12) AS season",
+        "double(amount) AS x",
     )
     series = summarize(
         months,
         ["category"],
-        history="collect_list(struct(t, double(amount) AS x)) FILTER (WHERE t < 0)",
-        sign="if(sum(signum(amount)) FILTER (WHERE t < 0) < 0, -1, 1)",
+        history="sort_array(collect_list(struct(season, t, x)) FILTER (WHERE t < 0))",
         sums="map_from_entries(collect_list(struct(t, amount)) FILTER (WHERE abs(t) <= 12))",
     ).where(f"array_size(history) >= {min_months}")
-
-    log_forecast = "levels[ahead] + growth * ahead"
     return (
         _fit_growth_and_levels(series)
         .selectExpr("* EXCEPT (history)", "array_size(history) AS training_months")
@@ -53,7 +53,7 @@ def seasonal_forecast(entries: DataFrame, start: date, min_months: int = 24) ->
             "category",
             f"add_months({first}, ahead) AS period_start_date",
             "training_months",
-            f"nvl2(levels[ahead], sign * exp(least({log_forecast}, {_MAX_LOG})), 0D) AS forecast",
+            "levels[ahead] * exp(growth * ahead) AS forecast",
             "try_element_at(sums, ahead) AS actual",
             "try_element_at(sums, ahead - 12) AS year_before",
         )
@@ -106,24 +106,20 @@ def smoothed_positions(
 
 
 def _fit_growth_and_levels(series: DataFrame) -> DataFrame:
-    """Add the monthly ``growth`` and the twelve ``levels`` of ``history``, as logarithms."""
-    logs = "transform(history, h -> struct(pmod(h.t, 12) AS season, h.t AS t, ln(sign * h.x) AS y))"
+    """From ``history``, add the monthly log ``growth`` and each season's level at ``t`` = 0."""
     slopes = " || ".join(
-        f"""zip_with(points, slice(points, {span + 1}, array_size(points)),
-                     (a, b) -> if(a.season = b.season, (b.y - a.y) / (b.t - a.t), NULL))"""
+        f"""zip_with(history, slice(history, {span + 1}, array_size(history)), (a, b) ->
+                     if(a.season = b.season, ln(try_divide(b.x, a.x)) / (b.t - a.t), NULL))"""
         for span in _SLOPE_SPANS
     )
+    growth = f"coalesce({_median(f'array_compact({slopes})')}, 0)"
 
-    def level(points: str) -> str:
-        return _median(f"transform({points}, p -> p.y - growth * p.t)")
+    def level(months: str) -> str:
+        return _median(f"transform({months}, m -> m.x * exp(least(-growth * m.t, {_MAX_LOG})))")
 
-    own_level = level("filter(points, q -> q.season = season)")
-    levels = f"transform(sequence(0, 11), season -> coalesce({own_level}, {level('points')}))"
-    return (
-        series.selectExpr("*", f"sort_array(filter({logs}, p -> p.y IS NOT NULL)) AS points")
-        .selectExpr("*", f"coalesce({_median(f'array_compact({slopes})')}, 0) AS growth")
-        .selectExpr("* EXCEPT (points)", f"{levels} AS levels")
-    )
+    own_level = level("filter(history, h -> h.season = season)")
+    levels = f"transform(sequence(0, 11), season -> coalesce({own_level}, {level('history')}))"
+    return series.selectExpr("*", f"{growth} AS growth").selectExpr("*", f"{levels} AS levels")
 
 
 def _median(numbers: str) -> str:

@@ -45,7 +45,7 @@ def lookup_join(
     """
     if fits_broadcast(lookup, lookup_rows):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, spread_by, how, key_size)
+    return salted_join(rows, lookup, keys, spread_by, how, key_size=key_size)
 
 
 def salted_join(

@@ -127,6 +127,7 @@ def test_the_forecast_ignores_slips_and_later_months(spark):
     slips = {-5: 100, -20: -1, -33: 0} | dict.fromkeys(range(12), 1e6)
     rows = [entry("negative", t, true_amount(t) * slips.get(t, 1)) for t in range(-48, 12)]
     rows += [entry("zeros", t, 0) for t in range(-24, 0)]
+    rows += [entry("yearly refund", t, 5 if t % 12 else -40) for t in range(-24, 0)]
     rows += [entry("ancient boom", t, 8.0 ** (t + 20_000)) for t in range(-20_000, -19_976)]
     entries = spark.createDataFrame(rows, "category string, date date, amount double")
     found = defaultdict(list)
@@ -134,6 +135,7 @@ def test_the_forecast_ignores_slips_and_later_months(spark):
         found[name].append(forecast)
     assert found["negative"] == pytest.approx([true_amount(t) for t in range(12)])
     assert found["zeros"] == [0] * 12
+    assert found["yearly refund"] == [-40] + [5] * 11
     assert len(found["ancient boom"]) == 12
     assert all(map(isfinite, found["ancient boom"]))
 
