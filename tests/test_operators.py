@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from ledgerspark.errors import TooManyRowsError
 from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.frames import keep_first, side_by_side
-from ledgerspark.operators.joins import ROWS_PER_TASK_SETTING, fits_broadcast, salted_join
+from ledgerspark.operators.joins import (
+    ROWS_PER_TASK_SETTING,
+    fits_broadcast,
+    lookup_join,
+    salted_join,
+)
 from ledgerspark.operators.running import running_totals
 from ledgerspark.operators.spellings import one_edit_links
 from ledgerspark.operators.trees import Subtrees, chain_ends
@@ -73,6 +78,16 @@ def test_salted_join_spreads_a_hot_null_key(spark, configure, key_size):
     assert max(Counter(row[2] for row in found).values()) < 3000
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "1b"])
+def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    configure(ROWS_PER_TASK_SETTING, 1)
+    rows = frame(spark, id=[1, 2, 3, 4], key=[None, None, "a", "unknown"])
+    lookup = frame(spark, key=[None, "a", "a"], value=[10, 20, 30])
+    joined = rows_of(lookup_join(rows, lookup, ["key"], ["id"]), "id", "value")
+    assert joined == [(1, 10), (2, 10), (3, 20), (3, 30), (4, None)]
+
+
 def test_broadcast_is_decided_by_uncompressed_size(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1MB")
     compressible = materialize(spark.range(200).select(F.lit("x" * 10_000).alias("text")), "test")

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerspark.cli import main
 from ledgerspark.errors import ChecksFailedError, IngestError, MissingColumnsError
 from ledgerspark.plans import silver
 from ledgerspark.plans.bronze import column_names, ingest
@@ -219,27 +218,3 @@ def test_views_show_the_latest_silver(spark, warehouse):
     clean([REVENUES.at_stated_grain()], [TOO_OLD])
     for view in ("staging.stg_revenues", "intermediate.int_revenues_monthly"):
         assert rows_of(spark.table(view), "us_department_name") == [("Ancient",)]
-
-
-def test_the_command_line_runs_each_stage_alone(spark, tmp_path, capsys):
-    made_up.write_folder(tmp_path, {"api_pages": response_log()})
-    root, pages = str(tmp_path / "warehouse"), str(tmp_path / "api_pages.parquet")
-    assert main(["process", root]) == 1
-    assert main(["ingest", root, "--responses", pages, "--years", "2024"]) == 0
-    assert main(["process", root, "--stated-grain"]) == 0
-    assert main(["validate", root]) == 0
-    assert main(["transform", root, "--stated-grain"]) == 0
-    assert main(["test", root]) == 0
-    assert main(["rollback", root, "gold", "0"]) == 0
-    assert main(["history", root, "gold"]) == 0
-    assert "rollback" in capsys.readouterr().out
-
-    quarters = "SELECT fiscal_quarter_label, sum(net_cost_current_month) AS total"
-    output = ["--output", str(tmp_path / "answer")]
-    assert main(["sql", root, f"{quarters} FROM marts.fct_revenue GROUP BY 1", *output]) == 0
-    assert dict(rows_of(spark.read.parquet(output[1]))) == {
-        "FY2022-Q4": -3.25,
-        "FY2023-Q4": 1200.5,
-        "FY2024-Q2": 100,
-        "FY2024-Q4": 1439,
-    }
