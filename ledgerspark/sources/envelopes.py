@@ -22,6 +22,9 @@ RESPONSE_SCHEMA = (
 
 GOOD = "good"
 
+# The longest string that the JVM can hold. Its JSON parser stops at 20 million by default.
+MAX_TEXT_LENGTH = 2**31 - 1
+
 # The key of the marker that follows a body while it is parsed. No service can guess it.
 _END = f"end_{uuid.uuid4().hex}"
 
@@ -30,7 +33,7 @@ _SKIMMED_DATA = f"data: array<struct<{_END}: string>>, {_END}: string"
 _META = "meta: struct<`total-pages`: string>"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'mismatch')"
+    f"'maxStringLen', '{MAX_TEXT_LENGTH}', 'columnNameOfCorruptRecord', 'mismatch')"
 )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.runtime import materialize
 from ledgerspark.sources.envelopes import (
     GOOD,
+    MAX_TEXT_LENGTH,
     RESPONSE_SCHEMA,
     is_good,
     parse_responses,
@@ -26,7 +27,8 @@ def land_responses(responses: DataFrame, folder: str) -> None:
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The response log in a landing folder."""
-    return spark.read.schema(RESPONSE_SCHEMA).options(**_JSON_OPTIONS, mode="FAILFAST").json(folder)
+    reader = spark.read.options(**_JSON_OPTIONS, mode="FAILFAST", maxStringLen=MAX_TEXT_LENGTH)
+    return reader.schema(RESPONSE_SCHEMA).json(folder)
 
 
 def inspect_responses(responses: DataFrame, quarantine: Table) -> DataFrame:

@@ -5,20 +5,24 @@ from __future__ import annotations
 import math
 import sys
 import time
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
+from itertools import batched
 from urllib.error import HTTPError
-from urllib.parse import urlencode
+from urllib.parse import parse_qsl, urlencode, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerspark.runtime import materialize, shuffle_partitions
+from ledgerspark.errors import IngestError
+from ledgerspark.runtime import materialize_measured, scratch_folder, shuffle_partitions
 from ledgerspark.sources.envelopes import parse_responses
 from ledgerspark.sources.pages import EXTRACT_KEY, PAGE_KEY, PageSource
 
@@ -31,15 +35,21 @@ Transport = Callable[[str, float], tuple[int, str | None]]
 # A task takes its sources in turn, so that it works on the others while one has its pause.
 REQUEST_ORDER = ("endpoint", "request_year", "page_number", "source_name")
 
-_FETCHED_SCHEMA = (
-    "source_name string, endpoint string, request_year int, url string, page_number int, "
-    "fetched_at timestamp, http_status int, response_body string"
+_FETCHED = pa.schema(
+    {
+        "source_name": pa.string(),
+        "endpoint": pa.string(),
+        "request_year": pa.int32(),
+        "url": pa.string(),
+        "page_number": pa.int32(),
+        "fetched_at": pa.timestamp("us", "UTC"),
+        "http_status": pa.int32(),
+        "response_body": pa.string(),
+        "failure": pa.string(),
+    }
 )
 _PAGES_PER_BATCH = 64
-
-
-class FetchError(OSError):
-    """A request timed out or was answered with an HTTP error."""
+_LAST_PAGE_NUMBER = 2**31 - 1
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str | None]:
@@ -62,6 +72,8 @@ class PagedService:
         connections: Parallel connections per source. Each pauses that many times longer, so more
             of them hide the service's latency without raising the rate above ``1 / pause``.
         tasks: The Spark tasks that share the connections; by default one per shuffle partition.
+        pages_per_wave: So many pages of each extract are fetched and stored before the next. It
+            bounds what the loss of an executor makes a task ask for again.
         year_filter: The filter's value, with a place for the year.
         sort_field: The field by which the service is asked to order its records.
         parameters: The names of the filter, page size, page number and sort parameters.
@@ -73,52 +85,58 @@ class PagedService:
     pause: float = 0.5
     connections: int = 1
     tasks: int | None = None
+    pages_per_wave: int = 1024
     year_filter: str = "record_fiscal_year:eq:{year}"
     sort_field: str = "record_date"
     parameters: tuple[str, str, str, str] = ("filters", "page[size]", "page_number", "sort")
     transport: Transport = http_get
 
     def page_url(self, url: str, year: int, page: int) -> str:
-        """The address of one page of an endpoint."""
+        """The address of one page of an endpoint. Other parameters of ``url`` are kept."""
         values = (self.year_filter.format(year=year), self.page_size, page, self.sort_field)
-        return f"{url}?{urlencode(dict(zip(self.parameters, values)))}"
+        parts = urlsplit(url)
+        given = parse_qsl(parts.query, keep_blank_values=True)
+        others = [(name, value) for name, value in given if name not in self.parameters]
+        return parts._replace(query=urlencode([*others, *zip(self.parameters, values)])).geturl()
 
     def connection(self) -> Column:
         """The number of the connection to its source over which a page is fetched."""
         return F.pmod(F.xxhash64(*PAGE_KEY), F.lit(self.connections))
 
-    def get(self, url: str) -> str | None:
-        """The body of a page; raises ``FetchError`` unless the service answers with status 200."""
+    def get(self, url: str) -> tuple[int | None, str | None, str | None]:
+        """A page's status and body, and what went wrong unless the status is 200."""
         try:
             status, body = self.transport(url, self.timeout)
-        except (OSError, HTTPException) as error:
-            raise FetchError(f"No response from {url}: {error}") from error
-        if status != 200:
-            raise FetchError(f"HTTP {status} from {url}")
-        return body
+        except (OSError, HTTPException, ValueError, LookupError) as error:
+            return None, None, f"No response from {url}: {error!r}"
+        return status, body, None if status == 200 else f"HTTP {status} from {url}"
 
     def fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Make a task's requests, and add the responses to them."""
+        """Make a task's requests up to the first that fails, and add the responses to them.
+
+        A failure is a row and not an exception, because Spark would run a failed task again.
+        """
+        requests = (request for batch in batches for request in batch.to_pylist())
+        for responses in batched(self._responses(requests), _PAGES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(responses), _FETCHED)
+        # A worker that leaves input unread cannot be used for another task.
+        deque(batches, maxlen=0)
+
+    def _responses(self, requests: Iterator[dict]) -> Iterator[dict]:
         gap, started, answered = self.pause * self.connections, time.monotonic(), {}
-        for batch in batches:
-            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                requests = batch.slice(start, _PAGES_PER_BATCH)
-                times, bodies = [], []
-                for request in requests.to_pylist():
-                    source, page = request["source_name"], request["page_number"]
-                    # The first pages may have been fetched right before this task started.
-                    last = answered.get(source, started if page > 1 else -math.inf)
-                    if (wait := last + gap - time.monotonic()) > 0:
-                        time.sleep(wait)
-                    times.append(datetime.now(timezone.utc))
-                    url = self.page_url(request["url"], request["request_year"], page)
-                    bodies.append(self.get(url))
-                    answered[source] = time.monotonic()
-                yield (
-                    requests.append_column("fetched_at", pa.array(times, pa.timestamp("us", "UTC")))
-                    .append_column("http_status", pa.array([200] * len(bodies), pa.int32()))
-                    .append_column("response_body", pa.array(bodies, pa.string()))
-                )
+        for request in requests:
+            source, page = request["source_name"], request["page_number"]
+            # The wave before may have ended right before this task started.
+            last = answered.get(source, started if page > 1 else -math.inf)
+            if (wait := last + gap - time.monotonic()) > 0:
+                time.sleep(wait)
+            request["fetched_at"] = datetime.now(timezone.utc)
+            reply = self.get(self.page_url(request["url"], request["request_year"], page))
+            answered[source] = time.monotonic()
+            request.update(zip(("http_status", "response_body", "failure"), reply))
+            yield request
+            if request["failure"]:
+                return
 
 
 def live_source(addresses: DataFrame, service: PagedService) -> PageSource:
@@ -135,30 +153,54 @@ def live_source(addresses: DataFrame, service: PagedService) -> PageSource:
 def fetch_responses(extracts: DataFrame, service: PagedService) -> DataFrame:
     """Fetch every page of each extract, from its ``url``, into a stored response log.
 
-    All first pages are fetched, then all the further pages that they announce. Both steps are
-    stored at once, so later stages and their retries never call the service again. A timeout or
-    an HTTP error fails the job.
+    All first pages are fetched, then in waves the further pages that they announce. Each wave is
+    stored at once, so later stages and their retries never call the service again.
+
+    Raises:
+        IngestError: A request timed out or met an HTTP error. No request is repeated.
     """
-    first = _fetch(extracts.withColumn("page_number", F.lit(1)), service)
-    further = (
-        parse_responses(first, skim=True)
-        .where("total_pages > 1")
-        .withColumn("page_number", F.expr("explode(sequence(2, int(total_pages)))"))
-    )
-    fetched = first.unionByName(_fetch(further, service))
-    return fetched.select("page_id", *PAGE_KEY, "fetched_at", "http_status", "response_body")
-
-
-def _fetch(requests: DataFrame, service: PagedService) -> DataFrame:
-    # The fetching code travels with the task, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    tasks = service.tasks or shuffle_partitions(requests.sparkSession)
-    fetched = (
-        requests.select(*EXTRACT_KEY, "url", "page_number")
-        .repartition(tasks, "source_name", service.connection())
-        .sortWithinPartitions(*REQUEST_ORDER)
-        .mapInArrow(service.fetch_batches, _FETCHED_SCHEMA)
+    log = _ResponseLog(extracts.sparkSession, service)
+    first = log.fetch(extracts.withColumn("page_number", F.lit(1)))
+    announced, found = materialize_measured(
+        parse_responses(first, skim=True).select(*EXTRACT_KEY, "url", "total_pages"),
+        "extracts",
+        last_page="coalesce(max(total_pages), 1)",
     )
-    # First pages get even ids and further pages odd ones, which keeps the two steps apart.
-    page_id = F.expr("monotonically_increasing_id() * 2 + int(page_number > 1)")
-    return materialize(fetched.withColumn("page_id", page_id), "responses")
+    if found["last_page"] > _LAST_PAGE_NUMBER:
+        raise IngestError(f"A service announces {found['last_page']:,} pages, too many to number")
+    for start in range(2, found["last_page"] + 1, service.pages_per_wave):
+        end = f"int(least(total_pages, {start + service.pages_per_wave - 1}))"
+        numbers = F.expr(f"explode(sequence({start}, {end}))")
+        log.fetch(announced.where(f"total_pages >= {start}").withColumn("page_number", numbers))
+    return log.read().select("page_id", *PAGE_KEY, "fetched_at", "http_status", "response_body")
+
+
+class _ResponseLog:
+    """A scratch folder with the responses of one wave after another."""
+
+    def __init__(self, spark: SparkSession, service: PagedService) -> None:
+        self._spark, self._service = spark, service
+        self._folder, self._pages = scratch_folder(spark, "responses"), 0
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        # The fetching code travels with the task, so executors need not have this package.
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+        tasks = self._service.tasks or shuffle_partitions(self._spark)
+        path = f"{self._folder}/after-{self._pages}"
+        (
+            requests.select(*EXTRACT_KEY, "url", "page_number")
+            .repartition(tasks, "source_name", self._service.connection())
+            .sortWithinPartitions(*REQUEST_ORDER)
+            .mapInArrow(self._service.fetch_batches, from_arrow_schema(_FETCHED))
+            .withColumn("page_id", F.monotonically_increasing_id() + self._pages)
+            .write.parquet(path)
+        )
+        wave = self._spark.read.parquet(path)
+        pages, failure = wave.selectExpr("count(*)", "min(failure)").first()
+        if failure:
+            raise IngestError(failure)
+        self._pages += pages
+        return wave
+
+    def read(self) -> DataFrame:
+        return self._spark.read.parquet(self._folder, recursiveFileLookup=True)

@@ -7,14 +7,15 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
-from pyspark.errors import PythonException
 
+from ledgerspark.errors import IngestError
 from ledgerspark.plans.bronze import ingest
+from ledgerspark.plans.refresh import StageFailedError, refresh
 from ledgerspark.sources import rest
 from ledgerspark.sources.envelopes import parse_responses
 from ledgerspark.sources.landing import inspect_responses, land_responses, read_landed
 from ledgerspark.sources.pages import logged_source, scan_pages
-from ledgerspark.sources.rest import FetchError, PagedService, live_source
+from ledgerspark.sources.rest import PagedService, live_source
 from tests.compare import assert_same_table, rows_of
 from tests.made_up import page_body, response, responses
 
@@ -70,12 +71,14 @@ def python_verdict(body):
     return "bad_json"
 
 
-def recording_transport(log_file, total_pages=3, failing_page=None):
+def recording_transport(log_file, total_pages=3, failing_page=None, times_out=False):
     def transport(url, timeout):
         asked = {name: value for name, (value,) in parse_qs(urlsplit(url).query).items()}
         with open(log_file, "a") as log:
             log.write(json.dumps({**asked, "timeout": timeout}) + "\n")
         if asked["page_number"] == failing_page:
+            if times_out:
+                raise TimeoutError
             return 503, None
         return 200, json.dumps({"data": [asked], "meta": {"total-pages": total_pages}})
 
@@ -118,6 +121,18 @@ def test_landing_keeps_every_character_and_quarantines_the_bad(spark, warehouse)
     assert kept == [(2, cut_off, "bad_json"), (3, None, "bad_json")]
 
 
+def test_bodies_of_any_length_are_loaded_or_quarantined(spark, warehouse):
+    text = "x" * 21_000_000
+    log = responses([response(1, page_body([{"note": text}])), response(2, text)])
+    land_responses(spark.createDataFrame(log), warehouse.path("landing"))
+    landed = read_landed(spark, warehouse.path("landing"))
+    quarantine = warehouse.table("quarantine", "responses")
+    assert rows_of(inspect_responses(landed, quarantine), "verdict") == [("bad_json",), ("good",)]
+    assert rows_of(quarantine.read(), f"response_body = repeat('x', {len(text)})") == [(True,)]
+    ingest(warehouse, logged_source(landed), ["revenues"], [2024])
+    assert rows_of(warehouse.bronze("revenues").read(), "length(note)") == [(len(text),)]
+
+
 def test_scan_reports_the_extracts_it_leaves_out(spark, warehouse):
     two_pages = page_body([{}, {}], 2)
     log = [
@@ -137,7 +152,8 @@ def test_scan_reports_the_extracts_it_leaves_out(spark, warehouse):
 
 
 def test_live_ingest_asks_for_each_page_once(warehouse, addresses, tmp_path):
-    service = PagedService(page_size=50, pause=0, transport=recording_transport(tmp_path / "log"))
+    transport = recording_transport(tmp_path / "log")
+    service = PagedService(page_size=50, pause=0, pages_per_wave=1, transport=transport)
     landed = ingest(warehouse, live_source(addresses, service), ["outlays"], [2024, 2023])
     assert landed == {"outlays": 6}
 
@@ -148,6 +164,7 @@ def test_live_ingest_asks_for_each_page_once(warehouse, addresses, tmp_path):
     assert settings == {("50", "record_date", 30)}
     stored = rows_of(warehouse.bronze("outlays").read(), "arrival_seq", "filters", "page_number")
     assert stored == [(seq, *page) for seq, page in enumerate(pages)]
+    assert len(set(rows_of(warehouse.bronze("outlays").read(), "_page_id"))) == len(pages)
 
 
 def test_requests_to_one_source_are_half_a_second_apart(addresses, tmp_path):
@@ -167,20 +184,39 @@ def test_other_sources_are_fetched_while_one_has_its_pause(addresses, tmp_path):
     assert all((later - earlier).total_seconds() >= 0.5 for earlier, later in zip(times, times[3:]))
 
 
-def test_an_http_error_aborts_and_keeps_the_old_table(spark, warehouse, addresses, tmp_path):
+@pytest.mark.parametrize(("times_out", "message"), [(False, "HTTP 503"), (True, "No response")])
+def test_a_failed_request_stops_the_ingest_stage_and_is_not_repeated(
+    spark, warehouse, addresses, tmp_path, times_out, message
+):
     old = warehouse.bronze("outlays").replace(spark.range(1))
-    service = PagedService(pause=0, transport=recording_transport(tmp_path / "log", 3, "2"))
-    with pytest.raises(PythonException, match="HTTP 503"):
-        ingest(warehouse, live_source(addresses, service), ["outlays"], [2024])
+    transport = recording_transport(tmp_path / "log", 2_000_000_000, "4", times_out)
+    service = PagedService(pause=0, pages_per_wave=2, transport=transport)
+    with pytest.raises(StageFailedError, match=f"Stage ingest failed: {message}"):
+        refresh(warehouse, live_source(addresses, service), [2024])
+    asked = [json.loads(line) for line in (tmp_path / "log").read_text().splitlines()]
+    assert [each["page_number"] for each in asked] == ["1", "2", "3", "4"]
     assert warehouse.bronze("outlays").latest() == old
 
 
+def test_more_pages_than_can_be_numbered_are_refused(addresses, tmp_path):
+    service = PagedService(transport=recording_transport(tmp_path / "log", 10**15))
+    with pytest.raises(IngestError, match="too many to number"):
+        live_source(addresses, service)(["outlays"], [2024])
+
+
+def test_the_parameters_of_an_address_are_kept():
+    url = PagedService().page_url("https://api.invalid/x?format=json&sort=old&empty=", 2024, 2)
+    asked = parse_qs(urlsplit(url).query, keep_blank_values=True)
+    assert (asked["format"], asked["empty"], asked["sort"]) == (["json"], [""], ["record_date"])
+    assert asked["filters"] == ["record_fiscal_year:eq:2024"]
+
+
 def test_the_default_transport_decodes_the_body(monkeypatch):
     class Reply(io.BytesIO):
         status, headers = 200, Message()
 
     monkeypatch.setattr(rest, "urlopen", lambda url, timeout: Reply(f"\xe9 {timeout}".encode()))
-    assert PagedService().get("https://api.invalid") == "\xe9 30.0"
+    assert PagedService().get("https://api.invalid") == (200, "\xe9 30.0", None)
 
 
 @pytest.mark.parametrize(
@@ -192,5 +228,4 @@ def test_the_default_transport_reports_failures(monkeypatch, error, message):
         raise error
 
     monkeypatch.setattr(rest, "urlopen", fail)
-    with pytest.raises(FetchError, match=message):
-        PagedService().get("https://api.invalid")
+    assert message in PagedService().get("https://api.invalid")[2]
