@@ -8,24 +8,34 @@ from pyspark.sql import DataFrame
 
 from ledgerspark.operators.joins import join_null_safe
 from ledgerspark.runtime import materialize_measured
-from ledgerspark.sources.tables import Table
+from ledgerspark.sources.tables import Labels, Table
 
 
 def merge_changes(
-    table: Table, changes: DataFrame, keys: Sequence[str], deleted: str = "false"
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    deleted: str = "false",
+    labels: Labels | None = None,
 ) -> None:
     """Insert, update or delete one row per key of ``changes``, all or nothing.
 
     Only the partitions with a change are rewritten, so a row's partition must follow from its
-    keys. Without changes no version is committed. Null keys match.
+    keys. Without changes no version is committed, except the first. Null keys match.
 
     Args:
         deleted: SQL that is true for a change that removes its row.
     """
-    touched = f"collect_set({table.part_name})"
-    stored, found = materialize_measured(changes, "changes", parts=touched)
-    if parts := list(found["parts"]):
-        current = table.read(parts=parts)
+    stored, parts, current = stage_changes(table, changes)
+    if parts or not table.latest():
         untouched = join_null_safe(current, stored.select(*keys), keys, "anti")
         written = stored.where(f"NOT ({deleted})").select(*current.columns)
-        table.replace_parts(untouched.unionByName(written), parts)
+        table.replace_parts(untouched.unionByName(written), parts, labels)
+
+
+def stage_changes(table: Table, changes: DataFrame) -> tuple[DataFrame, list[str], DataFrame]:
+    """Compute ``changes`` once. Returns them, the partitions they touch, and the rows now in those."""
+    touched = f"collect_set({table.part_name})"
+    stored, found = materialize_measured(changes, "changes", parts=touched)
+    parts = list(found["parts"])
+    return stored, parts, table.read(parts=parts) if table.latest() else stored.limit(0)

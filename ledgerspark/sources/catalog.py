@@ -32,6 +32,10 @@ class Schema:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} LOCATION {folder}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {folder} AS {query}")
 
+    def drop_view(self, view: str) -> None:
+        """Take a view out of the catalog. Its data stays."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(view)}")
+
     def owns_view(self, view: str) -> bool:
         """Whether the view exists and was made for this warehouse, not for another."""
         catalog, name = self.spark.catalog, self.qualified(view)

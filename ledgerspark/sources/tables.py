@@ -13,6 +13,7 @@ This is a folder convention for one writer at a time and any number of readers.
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
@@ -49,7 +50,7 @@ class Version:
 
     Attributes:
         number: Counts from 0.
-        operation: ``write``, ``append``, ``merge``, ``compact`` or ``rollback``.
+        operation: ``write``, ``append``, ``merge`` or ``rollback``.
         committed_at: ISO time in UTC.
         schema: The table's schema in Spark's JSON form; for a ``TableSet``, one per member.
         parts: Partition or member name -> its folder below the table.
@@ -64,7 +65,7 @@ class Version:
     labels: dict[str, Any]
 
 
-class _Versioned:
+class _Versioned(ABC):
     """A folder of immutable data, with a numbered file per version."""
 
     def __init__(self, spark: SparkSession, path: str, views: Schema | None = None) -> None:
@@ -110,15 +111,24 @@ class _Versioned:
 
     def expose(self) -> None:
         """Show the newest version in SQL. From then on, the views follow every commit."""
+        self._create_views(self._views, self.version())
 
-        def point(view: tuple[str, str]) -> None:
-            name, folder = view
-            self._views.create_view(name, f"SELECT * FROM parquet.{quoted(self._url(folder))}")
+    @abstractmethod
+    def _view_queries(self, version: Version) -> dict[str, str]:
+        """View name -> the SQL that reads it in this version."""
 
-        concurrently(self.spark, point, self._view_folders(self.version()).items())
+    def _create_views(self, schema: Schema, version: Version) -> None:
+        views = self._view_queries(version).items()
+        concurrently(self.spark, lambda view: schema.create_view(*view), views)
 
-    def _view_folders(self, version: Version) -> dict[str, str]:
-        return version.parts
+    def _move_views(self, old: Version, new: Version) -> None:
+        shown = list(filter(self._views.owns_view, self._view_queries(old)))
+        if len(shown) > 1 or not self._view_queries(new).keys() >= set(shown):
+            # Several views cannot be replaced at once. A reader must miss one sooner than mix two.
+            for view in shown:
+                self._views.drop_view(view)
+        if shown:
+            self._create_views(self._views, new)
 
     def _version_count(self) -> int:
         """Found by bisection, since a stream leaves too many versions to list at every commit."""
@@ -161,8 +171,8 @@ class _Versioned:
         now = datetime.now(timezone.utc).isoformat()
         version = Version(number, operation, now, schema, parts, dict(labels or {}))
         self._folder.write_json(_version_file(number), asdict(version))
-        if base and self._views and any(map(self._views.owns_view, self._view_folders(version))):
-            self.expose()
+        if base and self._views:
+            self._move_views(base, version)
         return version
 
 
@@ -171,7 +181,7 @@ class Table(_Versioned):
 
     Args:
         partition_by: A SQL expression with few distinct values, such as ``BY_FISCAL_YEAR``.
-        views: Where ``expose`` shows the table. Only a table that is replaced whole can be shown.
+        views: Where ``expose`` shows the table.
     """
 
     def __init__(
@@ -197,10 +207,6 @@ class Table(_Versioned):
         wanted = state.parts if parts is None else [name for name in parts if name in state.parts]
         return self._scan(state.schema, (state.parts[name] for name in wanted))
 
-    def size(self) -> int:
-        """The bytes that the newest version takes in storage."""
-        return sum(map(self._folder.size, self.version().parts.values()))
-
     def replace(self, rows: DataFrame, labels: Labels | None = None) -> Version:
         """Replace all rows and the schema."""
         base = self.latest()
@@ -233,16 +239,14 @@ class Table(_Versioned):
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(stray)}")
         return self._commit(base, "merge", schema, _parts_except(base, parts) | written, labels)
 
-    def compact(self, parts: Iterable[str], into: str) -> Version:
-        """Rewrite several appended deliveries as one. Rows and labels stay the same."""
-        base, parts = self.version(), set(parts)
-        folded = {into: self._write(self.read(base.number, parts))}
-        kept = _parts_except(base, parts)
-        return self._commit(base, "compact", base.schema, kept | folded, base.labels)
-
-    def _view_folders(self, version: Version) -> dict[str, str]:
-        name = self.path.rpartition("/")[2]
-        return {name: version.parts[_WHOLE]} if version.parts.keys() == {_WHOLE} else {}
+    def _view_queries(self, version: Version) -> dict[str, str]:
+        name, fields = self.path.rpartition("/")[2], StructType.fromJson(version.schema)
+        if not version.parts:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) {quoted(f.name)}" for f in fields)
+            return {name: f"SELECT {', '.join(nulls)} WHERE false"}
+        files = quoted(self._url("{" + ",".join(version.parts.values()) + "}"))
+        source = f"parquet.{files} WITH (mergeSchema = {len(version.parts) > 1})"
+        return {name: f"SELECT {', '.join(map(quoted, fields.names))} FROM {source}"}
 
     def _write_parts(self, rows: DataFrame) -> dict[str, str]:
         if self.partition_by is None:
@@ -274,21 +278,35 @@ class TableSet(_Versioned):
         """Start the next version."""
         return Draft(self)
 
+    def pin(self, schema: Schema, version: int | None = None) -> None:
+        """Show one version, by default the newest, in a schema whose views no commit moves."""
+        self._create_views(schema, self.version(version))
+
+    def _view_queries(self, version: Version) -> dict[str, str]:
+        folders = version.parts.items()
+        return {name: f"SELECT * FROM parquet.{quoted(self._url(part))}" for name, part in folders}
+
 
 class Draft:
-    """The next version of a ``TableSet``. Its members can be written and audited unseen."""
+    """The next version of a ``TableSet``. Its members can be written and audited unseen.
+
+    Attributes:
+        members: Those written so far, as stored.
+    """
 
     def __init__(self, tables: TableSet) -> None:
         self._tables = tables
         self._base = tables.latest()
         self._schemas: dict[str, Any] = {}
         self._folders: dict[str, str] = {}
+        self.members: dict[str, DataFrame] = {}
 
     def add(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a member, and return it as stored."""
         self._folders[name] = self._tables._write(rows)
         self._schemas[name] = rows.schema.jsonValue()
-        return self._tables._scan(self._schemas[name], [self._folders[name]])
+        self.members[name] = self._tables._scan(self._schemas[name], [self._folders[name]])
+        return self.members[name]
 
     def publish(self, labels: Labels | None = None) -> Version:
         """Make all members visible at once."""

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from ledgerspark.functions.names import quoted
 from ledgerspark.sources.files import Folder
+from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
 
+BATCH_BYTES = 32 << 30
+
 
 class StreamJob(ABC):
     """A stream that keeps tables of a warehouse current.
 
     No job has a watermark, because no financial record is too late to count. Their tables
     therefore do not depend on how the rows were cut into batches, or on the order of those.
+
+    Attributes:
+        table: The job's result, which anybody can read or ``expose`` while the job runs.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, table: Table) -> None:
         self.spark = warehouse.spark
+        self.table = table
         self.folder = warehouse.path("streams", name)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -33,9 +40,9 @@ class StreamJob(ABC):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to the tables. Applying it again must change nothing."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The job's table as it is now."""
+        return self.table.read()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job on any streaming source, ready for a trigger. It resumes from its checkpoint."""
@@ -46,32 +53,27 @@ class StreamJob(ABC):
             .foreachBatch(self.commit)
         )
 
-    def catch_up(self, folder: str, schema: StructType, files_per_batch: int | None = None) -> None:
-        """Process the Parquet files below ``folder`` that the job has not seen yet, and stop."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit)
-        self.writer(reader.parquet(folder)).trigger(availableNow=True).start().awaitTermination()
+    def catch_up(self, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> None:
+        """Process the Parquet files below ``folder`` that the job has not seen yet, and stop.
 
-    def replay(self, path: str, batches: int = 3) -> DataFrame:
-        """Feed a stored Parquet table to a new job in several batches, and return the job's table.
+        A batch has files of at most ``batch_bytes`` together, or a single larger one.
+        """
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+        stream = reader.parquet(folder, recursiveFileLookup=True)
+        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+
+    def replay(self, path: str, min_batches: int = 3, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Feed a stored Parquet table to the job in several batches, and return the job's table.
 
-        A table of many files is streamed where it lies. Any other is first dealt into deliveries;
-        the stream stops after each and resumes from its checkpoint, as it would on a schedule.
+        A stream cannot split a file, so the rows are first copied into an inbox of files that are
+        small enough. Called again after a stop, the replay resumes from its checkpoint.
         """
         rows = self.spark.read.parquet(path)
-        if (files := Folder(self.spark, path).count("*.parquet")) >= batches:
-            self.catch_up(path, rows.schema, files // batches)
-            return self.read()
-
         own, inbox = Folder(self.spark, self.folder), f"{self.folder}/inbox"
-        delivery = F.pmod(F.xxhash64(quoted(rows.columns[0])), F.lit(batches))
-        dealt = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        dealt.parquet(f"{self.folder}/dealt")
-        deliveries = own.names("dealt/delivery=*")
-        for number, name in enumerate(deliveries):
-            own.move(f"dealt/{name}", f"inbox/{number}")
-            self.catch_up(inbox, rows.schema)
-        if not deliveries:
-            rows.write.parquet(inbox)
-            self.catch_up(inbox, rows.schema)
+        if not own.exists("inbox"):
+            draft = f"draft-{uuid.uuid4().hex}"
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / min_batches))
+            writer.parquet(f"{self.folder}/{draft}")
+            own.move(draft, "inbox")
+        self.catch_up(inbox, rows.schema, min(batch_bytes, own.size("inbox") // min_batches + 1))
         return self.read()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from ledgerspark.operators.frames import summarize
-from ledgerspark.operators.joins import lookup_join
-from ledgerspark.runtime import together
+from ledgerspark.runtime import materialize, materialize_measured, together
 from ledgerspark.sources.envelopes import (
     is_good,
     parse_responses,
@@ -23,82 +24,103 @@ from ledgerspark.sources.pages import (
 )
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.job import StreamJob
-from ledgerspark.streaming.sinks import BATCH, Journal, KeyedTable
+from ledgerspark.streaming.sinks import (
+    BUCKETS,
+    batch_labels,
+    by_hash,
+    fold_batch,
+    has_batch,
+    upsert_batch,
+)
+
+# Spans of 90 days, so that new responses touch only the newest.
+_BY_FETCH_TIME = "unix_seconds(fetched_at) div (90 * 86400)"
 
 
 class BronzeRecords(StreamJob):
     """Lands the records of each page's answer exactly once, and quarantines bad responses.
 
-    Records are only ever appended. If an earlier good response turns up late, a narrow journal of
-    answers notes which one it replaces, and readers leave out that one's records.
+    A batch's records are a partition of their own. A narrow table has each page's answer and the
+    batch that landed it, in ``buckets`` partitions by extract. If an earlier good response turns
+    up late, only the partition with the records that it replaces is written again.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, "bronze_records")
-        self._records = Journal(warehouse.table("bronze", "streamed_records"))
-        self._answers = Journal(warehouse.table("bronze", "streamed_answers"))
-        self._quarantine = Journal(warehouse.table("quarantine", "streamed_responses"))
+    def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS) -> None:
+        records = warehouse.table("bronze", "streamed_records", "_batch")
+        super().__init__(warehouse, "bronze_records", records)
+        self._answers = warehouse.table("bronze", "streamed_answers", by_hash(EXTRACT_KEY, buckets))
+        self._quarantine = warehouse.table("quarantine", "streamed_responses", _BY_FETCH_TIME)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_responses(batch).persist()
-        try:
-            together(
-                self.spark,
-                lambda: self._land(parsed.where(is_good()), batch_id),
-                lambda: self._quarantine.append(rejected_responses(parsed), batch_id),
-            )
-        finally:
-            parsed.unpersist()
+        decoded = parse_responses(batch).selectExpr(
+            "* EXCEPT (response_body)", "if(total_pages IS NULL, response_body, NULL) response_body"
+        )
+        parsed = materialize(decoded, "responses")
+        rejected = rejected_responses(parsed).distinct()
+        together(
+            self.spark,
+            lambda: self._land(parsed.where(is_good()), batch_id),
+            lambda: upsert_batch(self._quarantine, rejected, ["page_id"], batch_id),
+        )
 
     def read(self) -> DataFrame:
         """One row per record, with its page, its ``position`` and all fields in ``record``."""
-        committed = f"{BATCH} <= {self._records.last_batch()}"
-        replaced = self._answers.read().where(f"{committed} AND replaces IS NOT NULL")
-        records = self._records.read().where(committed)
-        current = records.join(replaced.selectExpr("replaces AS page_id"), "page_id", "anti")
-        return current.select(*PAGE_KEY, "position", "page_id", "fetched_at", "record")
+        return self.table.read().select(*PAGE_KEY, "position", "page_id", "fetched_at", "record")
 
     def rejected(self) -> DataFrame:
         """Each bad response once, unchanged and with its verdict."""
-        return self._quarantine.read().drop(BATCH).distinct()
+        return self._quarantine.read()
 
     def _land(self, good: DataFrame, batch_id: int) -> None:
-        offers = good.selectExpr(*PAGE_KEY, "page_id", "bigint(NULL) AS replaces")
-        if self._answers.last_batch() >= 0:
-            known = self._answers.rows_before(batch_id, good.select(*PAGE_KEY))
-            offers = known.selectExpr(*PAGE_KEY, "page_id", "page_id AS replaces").union(offers)
-        best = summarize(offers, PAGE_KEY, page_id="min(page_id)", replaces="min(replaces)")
-        answers = self._answers.append(best.where("NOT page_id <=> replaces"), batch_id)
+        def best(offers: DataFrame) -> DataFrame:
+            return summarize(
+                offers,
+                PAGE_KEY,
+                page_id="min(page_id)",
+                _batch="min_by(_batch, struct(page_id, _batch))",
+                replaced_batch=f"max(nullif(_batch, {batch_id}))",
+            )
 
-        pages = good.select(*PAGE_KEY, "page_id", "fetched_at", "records")
-        chosen = pages.dropDuplicates(["page_id"]).join(answers.select("page_id"), "page_id")
-        self._records.append(unnest_records(chosen, *PAGE_KEY, "page_id", "fetched_at"), batch_id)
+        offered = good.selectExpr(*PAGE_KEY, "page_id", f"{batch_id}L AS _batch")
+        answers = fold_batch(self._answers, offered, best, batch_id)
+        if has_batch(self.table, batch_id):
+            return
+        new, found = materialize_measured(
+            answers.where(f"_batch = {batch_id}"), "answers", stale="collect_set(replaced_batch)"
+        )
+        pages = good.join(new.select("page_id", "_batch"), "page_id").dropDuplicates(["page_id"])
+        records = unnest_records(pages, *PAGE_KEY, "page_id", "fetched_at", "_batch")
+        if stale := [str(number) for number in found["stale"]]:
+            survivors = self.table.read(parts=stale).join(new, list(PAGE_KEY), "anti")
+            records = records.unionByName(survivors)
+        labels = batch_labels(self.table, batch_id)
+        self.table.replace_parts(records, [*stale, str(batch_id)], labels)
 
 
 class ExtractProgress(StreamJob):
-    """Keeps each extract's status, so that the next stage can start once it is complete."""
+    """Keeps each extract's expected and received pages, and when it started and completed.
+
+    Each page's answer so far is stored in ``buckets`` partitions by extract, so a batch reads only
+    those that hold its own extracts.
+    """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, "extract_progress")
-        self._attempts = Journal(warehouse.table("bronze", "streamed_attempts"))
-        self._status = KeyedTable(warehouse.table("quality", "extract_status"), EXTRACT_KEY)
+    def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS) -> None:
+        by_extract = by_hash(EXTRACT_KEY, buckets)
+        status = warehouse.table("quality", "extract_status", by_extract)
+        super().__init__(warehouse, "extract_progress", status)
+        self._pages = warehouse.table("bronze", "streamed_pages", by_extract)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return attempts(stream)
+        return attempts(stream).selectExpr("*", "fetched_at AS started_at")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._attempts.append(batch, batch_id)
-        extracts = arrived.select(*EXTRACT_KEY).distinct()
-        touched = lookup_join(self._attempts.read(), extracts, EXTRACT_KEY, ["page_id"], "semi")
+        answers = partial(answered_pages, started_at="min(started_at)")
+        pages = fold_batch(self._pages, batch, answers, batch_id)
         status = extract_status(
-            page_index(answered_pages(touched, started_at="min(fetched_at)")),
+            page_index(pages),
             started_at="min(started_at)",
             last_page_at="max(if(is_received, fetched_at, NULL))",
         ).selectExpr(
             "* EXCEPT (last_page_at, complete)", "if(complete, last_page_at, NULL) AS completed_at"
         )
-        self._status.upsert(status, batch_id)
-
-    def read(self) -> DataFrame:
-        """One row per extract: expected and received pages, and when it started and completed."""
-        return self._status.read()
+        upsert_batch(self.table, status, EXTRACT_KEY, batch_id)

@@ -1,122 +1,64 @@
 """Stored tables that take each micro-batch exactly once.
 
-Every commit notes its batch. After a stop Spark sends the last batch again, and a table that
-already has it leaves it out. What a batch writes grows with the batch, not with the table.
+A batch rewrites the partitions that it touches and no others, so after every commit the stored
+table and its SQL view are current. Every commit notes its batch. After a stop Spark sends the last
+batch again, and a table that already has it leaves it out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ledgerspark.operators.frames import keep_first
-from ledgerspark.operators.joins import join_null_safe
+from ledgerspark.incremental.merging import merge_changes, stage_changes
 from ledgerspark.sources.tables import Table
 
-BATCH = "_batch"
+BUCKETS = 8
 
 
-@dataclass(frozen=True)
-class Journal:
-    """A table that only grows. Its column ``_batch`` says which batch added a row.
+def by_hash(columns: Sequence[str], buckets: int) -> str:
+    """SQL that partitions a table into ``buckets`` by a hash of some of its key columns."""
+    return f"pmod(xxhash64({', '.join(columns)}), {buckets:d})"
 
-    Attributes:
-        fold_after: So many batches are folded into one folder, to keep the folders few.
-    """
-
-    table: Table
-    fold_after: int = 64
-
-    def last_batch(self) -> int:
-        """The newest batch in the table, or -1."""
-        return _last_batch(self.table)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.table.read()
-
-    def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
-        """The rows of earlier batches that match a row of ``wanted`` in all its columns."""
-        earlier = self.read().where(f"{BATCH} < {batch_id}")
-        return join_null_safe(earlier, wanted.distinct(), wanted.columns, "semi")
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch unless it is there already, and return its rows as they are stored."""
-        if _is_due(self.table, rows, batch_id):
-            latest = self.table.latest()
-            unfolded = [part for part in latest.parts if part.startswith("batch")] if latest else []
-            if len(unfolded) >= self.fold_after:
-                self.table.compact(unfolded, into=f"before-{batch_id}")
-            self.table.append(_stamped(rows, batch_id), _part(batch_id), {"batch": batch_id})
-        return self.table.read(parts=[_part(batch_id)])
 
+def upsert_batch(table: Table, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Insert or replace one row per key. Null keys match."""
+    if has_batch(table, batch_id):
+        # Spark saves a batch's aggregation state only while it computes the batch's rows.
+        rows.write.format("noop").mode("append").save()
+    else:
+        merge_changes(table, rows, keys, labels=batch_labels(table, batch_id))
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, into which batches are upserted. Null keys match.
 
-    A small table is rewritten with each batch. For a large one that would cost far more than the
-    batch is worth, so its changes wait in folders of their own, where readers find them, and are
-    merged in several at a time.
+def fold_batch(
+    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
+) -> DataFrame:
+    """Combine a batch with the partitions that it touches, and return those as they now are.
 
-    Attributes:
-        small_bytes: Up to this size the table counts as small.
-        max_waiting: So many batches of changes may wait.
+    ``combine`` reduces rows to one per key. It is applied to the batch, and then to that result
+    together with the stored rows.
     """
-
-    table: Table
-    keys: Sequence[str]
-    small_bytes: int = 128 * 2**20
-    max_waiting: int = 32
-
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or only of the keys that occur in ``wanted``."""
-        version = self.table.version()
-        rows = self.table.read(version.number)
-        if wanted is not None:
-            rows = join_null_safe(rows, wanted.select(*self.keys).distinct(), self.keys, "semi")
-        return (self._newest(rows) if len(version.parts) > 1 else rows).drop(BATCH)
-
-    def exists(self) -> bool:
-        """Whether any batch has been committed."""
-        return self.table.latest() is not None
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace one row per key, unless the table has this batch already."""
-        if not _is_due(self.table, rows, batch_id):
-            return
-        changes, labels, latest = _stamped(rows, batch_id), {"batch": batch_id}, self.table.latest()
-        if latest is None:
-            self.table.replace(changes, labels)
-        elif len(latest.parts) > self.max_waiting or self.table.size() <= self.small_bytes:
-            self.table.replace(self._newest(self.table.read().unionByName(changes)), labels)
-        else:
-            self.table.append(changes, _part(batch_id), labels)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows, self.keys, f"-{BATCH}")
-
-
-def _last_batch(table: Table) -> int:
-    latest = table.latest()
-    return latest.labels["batch"] if latest else -1
-
-
-def _is_due(table: Table, rows: DataFrame, batch_id: int) -> bool:
-    last = _last_batch(table)
+    changes, parts, current = stage_changes(table, combine(rows))
+    if not has_batch(table, batch_id):
+        merged = combine(current.unionByName(changes))
+        table.replace_parts(merged, parts, batch_labels(table, batch_id))
+    return table.read(parts=parts)
+
+
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether the table's latest commit is this batch. Refuses a table that is not this stream's."""
+    if not (latest := table.latest()):
+        return False
+    last, layout = latest.labels["batch"], latest.labels["partition_by"]
     if batch_id < last:
         raise RuntimeError(f"{table.path} is at batch {last}; the stream has lost its checkpoint")
-    if batch_id == last:
-        # Spark saves a batch's aggregation state only while it computes the batch's rows.
-        rows.write.format("noop").mode("append").save()
-    return batch_id > last
-
-
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.selectExpr("*", f"{batch_id}L AS {BATCH}")
+    if layout != table.partition_by:
+        raise ValueError(f"{table.path} is partitioned by {layout}, not {table.partition_by}")
+    return batch_id == last
 
 
-def _part(batch_id: int) -> str:
-    return f"batch-{batch_id}"
+def batch_labels(table: Table, batch_id: int) -> dict[str, Any]:
+    """What a stream notes on the version that it commits."""
+    return {"batch": batch_id, "partition_by": table.partition_by}

@@ -13,10 +13,10 @@ from ledgerspark.operators.cleaning import (
     is_valid,
     typed_rows,
     valid_rows,
-    with_own_labels,
     with_own_names,
 )
 from ledgerspark.operators.frames import keep_first, summarize
+from ledgerspark.sources.tables import BY_FISCAL_YEAR
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.statements import (
     ACCEPTED_YEARS,
@@ -29,18 +29,25 @@ from ledgerspark.statements import (
     Statement,
 )
 from ledgerspark.streaming.job import StreamJob
-from ledgerspark.streaming.sinks import Journal, KeyedTable
+from ledgerspark.streaming.sinks import BUCKETS, by_hash, fold_batch, upsert_batch
+
+# One partition per plausible month and one for all others, so dirty dates add no folders.
+_BY_MONTH = f"if(year(date) BETWEEN 1950 AND 2149, {month_start('date')}, NULL)"
+_BY_52_WEEKS = "unix_seconds(window_start) div (52 * 7 * 86400)"
 
 
 class CurrentSilver(StreamJob):
-    """Keeps a statement's Silver rows current. Spark's state holds each key's first row so far."""
+    """Keeps a statement's first valid row per key, with the number of its other valid rows.
+
+    Spark's state holds each key's first row so far. The table has ``buckets`` partitions by key.
+    """
 
-    def __init__(self, warehouse: Warehouse, statement: Statement) -> None:
+    def __init__(self, warehouse: Warehouse, statement: Statement, buckets: int = BUCKETS) -> None:
         name = f"streamed_{statement.name}"
-        super().__init__(warehouse, name)
         self._statement = statement
-        keys = [statement.own_name(column) for column in statement.dedup_key]
-        self._silver = KeyedTable(warehouse.silver(name), keys)
+        self._keys = [statement.own_name(column) for column in statement.dedup_key]
+        table = warehouse.table("silver", name, by_hash(self._keys, buckets))
+        super().__init__(warehouse, name, table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         statement = self._statement
@@ -49,11 +56,7 @@ class CurrentSilver(StreamJob):
         return with_own_names(kept, statement)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self._silver.upsert(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        """The first valid row per key, with the number of other valid rows that had the key."""
-        return self._silver.read()
+        upsert_batch(self.table, batch, self._keys, batch_id)
 
 
 class WeeklyQuality(StreamJob):
@@ -61,10 +64,9 @@ class WeeklyQuality(StreamJob):
 
     def __init__(self, warehouse: Warehouse, statement: Statement, alert_percent: int = 5) -> None:
         name = f"weekly_{statement.name}"
-        super().__init__(warehouse, name)
+        super().__init__(warehouse, name, warehouse.table("quality", name, _BY_52_WEEKS))
         self._statement = statement
         self._alert_percent = alert_percent
-        self._weeks = KeyedTable(warehouse.table("quality", name), ["window_start", "_source"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         valid = is_valid(self._statement)
@@ -84,104 +86,70 @@ class WeeklyQuality(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self._weeks.upsert(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        """One row per week and source, with its counts and whether it is an ``alert``."""
-        return self._weeks.read()
+        upsert_batch(self.table, batch, ["window_start", "_source"], batch_id)
 
 
 class MonthlyOutlays(StreamJob):
-    """Keeps outlays per period and account, counting each entry once however late it repeats.
+    """Keeps the total and number of entries per period and account, however late one repeats.
 
-    Spark's state recognises repeats, so a batch yields only the entries that it settles, and the
-    mart is moved by their amounts. The journal of earlier entries is searched only if a row that
-    arrived first at the source comes second in the stream: what was counted is then taken back.
+    The stream has no state. Entries are stored once, by month; a batch is merged into the months
+    that it touches, and those are summed again.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, "monthly_outlays")
-        self._entries = Journal(warehouse.silver("streamed_outlay_entries"))
-        table = warehouse.table("marts", "streamed_monthly_outlays")
-        self._mart = KeyedTable(table, [*PERIOD, "account_name"])
+        mart = warehouse.table("marts", "streamed_monthly_outlays", BY_FISCAL_YEAR)
+        super().__init__(warehouse, "monthly_outlays", mart)
+        self._entries = warehouse.table("silver", "streamed_outlay_entries", _BY_MONTH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # In a stream this is the batch's time, which Spark records and reuses after a restart.
-        this_batch = "current_timestamp()"
-        rows = dated_rows(stream, OUTLAYS).selectExpr(*TYPED_COLUMNS, ARRIVAL, f"{this_batch} seen")
-        firsts = keep_first(rows, FULL_KEY, ARRIVAL, replaces="min(seen) != max(seen)")
-        return firsts.where(f"seen = {this_batch}").drop("seen")
+        return dated_rows(stream, OUTLAYS).select(*TYPED_COLUMNS, ARRIVAL)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        settled = self._entries.append(batch, batch_id)
-        postings = added = self._postings(settled, sign=1)
-        replacing = settled.where("replaces").select(*FULL_KEY)
-        if not replacing.isEmpty():
-            counted = keep_first(self._entries.rows_before(batch_id, replacing), FULL_KEY, ARRIVAL)
-            postings = postings.unionByName(self._postings(counted, sign=-1))
-        if self._mart.exists():
-            postings = postings.unionByName(self._mart.read(added))
-        totals = summarize(
-            postings,
-            self._mart.keys,
-            amount_total="sum(amount_total)",
-            entry_count="sum(entry_count)",
-        )
-        self._mart.upsert(totals, batch_id)
+        def firsts(rows: DataFrame) -> DataFrame:
+            return keep_first(rows, FULL_KEY, ARRIVAL)
 
-    def read(self) -> DataFrame:
-        """One row per period and account, with the total and number of its entries."""
-        return self._mart.read()
-
-    @staticmethod
-    def _postings(entries: DataFrame, sign: int) -> DataFrame:
-        return entries.selectExpr(
-            f"{month_start('date')} AS period_start_date",
-            "fiscal_year",
-            "category AS account_name",
-            f"{sign} * amount AS amount_total",
-            f"{sign}L AS entry_count",
+        entries = fold_batch(self._entries, batch, firsts, batch_id).selectExpr(
+            "*", f"{month_start('date')} AS period_start_date", "category AS account_name"
         )
+        keys = [*PERIOD, "account_name"]
+        totals = summarize(entries, keys, amount_total="sum(amount)", entry_count="count(*)")
+        upsert_batch(self.table, totals, keys, batch_id)
 
 
 class LatestCashPositions(StreamJob):
     """Keeps each cash line's latest position and last movement, in whatever order reports come.
 
-    The table stores a line's two latest readings. No older one can ever matter again, so those
-    and the new batch are all that an update needs.
+    The table also stores a line's two latest ``readings``. No older one can ever matter again, so
+    those and the new batch are all that an update needs. It has ``buckets`` partitions by line.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, "cash_positions")
-        self._positions = KeyedTable(warehouse.table("marts", "cash_positions"), SERIES)
+    def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS) -> None:
+        self._keys = [CASH_BALANCE.own_name(column) for column in SERIES]
+        table = warehouse.table("marts", "cash_positions", by_hash(self._keys, buckets))
+        super().__init__(warehouse, "cash_positions", table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return dated_rows(stream, CASH_BALANCE).select(*SERIES, "date", "amount", ARRIVAL)
+        readings = f"array(struct(date, amount, {ARRIVAL})) AS readings"
+        reports = dated_rows(stream, CASH_BALANCE).selectExpr(*SERIES, readings)
+        return with_own_names(reports, CASH_BALANCE)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        reports = batch
-        if self._positions.exists():
-            stored = self._positions.read(batch)
-            both = "inline(array_compact(array(latest, previous)))"
-            reports = stored.selectExpr(*SERIES, both).unionByName(batch)
-        age = "row_number() OVER (PARTITION BY category, line ORDER BY date DESC) AS age"
-        recent = keep_first(reports, [*SERIES, "date"], ARRIVAL).selectExpr("*", age)
-        reading = f"struct(date, amount, {ARRIVAL})"
-        positions = summarize(
-            recent.where("age <= 2"),
-            SERIES,
-            latest=f"max(if(age = 1, {reading}, NULL))",
-            previous=f"max(if(age = 2, {reading}, NULL))",
-        )
-        self._positions.upsert(positions, batch_id)
+        fold_batch(self.table, batch, self._positions, batch_id)
 
     def read(self) -> DataFrame:
         """One row per cash line, with its latest position and the movement that led to it."""
-        positions = self._positions.read().selectExpr(
-            *SERIES,
-            "latest.date AS balance_date",
-            "latest.amount AS position_amount",
-            "previous.date AS previous_date",
-            f"CAST(latest.amount - previous.amount AS {TOTAL}) AS movement",
+        return self.table.read().drop("readings")
+
+    def _positions(self, rows: DataFrame) -> DataFrame:
+        reports = rows.selectExpr(*self._keys, "inline(readings)")
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY date DESC) AS age"
+        recent = keep_first(reports, [*self._keys, "date"], ARRIVAL).selectExpr("*", age)
+        newest_first = f"sort_array(collect_list(struct(date, amount, {ARRIVAL})), false)"
+        return summarize(recent.where("age <= 2"), self._keys, readings=newest_first).selectExpr(
+            *self._keys,
+            "readings[0].date AS balance_date",
+            "readings[0].amount AS position_amount",
+            "get(readings, 1).date AS previous_date",
+            f"CAST(position_amount - get(readings, 1).amount AS {TOTAL}) AS movement",
+            "readings",
         )
-        return with_own_labels(positions, CASH_BALANCE)

@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 from ledgerspark.sources.inputs import input_path
 from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.statements import OUTLAYS
 from ledgerspark.streaming import queries
-from ledgerspark.streaming.pages import BronzeRecords
-from ledgerspark.streaming.sinks import Journal, KeyedTable
+from ledgerspark.streaming.pages import BronzeRecords, ExtractProgress
+from ledgerspark.streaming.sinks import by_hash, upsert_batch
 from ledgerspark.streaming.statements import MonthlyOutlays
 from tests.compare import assert_as_defined, assert_same_table, rows_of
-from tests.made_up import page_body, response, responses
+from tests.made_up import bronze, page_body, response, responses
 
 INPUTS = {
     "bronze_records": "api_pages",
@@ -66,12 +67,60 @@ def test_a_stop_after_any_commit_loses_and_doubles_nothing(
     assert_same_table(make_job(warehouse).read().toArrow(), at_once.read().toArrow())
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, warehouse, awkward_dir):
+def test_a_replay_of_many_files_resumes_after_a_stop(spark, warehouse, awkward_dir, monkeypatch):
     path = warehouse.path("outlays")
     spark.read.parquet(input_path(awkward_dir, "bronze_outlays")).repartition(4).write.parquet(path)
-    mart = MonthlyOutlays(warehouse).replay(path, batches=4)
-    assert_as_defined(mart, queries.stream_monthly_outlays, awkward_dir)
-    assert len(warehouse.table("marts", "streamed_monthly_outlays").history()) == 4
+    commit = MonthlyOutlays.commit
+
+    def stop_after_the_second(job, batch, batch_id):
+        commit(job, batch, batch_id)
+        if batch_id == 1:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(MonthlyOutlays, "commit", stop_after_the_second)
+        MonthlyOutlays(warehouse).replay(path, batch_bytes=1)
+    job = MonthlyOutlays(warehouse)
+    assert_as_defined(job.replay(path, batch_bytes=1), queries.stream_monthly_outlays, awkward_dir)
+    assert [version.labels["batch"] for version in job.table.history()] == [0, 1, 2, 3]
+
+
+def answers(*sources, page_id):
+    pages = enumerate(sources, page_id)
+    return responses(response(number, page_body([{"a": "1"}]), source=s) for number, s in pages)
+
+
+def outlays(*months, first_seq):
+    rows = [(f"2024-{month:02d}-01", "2024", "Cost", "Rent", "1") for month in months]
+    return bronze(OUTLAYS, rows, first_seq)
+
+
+@pytest.mark.parametrize(
+    ("make_job", "many", "one"),
+    [
+        (MonthlyOutlays, outlays(*range(1, 13), first_seq=9), outlays(3, first_seq=1)),
+        (BronzeRecords, answers(*"abcdefgh", page_id=9), answers("c", page_id=1)),
+        (ExtractProgress, answers(*"abcdefgh", page_id=9), answers("c", page_id=1)),
+    ],
+    ids=["outlays", "records", "progress"],
+)
+def test_a_batch_of_one_row_reads_one_partition_of_each_table(
+    warehouse, inbox, monkeypatch, make_job, many, one
+):
+    pq.write_table(many, inbox / "1.parquet")
+    catch_up(make_job(warehouse), inbox)
+    scan, scans = Table._scan, []
+
+    def recorded(table, schema, folders):
+        folders = list(folders)
+        scans.append((len(folders), len(table.version().parts)))
+        return scan(table, schema, folders)
+
+    monkeypatch.setattr(Table, "_scan", recorded)
+    pq.write_table(one, inbox / "2.parquet")
+    catch_up(make_job(warehouse), inbox)
+    read, stored = map(max, zip(*scans))
+    assert read == 1 and stored > 3
 
 
 def test_a_late_empty_answer_replaces_records_and_bad_responses_are_kept_once(warehouse, inbox):
@@ -81,24 +130,25 @@ def test_a_late_empty_answer_replaces_records_and_bad_responses_are_kept_once(wa
     assert rows_of(job.read(), "page_id", "record") == [(9, {"a": "1"})]
     pq.write_table(responses([response(5, page_body([])), broken]), inbox / "2.parquet")
     catch_up(job, inbox)
-    assert job.read().isEmpty()
+    assert job.table.read().isEmpty()
     assert rows_of(job.rejected(), "response_body", "verdict") == [("made-up junk", "bad_json")]
 
 
-def test_a_large_keyed_table_merges_several_batches_at_a_time(spark, warehouse):
-    keyed = KeyedTable(warehouse.silver("keyed"), ["key"], small_bytes=0, max_waiting=2)
-    for batch in (0, 1, 1, 2, 3, 4):
-        keyed.upsert(spark.sql(f"SELECT explode(array(NULL, {batch})) key, {batch} value"), batch)
-        assert rows_of(keyed.read()) == [*((n, n) for n in range(batch + 1)), (None, batch)]
-    assert [len(version.parts) for version in keyed.table.history()] == [1, 2, 3, 1, 2]
-    assert rows_of(keyed.read(spark.sql("SELECT int(NULL) AS key"))) == [(None, 4)]
+def test_the_stored_table_and_its_view_are_current_after_every_batch(spark, warehouse):
+    def batch(number):
+        return spark.sql(f"SELECT explode(array(NULL, {number})) key, {number} value")
 
+    table = warehouse.table("silver", "keyed", by_hash(["key"], 3))
+    upsert_batch(table, batch(0).limit(0), ["key"], 0)
+    table.expose()
+    assert spark.table("silver.keyed").isEmpty()
+    for number in (1, 2, 2, 3, 4):
+        upsert_batch(table, batch(number), ["key"], number)
+        expected = [*((key, key) for key in range(1, number + 1)), (None, number)]
+        assert rows_of(table.read()) == rows_of(spark.table("silver.keyed")) == expected
+    assert len(table.history()) == 5 and len(table.version().parts) > 1
 
-def test_a_journal_folds_old_batches(spark, warehouse):
-    journal = Journal(warehouse.silver("journal"), fold_after=2)
-    for batch in (0, 1, 2, 2, 3, 4):
-        assert rows_of(journal.append(spark.range(batch, batch + 1), batch)) == [(batch, batch)]
-    assert rows_of(journal.read()) == [(n, n) for n in range(5)]
-    assert list(journal.table.version().parts) == ["before-2", "before-4", "batch-4"]
     with pytest.raises(RuntimeError, match="lost its checkpoint"):
-        journal.append(spark.range(1), 0)
+        upsert_batch(table, batch(0), ["key"], 0)
+    with pytest.raises(ValueError, match="is partitioned by"):
+        upsert_batch(warehouse.table("silver", "keyed", by_hash(["key"], 4)), batch(5), ["key"], 5)

@@ -120,3 +120,11 @@ def test_a_view_follows_its_own_table_only(spark, warehouse):
     for _ in range(2):
         namesake.replace(spark.range(9))
     assert spark.table("silver.followed").count() == 1
+
+
+def test_a_view_follows_appends_and_new_columns(spark, warehouse):
+    table = warehouse.bronze("appended")
+    table.append(spark.sql("SELECT 1 AS a"), "first")
+    table.expose()
+    table.append(spark.sql("SELECT 'x' AS b, 2 AS a"), "second")
+    assert rows_of(spark.table("bronze.appended")) == [(1, None), (2, "x")]
