@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from ledgerspark.errors import IngestError
 from ledgerspark.operators.frames import summarize
 from ledgerspark.runtime import materialize, together
-from ledgerspark.sources.envelopes import field_names, record_field
+from ledgerspark.sources.envelopes import record_field
 from ledgerspark.sources.pages import (
     PAGE_KEY,
     PageSource,
     answered_pages,
-    attempts,
+    decode_responses,
     extract_status,
     in_arrival_order,
     page_index,
@@ -35,14 +35,9 @@ from ledgerspark.statements import ARRIVAL, AUDIT_COLUMNS
 
 log = logging.getLogger(__name__)
 
-# A service that uses ids as keys has more fields than a table can have columns. The commonest
-# then get columns, and all others are kept in one map.
-MAX_FIELD_COLUMNS = 999
-RARE_FIELDS = "_rare_fields"
-
 # The columns that landing adds to the fields of a record.
-_ORIGIN = ("_request_year", "_page_number", "_position")
-LANDING_COLUMNS = (ARRIVAL, RARE_FIELDS, *_ORIGIN, *AUDIT_COLUMNS)
+_ORIGIN = ("_request_year", "_page_number", "_position", "_page_id", "_fetched_at")
+LANDING_COLUMNS = (ARRIVAL, *_ORIGIN, *AUDIT_COLUMNS)
 
 
 def ingest(
@@ -58,21 +53,21 @@ def ingest(
         IngestError: An endpoint has an incomplete extract or no record. It keeps its old table;
             the other endpoints are landed first.
     """
-    responses = source(endpoints, years)
-    pages = materialize(answered_pages(attempts(responses, fields=field_names())), "pages")
+    decoded = decode_responses(source(endpoints, years))
+    pages = materialize(answered_pages(decoded.drop("records")), "pages")
     index = page_index(pages)
     filled = index.where("is_received AND record_count > 0")
     totals, fields, ordered = together(
         warehouse.spark,
         lambda: _endpoint_totals(index),
         lambda: _endpoint_fields(filled),
-        lambda: in_arrival_order(filled.select(*PAGE_KEY, "page_id", "record_count")),
+        lambda: in_arrival_order(filled.select(*PAGE_KEY, "log_row", "record_count")),
     )
     problems = {name: problem for name in endpoints if (problem := _problem(totals.get(name)))}
 
     def land(endpoint: str) -> None:
         is_endpoint = F.col("endpoint") == endpoint
-        records = read_records(responses.where(is_endpoint), ordered.where(is_endpoint))
+        records = read_records(decoded.where(is_endpoint), ordered.where(is_endpoint))
         names = [row.field for row in fields if row.endpoint == endpoint]
         table = bronze_rows(records, names, datetime.now(timezone.utc))
         warehouse.bronze(endpoint).replace(table, labels)
@@ -86,13 +81,9 @@ def ingest(
 
 def bronze_rows(records: DataFrame, fields: Sequence[str], loaded_at: datetime) -> DataFrame:
     """Turn records into rows: a text column per field, where each came from, and when."""
-    names = column_names(fields[:MAX_FIELD_COLUMNS])
-    values = [record_field(field).alias(column) for field, column in names.items()]
-    if len(fields) > MAX_FIELD_COLUMNS:
-        values.append(F.map_filter("record", lambda key, _: ~key.isin(*names)).alias(RARE_FIELDS))
     return records.select(
         ARRIVAL,
-        *values,
+        *(record_field(field).alias(column) for field, column in column_names(fields).items()),
         *(F.col(column.lstrip("_")).alias(column) for column in _ORIGIN),
         F.lit(loaded_at).alias("_ingested_at"),
         F.expr("source_name AS _source"),
@@ -122,12 +113,8 @@ def _endpoint_totals(index: DataFrame) -> dict[str, Row]:
 
 
 def _endpoint_fields(pages: DataFrame) -> list[Row]:
-    """Each endpoint's fields, commonest first; one more than get columns if there are more."""
-    fields = pages.selectExpr("endpoint", "explode(fields) AS field")
-    ranked = summarize(fields, ["endpoint", "field"], pages="count(*)").selectExpr(
-        "row_number() OVER (PARTITION BY endpoint ORDER BY pages DESC, field) AS rank", "*"
-    )
-    return sorted(ranked.where(f"rank <= {MAX_FIELD_COLUMNS + 1}").collect())
+    """The distinct fields of each endpoint, which are the schemas of the tables to write."""
+    return pages.selectExpr("endpoint", "explode(fields) AS field").distinct().collect()
 
 
 def _problem(totals: Row | None) -> str | None:

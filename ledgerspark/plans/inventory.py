@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import TOTAL
 from ledgerspark.functions.names import quoted
-from ledgerspark.operators.frames import empty_frame, union_all, union_tagged
-from ledgerspark.plans.bronze import LANDING_COLUMNS, RARE_FIELDS
+from ledgerspark.operators.frames import empty_frame, summarize, union_all, union_tagged
+from ledgerspark.plans.bronze import LANDING_COLUMNS
 from ledgerspark.plans.gold import MODELS, Model
+from ledgerspark.plans.model_tests import model_test_results
 from ledgerspark.plans.models import FACTS, Fact
 from ledgerspark.runtime import concurrently
 from ledgerspark.sources.tables import Version
@@ -69,6 +70,23 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
     return union_all(described)
 
 
+def tested_models(warehouse: Warehouse) -> DataFrame:
+    """Per model, the outcome of the last model tests, and what readers of a mart get right now."""
+    outcomes = summarize(
+        model_test_results(warehouse).read().withColumnRenamed("table_name", "model_name"),
+        ["model_name"],
+        row_count="max(row_count)",
+        tests_total="count(*)",
+        tests_passed="count_if(outcome = 'passed')",
+        failures="sum(failed_count)",
+    )
+    marts = table_inventory(warehouse).where("layer = 'gold'")
+    visible = marts.selectExpr(
+        "table_name AS model_name", "row_count AS visible_rows", "amount_total AS visible_total"
+    )
+    return outcomes.join(visible, "model_name", "left")
+
+
 def landed_records(warehouse: Warehouse) -> DataFrame:
     """The records of all committed Bronze tables, with their origin and the statements' fields."""
     tables = {statement: warehouse.bronze(statement.name) for statement in STATEMENTS}
@@ -91,8 +109,6 @@ def _records(bronze: DataFrame, statement: Statement) -> DataFrame:
     fields = [column for column in bronze.columns if column not in LANDING_COLUMNS]
     shown = {name: name for name in _SHOWN_FIELDS} | {statement.fields["amount"]: "amount_text"}
     values = F.array(*map(quoted, fields)).cast("array<string>")
-    if RARE_FIELDS in bronze.columns:
-        values = F.concat(values, F.map_values(RARE_FIELDS))
     return bronze.select(
         F.lit(statement.name).alias("table_name"),
         "_source",

@@ -34,15 +34,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/ledgerspark/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and return that table.
 
     This cuts the lineage and survives the loss of executors, as a reliable checkpoint does. In
-    addition readers can prune columns, and joins see the table's true size.
+    addition readers can prune columns and ``partition_by``, and joins see the table's true size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

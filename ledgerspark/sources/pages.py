@@ -6,7 +6,7 @@
 * The **expected pages** are page 1 and all pages up to the ``total-pages`` of page 1's answer. An
   extract is **complete** when each of them has an answer.
 
-Pages are chosen on a narrow index without bodies. The bodies are shuffled once, by ``page_id``,
+Pages are chosen on a narrow index without records. Those are shuffled at most once, by response,
 which spreads them evenly however large one source or extract is.
 """
 
@@ -21,7 +21,7 @@ from ledgerspark.operators.frames import first_values, summarize
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.running import running_totals
 from ledgerspark.runtime import materialize, together
-from ledgerspark.sources.envelopes import parse_responses, record_count, unnest_records
+from ledgerspark.sources.envelopes import field_names, parse_responses, record_count, unnest_records
 from ledgerspark.sources.tables import Table
 from ledgerspark.statements import ARRIVAL
 
@@ -61,7 +61,7 @@ def attempts(responses: DataFrame, **details: Column) -> DataFrame:
 
 def answered_pages(attempted: DataFrame, **measures: str) -> DataFrame:
     """One row per attempted page: its answer if it has one, and ``measures`` of its attempts."""
-    answer = [column for column in attempted.columns if column not in PAGE_KEY]
+    answer = [column for column in attempted.columns if column not in (*PAGE_KEY, *measures)]
     good_id = "if(total_pages IS NOT NULL, page_id, NULL)"
     return summarize(attempted, PAGE_KEY, **first_values(answer, good_id), **measures)
 
@@ -106,11 +106,21 @@ def in_arrival_order(pages: DataFrame) -> DataFrame:
     return counted.selectExpr(*pages.columns, "records - record_count AS records_before")
 
 
-def read_records(responses: DataFrame, ordered_pages: DataFrame) -> DataFrame:
+def decode_responses(responses: DataFrame) -> DataFrame:
+    """The ``attempts``, stored by endpoint with their ``records`` and the ``fields`` of those.
+
+    This is the only pass over the bodies. ``log_row`` tells apart rows that were logged twice.
+    """
+    decoded = attempts(responses, fields=field_names(), records=F.col("records"))
+    numbered = decoded.withColumn("log_row", F.monotonically_increasing_id())
+    return materialize(numbered, "decoded-pages", partition_by="endpoint")
+
+
+def read_records(decoded: DataFrame, ordered_pages: DataFrame) -> DataFrame:
     """One row per record on the chosen pages, numbered per endpoint from 0 in ``arrival_seq``."""
-    bodies = responses.select("page_id", "http_status", "response_body").dropDuplicates(["page_id"])
-    chosen = bodies.join(ordered_pages.select("page_id", *PAGE_KEY, "records_before"), "page_id")
-    records = unnest_records(parse_responses(chosen), *PAGE_KEY, "records_before")
+    places = ordered_pages.select("log_row", "records_before")
+    chosen = decoded.where("record_count > 0").join(places, "log_row")
+    records = unnest_records(chosen, *PAGE_KEY, "page_id", "fetched_at", "records_before")
     return records.withColumn(ARRIVAL, F.expr("records_before + position")).drop("records_before")
 
 
