@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.errors import DataError
 from ledgerspark.plans.bronze import ingest
 from ledgerspark.plans.gate import DEFAULT_SUITES, validate
-from ledgerspark.plans.gold import register_models, transform
+from ledgerspark.plans.gold import pin_star, register_models, transform
 from ledgerspark.plans.inventory import table_inventory
-from ledgerspark.plans.model_tests import run_model_tests
+from ledgerspark.plans.model_tests import DECLARED_TESTS, run_model_tests
 from ledgerspark.plans.refresh import refresh
 from ledgerspark.plans.silver import process
 from ledgerspark.quality.checks import Suites
@@ -25,6 +25,7 @@ from ledgerspark.sources.rest import ADDRESS_SCHEMA, PagedService, live_source
 from ledgerspark.sources.tables import NoVersionError, Table, TableSet
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.statements import STATEMENT_NAMES
+from ledgerspark.streaming.job import BATCH_BYTES
 from ledgerspark.streaming.queries import STREAM_JOBS
 
 log = logging.getLogger("ledgerspark")
@@ -53,6 +54,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
         _source(spark, options),
         options.years,
         suites=_suites(spark, options),
+        tests=DECLARED_TESTS if options.test else None,
         stated_grain=options.stated_grain,
         resume=options.resume,
     )
@@ -109,13 +111,15 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Let a streaming job catch up on the new Parquet files of a folder."""
     job = STREAM_JOBS[options.job](_warehouse(spark, options))
     schema = spark.read.parquet(options.folder, recursiveFileLookup=True).schema
-    job.catch_up(options.folder, schema, options.files_per_batch)
+    job.catch_up(options.folder, schema, options.batch_bytes)
     _deliver(job.read(), options)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Query the models, such as marts.fct_revenue, in SQL."""
     register_models(_warehouse(spark, options))
+    for version in options.pin:
+        pin_star(_warehouse(spark, options), version)
     _deliver(spark.sql(options.statement), options)
 
 
@@ -178,9 +182,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(_refresh, place, pages, grain, rules).add_argument(
-        "--resume", action="store_true", help="continue the last run if it did not finish"
-    )
+    run = add(_refresh, place, pages, grain, rules)
+    run.add_argument("--resume", action="store_true", help="continue an unfinished last run")
+    run.add_argument("--test", action="store_true", help="publish only if the model tests pass")
     add(_ingest, place, pages).add_argument("--endpoints", nargs="+", default=STATEMENT_NAMES)
     add(_process, place, grain)
     add(_validate, place, rules)
@@ -193,8 +197,10 @@ def _parser() -> ArgumentParser:
     stream = add(_stream, place, output)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("folder", help="where responses or Bronze rows arrive")
-    stream.add_argument("--files-per-batch", type=int)
-    add(_sql, place, output).add_argument("statement")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
+    sql = add(_sql, place, output)
+    sql.add_argument("statement")
+    sql.add_argument("--pin", type=int, nargs="+", default=(), help="show version N as marts_vN")
     query = add(_query, output)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="a folder with one <name>.parquet per input table")

@@ -17,8 +17,12 @@ class MissingColumnsError(DataError):
     """A Bronze table lacks a field that cleaning needs."""
 
 
+class GrainMismatchError(DataError):
+    """A Silver table was cleaned at another grain than the star schema is to be built at."""
+
+
 class TooManyRowsError(DataError):
-    """A list that has to stay short, such as that of the quality rules, is too long."""
+    """A list that has to stay short, because it is collected, is too long."""
 
 
 class ChecksFailedError(DataError):

@@ -85,13 +85,19 @@ def cleaning_groups(bronze: DataFrame, statement: Statement) -> DataFrame:
     One further row, on which ``valid`` is false, counts the rows that lack a required value. They
     are set aside before deduplication, so a bad row never claims a key.
     """
+    needed = (*statement.silver_columns, *statement.required, *statement.dedup_key)
+    carry = [column for column in needed if column not in (*TYPED_COLUMNS, ARRIVAL)]
+    return typed_groups(typed_rows(bronze, statement, needed, carry), statement)
+
+
+def typed_groups(typed: DataFrame, statement: Statement) -> DataFrame:
+    """The ``cleaning_groups`` of rows that are typed already."""
     key = statement.dedup_key
-    typed = typed_rows(bronze, statement, (*statement.silver_columns, *statement.required, *key))
     values = [column for column in typed.columns if column not in key]
     valid = is_valid(statement)
     claimed = (f"if({valid}, {column}, NULL) AS {column}" for column in key)
     groups = typed.selectExpr(f"{valid} AS valid", *claimed, *values, "1L AS rows")
-    if set(key) != set(FULL_KEY):
+    if not statement.has_stated_grain:
         # Spark sorts the input of an aggregation that picks text. A short key has many rows but
         # few texts, so a hash aggregation that groups by those too leaves little to sort.
         texts = [column for column in values if column in _TEXT_COLUMNS]

@@ -2,26 +2,67 @@
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.sql import DataFrame
+
+from ledgerspark.operators.frames import summarize, union_tagged
 from ledgerspark.quality.checks import Check, Suites, require_passed, suite_results
 from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.statements import ACCEPTED_YEARS, STATEMENT_NAMES
+from ledgerspark.statements import ACCEPTED_YEARS, ARRIVAL, AUDIT_COLUMNS, STATEMENT_NAMES
 
 DEFAULT_SUITES = dict.fromkeys(STATEMENT_NAMES, (Check("between", "fiscal_year", *ACCEPTED_YEARS),))
 
 
 def validate(warehouse: Warehouse, suites: Suites = DEFAULT_SUITES) -> None:
-    """Run each Silver table's suite, and store the outcome as a new version of ``gate_results``.
+    """Run each Silver table's suite on its typed columns, and store the ``gate_results``.
+
+    Suites for other tables are ignored. The stored version notes which Silver versions it checked.
 
     Raises:
         ChecksFailedError: It names every table with a check that failed or could not run.
     """
-    suites = {**dict.fromkeys(STATEMENT_NAMES, ()), **suites}
-    tables = {name: warehouse.silver(name).read() for name in suites}
-    results = gate_results(warehouse).stored(suite_results(tables, suites))
-    require_passed(results, "The quality gate", list(suites))
+    versions = _silver_versions(warehouse)
+    tables = {
+        name: warehouse.silver(name).read(number).drop(ARRIVAL, *AUDIT_COLUMNS)
+        for name, number in versions.items()
+    }
+    results = suite_results(tables, {name: suites.get(name, ()) for name in tables})
+    stored = gate_results(warehouse).replace(results, {"silver": versions})
+    require_passed(gate_results(warehouse).read(stored.number), "The quality gate", list(tables))
 
 
 def gate_results(warehouse: Warehouse) -> Table:
     """The table that has one row per check of the gate, and one version per run."""
     return warehouse.table("quality", "gate_results")
+
+
+def gate_verdicts(warehouse: Warehouse) -> DataFrame:
+    """Per table of the gate's last run: its rows, its checks, those that failed, and a verdict."""
+    run = gate_results(warehouse).version()
+    sizes = {
+        name: warehouse.silver(name).read(number).selectExpr("count(*) AS row_count")
+        for name, number in run.labels["silver"].items()
+    }
+    results = gate_results(warehouse).read(run.number)
+    return summarize(
+        union_tagged("table_name", sizes).unionByName(results, allowMissingColumns=True),
+        ["table_name"],
+        row_count="max(row_count)",
+        checks_total="count(outcome)",
+        checks_passed="count_if(outcome = 'passed')",
+        failed_rule_ids="sort_array(collect_list(rule_id) FILTER (WHERE outcome != 'passed'))",
+        verdict="""CASE WHEN count(outcome) = 0 THEN 'unchecked'
+            WHEN bool_and(outcome = 'passed') THEN 'passed' ELSE 'failed' END""",
+    )
+
+
+def gate_inputs(warehouse: Warehouse, suites: Suites) -> str:
+    """A digest of the rules and the Silver versions. An earlier pass holds only for the same."""
+    rules = {name: sorted(map(repr, suites.get(name, ()))) for name in STATEMENT_NAMES}
+    return hashlib.sha256(repr((_silver_versions(warehouse), rules)).encode()).hexdigest()
+
+
+def _silver_versions(warehouse: Warehouse) -> dict[str, int]:
+    return {name: warehouse.silver(name).version().number for name in STATEMENT_NAMES}

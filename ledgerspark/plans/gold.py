@@ -7,7 +7,7 @@ are true, and the totals equal Silver's; that is audited before anything is publ
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from ledgerspark.functions.periods import FISCAL_START_MONTH
 from ledgerspark.operators.frames import summarize, union_all, union_tagged
 from ledgerspark.plans.models import DIMENSION, FACTS, Fact, period_dimension, staging_view
+from ledgerspark.plans.silver import read_silver
 from ledgerspark.quality.checks import OUTCOME, require_passed
 from ledgerspark.runtime import concurrently, together
-from ledgerspark.sources.tables import Labels
+from ledgerspark.sources.tables import Draft, Labels
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.statements import PERIOD, STATEMENTS, Statement
 
@@ -40,12 +41,22 @@ MODELS = (
 
 
 def transform(
-    warehouse: Warehouse, stated_grain: bool = False, labels: Labels | None = None
+    warehouse: Warehouse,
+    stated_grain: bool = False,
+    labels: Labels | None = None,
+    approve: Callable[[Mapping[str, DataFrame]], None] | None = None,
 ) -> None:
-    """Build all eight models from the latest Silver tables."""
+    """Build all eight models from the latest Silver tables.
+
+    Args:
+        approve: Is given the new marts before any reader sees them, and raises to hold them back.
+    """
 
     def marts() -> None:
-        build_star(warehouse, FACTS, stated_grain, labels)
+        draft = draft_star(warehouse, FACTS, stated_grain)
+        if approve:
+            approve(draft.members)
+        draft.publish(labels)
         warehouse.gold().expose()
 
     together(warehouse.spark, marts, lambda: register_views(warehouse))
@@ -59,9 +70,19 @@ def build_star(
 ) -> None:
     """Replace the star schema with a new dimension and these facts, in one commit.
 
-    A new dimension numbers its periods anew, so no fact is carried over from an earlier version.
+    A new dimension numbers its periods anew, so no fact is carried over from an earlier version,
+    and the SQL view of one that is left out is dropped.
     """
-    silver = {fact: warehouse.silver(fact.statement.name).read() for fact in FACTS}
+    draft_star(warehouse, facts, stated_grain).publish(labels)
+
+
+def draft_star(warehouse: Warehouse, facts: Sequence[Fact], stated_grain: bool) -> Draft:
+    """Write a new dimension and these facts, without publishing them.
+
+    Raises:
+        GrainMismatchError: Silver was cleaned at the other grain.
+    """
+    silver = {fact: read_silver(warehouse, fact.statement.name, stated_grain) for fact in FACTS}
     start_month, link = (FISCAL_START_MONTH, PERIOD) if stated_grain else (None, ["fiscal_year"])
     draft = warehouse.gold().draft()
     dimension = draft.add(DIMENSION, period_dimension(silver.values(), start_month))
@@ -74,7 +95,7 @@ def build_star(
     written = dict(zip(facts, warehouse.for_each(add, facts)))
     if stated_grain and written:
         audit_star(dimension, written, silver)
-    draft.publish(labels)
+    return draft
 
 
 def audit_star(
@@ -105,13 +126,26 @@ def register_models(warehouse: Warehouse) -> None:
     together(warehouse.spark, lambda: register_views(warehouse), warehouse.gold().expose)
 
 
-def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The eight models of a built warehouse by name, from storage alone."""
+def pin_star(warehouse: Warehouse, version: int | None = None) -> str:
+    """Show one version of the star schema in a SQL schema of its own, and return that one's name.
+
+    A report of several statements reads the same version there, whatever is published meanwhile.
+    """
+    number = warehouse.gold().version(version).number
+    schema = warehouse.schema(f"marts_v{number}")
+    warehouse.gold().pin(schema, number)
+    return schema.name
+
+
+def read_models(
+    warehouse: Warehouse, marts: Mapping[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """The eight models by name, from storage alone. The ``marts`` default to the published ones."""
     silver = {statement: warehouse.silver(statement.name).read() for statement in STATEMENTS}
     return {
         **{staging_view(s).name: staging_view(s).of(rows) for s, rows in silver.items()},
         **{fact.monthly_name: fact.monthly(silver[fact.statement]) for fact in FACTS},
-        **warehouse.gold().read_all(),
+        **(marts or warehouse.gold().read_all()),
     }
 
 

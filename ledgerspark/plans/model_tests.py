@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
 from ledgerspark.plans.gold import read_models
 from ledgerspark.quality.checks import Check, Suites, require_passed, suite_results
 from ledgerspark.sources.tables import Table
@@ -28,13 +32,21 @@ DECLARED_TESTS = {
 }
 
 
-def run_model_tests(warehouse: Warehouse, tests: Suites = DECLARED_TESTS) -> None:
+def run_model_tests(
+    warehouse: Warehouse,
+    tests: Suites = DECLARED_TESTS,
+    marts: Mapping[str, DataFrame] | None = None,
+) -> None:
     """Run every test on the built models, and store the outcome in ``model_test_results``.
 
+    Args:
+        marts: New marts to test in place of the published ones.
+
     Raises:
         ChecksFailedError: It names every model with a failed test.
     """
-    results = model_test_results(warehouse).stored(suite_results(read_models(warehouse), tests))
+    models = read_models(warehouse, marts)
+    results = model_test_results(warehouse).stored(suite_results(models, tests))
     require_passed(results, "The model tests", list(tests))
 
 

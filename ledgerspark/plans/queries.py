@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.errors import ChecksFailedError, IngestError
 from ledgerspark.functions.money import TOTAL
 from ledgerspark.operators.cleaning import typed_rows, valid_rows, with_own_names
-from ledgerspark.operators.frames import empty_frame, union_tagged
+from ledgerspark.operators.frames import empty_frame, union_all, union_tagged
 from ledgerspark.plans.bronze import ingest
-from ledgerspark.plans.gate import gate_results, validate
+from ledgerspark.plans.gate import gate_results, gate_verdicts, validate
 from ledgerspark.plans.gold import build_star, register_views, transform
-from ledgerspark.plans.inventory import landed_records, model_inventory, stacked_facts
-from ledgerspark.plans.model_tests import model_test_results, run_model_tests
+from ledgerspark.plans.inventory import (
+    landed_records,
+    model_inventory,
+    stacked_facts,
+    tested_models,
+)
+from ledgerspark.plans.model_tests import DECLARED_TESTS, model_test_results, run_model_tests
 from ledgerspark.plans.models import (
     DIMENSION,
     FACTS,
@@ -28,11 +33,14 @@ from ledgerspark.plans.models import (
 )
 from ledgerspark.plans.refresh import StageFailedError, refresh
 from ledgerspark.plans.silver import store_silver
+from ledgerspark.plans.trail import TRAIL, build_traced_star
+from ledgerspark.quality.rules import read_suites
 from ledgerspark.runtime import concurrently
 from ledgerspark.sources.inputs import (
     for_each_statement,
     read_bronze,
     read_bronze_tables,
+    read_input,
     read_responses,
 )
 from ledgerspark.sources.pages import logged_source
@@ -59,6 +67,10 @@ _FACT_SCHEMA = (
     "fiscal_quarter_label string, calendar_month_label string, fiscal_year bigint, "
     f"category string, amount {TOTAL}, row_count bigint"
 )
+_TESTED_SCHEMA = (
+    "run_no int, model_name string, row_count bigint, tests_total bigint, tests_passed bigint, "
+    f"failures bigint, published boolean, visible_rows bigint, visible_total {TOTAL}"
+)
 
 
 def job_full_refresh(
@@ -75,16 +87,43 @@ def job_stated_grain_refresh(
     return _refreshed_facts(spark, data_dir, years, stated_grain=True)
 
 
+def job_tested_refresh(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = REQUEST_YEARS
+) -> DataFrame:
+    """Land the pages once, then refresh with the model tests at the stated and the default grain.
+
+    Returns, per run that got as far as the tests, each model's outcome and what readers then saw.
+    """
+    warehouse, reports = _landed(spark, data_dir, years), [empty_frame(spark, _TESTED_SCHEMA)]
+    if not all(warehouse.bronze(name).latest() for name in STATEMENT_NAMES):
+        return reports[0]
+    for run_no, stated_grain in enumerate((True, False), start=1):
+        failed_stage = None
+        try:
+            refresh(warehouse, None, tests=DECLARED_TESTS, stated_grain=stated_grain)
+        except StageFailedError as error:
+            log.error("%s", error)
+            failed_stage = error.stage
+        if failed_stage in (None, "transform"):
+            run = (f"{run_no} AS run_no", f"{failed_stage is None} AS published")
+            reports.append(tested_models(warehouse).selectExpr("*", *run))
+    return union_all(reports)
+
+
+def fact_audit_trail(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = REQUEST_YEARS
+) -> DataFrame:
+    """Every entry behind the facts at the stated grain, with the response that delivered it."""
+    warehouse = _landed(spark, data_dir, years, [fact.statement.name for fact in FACTS])
+    build_traced_star(warehouse)
+    return warehouse.gold().read(TRAIL)
+
+
 def job_bronze_ingest(
     spark: SparkSession, data_dir: str, years: Sequence[int] = REQUEST_YEARS
 ) -> DataFrame:
     """Land the pages in Bronze. Returns the stored records of the endpoints that were landed."""
-    warehouse = Warehouse.scratch(spark)
-    try:
-        ingest(warehouse, logged_source(read_responses(spark, data_dir)), STATEMENT_NAMES, years)
-    except IngestError as error:
-        log.error("Not everything was landed: %s", error)
-    return landed_records(warehouse)
+    return landed_records(_landed(spark, data_dir, years))
 
 
 def job_silver_process(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +163,17 @@ def job_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def job_suite_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each Silver table by its own rules. Returns the verdicts, and if Gold may be built."""
+    warehouse, allowed = _cleaned(spark, data_dir), True
+    try:
+        validate(warehouse, read_suites(read_input(spark, data_dir, "quality_rules")))
+    except ChecksFailedError as error:
+        log.error("%s", error)
+        allowed = False
+    return gate_verdicts(warehouse).selectExpr("*", f"{allowed} AS gold_allowed")
+
+
 def job_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eight models from Silver, without a gate. Returns each one's rows and total."""
     warehouse = _cleaned(spark, data_dir)
@@ -232,6 +282,20 @@ def star_schema_stated_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.selectExpr("fact_name", *period, "category", "amount", "row_count AS entry_count")
 
 
+def _landed(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int],
+    endpoints: Sequence[str] = STATEMENT_NAMES,
+) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    try:
+        ingest(warehouse, logged_source(read_responses(spark, data_dir)), endpoints, years)
+    except IngestError as error:
+        log.error("Not everything was landed: %s", error)
+    return warehouse
+
+
 def _cleaned(
     spark: SparkSession, data_dir: str, statements: Sequence[Statement] = STATEMENTS
 ) -> Warehouse:

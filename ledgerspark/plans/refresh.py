@@ -4,6 +4,9 @@ Progress is kept in the warehouse, so a restart needs nothing from the attempt t
 
     runs/00000003/attempt-1.json   the settings of the run's first attempt
     runs/00000003/ingest.json      written once the stage has finished
+
+The file of ``validate`` is named after the rules and Silver versions that passed, so the gate runs
+again if either has changed since.
 """
 
 from __future__ import annotations
@@ -11,12 +14,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from ledgerspark.errors import DataError
 from ledgerspark.plans.bronze import ingest
-from ledgerspark.plans.gate import DEFAULT_SUITES, validate
+from ledgerspark.plans.gate import DEFAULT_SUITES, gate_inputs, validate
 from ledgerspark.plans.gold import transform
+from ledgerspark.plans.model_tests import run_model_tests
 from ledgerspark.plans.silver import process
 from ledgerspark.quality.checks import Suites
 from ledgerspark.sources.files import Folder
@@ -83,18 +88,21 @@ class Run:
 
 def refresh(
     warehouse: Warehouse,
-    source: PageSource,
-    years: Sequence[int],
+    source: PageSource | None,
+    years: Sequence[int] = (),
     *,
     suites: Suites = DEFAULT_SUITES,
+    tests: Suites | None = None,
     stated_grain: bool = False,
     resume: bool = False,
 ) -> Run:
     """Run all stages in order, and stop at the first that fails. Earlier Gold stays readable.
 
     Args:
+        source: Where the pages come from. Without one, the stored Bronze tables are used.
         years: The request years to land.
         suites: The checks of the quality gate.
+        tests: Model tests, such as ``DECLARED_TESTS``, that must pass before Gold is published.
         stated_grain: Keep every period in Silver, and build the star schema at that grain.
         resume: Continue the last run if it did not finish. Finished stages and landed endpoints
             are skipped; any other stage that was stopped runs again as a whole.
@@ -105,22 +113,25 @@ def refresh(
     run = Run.begin(warehouse, {"years": sorted(years), "stated_grain": stated_grain}, resume)
 
     def ingest_rest() -> None:
-        if endpoints := [name for name in STATEMENT_NAMES if not run.wrote(warehouse.bronze(name))]:
+        endpoints = [name for name in STATEMENT_NAMES if not run.wrote(warehouse.bronze(name))]
+        if source and endpoints:
             ingest(warehouse, source, endpoints, years, run.labels)
 
+    approve = partial(run_model_tests, warehouse, tests) if tests else None
     jobs = {
         "ingest": ingest_rest,
         "process": lambda: process(warehouse, stated_grain, run.labels),
         "validate": lambda: validate(warehouse, suites),
-        "transform": lambda: transform(warehouse, stated_grain, run.labels),
+        "transform": lambda: transform(warehouse, stated_grain, run.labels, approve),
     }
     for stage in STAGES:
-        if run.has_finished(stage):
+        step = f"{stage}-{gate_inputs(warehouse, suites)}" if stage == "validate" else stage
+        if run.has_finished(step):
             continue
         log.info("Run %d, attempt %d: %s", run.number, run.attempt, stage)
         try:
             jobs[stage]()
         except DataError as error:
             raise StageFailedError(stage, error) from error
-        run.finish(stage)
+        run.finish(step)
     return run

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ledgerspark.errors import GrainMismatchError
 from ledgerspark.operators.cleaning import cleaning_groups, silver_table
 from ledgerspark.sources.tables import Labels
 from ledgerspark.sources.warehouse import Warehouse
@@ -61,10 +62,27 @@ def store_silver(
             F.expr("sum(if(valid, rows - 1, 0)) AS duplicate_drops"),
             F.expr("count_if(valid) AS rows_out"),
         )
-        warehouse.silver(statement.name).replace(silver_table(groups, statement), labels)
+        replace_silver(warehouse, statement, groups, labels)
         counts = RowCounts(**{name: rows or 0 for name, rows in observation.get.items()})
         level = logging.INFO if counts.rows_in == counts.rows_out else logging.WARNING
         log.log(level, "Cleaned %d rows of %s: %s", counts.rows_in, statement.name, counts)
         return statement.name, counts
 
     return dict(warehouse.for_each(clean, bronze))
+
+
+def replace_silver(
+    warehouse: Warehouse, statement: Statement, groups: DataFrame, labels: Labels | None = None
+) -> None:
+    """Commit a statement's ``cleaning_groups`` as its Silver table, and note their grain."""
+    noted = {**(labels or {}), "stated_grain": statement.has_stated_grain}
+    warehouse.silver(statement.name).replace(silver_table(groups, statement), noted)
+
+
+def read_silver(warehouse: Warehouse, name: str, stated_grain: bool) -> DataFrame:
+    """A Silver table's latest version, which must have been cleaned at the given grain."""
+    version = warehouse.silver(name).version()
+    if version.labels.get("stated_grain", False) != stated_grain:
+        grain = "stated" if stated_grain else "default"
+        raise GrainMismatchError(f"Silver table {name} was not cleaned at the {grain} grain")
+    return warehouse.silver(name).read(version.number)

@@ -1,29 +1,38 @@
-"""Checks on whole tables. However many checks a table has, it is scanned once."""
+"""Checks on whole tables. A table is scanned once per ``CHECKS_PER_SCAN`` different checks."""
 
 from __future__ import annotations
 
+import json
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from ledgerspark.errors import ChecksFailedError
-from ledgerspark.functions.names import quoted, sql_text
-from ledgerspark.operators.frames import summarize, union_tagged
+from ledgerspark.functions.names import quoted
+from ledgerspark.operators.frames import summarize, union_all, union_tagged
+from ledgerspark.runtime import materialize
 
 log = logging.getLogger(__name__)
 
+# Every check becomes an expression, so a long suite is evaluated in chunks.
+CHECKS_PER_SCAN = 250
+
 Bound = int | Decimal | None
 
 OUTCOME = """CASE WHEN failed_count = 0 THEN 'passed'
                   WHEN failed_count > 0 THEN 'failed' ELSE 'error' END AS outcome"""
 
-_RESULT = """struct<rule_id: bigint, check_type: string, checked_column: string,
-                    row_count: bigint, null_count: bigint, failed_count: bigint>"""
+_FAILURE = "%(table_name)s: %(check_type)s on %(checked_column)s: %(outcome)s (%(failed_count)s)"
+_COUNTS = ("row_count", "null_count", "failed_count")
+_RULES = """array<struct<rule_id bigint, check_type string, checked_column string,
+                        places array<int>>>"""
 
 
 @dataclass(frozen=True)
@@ -80,23 +89,11 @@ def check_results(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     ``failed_count`` counts rows, or for ``unique`` the values that repeat. A check that cannot
     run has null counts and the outcome ``error``; it does not stop the others.
     """
-    usable = {check for check in checks if check.applies_to(rows.schema)}
-    conditions = {"true"} | {sql for c in usable for sql in (c.is_null, c.violation) if sql}
-    counts = {sql: f"_rows_{number}" for number, sql in enumerate(sorted(conditions))}
-    unique_columns = sorted({check.column for check in usable if check.kind == "unique"})
-    repeats = {column: f"_repeats_{number}" for number, column in enumerate(unique_columns)}
-
-    def result(check: Check) -> str:
-        total = nulls = failed = "NULL"
-        if check in usable:
-            total, nulls = counts["true"], counts[check.is_null]
-            failed = repeats[check.column] if check.kind == "unique" else counts[check.violation]
-        rule_id = "NULL" if check.rule_id is None else check.rule_id
-        names = f"{sql_text(check.kind)}, {sql_text(check.column)}"
-        return f"CAST(struct({rule_id}, {names}, {total}, {nulls}, {failed}) AS {_RESULT})"
-
-    results = f"inline(CAST(array({', '.join(map(result, checks))}) AS array<{_RESULT}>))"
-    return _tallies(rows, counts, repeats).selectExpr(results).selectExpr("*", OUTCOME)
+    numbers, chunks = {}, defaultdict(list)
+    for check in checks:
+        number = numbers.setdefault(replace(check, rule_id=None), len(numbers))
+        chunks[number // CHECKS_PER_SCAN].append(check)
+    return union_all(_chunk_results(rows, chunk) for chunk in chunks.values() or [[]])
 
 
 def suite_results(tables: Mapping[str, DataFrame], suites: Suites) -> DataFrame:
@@ -108,26 +105,59 @@ def suite_results(tables: Mapping[str, DataFrame], suites: Suites) -> DataFrame:
 def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The rows that break a row-level check, with the ``rule_ids`` of all they break, ascending."""
     usable = [check for check in checks if check.violation and check.applies_to(rows.schema)]
-    ids = (
-        f"if({check.violation}, {'NULL' if check.rule_id is None else check.rule_id}, NULL)"
-        for check in usable
-    )
-    broken = rows.where(" OR ".join(f"({check.violation})" for check in usable) or "false")
-    rule_ids = f"array_sort(array_compact(CAST(array({', '.join(ids)}) AS array<bigint>)))"
-    return broken.withColumn("rule_ids", F.expr(rule_ids))
+    *earlier, last = list(batched(usable, CHECKS_PER_SCAN)) or [()]
+    rows = rows.withColumn("rule_ids", F.expr("CAST(array() AS array<bigint>)"))
+    for chunk in earlier:
+        rows = materialize(_with_broken(rows, chunk), "checked-rows")
+    broken = " OR ".join(["size(rule_ids) > 0", *(f"({check.violation})" for check in last)])
+    listed = _with_broken(rows.where(broken), last)
+    return listed.withColumn("rule_ids", F.expr("array_sort(array_compact(rule_ids))"))
 
 
 def require_passed(results: DataFrame, what: str, tables: Sequence[str]) -> None:
-    """Log every check that did not pass, and raise one error that names all their ``tables``."""
-    failures = results.where("outcome != 'passed'").collect()
-    for failure in failures:
-        log.error(
-            "%(table_name)s: %(check_type)s on %(checked_column)s: %(outcome)s (%(failed_count)s)",
-            failure.asDict(),
-        )
-    if failed := {failure.table_name for failure in failures}:
+    """Log each table's passed and total checks and each failure; raise one error for all."""
+    total, failed = Counter(), Counter()
+    for result in results.collect():
+        total[result.table_name] += 1
+        if result.outcome != "passed":
+            failed[result.table_name] += 1
+            log.error(_FAILURE, result.asDict())
+    for name in tables:
+        if total[name]:
+            log.info("%s: %s passed %d of %d", what, name, total[name] - failed[name], total[name])
+        else:
+            log.warning("%s: %s has no checks", what, name)
+    if failed:
         raise ChecksFailedError(what, [name for name in tables if name in failed])
-    log.info("%s passed for %s", what, ", ".join(tables))
+
+
+def _with_broken(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Append to ``rule_ids`` the id of each check that a row breaks, or null if it has none."""
+    ids = (f"if({c.violation}, array({json.dumps(c.rule_id)}), array())" for c in checks)
+    return rows.withColumn("rule_ids", F.expr(f"concat({', '.join(['rule_ids', *ids])})"))
+
+
+def _chunk_results(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    usable = {check for check in checks if check.applies_to(rows.schema)}
+    conditions = {"true"} | {sql for c in usable for sql in (c.is_null, c.violation) if sql}
+    counts = {sql: f"_rows_{number}" for number, sql in enumerate(sorted(conditions))}
+    unique_columns = sorted({check.column for check in usable if check.kind == "unique"})
+    repeats = {column: f"_repeats_{number}" for number, column in enumerate(unique_columns)}
+    names = [*counts.values(), *repeats.values()]
+
+    def rule(check: Check) -> dict:
+        """The check, with the places of its counts among the tallies; -1 if it cannot run."""
+        places = [-1] * len(_COUNTS)
+        if check in usable:
+            failed = repeats[check.column] if check.kind == "unique" else counts[check.violation]
+            places = [names.index(name) for name in (counts["true"], counts[check.is_null], failed)]
+        named = {"rule_id": check.rule_id, "check_type": check.kind, "checked_column": check.column}
+        return named | {"places": places}
+
+    rules = F.inline(F.from_json(F.lit(json.dumps(list(map(rule, checks)))), _RULES))
+    picked = (f"get(tallies, places[{number}]) AS {name}" for number, name in enumerate(_COUNTS))
+    results = _tallies(rows, counts, repeats).select(F.array(*names).alias("tallies"), rules)
+    return results.selectExpr("* EXCEPT (tallies, places)", *picked).selectExpr("*", OUTCOME)
 
 
 def _tallies(rows: DataFrame, counts: Mapping[str, str], repeats: Mapping[str, str]) -> DataFrame:

@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.names import quoted
-from ledgerspark.operators.cleaning import (
-    cleaning_groups,
-    is_valid,
-    raw_fields,
-    silver_table,
-    typed_rows,
-    valid_rows,
-)
+from ledgerspark.operators.cleaning import is_valid, raw_fields, typed_groups, typed_rows
 from ledgerspark.operators.frames import summarize
 from ledgerspark.operators.joins import lookup_join
+from ledgerspark.plans.silver import replace_silver
 from ledgerspark.runtime import materialize, together
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.statements import ARRIVAL, AUDIT_COLUMNS, FULL_KEY, Statement
@@ -24,42 +18,46 @@ from ledgerspark.statements import ARRIVAL, AUDIT_COLUMNS, FULL_KEY, Statement
 def clean_with_quarantine(
     warehouse: Warehouse, bronze: DataFrame, statement: Statement
 ) -> DataFrame:
-    """Replace the statement's Silver table and its quarantine, and return the quarantine."""
-    groups = materialize(cleaning_groups(bronze, statement), "kept-rows")
-    quarantine = warehouse.table("quarantine", statement.name)
-    _, dropped = together(
-        warehouse.spark,
-        lambda: warehouse.silver(statement.name).replace(silver_table(groups, statement)),
-        lambda: quarantine.stored(dropped_rows(bronze, statement, groups.where("valid"))),
+    """Replace the statement's Silver table and its quarantine, and return the quarantine.
+
+    Bronze is parsed once, into a narrow table on which everything is decided. The ``raw`` fields
+    of the dropped rows are then attached in one join.
+    """
+    typed = materialize(typed_rows(bronze, statement), "typed-rows")
+    groups = materialize(typed_groups(typed, statement), "kept-rows")
+    raw = F.struct(*map(quoted, raw_fields(bronze))).alias("raw")
+
+    def quarantine() -> DataFrame:
+        reasons = drop_reasons(typed, statement, groups.where("valid"))
+        dropped = reasons.join(bronze.select(ARRIVAL, raw, *AUDIT_COLUMNS), ARRIVAL)
+        return warehouse.table("quarantine", statement.name).stored(dropped)
+
+    _, stored = together(
+        warehouse.spark, lambda: replace_silver(warehouse, statement, groups), quarantine
     )
-    return dropped
+    return stored
 
 
-def dropped_rows(bronze: DataFrame, statement: Statement, kept: DataFrame) -> DataFrame:
-    """The Bronze rows that are not among the stored rows ``kept``, with their ``raw`` fields.
+def drop_reasons(typed: DataFrame, statement: Statement, kept: DataFrame) -> DataFrame:
+    """Why each of the stored typed rows that is not among the stored groups ``kept`` was dropped.
 
     ``reason`` is ``missing_value``, with the ``missing_columns``; ``repeat``, if an earlier valid
     row has the same full key; or ``short_key``, if only the narrower key of Silver was taken.
     For the last two, ``kept_seq`` names the row that Silver holds instead.
     """
-    key = {f"_key_{column}": statement.parse(column) for column in statement.dedup_key}
-    winners = kept.select(*statement.dedup_key, ARRIVAL).toDF(*key, "kept_seq")
-    rows = lookup_join(bronze.withColumns(key), winners, list(key), [ARRIVAL])
+    valid, key = is_valid(statement), statement.dedup_key
+    missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in statement.required)
+    incomplete = typed.where(f"NOT {valid}").selectExpr(
+        ARRIVAL, "'missing_value' AS reason", f"concat_ws(',', {missing}) AS missing_columns"
+    )
 
+    winners = kept.selectExpr(*key, f"{ARRIVAL} AS kept_seq", "rows")
+    rivals = lookup_join(typed.where(valid), winners, key, [ARRIVAL], key_size="rows")
     # Joining on the arrival number, not on the full key, spreads a large group of copies.
-    firsts = summarize(valid_rows(bronze, statement), FULL_KEY, first_seq=f"min({ARRIVAL})")
-    marked = rows.join(firsts.select("first_seq"), F.expr(f"{ARRIVAL} = first_seq"), "left")
-
-    valid = is_valid(statement)
-    missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in statement.required)
-    packed = marked.withColumn("raw", F.struct(*map(quoted, raw_fields(bronze))))
-    typed = typed_rows(packed, statement, statement.required, ["raw", "kept_seq", "first_seq"])
-    return typed.where(f"NOT {ARRIVAL} <=> kept_seq").selectExpr(
-        ARRIVAL,
-        f"""CASE WHEN NOT {valid} THEN 'missing_value'
-                 WHEN first_seq IS NULL THEN 'repeat' ELSE 'short_key' END AS reason""",
-        f"if({valid}, NULL, concat_ws(',', {missing})) AS missing_columns",
-        f"if({valid}, kept_seq, NULL) AS kept_seq",
-        "raw",
-        *AUDIT_COLUMNS,
+    firsts = summarize(typed.where(valid), FULL_KEY, first_seq=f"min({ARRIVAL})")
+    outranked = (
+        rivals.where(f"{ARRIVAL} != kept_seq")
+        .join(firsts.select("first_seq"), F.expr(f"{ARRIVAL} = first_seq"), "left")
+        .selectExpr(ARRIVAL, "if(first_seq IS NULL, 'repeat', 'short_key') AS reason", "kept_seq")
     )
+    return incomplete.unionByName(outranked, allowMissingColumns=True)

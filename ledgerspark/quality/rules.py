@@ -10,18 +10,15 @@ from pyspark.sql import DataFrame
 from ledgerspark.operators.cleaning import valid_rows, with_own_names
 from ledgerspark.operators.frames import union_all
 from ledgerspark.quality.checks import Check, check_results, failing_rows
-from ledgerspark.runtime import collect_bounded, concurrently
+from ledgerspark.runtime import concurrently
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.statements import ARRIVAL, AUDIT_COLUMNS, TYPED_COLUMNS, Statement
 
-# Every rule becomes an expression in one query, so their number has to be limited.
-MAX_RULES = 10_000
-
 
 def read_suites(rules: DataFrame) -> Mapping[str, list[Check]]:
     """Statement name -> its checks; a statement without rules has none."""
     suites = defaultdict(list)
-    for rule in collect_bounded(rules, MAX_RULES, "quality rules"):
+    for rule in rules.toLocalIterator():
         bounds = (rule.min_value, rule.max_value)
         check = Check(rule.check_type, rule.checked_column, *bounds, rule_id=rule.rule_id)
         suites[rule.statement_name].append(check)

@@ -47,7 +47,8 @@ class Statement:
         name: The name of its endpoint and of its Bronze and Silver tables.
         fields: Typed column -> the raw API field it is parsed from.
         names: Typed column -> the statement's own name for it, where that differs.
-        silver_columns: The columns that Silver stores after the audit columns, in order.
+        silver_columns: The columns that Silver stores after the audit columns, in order. Those that
+            are not typed columns are carried over from Bronze.
         required: The typed columns without which a row is dropped.
         dedup_key: The typed columns on which cleaning keeps one row.
         business_names: Typed column -> its name in the staging view, in the view's order.
@@ -63,6 +64,11 @@ class Statement:
     business_names: Mapping[str, str]
     parsers: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
+    @property
+    def has_stated_grain(self) -> bool:
+        """Whether cleaning keeps one row per date, fiscal year, category and line."""
+        return set(self.dedup_key) == set(FULL_KEY)
+
     def parse(self, column: str) -> Column:
         """A typed column, read from its raw field."""
         return self.parsers.get(column, PARSERS[column])(self.fields[column])

@@ -35,6 +35,7 @@ def test_each_stage_runs_alone(spark, root, pages, tmp_path, capsys):
     assert main(["ingest", root, "--responses", pages, "--years", "2024"]) == 0
     assert main(["process", root, "--stated-grain"]) == 0
     assert main(["validate", root]) == 0
+    assert main(["transform", root]) == 1
     assert main(["transform", root, "--stated-grain"]) == 0
     assert main(["test", root]) == 0
     assert main(["rollback", root, "gold", "0"]) == 0
@@ -43,7 +44,8 @@ def test_each_stage_runs_alone(spark, root, pages, tmp_path, capsys):
 
     quarters = "SELECT fiscal_quarter_label, sum(net_cost_current_month) AS total"
     output = ["--output", str(tmp_path / "answer")]
-    assert main(["sql", root, f"{quarters} FROM marts.fct_revenue GROUP BY 1", *output]) == 0
+    both = "(FROM marts.fct_revenue INTERSECT FROM marts_v0.fct_revenue)"
+    assert main(["sql", root, f"{quarters} FROM {both} GROUP BY 1", "--pin", "0", *output]) == 0
     assert dict(rows_of(spark.read.parquet(output[1]))) == {
         "FY2022-Q4": -3.25,
         "FY2023-Q4": 1200.5,
@@ -59,9 +61,10 @@ def test_a_refresh_that_own_rules_stop_can_be_resumed(spark, root, pages, tmp_pa
         'between' check_type, 0L min_value, bigint(NULL) max_value""").write.parquet(rules)
     command = ["refresh", root, "--landed", landing, "--years", "2024"]
     assert main([*command, "--rules", rules]) == 1
+    assert main([*command, "--resume", "--test"]) == 1
     assert Warehouse(spark, root).gold().latest() is None
     assert main([*command, "--resume"]) == 0
-    assert Warehouse(spark, root).gold().latest().labels == {"run": 1, "attempt": 2}
+    assert Warehouse(spark, root).gold().latest().labels == {"run": 1, "attempt": 3}
 
     assert main(["unused", root, "quality/gate_results", "--keep", "1"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 1

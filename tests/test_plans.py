@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerspark.operators.cleaning import cleaning_groups
 from ledgerspark.plans.models import REVENUE_FACT, period_dimension
@@ -80,3 +81,22 @@ def test_the_dimension_is_broadcast_only_if_it_fits(
     monthly, dimension = REVENUE_FACT.monthly(silver), period_dimension([silver])
     plan = explain(REVENUE_FACT.rows(monthly, dimension, ["fiscal_year"]))
     assert ("_salt" in plan) == is_salted
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [("job_bronze_ingest", "api_pages", 1), ("silver_quarantine", "bronze_outlays", 2)],
+)
+def test_jobs_scan_their_input_no_more_than_they_must(
+    spark, small_dir, monkeypatch, name, table, scans
+):
+    write, leaves = DataFrameWriter.parquet, []
+
+    def recorded(writer, *arguments, **options):
+        found = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        leaves.extend(found.apply(number).toString() for number in range(found.size()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    result = QUERIES[name](spark, small_dir)
+    assert sum(f"/{table}.parquet" in leaf for leaf in [*leaves, *result.inputFiles()]) == scans

@@ -1,8 +1,18 @@
 """Checks, and what the gates and quarantines store. The rows are made up."""
 
-from ledgerspark.quality.checks import Check, check_results, failing_rows
+import pytest
+
+from ledgerspark.errors import ChecksFailedError
+from ledgerspark.quality.checks import (
+    Check,
+    check_results,
+    failing_rows,
+    require_passed,
+    suite_results,
+)
 from ledgerspark.quality.loads import publish_loads
 from ledgerspark.quality.quarantine import clean_with_quarantine
+from ledgerspark.quality.rules import read_suites
 from ledgerspark.statements import OUTLAYS
 from tests import made_up
 from tests.compare import rows_of
@@ -41,6 +51,28 @@ def test_a_suite_may_be_empty_or_long(spark):
     assert max(rows_of(failing_rows(spark.sql(ROWS), checks), "rule_ids")) == ([0, 1, 2],)
 
 
+def test_there_is_no_limit_on_the_number_of_rules(spark):
+    rules = spark.sql("""SELECT id rule_id, 'table' statement_name, 'code' checked_column,
+        'between' check_type, NULL min_value, id % 300 max_value FROM range(10001)""")
+    results = check_results(spark.sql(ROWS), read_suites(rules)["table"])
+    expected = [(number, [5, 3, 1, 0][min(number % 300, 3)]) for number in range(10_001)]
+    assert rows_of(results, "rule_id", "failed_count") == expected
+
+
+def test_every_table_reports_its_passed_and_total_checks(spark, caplog):
+    good, bad = Check("not_null", "code"), Check("not_null", "year")
+    suites = {"a": [good, good], "b": [good, bad], "c": []}
+    results = suite_results(dict.fromkeys(suites, spark.sql(ROWS)), suites)
+    with caplog.at_level("INFO", "ledgerspark"), pytest.raises(ChecksFailedError, match="for b$"):
+        require_passed(results, "Gate", list(suites))
+    assert caplog.messages == [
+        "b: not_null on year: failed (1)",
+        "Gate: a passed 2 of 2",
+        "Gate: b passed 1 of 2",
+        "Gate: c has no checks",
+    ]
+
+
 def test_failing_rows_list_every_rule_they_break(spark):
     checks = [
         Check("not_null", "odd.name", rule_id=9),

@@ -8,16 +8,24 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerspark.errors import ChecksFailedError, IngestError, MissingColumnsError
+from ledgerspark.errors import (
+    ChecksFailedError,
+    GrainMismatchError,
+    IngestError,
+    MissingColumnsError,
+)
 from ledgerspark.plans import silver
 from ledgerspark.plans.bronze import column_names, ingest
-from ledgerspark.plans.gate import gate_results
-from ledgerspark.plans.gold import MODELS, audit_star, register_views
+from ledgerspark.plans.gate import gate_results, gate_verdicts
+from ledgerspark.plans.gold import MODELS, audit_star, build_star, pin_star, register_views
 from ledgerspark.plans.inventory import landed_records, stacked_facts, table_inventory
-from ledgerspark.plans.model_tests import model_test_results, run_model_tests
+from ledgerspark.plans.model_tests import DECLARED_TESTS, model_test_results, run_model_tests
 from ledgerspark.plans.models import DIMENSION, REVENUE_FACT
+from ledgerspark.plans.queries import fact_audit_trail, job_tested_refresh
 from ledgerspark.plans.refresh import Run, StageFailedError, refresh
 from ledgerspark.plans.silver import RowCounts, process, store_silver
+from ledgerspark.quality.checks import Check
+from ledgerspark.sources.catalog import Schema
 from ledgerspark.sources.pages import logged_source
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.statements import CASH_BALANCE, OUTLAYS, REVENUES, STATEMENT_NAMES, STATEMENTS
@@ -181,12 +189,83 @@ def test_a_failed_endpoint_keeps_its_table_and_the_others_land(spark, warehouse)
     assert warehouse.bronze("cash_balance").latest() is None
 
 
-def test_fields_beyond_the_number_of_columns_are_kept_in_a_map(spark, warehouse):
-    ids = [{"record_date": "x", f"id{number}": "y"} for number in range(1200)]
-    log = [response(page, page_body(ids[page - 1 :: 2], 2), page=page) for page in (1, 2)]
-    ingest(warehouse, source_of(spark, responses(log)), ["revenues"], [2024])
-    assert len(warehouse.bronze("revenues").read().columns) < len(ids)
-    assert rows_of(landed_records(warehouse), "record_date", "field_count") == [("x", 2)] * len(ids)
+def test_every_field_gets_a_column_however_many_there_are(spark, warehouse):
+    extra = {f"a{number:04d}": "x" for number in range(1000)}
+    log = [
+        response(number, page_body([record(each, *NET_COST[3]) | more]), each.name)
+        for number, (each, more) in enumerate(zip(STATEMENTS, (extra, {}, {})))
+    ]
+    refresh(warehouse, source_of(spark, responses(log)), [2024])
+    assert warehouse.bronze("revenues").read().first().asDict().items() > extra.items()
+    landed = rows_of(landed_records(warehouse), "amount_text", "field_count")
+    assert landed == [("99.50", 5), ("99.50", 5), ("99.50", 1005)]
+    assert rows_of(stacked_facts(warehouse), "category", "amount") == [("Alpha", 99.5)] * 2
+
+
+def test_sql_never_joins_an_old_fact_to_a_new_dimension(spark, warehouse, monkeypatch):
+    refresh(warehouse, source_of(spark, response_log()), [2024])
+    pinned = pin_star(warehouse)
+    store_silver(warehouse, {REVENUES: spark.createDataFrame(made_up.bronze(REVENUES, [TOO_OLD]))})
+    create_view = Schema.create_view
+
+    def once_the_old_ones_are_gone(*arguments):
+        assert not spark.catalog.tableExists("marts.fct_outlays")
+        create_view(*arguments)
+
+    monkeypatch.setattr(Schema, "create_view", once_the_old_ones_are_gone)
+    build_star(warehouse, [REVENUE_FACT])
+    assert rows_of(spark.table("marts.fct_revenue"), "period_id", "fiscal_year") == [(1, 2019)]
+    assert spark.table(f"marts.{DIMENSION}").where("period_id = 1").first().fiscal_year == 2019
+    old = spark.table(f"{pinned}.fct_outlays")
+    assert old.join(spark.table(f"{pinned}.{DIMENSION}"), ["period_id", "fiscal_year"]).count() == 4
+
+
+def test_silver_of_another_grain_is_refused(spark, warehouse):
+    mixed = (REVENUES.at_stated_grain(), OUTLAYS)
+    store_silver(warehouse, {s: spark.createDataFrame(made_up.bronze(s, OPERATIONS)) for s in mixed})
+    for stated_grain, culprit in ((True, "outlays"), (False, "revenues")):
+        with pytest.raises(GrainMismatchError, match=culprit):
+            build_star(warehouse, stated_grain=stated_grain)
+    assert warehouse.gold().latest() is None
+
+
+def test_a_resumed_run_validates_again_if_rules_or_silver_changed(spark, warehouse):
+    def failed_stage(**options):
+        with pytest.raises(StageFailedError) as failure:
+            refresh(warehouse, source, [2024], tests=DECLARED_TESTS, resume=True, **options)
+        return failure.value.stage, len(gate_results(warehouse).history())
+
+    source = source_of(spark, response_log())
+    assert failed_stage() == failed_stage() == ("transform", 1)
+    assert failed_stage(suites={"outlays": [Check("not_null", "date")]}) == ("validate", 2)
+    assert rows_of(gate_verdicts(warehouse), "table_name", "checks_total", "verdict") == [
+        ("cash_balance", 0, "unchecked"),
+        ("outlays", 1, "failed"),
+        ("revenues", 0, "unchecked"),
+    ]
+    store_silver(warehouse, {REVENUES: spark.createDataFrame(made_up.bronze(REVENUES, [TOO_OLD]))})
+    assert failed_stage() == ("validate", 3)
+    assert warehouse.gold().latest() is None
+
+
+def test_failed_model_tests_leave_the_last_gold_that_passed(spark, tmp_path):
+    folder = made_up.write_folder(tmp_path, {"api_pages": response_log()})
+    report = job_tested_refresh(spark, folder).where("model_name = 'fct_outlays'")
+    assert rows_of(report.drop("model_name")) == [
+        (1, 2, 2, 2, 0, True, 2, 81),
+        (2, 5, 2, 1, 1, False, 2, 81),
+    ]
+
+
+def test_the_trail_leads_from_a_figure_to_its_raw_records(spark, tmp_path):
+    log = response_log(revenues=[])
+    trail = fact_audit_trail(spark, made_up.write_folder(tmp_path, {"api_pages": log}))
+    assert rows_of(trail, "category", "fact_amount", "page_id", "position", "amount_text") == [
+        ("Cost", 41, 99, 0, "1"),
+        ("Cost", 41, 100, 2, "40"),
+        ("Revenue", 40, 100, 0, "10"),
+        ("Revenue", 40, 100, 1, "30"),
+    ]
 
 
 def test_clashing_field_names_get_columns_of_their_own():
