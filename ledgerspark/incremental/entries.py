@@ -20,27 +20,38 @@ from ledgerspark.statements import ARRIVAL, AUDIT_COLUMNS, FULL_KEY, TYPED_COLUM
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def upsert_extract(table: Table, extract: DataFrame, statement: Statement) -> None:
+def upsert_extract(table: Table, extract: DataFrame, statement: Statement, load: int) -> None:
     """Insert the extract's new entries, update corrected ones and mark withdrawn ones.
 
-    ``last_action`` is the last thing that happened to a row: ``inserted``, ``updated`` or
-    ``withdrawn``, or ``unchanged`` if it is still as the first extract had it.
+    ``last_action`` is what the latest extract did to a row: ``inserted``, ``updated``,
+    ``unchanged``, ``withdrawn`` for as long as it is absent, or ``reinstated`` when it returns.
+
+    Args:
+        load: The extract's number, which rises from one to the next. A retry is known by it.
     """
-    values = ("amount", *AUDIT_COLUMNS)
-    if not table.latest():
+    values, labels = ("amount", *AUDIT_COLUMNS), {"load": load}
+    if not (latest := table.latest()):
         first = entries(extract, statement)
-        table.replace(first.selectExpr(*FULL_KEY, *values, "'unchanged' AS last_action"))
+        table.replace(first.selectExpr(*FULL_KEY, *values, "'unchanged' AS last_action"), labels)
+        return
+    if latest.labels.get("load", 0) >= load:
         return
 
-    live = table.read().where("last_action != 'withdrawn'").selectExpr("*", f"0L AS {ARRIVAL}")
-    pairs = side_by_side(live, dated_rows(extract, statement), FULL_KEY, ARRIVAL)
-    changes = pairs.where("NOT old_amount <=> new_amount").selectExpr(
+    stored = table.read().selectExpr("*", f"0L AS {ARRIVAL}")
+    pairs = side_by_side(stored, dated_rows(extract, statement), FULL_KEY, ARRIVAL).selectExpr(
+        "*",
+        """CASE WHEN new_amount IS NULL THEN 'withdrawn'
+                WHEN old_amount IS NULL THEN 'inserted'
+                WHEN old_last_action = 'withdrawn' THEN 'reinstated'
+                WHEN old_amount = new_amount THEN 'unchanged' ELSE 'updated' END AS last_action""",
+    )
+    keeps_values = "last_action IN ('withdrawn', 'unchanged')"
+    changes = pairs.where(f"NOT ({keeps_values} AND last_action = old_last_action)").selectExpr(
         *FULL_KEY,
-        *(f"if(new_amount IS NULL, old_{name}, new_{name}) AS {name}" for name in values),
-        """CASE WHEN old_amount IS NULL THEN 'inserted'
-                WHEN new_amount IS NULL THEN 'withdrawn' ELSE 'updated' END AS last_action""",
+        *(f"if({keeps_values}, old_{name}, new_{name}) AS {name}" for name in values),
+        "last_action",
     )
-    merge_changes(table, changes, FULL_KEY)
+    merge_changes(table, changes, FULL_KEY, labels=labels)
 
 
 def start_history(table: Table, extract: DataFrame, statement: Statement) -> None:

@@ -25,12 +25,13 @@ from ledgerspark.operators.cleaning import (
     with_own_names,
 )
 from ledgerspark.operators.frames import summarize
+from ledgerspark.operators.joins import join_null_safe
 from ledgerspark.plans.models import distinct_periods
 from ledgerspark.runtime import concurrently, materialize, together
 from ledgerspark.sources.inputs import read_bronze, read_extracts
 from ledgerspark.sources.tables import BY_FISCAL_YEAR
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.statements import AUDIT_COLUMNS, OUTLAYS, REVENUES
+from ledgerspark.statements import AUDIT_COLUMNS, FULL_KEY, OUTLAYS, REVENUES
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +70,8 @@ def snapshot_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlays_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored outlay entries after the next extract has been merged into them."""
     table = Warehouse.scratch(spark).table("silver", "outlay_entries", BY_FISCAL_YEAR)
-    for extract in read_extracts(spark, data_dir, OUTLAYS):
-        upsert_extract(table, extract, OUTLAYS)
+    for load, extract in enumerate(read_extracts(spark, data_dir, OUTLAYS), start=1):
+        upsert_extract(table, extract, OUTLAYS, load)
     return with_own_names(table.read(), OUTLAYS)
 
 
@@ -85,6 +86,28 @@ def outlays_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_own_names(table.read(), OUTLAYS).selectExpr("*", "valid_to IS NULL AS is_current")
 
 
+def outlays_third_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlay figure's versions across three extracts, beside its entry's last merged row."""
+    warehouse = Warehouse.scratch(spark)
+    merged = warehouse.table("silver", "outlay_entries", BY_FISCAL_YEAR)
+    history = warehouse.table("silver", "outlay_versions", BY_FISCAL_YEAR)
+    extracts = read_extracts(spark, data_dir, OUTLAYS, count=3)
+
+    def merge_each() -> None:
+        for load, extract in enumerate(extracts, start=1):
+            upsert_extract(merged, extract, OUTLAYS, load)
+
+    def record_each() -> None:
+        start_history(history, extracts[0], OUTLAYS)
+        for load, extract in enumerate(extracts[1:], start=2):
+            extend_history(history, extract, OUTLAYS, latest_load_time(*extracts[:load]))
+
+    together(spark, merge_each, record_each)
+    versions = history.read().selectExpr("*", "valid_to IS NULL AS is_current")
+    latest = merged.read().select(*FULL_KEY, "last_action", *AUDIT_COLUMNS)
+    return with_own_names(join_null_safe(versions, latest, FULL_KEY, "inner"), OUTLAYS)
+
+
 def fiscal_year_backfill(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Reload one fiscal year from the next extract. Returns the stored totals per month."""
     table = Warehouse.scratch(spark).table("silver", "outlay_entries", BY_FISCAL_YEAR)

@@ -3,7 +3,7 @@
 WITH marts AS (
     SELECT table_name, period_start_date, fiscal_year, category AS account_name,
            sum(amount) AS amount_total, count(*) AS entry_count
-    FROM entries WHERE table_name LIKE 'outlays%'
+    FROM entries WHERE table_name IN ('outlays', 'outlays_next')
     GROUP BY ALL
 )
 SELECT * EXCLUDE (table_name), min(if(table_name = 'outlays', 1, 2)) AS last_changed_load

@@ -1,7 +1,8 @@
 -- Every version of each outlay figure across the two extracts.
 -- uses: bronze_tables, statement_rows, matched_entries
 WITH timed AS (
-    SELECT *, (SELECT max(_ingested_at) FROM bronze WHERE table_name LIKE 'outlays%') AS refreshed
+    SELECT *, (SELECT max(_ingested_at) FROM bronze
+               WHERE table_name IN ('outlays', 'outlays_next')) AS refreshed
     FROM matched
 )
 SELECT *, valid_to IS NULL AS is_current

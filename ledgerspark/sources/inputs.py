@@ -32,9 +32,11 @@ def read_bronze(spark: SparkSession, data_dir: str, statement: Statement) -> Dat
     return read_input(spark, data_dir, f"bronze_{statement.name}")
 
 
-def read_extracts(spark: SparkSession, data_dir: str, statement: Statement) -> list[DataFrame]:
-    """A statement's landed records, and the full extract that follows them."""
-    names = (f"bronze_{statement.name}", f"bronze_{statement.name}_next")
+def read_extracts(
+    spark: SparkSession, data_dir: str, statement: Statement, count: int = 2
+) -> list[DataFrame]:
+    """A statement's landed records and the full extracts that follow them, ``count`` in all."""
+    names = [f"bronze_{statement.name}{suffix}" for suffix in ("", "_next", "_third")[:count]]
     return concurrently(spark, lambda name: read_input(spark, data_dir, name), names)
 
 

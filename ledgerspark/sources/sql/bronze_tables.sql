@@ -1,4 +1,4 @@
--- Shared: the rows of all four Bronze tables in one shape. Load times are in UTC.
+-- Shared: the rows of all five Bronze tables in one shape. Load times are in UTC.
 bronze AS (
     SELECT * REPLACE (make_timestamp(epoch_us(_ingested_at)) AS _ingested_at)
     FROM (
@@ -18,5 +18,9 @@ bronze AS (
         SELECT 'outlays_next', arrival_seq, _ingested_at, _source, record_date,
                stmt_fiscal_year, account_desc, line_item_desc, consolidated_bil_amt
         FROM bronze_outlays_next
+        UNION ALL
+        SELECT 'outlays_third', arrival_seq, _ingested_at, _source, record_date,
+               stmt_fiscal_year, account_desc, line_item_desc, consolidated_bil_amt
+        FROM bronze_outlays_third
     )
 )

@@ -145,6 +145,9 @@ def awkward_tables(seed: int) -> dict[str, pa.Table]:
         "api_pages": _awkward_responses(random),
         "agency_units": _awkward_units(random),
         "quality_rules": _awkward_rules(random),
+        "bronze_outlays_third": _landed(
+            random, OUTLAYS, outlays[50:400] + corrected[500:], "fund_type_cd"
+        ),
     }
 
 

@@ -48,15 +48,16 @@ def assert_steady_year_was_written_once(table, versions):
 
 
 def test_upsert(table, extracts):
-    for number in (0, 1, 1, 2):
-        upsert_extract(table, extracts[number], OUTLAYS)
+    for number in (0, 1, 1, 2, 2):
+        upsert_extract(table, extracts[number], OUTLAYS, load=number + 1)
     assert rows_of(table.read(1), "category", "amount", "last_action") == [
         ("Back", 3, "withdrawn"),
         ("Fixed", 20, "updated"),
         ("Late", 4, "inserted"),
         ("Steady", 1, "unchanged"),
     ]
-    assert rows_of(table.read().where("category = 'Back'"), "last_action") == [("inserted",)]
+    actions = dict(rows_of(table.read(), "category", "last_action"))
+    assert actions == {"Back": "reinstated"} | dict.fromkeys(["Fixed", "Late", "Steady"], "unchanged")
     assert_steady_year_was_written_once(table, versions=3)
 
 
