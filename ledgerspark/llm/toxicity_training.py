@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import replace
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.documents import shuffles_released
 from ledgerspark.llm.tasks import batch_function
 from ledgerspark.llm.toxicity import TOKEN, ToxicityModel, evidence, plain, score_toxicity, terms
+from ledgerspark.operators.frames import summarize
 from ledgerspark.runtime import materialize, materialize_measured
 
 _EM_STEPS = 200
 # The chance that a text is toxic without any known term.
 _UNEXPLAINED = 0.002
-# A new term has to account for more than this many toxic examples.
+# A new term has to account for more than this many toxic examples, unless it is evident.
 _TERM_COST = 1.0
-# A given term's weight counts as this many observed uses.
+# A term is evident if this share of its examples is toxic, and luck explains that this rarely.
+_EVIDENT_SHARE, _LUCK = 0.9, 1e-9
+# The weight of a given or evident term counts as this many observed uses.
 _PRIOR_USES = 5.0
 _MIN_WEIGHT = 0.05
 _RIDGE = 0.1
@@ -59,59 +64,78 @@ def fit_toxicity(
         examples, seen = materialize_measured(
             texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")),
             "toxicity-examples",
-            both="min(toxic) != max(toxic)",
+            toxic_share="coalesce(avg(int(toxic)), 0)",
         )
-        if not seen["both"]:
+        if not 0 < seen["toxic_share"] < 1:
             return start
-        model = replace(start, insults=_fit_insults(examples, start.insults, max_terms))
+        uses = _suspect_uses(examples, start.insults, max_terms)
+    model = replace(start, insults=_fit_insults(uses, start.insults, seen["toxic_share"]))
     return replace(model, coefficients=_fit_scale(examples, model))
 
 
-def _fit_insults(examples: DataFrame, given: Mapping[str, float], limit: int) -> dict[str, float]:
-    """Fit a noisy-or: each use of a term makes its text toxic with the term's own chance.
-
-    Terms compete to explain each toxic text, so a word that only stands near insults, or in many
-    copies of one toxic text, ends with no weight.
-    """
-    count_terms = batch_function(
-        lambda texts: [_term_counts(text) for text in texts.to_pylist()],
-        "array<struct<term string, uses int>>",
+def _suspect_uses(examples: DataFrame, given: Mapping[str, float], limit: int) -> pa.Table:
+    """Per example, its uses of the given terms and of those most tied to toxic examples."""
+    list_terms = batch_function(
+        lambda texts: [_term_uses(text) for text in texts.to_pylist()],
+        "array<struct<term string, uses int, context bigint>>",
     )
     uses = materialize(
-        examples.select("doc_id", "toxic", F.inline_outer(count_terms("text"))), "toxicity-terms"
+        examples.select("doc_id", "toxic", F.inline_outer(list_terms("text"))), "toxicity-terms"
     )
-    suspects = (
-        uses.where("term IS NOT NULL")
-        .groupBy("term")
-        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("total"))
-        .where("toxic >= 2 AND 2 * toxic >= total")
-        .orderBy(F.expr("pow(toxic, 3) / pow(total, 2)").desc(), "term")
-        .limit(limit)
+    counted = summarize(
+        uses.where("term IS NOT NULL"),
+        ["term"],
+        toxic="count_if(toxic)",
+        total="count(*)",
+        footprint="bit_xor(xxhash64(doc_id, uses, left(term, 4)))",
     )
-    vocabulary = sorted({*given, *(row.term for row in suspects.collect())})
-    numbered = examples.sparkSession.range(1).select(
-        F.posexplode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("number", "term")
+    # Of a word and its stems that have the very same uses, the examples support only the longest.
+    longest = summarize(
+        counted.where("toxic >= 2 AND 2 * toxic >= total"),
+        ["footprint", "toxic", "total"],
+        term="max_by(term, struct(NOT endswith(term, '*'), length(term), term))",
     )
-    cells = uses.join(F.broadcast(numbered), "term").select("doc_id", "number", "uses", "toxic")
-    table = cells.toArrow().sort_by([("doc_id", "ascending"), ("number", "ascending")])
-    ids, term, count, toxic = (column.to_numpy() for column in table.columns)
-    example = np.unique(ids, return_inverse=True)[1]
+    best = longest.orderBy(F.expr("pow(toxic, 3) / pow(total, 2)").desc(), "term").take(limit)
+    chosen = uses.where(F.col("term").isin([*given, *(row.term for row in best)]))
+    return chosen.toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
+
+
+def _term_uses(text: str | None) -> list[tuple[str, int, int]]:
+    """Each term of a text, its number of uses, and a hash of the word before one of them."""
+    words = [token for token in TOKEN.findall(plain(text)) if token[0].isalpha()]
+    before = {word: previous for previous, word in pairwise(["", *words])}
+    uses, contexts = Counter(), {}
+    for word, count in Counter(words).items():
+        context = zlib.crc32(before[word].encode())
+        for term in terms(word):
+            uses[term] += count
+            contexts[term] = context
+    return [(term, count, contexts[term]) for term, count in uses.items()]
+
 
-    prior = np.array([given.get(name, 0.0) for name in vocabulary])
+def _fit_insults(uses: pa.Table, given: Mapping[str, float], toxic_share: float) -> dict[str, float]:
+    """Fit a noisy-or: each use of a term makes its text toxic with the term's own chance.
+
+    Terms compete to explain each toxic text, so a word that only stands near insults ends with no
+    weight. Copies of one text cannot make a term evident, since they repeat its context.
+    """
+    names, term = np.unique(uses["term"].to_numpy(), return_inverse=True)
+    example = np.unique(uses["doc_id"].to_numpy(), return_inverse=True)[1]
+    toxic, count, context = (uses[name].to_numpy() for name in ("toxic", "uses", "context"))
+    contexts = np.bincount(np.unique((term << 32 | context)[toxic]) >> 32, minlength=len(names))
+    is_pure = np.bincount(term, toxic) >= _EVIDENT_SHARE * np.bincount(term)
+    evident = _EVIDENT_SHARE * (is_pure & (toxic_share**contexts < _LUCK))
+
+    prior = np.array([given.get(name, weight) for name, weight in zip(names, evident)])
     bonus = np.where(prior > 0, prior * _PRIOR_USES, -_TERM_COST)
-    total = np.bincount(term, count, len(prior)) + np.where(prior > 0, _PRIOR_USES, 0.0)
-    weights = np.full(len(prior), 0.5)
+    total = np.bincount(term, count) + np.where(prior > 0, _PRIOR_USES, 0.0)
+    weights = np.full(len(names), 0.5)
     for _ in range(_EM_STEPS):
         harmless = np.exp(np.bincount(example, count * np.log1p(-weights[term])))
         blame = toxic * count * weights[term] / (1 - (1 - _UNEXPLAINED) * harmless[example])
-        weights = ((np.bincount(term, blame, len(prior)) + bonus) / total).clip(1e-3, 0.99)
-    fitted = zip(vocabulary, weights.round(4).tolist())
-    return {name: weight for name, weight in fitted if weight >= _MIN_WEIGHT}
-
-
-def _term_counts(text: str | None) -> list[tuple[str, int]]:
-    words = (token for token in TOKEN.findall(plain(text)) if token[0].isalpha())
-    return list(Counter(chain.from_iterable(map(terms, words))).items())
+        weights = ((np.bincount(term, blame) + bonus) / total).clip(1e-3, 0.99)
+    fitted = {**given, **dict(zip(names, weights.round(4).tolist()))}
+    return {name: weight for name, weight in fitted.items() if weight >= _MIN_WEIGHT}
 
 
 def _fit_scale(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
