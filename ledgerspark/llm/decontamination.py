@@ -82,7 +82,7 @@ def _passage_blocks(
 ) -> Iterator[dict[str, list[tuple]]]:
     """Bounded blocks of folded passages, each with the items and lines that it stands for."""
     block, size = defaultdict(list), 0
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
+    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     for item_id, text in items.toLocalIterator():
         lines = text.split("\n") if min_line_chars else []
         codes, bounds = folded([text, *lines], "LMN")
@@ -179,7 +179,8 @@ class PieceIndex:
         for ends, sections, starts in self._hits(text):
             budgets, table = self.budget_of[sections], sections * _CHARACTER_CLASSES
             first = starts - budgets
-            masks = (self.masks[table + classes.take(first + at, mode="clip")] for at in range(width))
+            chars = (classes.take(first + at, mode="clip") for at in range(width))
+            masks = (self.masks[table + char] for char in chars)
             close = reduce(np.minimum, myers_distances(masks, self.length_of[sections])) <= budgets
             sections = sections[close]
             yield ends[close], self.passage_of[sections], starts[close] - self.start_of[sections]

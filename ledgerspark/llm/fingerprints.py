@@ -22,7 +22,9 @@ K, S = 20, 4
 _BLOCK = 1024
 
 
-def anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = K, s: int = S) -> DataFrame:
+def anchors(
+    docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = K, s: int = S
+) -> DataFrame:
     """One row per closed syncmer: ``keys``, its byte ``position`` from 0 and its hash ``anchor``.
 
     A text too short to be sure of a syncmer has one anchor instead, the hash of all of it. A null
@@ -78,7 +80,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def matching_spans(pairs: DataFrame, key: str, k: int = K, s: int = S) -> DataFrame:
-    """Locate what ``text`` shares with ``other_text``, for pairs that the column ``key`` tells apart.
+    """Locate what ``text`` shares with ``other_text``, for pairs with a distinct ``key``.
 
     Anchors of a copied passage are all displaced by the same number of bytes. Each such ``shift``
     gives one row, with the number of its ``anchors`` and the bytes of ``text`` from the ``start``

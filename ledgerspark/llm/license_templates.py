@@ -1,4 +1,4 @@
-"""Texts that declare a licence, by SPDX identifier: one-line notices, headers and short licences."""
+"""Texts that declare a licence, by SPDX identifier: notices, headers and short licences."""
 
 from __future__ import annotations
 

@@ -51,7 +51,7 @@ def scan_licenses(
             negated = -dice(shared, F.size(template.bigrams))
             return F.struct(negated.alias("negated"), template.license.alias("license"))
 
-        # At most ``most`` bigrams can be shared, which only templates of some sizes can make enough.
+        # At most ``most`` bigrams can be shared, which is enough only for templates of some sizes.
         def best(most: Column) -> Column:
             def within_bounds(template: Column) -> Column:
                 other_size = F.size(template.bigrams)
@@ -106,7 +106,8 @@ def _bigrams(passage: Column) -> Column:
 
     def pairs(words: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-        return F.array_distinct(F.transform(firsts, lambda word, at: F.xxhash64(word, words[at + 1])))
+        hashes = F.transform(firsts, lambda word, at: F.xxhash64(word, words[at + 1]))
+        return F.array_distinct(hashes)
 
     spaced = F.replace(passage, F.lit("\n"), F.lit(" "))
     return let(F.array_remove(F.split(spaced, " "), ""), pairs)
@@ -115,7 +116,7 @@ def _bigrams(passage: Column) -> Column:
 def _once_each(matches: Column) -> Column:
     firsts = F.filter(matches, lambda m, at: F.array_position(matches.license, m.license) == at + 1)
     return F.transform(
-        firsts, lambda match: F.struct(match.license.alias("license"), (-match.negated).alias("dice"))
+        firsts, lambda one: F.struct(one.license.alias("license"), (-one.negated).alias("dice"))
     )
 
 

@@ -38,7 +38,7 @@ def archive_pages(pages: DataFrame, path: str, fetched_at: datetime | None = Non
     originals = materialize(repeated.where("copies > 1"), "repeated-payloads")
     joined = lookup_join(captures, originals, ["digest"], ["page"], key_size="copies")
 
-    revisit = F.expr("isnotnull(copies) AND NOT (page.page_id <=> first_id AND page.url = first_url)")
+    revisit = F.expr("copies > 1 AND NOT (page.page_id <=> first_id AND page.url = first_url)")
     headers = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id("page.page_id", "page.url", date),
@@ -98,4 +98,5 @@ def payload_digest(payload: Column) -> Column:
 def _record_id(page_id: str, url: str, date: str) -> Column:
     """A name-based UUID, so that a revisit can state its response's id without looking it up."""
     name = F.md5(F.concat_ws(" ", F.lit(date), "digest", F.col(page_id).cast("string"), url))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

@@ -189,7 +189,7 @@ class PieceLattice:
 
 
 def _filter_forward(edges: np.ndarray, bounds: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
-    """Per character, the cumulative chances that a piece ending with it has 1, 2, ... characters."""
+    """Per character, the cumulative chances of each length of the piece that ends with it."""
     chances = np.ones(edges.shape[::-1], np.float32)
     totals = np.zeros(edges.shape[1])
     place, ends, depth = bounds[:-1], bounds[1:], 0
@@ -209,7 +209,7 @@ def _filter_forward(edges: np.ndarray, bounds: np.ndarray, log_weights: np.ndarr
 
 
 def _log_weights(scores: np.ndarray) -> np.ndarray:
-    """A unigram model's scores are log probabilities. A BPE model's are ranks, read by Zipf's law."""
+    """Unigram scores are log probabilities. Those of a BPE model are ranks, read by Zipf's law."""
     if (scores % 1).any():
         return scores
     shares = 1 / np.arange(1, len(scores) + 1)

@@ -64,7 +64,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc
 def write_shards(
     docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, key: str = "doc_id"
 ) -> DataFrame:
-    """Write one Parquet file per shard, in ``shard=<name>`` below a new folder, and read it back."""
+    """Write one Parquet file per shard, in ``shard=<name>`` below a new folder; return them."""
     assigned = assign_shards(docs, max_bytes, key)
     assigned.repartition("shard").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 
 from ledgerspark.llm.tasks import batch_function, offsets, scrambled
 
+_SET = "struct<size bigint, digest binary, tokens array<bigint>>"
+
 
 def shingle_set(text: Column | str, width: int, share: float = 1.0) -> Column:
     """A struct of the set's ``size``, a ``digest`` of it, and its hashes as ``tokens``.
@@ -35,7 +37,7 @@ def shingle_set(text: Column | str, width: int, share: float = 1.0) -> Column:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return batch_function(describe, "struct<size bigint, digest binary, tokens array<bigint>>")(text)
+    return batch_function(describe, _SET)(text)
 
 
 def _hashed_shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

@@ -58,7 +58,7 @@ def batch_function(compute: Callable[..., Any], returns: str) -> Callable[..., C
         results = [pa.array([], kind)]
         for part in slices(measure(columns[0]).fill_null(0).to_numpy()):
             result = compute(*(column[part] for column in columns))
-            results.append(pa.array(result, kind) if isinstance(result, list) else result.cast(kind))
+            results.append(pa.array(result, kind))
         return pa.concat_arrays(results)
 
     return F.arrow_udf(in_slices, returns)

@@ -113,7 +113,9 @@ def _term_uses(text: str | None) -> list[tuple[str, int, int]]:
     return [(term, count, contexts[term]) for term, count in uses.items()]
 
 
-def _fit_insults(uses: pa.Table, given: Mapping[str, float], toxic_share: float) -> dict[str, float]:
+def _fit_insults(
+    uses: pa.Table, given: Mapping[str, float], toxic_share: float
+) -> dict[str, float]:
     """Fit a noisy-or: each use of a term makes its text toxic with the term's own chance.
 
     Terms compete to explain each toxic text, so a word that only stands near insults ends with no

@@ -238,7 +238,7 @@ def _archive_files(files: fs.FileSystem, path: str) -> list[fs.FileInfo]:
 
 
 def _holds(test: ds.Filter, row: Mapping[str, Any]) -> bool | None:
-    """A filter's value in SQL's logic, in which a comparison with null is neither true nor false."""
+    """A filter's value in SQL's logic, where a comparison with null is neither true nor false."""
     if isinstance(test, ds.Not):
         inner = _holds(test.child, row)
         return None if inner is None else not inner

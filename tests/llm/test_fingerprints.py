@@ -41,7 +41,7 @@ def test_matching_spans_locate_a_moved_passage(spark):
     rng = random.Random(2)
     passage = prose(rng, 80)
     size = len(passage.encode())
-    rows = [(1, "A" * 100 + passage, "B" * 30 + passage + "C" * 50), (2, passage, None), (3, "", "")]
+    rows = [(1, "A" * 100 + passage, "B" * 30 + passage + "C" * 9), (2, passage, None), (3, "", "")]
     pairs = frame(spark, rows, "position int, text string, other_text string")
     [(pair, shift, count, start, end)] = rows_of(matching_spans(pairs, "position"))
     assert (pair, shift) == (1, -70) and count > 20

@@ -47,7 +47,7 @@ def test_a_hot_line_and_a_hot_template(spark, as_if_large):
 
 def test_odd_rows(spark):
     long = ODD_ROWS[-1][1]
-    rows = [*ODD_ROWS, (8, long[:700_000] + long[700_001:]), (9, "a text that has no id of its own")]
+    rows = [*ODD_ROWS, (8, long[:700_000] + long[700_001:]), (9, ODD_ROWS[3][1])]
     found = dedup_lines(corpus.with_clashing_columns(frame(spark, rows))).collect()
     corpus.assert_clashing_columns_kept(found)
     emptied = {(2**63 - 1, long), ODD_ROWS[3]}

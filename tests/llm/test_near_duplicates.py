@@ -51,7 +51,8 @@ def varied_corpus():
     texts = [edited(base, rng.randint(0, 4)) for _ in range(120)] + chain + chain[:4]
     texts += [f"{passage} {prose(rng, rng.randint(0, 20))}" for _ in range(50)]
     texts += [prose(rng, rng.randint(0, 40)) for _ in range(30)]
-    texts += ["A  b\tC", "a b\x0bc", "a b", "É", "é", "a\xa0b", "1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7 8 9"]
+    texts += ["A  b\tC", "a b\x0bc", "a b", "É", "é", "a\xa0b"]
+    texts += ["1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7 8 9"]
     rng.shuffle(texts)
     return list(enumerate(texts))
 

@@ -1,4 +1,4 @@
-"""The archives and pages in this file are made up for the tests, and some are damaged on purpose."""
+"""The archives and pages here are made up for the tests, and some are damaged on purpose."""
 
 import base64
 import gzip
@@ -62,7 +62,8 @@ def test_files_are_packed_into_partitions_by_size(tmp_path):
 def test_an_unwanted_payload_is_not_decoded(spark, tmp_path):
     broken = MEMBERS[2][:-60] + bytes(60)
     (tmp_path / "a.warc.gz").write_bytes(broken + MEMBERS[3])
-    assert rows_of(read_warc(spark, tmp_path, "record_type != 'resource'"), "payload") == [(b"last",)]
+    others = read_warc(spark, tmp_path, "record_type != 'resource'")
+    assert rows_of(others, "payload") == [(b"last",)]
     assert read_warc(spark, tmp_path, payloads=False).count() == 2
     with pytest.raises(PythonException, match="Cannot read .*a.warc.gz"):
         read_warc(spark, tmp_path).collect()
