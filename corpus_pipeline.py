@@ -64,9 +64,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read back."""
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread."""
     docs = read_input(spark, sf_dir, "documents")
-    with shuffles_released(spark):
-        for name, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir), name)
+    for name, stage in STAGES:
+        kept = stage(spark, docs, sf_dir)
+        with shuffles_released(spark):
+            docs = materialize(kept, name)
     return docs
