@@ -34,7 +34,7 @@ def merge_changes(
 
 
 def stage_changes(table: Table, changes: DataFrame) -> tuple[DataFrame, list[str], DataFrame]:
-    """Compute ``changes`` once. Returns them, the partitions they touch, and the rows now in those."""
+    """Compute ``changes`` once. Returns them, the partitions they touch, and the rows in those."""
     touched = f"collect_set({table.part_name})"
     stored, found = materialize_measured(changes, "changes", parts=touched)
     parts = list(found["parts"])

@@ -5,6 +5,6 @@ FROM (
     SELECT period_start_date, fiscal_year,
            min(if(table_name = 'outlays_next', 2, 1)) AS first_load,
            bool_or(table_name != 'outlays') AS active
-    FROM entries WHERE table_name != 'cash_balance'
+    FROM entries WHERE table_name IN ('revenues', 'outlays', 'outlays_next')
     GROUP BY ALL
 )

@@ -8,7 +8,8 @@ refreshes AS (
     FROM extracts LEFT JOIN bronze USING (table_name) GROUP BY load
 ),
 loaded AS (
-    SELECT *, {'date': date, 'fiscal_year': fiscal_year, 'account': category, 'line_item': line} AS key
+    SELECT *,
+           {'date': date, 'fiscal_year': fiscal_year, 'account': category, 'line_item': line} AS key
     FROM entries JOIN extracts USING (table_name)
 ),
 changes AS (

@@ -26,8 +26,8 @@ runs AS (
 counted AS (
     -- Per declared test, the rows that pass it. Period ids are numbered, so they never repeat.
     SELECT run_no, model_name, models.layer, count(is_row) AS built, sum(amount) AS total,
-           CASE WHEN models.layer = 'staging' THEN [count(date), count(category), count(fiscal_year)]
-                WHEN models.layer = 'intermediate' THEN [count(period_start_date), count(category)]
+           CASE WHEN model_name LIKE 'stg%' THEN [count(date), count(category), count(fiscal_year)]
+                WHEN model_name LIKE 'int%' THEN [count(period_start_date), count(category)]
                 WHEN model_name LIKE 'fct%' THEN [count(period_id), count(category)]
                 ELSE [count(period_id), count(period_start_date), count(fiscal_year_label),
                       count(fiscal_quarter_label), count(DISTINCT period_id)] END AS passing
@@ -35,13 +35,14 @@ counted AS (
     GROUP BY run_no, model_name, models.layer
 ),
 tested AS (
-    SELECT *, bool_and(list_min(passing) = built) OVER (PARTITION BY run_no) AS published
+    SELECT *, bool_and(list_min(passing) = built) OVER (PARTITION BY run_no) AS published,
+           layer = 'marts' AND published AS is_shown
     FROM counted
 )
 SELECT run_no, model_name, built AS row_count, len(passing) AS tests_total,
        len(list_filter(passing, lambda good: good = built)) AS tests_passed,
        CAST(len(passing) * built - list_sum(passing) AS BIGINT) AS failures, published,
-       last(built) FILTER (published AND layer = 'marts') OVER so_far AS visible_rows,
-       last(total) FILTER (published AND layer = 'marts') OVER so_far AS visible_total
+       arg_max(built, run_no) FILTER (is_shown) OVER so_far AS visible_rows,
+       arg_max_null(total, run_no) FILTER (is_shown) OVER so_far AS visible_total
 FROM tested
 WINDOW so_far AS (PARTITION BY model_name ORDER BY run_no)

@@ -48,7 +48,7 @@ def fold_batch(
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
-    """Whether the table's latest commit is this batch. Refuses a table that is not this stream's."""
+    """Whether the table's latest commit is this batch. Refuses another stream's table."""
     if not (latest := table.latest()):
         return False
     last, layout = latest.labels["batch"], latest.labels["partition_by"]

@@ -19,7 +19,13 @@ SETTINGS = {
 }
 
 # These register views under the same names, so they must not run at the same time.
-WITH_VIEWS = {"job_full_refresh", "job_stated_grain_refresh", "job_gold_build", "staging_views"}
+WITH_VIEWS = {
+    "job_full_refresh",
+    "job_stated_grain_refresh",
+    "job_tested_refresh",
+    "job_gold_build",
+    "staging_views",
+}
 
 
 @pytest.fixture(scope="module", params=SETTINGS)

@@ -57,7 +57,8 @@ def test_upsert(table, extracts):
         ("Steady", 1, "unchanged"),
     ]
     actions = dict(rows_of(table.read(), "category", "last_action"))
-    assert actions == {"Back": "reinstated"} | dict.fromkeys(["Fixed", "Late", "Steady"], "unchanged")
+    assert actions.pop("Back") == "reinstated"
+    assert actions == dict.fromkeys(["Fixed", "Late", "Steady"], "unchanged")
     assert_steady_year_was_written_once(table, versions=3)
 
 

@@ -222,7 +222,8 @@ def test_sql_never_joins_an_old_fact_to_a_new_dimension(spark, warehouse, monkey
 
 def test_silver_of_another_grain_is_refused(spark, warehouse):
     mixed = (REVENUES.at_stated_grain(), OUTLAYS)
-    store_silver(warehouse, {s: spark.createDataFrame(made_up.bronze(s, OPERATIONS)) for s in mixed})
+    bronze = {each: spark.createDataFrame(made_up.bronze(each, OPERATIONS)) for each in mixed}
+    store_silver(warehouse, bronze)
     for stated_grain, culprit in ((True, "outlays"), (False, "revenues")):
         with pytest.raises(GrainMismatchError, match=culprit):
             build_star(warehouse, stated_grain=stated_grain)

@@ -47,6 +47,7 @@ POSITIONS = [
     ("2024-01-31", "2024", "K", None, "2"),
     ("2024-02-01", "2024", "K", None, "-1"),
 ]
+UNITS = {"unit_id": [1, 2, 3], "parent_unit_id": [None, 1, 1], "agency_nm": ["A", " B", None]}
 
 # Query -> its rows, with a dash for null.
 BY_HAND = {
@@ -197,8 +198,8 @@ LAWS = {
             SELECT sum(amount) FROM outlays
             WHERE category = account AND fiscal_year = result.fiscal_year)
         FROM result GROUP BY account, fiscal_year""",
-    "outlays_variance_bridge": """SELECT
-        current_total = prior_total + new_items + ended_items + increases + decreases FROM result""",
+    "outlays_variance_bridge": """SELECT current_total
+        = prior_total + new_items + ended_items + increases + decreases FROM result""",
     "statements_drill_across": """SELECT sum(net_cost) = (SELECT sum(amount) FROM revenues)
         AND sum(result.outlays) = (SELECT sum(amount) FROM outlays) FROM result""",
     "layer_amount_reconciliation": """SELECT
@@ -229,9 +230,7 @@ def run(spark, tmp_path):
             "bronze_revenues": bronze(REVENUES, NET_COST),
             "bronze_outlays": bronze(OUTLAYS, OPERATIONS),
             "bronze_cash_balance": bronze(CASH_BALANCE, POSITIONS),
-            "agency_units": pa.table(
-                {"unit_id": [1, 2, 3], "parent_unit_id": [None, 1, 1], "agency_nm": ["A", " B", None]}
-            ),
+            "agency_units": pa.table(UNITS),
         }
         return QUERIES[name](spark, made_up.write_folder(tmp_path, tables | changed))
 
@@ -244,7 +243,7 @@ def test_rows_worked_out_by_hand(run, name):
 
 
 def test_a_month_leaves_the_trailing_total_after_twelve(run):
-    rows = [(f"{year}-01-31", "2024", "X", "rent", cost) for year, cost in ((2023, "5"), (2024, "1"))]
+    rows = [("2023-01-31", "2024", "X", "rent", "5"), ("2024-01-31", "2024", "X", "rent", "1")]
     result = run("trailing_twelve_months", bronze_outlays=bronze(OUTLAYS, rows))
     last = result.where("period_start_date > '2023-11-01'")
     assert_rows(last, "X rent 2023-12-01 0 5 1 \n X rent 2024-01-01 1 1 1")
