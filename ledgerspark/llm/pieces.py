@@ -4,6 +4,9 @@ All ways to spell a text with a model's pieces form a lattice. Forward filtering
 all paths to each character, and backward sampling then draws one path with a chance proportional
 to its weight (Kudo, "Subword Regularization", 2018). Each draw is a hash of the row's key and the
 character's place, so a result does not depend on partitioning, batching or retries.
+
+The lattice falls apart into *runs*, mostly words, which are handled side by side. In a run of more
+than 4,096 characters, such as one letter repeated, a piece always ends at every 4,096th.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from ledgerspark.llm.tasks import (
 _NO_PIECE = -1
 _CODE_BITS = 21
 _PAIR_SLOTS = 1 << 22
+_LONGEST_RUN = 4096
 
 
 class PieceTokenizer:
@@ -119,11 +123,7 @@ class PieceLattice:
         codes, bounds = code_points([self.prefix + t if t else "" for t in texts.to_pylist()])
         first_draws = scrambled(seeds.to_numpy().view(np.uint64)) - bounds[:-1].astype(np.uint64)
         draws = np.repeat(first_draws, np.diff(bounds)) + np.arange(len(codes), dtype=np.uint64)
-        # Every path passes between two characters that no piece joins, so the lattice splits there.
-        splits = np.ones(len(codes) + 1, bool)
-        splits[1:-1] = ~self.joined[_pair_slot(codes[:-1], codes[1:])]
-        splits[bounds] = True
-        cuts = np.flatnonzero(splits)
+        cuts = self._cuts(codes, bounds)
         chosen = np.empty(len(codes), np.int32)
         for part in slices(np.diff(cuts)):
             runs = cuts[part.start : part.stop + 1]
@@ -149,6 +149,16 @@ class PieceLattice:
             for data in joined.to_pylist()
         ]
 
+    def _cuts(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The offsets of the runs. Every path passes between two characters that no piece joins."""
+        splits = np.ones(len(codes) + 1, bool)
+        splits[1:-1] = ~self.joined[_pair_slot(codes[:-1], codes[1:])]
+        splits[bounds] = True
+        cuts = np.flatnonzero(splits)
+        for run in np.flatnonzero(np.diff(cuts) > _LONGEST_RUN):
+            splits[cuts[run] : cuts[run + 1] : _LONGEST_RUN] = True
+        return np.flatnonzero(splits)
+
     def _sample_runs(
         self, codes: np.ndarray, cuts: np.ndarray, draws: np.ndarray, alpha: float
     ) -> np.ndarray:

@@ -30,7 +30,7 @@ def library():
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text() | st.text(" ▁\n\rab<s>"), min_size=1), st.integers(0, 99))
 @example([None, ""], 0)
-@example(["  two  spaces ", "▁", "<0x41> <s>", "a" * 3000, "🙂ﬁ\x00"], 1)
+@example(["  two  spaces ", "▁", "<0x41> <s>", "a" * 1_200_000, "🙂ﬁ\x00"], 1)
 def test_decoding_is_lossless_here_and_in_sentencepiece(lattice, library, texts, seed):
     ids = lattice.sample(pa.array(texts, pa.string()), pa.array([seed] * len(texts)), alpha=0.2)
     assert lattice.spell(ids) == texts
