@@ -26,7 +26,6 @@ from ledgerspark.llm.tasks import as_text, batch_function, broadcast_model, fold
 from ledgerspark.operators.frames import empty_frame, union_all
 from ledgerspark.runtime import materialize
 
-_LEAK = "item_id bigint, line int, edits int"
 _SECTION_CHARS = 62
 _HITS_AT_ONCE = 1 << 15
 
@@ -61,11 +60,11 @@ def find_leaks(
     """
     if not 0 <= error_rate <= 0.5:
         raise ValueError("The error rate must be between 0 and 0.5")
-    spark = docs.sparkSession
+    leak = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, line int, edits int"
     keyed = docs.select(document_key().alias("document"), "text")
-    found = [keyed.select("document").limit(0), empty_frame(spark, _LEAK)]
+    found = [keyed.select("document").limit(0), empty_frame(docs.sparkSession, leak)]
     for passages in _passage_blocks(benchmark, max(min_chars, 1), min_line_chars, block_chars):
-        found.append(_search(keyed, PieceIndex(passages, error_rate)))
+        found.append(_search(keyed, PieceIndex(passages, error_rate), leak))
     leaks = F.sort_array(F.collect_set(F.struct("item_id", "line", "edits")))
     per_document = union_all(found, allow_missing=True).groupBy("document").agg(leaks.alias(into))
     return with_findings(docs, per_document).withColumn(into, F.coalesce(into, F.array()))
@@ -100,9 +99,9 @@ def _passage_blocks(
         yield block
 
 
-def _search(keyed: DataFrame, index: PieceIndex) -> DataFrame:
+def _search(keyed: DataFrame, index: PieceIndex, leak: str) -> DataFrame:
     shared = broadcast_model(keyed.sparkSession, index)
-    leaks = batch_function(lambda texts: shared.value.leaks(texts), f"array<struct<{_LEAK}>>")
+    leaks = batch_function(lambda texts: shared.value.leaks(texts), f"array<struct<{leak}>>")
     # An inner generator would make Catalyst run the search a second time, in a filter.
     found = keyed.select("document", F.inline_outer(leaks("text"))).where("edits IS NOT NULL")
     stored = materialize(found, "leaks")

@@ -58,7 +58,7 @@ def test_a_text_in_which_every_piece_hits_everywhere():
 def test_odd_rows(spark, as_if_large):
     docs = corpus.with_clashing_columns(frame(spark, ODD_ROWS))
     items = ["This row comes twice: unchanged", "word149997 word149998 word149999", ODD_ROWS[3][1]]
-    benchmark = frame(spark, enumerate([*items, ODD_ROWS[5][1]]), ITEMS)
+    benchmark = frame(spark, zip("abcd", [*items, ODD_ROWS[5][1]]), "item_id string, text string")
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(-(2**63),), (1,), (2,), (3,), (4,), (None,)]
