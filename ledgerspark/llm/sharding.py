@@ -70,8 +70,20 @@ def write_shards(
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
+def rows_with_key(shards: DataFrame, value: object, key: str = "doc_id") -> DataFrame:
+    """Look a key up in stored shards. Only those whose prefix fits its hash are read."""
+    value = F.lit(value).cast(shards.schema[key].dataType)
+    address = F.concat(F.lit("b"), F.lpad(F.bin(_key_bits(value)), _KEY_BITS, "0"))
+    prefix = F.left(F.substring_index("shard", "-", 1), F.lit(_KEY_BITS + 1))
+    return shards.where(address.startswith(prefix) & F.col(quoted(key)).eqNullSafe(value))
+
+
+def _key_bits(value: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(value), 64 - _KEY_BITS)
+
+
 def _address(key: str) -> Column:
-    of_key = F.shiftrightunsigned(F.xxhash64(quoted(key)), 64 - _KEY_BITS)
+    of_key = _key_bits(F.col(quoted(key)))
     of_row = F.shiftrightunsigned(F.xxhash64("text", "doc_id", F.lit(0)), 64 - _ROW_BITS)
     return F.lit(1 << _ADDRESS_BITS) + F.shiftleft(of_key, _ROW_BITS) + of_row
 

@@ -1,7 +1,7 @@
 import random
 from collections import defaultdict
 
-from ledgerspark.llm.sharding import assign_shards, write_shards
+from ledgerspark.llm.sharding import assign_shards, rows_with_key, write_shards
 from tests.compare import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, frame
@@ -58,5 +58,16 @@ def test_odd_rows_make_a_round_trip_with_one_file_per_shard(spark, tmp_path):
     assert len(list(tmp_path.glob("shards/*/*.parquet"))) == len(sizes)
 
 
+def test_a_lookup_reads_only_the_shard_of_its_key(spark, tmp_path):
+    docs = frame(spark, ((number, "some text") for number in [*range(40), None]))
+    stored = write_shards(docs, str(tmp_path / "shards"), max_bytes=50)
+    needed = {f"shard={row.shard}" for row in stored.collect() if row.doc_id in (7, None)}
+    for file in tmp_path.glob("shards/*/*.parquet"):
+        if file.parent.name not in needed:
+            file.write_bytes(b"damaged on purpose")
+    for key in (7, None):
+        assert rows_of(rows_with_key(stored, key), "doc_id") == [(key,)]
+
+
 def test_no_rows(spark, tmp_path):
     assert write_shards(frame(spark, []), str(tmp_path / "shards")).isEmpty()
