@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
+_MAX_FILTER_WORDS = 1 << 21
+
 
 def document_key() -> Column:
     """Identifies and orders documents even where ids are null or repeated.
@@ -47,6 +50,21 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.drop(key)
 
 
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` to a stored table that has one row for some ``document`` keys of ``docs``.
+
+    A Bloom filter of the keys stops other texts before the shuffle. Beyond some tens of millions
+    of keys it lets more of them through, and the join leaves those out.
+    """
+    words = min(wanted.count() // 4 + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64("document"), F.lit(words)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(document, {seed}))" for seed in range(3)))
+    sieve = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bits).alias("bits")))
+    keyed = docs.select(document_key().alias("document"), "text").select("*", word)
+    likely = keyed.join(sieve, "word").where(bits.bitwiseAND(F.col("bits")) == bits)
+    return likely.select("document", "text").dropDuplicates(["document"]).join(wanted, "document")
+
+
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct ``result`` as a column."""
     name = unused_name(docs, "result")

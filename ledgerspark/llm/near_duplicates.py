@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.names import quoted
 from ledgerspark.llm.count_tree import TILE_RESULT, join_tile
-from ledgerspark.llm.documents import document_key, shuffles_released, unused_name, with_findings
+from ledgerspark.llm.documents import (
+    document_key,
+    shuffles_released,
+    unused_name,
+    with_findings,
+    with_texts,
+)
 from ledgerspark.llm.shingles import shingle_set
 from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.frames import summarize
@@ -90,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """Per row its ``document`` key and set ``size``; if linked, its group's ``first`` and ``links``."""
+    """Per row its ``document`` and ``size``; if linked, its ``links`` and its group's ``first``."""
     # Twice the share of its tokens that a set needs to have for itself to be set aside.
     share = 2 * (101 - similarity.percent) / 100
     described = docs.select(
@@ -129,10 +135,8 @@ def _screened(nodes: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 def _members(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that are in ``blocks``, with the ``tokens`` that they share with any other node."""
-    texts = docs.select(document_key().alias("document"), "text").join(nodes, "document")
-    once = texts.select("node", "size", "copies", "text").dropDuplicates(["node"])
     tokens = shingle_set("text", similarity.width)["tokens"].alias("tokens")
-    sets = materialize(once.select("node", "size", "copies", tokens), "tokens")
+    sets = materialize(with_texts(nodes, docs).select("node", "size", "copies", tokens), "tokens")
 
     uses = sets.selectExpr("node", "explode(tokens) AS token")
     counts = summarize(uses, ["token"], uses="count(*)", block="min(node)")
@@ -247,7 +251,6 @@ def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
     linked = materialize(linked, "components")
     firsts = summarize(linked, ["component"], first="min(document)", documents="sum(copies)")
-    groups = salted_join(
-        linked, firsts.where("documents > 1"), ["component"], ["node"], "inner", key_size="documents"
-    )
+    several = firsts.where("documents > 1")
+    groups = salted_join(linked, several, ["component"], ["node"], "inner", key_size="documents")
     return materialize(groups.select("digest", "copies", "links", "first"), "groups")
