@@ -7,9 +7,11 @@ and prunes little among unrelated texts, so Spark first cuts the join into tiles
 2. A node with too many tokens that occur nowhere else can have no link, and is set aside.
 3. Similar sets share one of their rarest tokens (the prefix filter). Each such token sends its node
    to a *block*, named after the lowest node that has the token.
-4. In a block too large for one task, the nodes close to its most typical one form a *core*. The
-   triangle inequality links them without a comparison, so a huge group of near copies stays cheap.
-5. A block is dealt into chunks of bounded size, and each pair of chunks is a *tile*.
+4. Nodes of one size that differ only in tokens of their own are *twins*. They have the same links,
+   so one stands in for all. That makes short work of a template with a third of the corpus in it.
+5. In a block too large for one task, the nodes close to its most typical one form a *core*, and
+   are linked without a comparison.
+6. A block is dealt into chunks of bounded size, and each pair of chunks is a *tile*.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ from ledgerspark.runtime import materialize
 # What a set costs a tile apart from its tokens. This bounds the number of sets in a chunk.
 _SET_COST = 256
 
+_TWIN_KEY = ["twin_a", "twin_b"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -58,21 +62,26 @@ class Similarity:
             raise ValueError("Sizes must be positive, and the similarity from 1 to 100 percent")
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the other rows
     that this one links to directly. A null text or one without words links to nothing. Rows that
     repeat an id, or a whole row, are separate documents. A null id is never a component's
     smallest, unless it has no other. Further columns are ignored.
+
+    Args:
+        count_links: Without ``n_links``, cores are wider and very large groups cost less.
     """
     with shuffles_released(docs.sparkSession):
-        rows = _grouped_rows(docs, similarity, count_links=True)
+        rows = _grouped_rows(docs, similarity, count_links)
     return rows.selectExpr(
         "document.doc_id",
         "size AS n_shingles",
         "coalesce(first, document).doc_id AS component_id",
-        "coalesce(links, 0) AS n_links",
+        *["coalesce(links, 0) AS n_links"] * count_links,
     )
 
 
@@ -114,11 +123,13 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool) ->
     )
     nodes = materialize(_screened(distinct, rows, similarity.percent), "nodes")
     members = _members(docs, nodes, similarity)
-    cores = _cores(members, similarity, count_links)
+    stand_ins = _stand_ins(members, similarity.percent)
+    cores = _cores(stand_ins, similarity, count_links)
     percent = similarity.percent
-    tiles = _tiles(members, cores, similarity.chunk_tokens).groupBy("block", "low", "high")
+    tiles = _tiles(stand_ins, cores, similarity.chunk_tokens).groupBy("block", "low", "high")
     found = tiles.applyInArrow(lambda tile: join_tile(tile, percent), TILE_RESULT)
-    groups = _groups(nodes, materialize(found.unionByName(_core_links(cores)), "links"))
+    links = materialize(found.unionByName(_core_links(cores)), "links")
+    groups = _groups(nodes, _twin_links(members, stand_ins, links), links)
     narrow = rows.select("row", "document", "size", "digest")
     # Empty sets have no digest to be joined on, and may be many.
     linkable = salted_join(narrow.where("size > 0"), groups, ["digest"], ["row"], key_size="copies")
@@ -159,16 +170,38 @@ def _members(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
             f"array_distinct(slice(ranked.block, 1, {prefix})) AS blocks",
             f"size(ranked) + {_SET_COST} AS cost",
             "total_uses / size AS typicality",
+            *(f"xxhash64('{name}', size, ranked.token) AS {name}" for name in _TWIN_KEY),
         )
     )
     return materialize(members, "members")
 
 
+def _stand_ins(members: DataFrame, percent: int) -> DataFrame:
+    """One member for all its ``twins``, with their ``copies`` and whether links are ``mutual``."""
+    alike = {name: f"first({name})" for name in ("size", "tokens", "blocks", "cost", "typicality")}
+    merged = summarize(
+        members, _TWIN_KEY, node="min(node)", copies="sum(copies)", twins="count(*)", **alike
+    )
+    mutual = f"100L * size(tokens) >= {percent} * (2 * size - size(tokens)) AS mutual"
+    return materialize(merged.selectExpr("*", mutual), "stand-ins")
+
+
+def _twin_links(members: DataFrame, stand_ins: DataFrame, links: DataFrame) -> DataFrame:
+    """Each linked member's stand-in as ``root``, and its ``links`` to other nodes' rows."""
+    totals = stand_ins.join(summarize(links, ["node"], outside="sum(links)"), "node", "left")
+    linked = totals.where("outside > 0 OR mutual").selectExpr(
+        *_TWIN_KEY, "twins", "mutual", "outside", "node AS root", "copies AS documents"
+    )
+    joined = salted_join(members, linked, _TWIN_KEY, ["node"], "inner", key_size="twins")
+    count = "coalesce(outside, 0) + if(mutual, documents - copies, 0) AS links"
+    return materialize(joined.selectExpr("node", "root", count), "twin-links")
+
+
 def _cores(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Each ``node`` that is close to ``core``, the most typical node of its largest split block.
 
-    To connect a core, its nodes need only link to that centre. For all its pairs to be links, they
-    must be within half the allowed Jaccard distance of it.
+    To connect a core, its nodes need only link to that centre. For all its pairs to be links,
+    each must have so many of the centre's tokens that any two have enough of them in common.
     """
     places = members.selectExpr("node", "cost", "typicality", "explode(blocks) AS block")
     blocks = summarize(
@@ -187,16 +220,18 @@ def _cores(members: DataFrame, similarity: Similarity, count_links: bool) -> Dat
     pairs = salted_join(
         members.join(chosen, "node"), centres, ["core"], ["node"], "inner", key_size="nodes"
     )
-    twice = similarity.percent + (100 if count_links else similarity.percent)
-    overlap = "bigint(size(array_intersect(tokens, core_tokens)))"
-    close = f"node = core OR {200 + twice} * {overlap} >= {twice} * (size + core_size)"
+    percent, overlap = similarity.percent, "bigint(size(array_intersect(tokens, core_tokens)))"
+    if count_links:
+        close = f"{100 + percent} * (2 * {overlap} - size(core_tokens)) >= {2 * percent} * size"
+    else:
+        close = f"node = core OR {100 + percent} * {overlap} >= {percent} * (size + core_size)"
     return materialize(pairs.where(close).select("node", "copies", "core"), "cores")
 
 
 def _core_links(cores: DataFrame) -> DataFrame:
-    totals = summarize(cores, ["core"], documents="sum(copies)", nodes="count(*)")
+    totals = summarize(cores, ["core"], documents="sum(copies)", nodes="count(*)", root="min(node)")
     joined = salted_join(cores, totals, ["core"], ["node"], "inner", key_size="nodes")
-    return joined.selectExpr("node", "core AS root", "documents - copies AS links")
+    return joined.selectExpr("node", "root", "documents - copies AS links")
 
 
 def _tiles(members: DataFrame, cores: DataFrame, chunk_tokens: int) -> DataFrame:
@@ -237,11 +272,11 @@ def _tiles(members: DataFrame, cores: DataFrame, chunk_tokens: int) -> DataFrame
     )
 
 
-def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _groups(nodes: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
     """Per digest with a copy or a link: its documents' ``links`` and its component's ``first``."""
-    components = connected_components(links.selectExpr("node AS a", "root AS b"))
+    components = connected_components(links.unionByName(twins).selectExpr("node AS a", "root AS b"))
     linked = (
-        nodes.join(summarize(links, ["node"], links="sum(links)"), "node", "left")
+        nodes.join(twins, "node", "left")
         .join(components, "node", "left")
         .selectExpr(
             *("node", "digest", "document", "copies"),

@@ -36,7 +36,7 @@ def by_comparing_all(docs, similarity):
 
 
 def varied_corpus():
-    """A large group of near copies, a chain, a shared passage, exact copies and short texts."""
+    """A large group of near copies, a chain, two templates, exact copies and short texts."""
     rng = random.Random(1)
 
     def edited(text, edits):
@@ -50,6 +50,7 @@ def varied_corpus():
         chain.append(edited(chain[-1], 1))
     texts = [edited(base, rng.randint(0, 4)) for _ in range(120)] + chain + chain[:4]
     texts += [f"{passage} {prose(rng, rng.randint(0, 20))}" for _ in range(50)]
+    texts += [f"only the last word of this template differs {number // 2}" for number in range(9)]
     texts += [prose(rng, rng.randint(0, 40)) for _ in range(30)]
     texts += ["A  b\tC", "a b\x0bc", "a b", "É", "é", "a\xa0b"]
     texts += ["1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7 8 9"]
