@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.deletion_join import coarse_keys, with_earlier_neighbour
-from ledgerspark.llm.documents import document_key, let, shuffles_released, with_findings
+from ledgerspark.llm.documents import (
+    document_key,
+    let,
+    shuffles_released,
+    with_findings,
+    with_texts,
+)
 from ledgerspark.operators.frames import computed_once, summarize
 from ledgerspark.operators.joins import salted_join
 from ledgerspark.runtime import materialize
@@ -82,12 +88,11 @@ def _suspect_places(distinct: DataFrame) -> DataFrame:
 
 
 def _text_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    found = docs.select(document_key().alias("document"), "text").join(places, "document")
     return (
-        found.select("document", "numbers", computed_once(lines=F.split("text", "\n")))
+        with_texts(places, docs)
+        .select("document", "numbers", computed_once(lines=F.split("text", "\n")))
         .selectExpr("document", "lines", "explode(numbers) AS number")
         .selectExpr("struct(document, number) AS place", "lines[number] AS line")
-        .distinct()
     )
 
 
