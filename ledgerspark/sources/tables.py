@@ -39,6 +39,9 @@ BY_FISCAL_YEAR = "if(fiscal_year BETWEEN 1950 AND 2149, fiscal_year, NULL)"
 _PART = "_part"
 _WHOLE = "all"
 
+# Rows for more partitions than this are brought together first, or every task would write to each.
+_FILES_PER_TASK = 6
+
 
 class NoVersionError(LookupError):
     """The table has no such committed version."""
@@ -234,6 +237,8 @@ class Table(_Versioned):
         """Make ``rows`` the whole content of the named partitions; all others keep their files."""
         base, parts = self.latest(), set(parts)
         schema = _widened(base, rows.schema)
+        if len(parts) > _FILES_PER_TASK:
+            rows = rows.withColumn(_PART, F.expr(self.part_name)).hint("rebalance", _PART)
         written = self._write_parts(rows)
         if stray := written.keys() - parts:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(stray)}")

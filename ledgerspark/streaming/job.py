@@ -75,5 +75,6 @@ class StreamJob(ABC):
             writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / min_batches))
             writer.parquet(f"{self.folder}/{draft}")
             own.move(draft, "inbox")
-        self.catch_up(inbox, rows.schema, min(batch_bytes, own.size("inbox") // min_batches + 1))
+        too_small_for_fewer = (own.size("inbox") - 1) // max(min_batches - 1, 1)
+        self.catch_up(inbox, rows.schema, min(batch_bytes, too_small_for_fewer))
         return self.read()
