@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame
 
 from ledgerspark.errors import MissingColumnsError
 from ledgerspark.functions.names import quoted
-from ledgerspark.operators.frames import computed_once, first_values, keep_first, summarize
+from ledgerspark.operators.frames import (
+    computed_once,
+    first_values,
+    keep_first,
+    summarize,
+    summarize_sorting,
+)
 from ledgerspark.statements import (
     ARRIVAL,
     AUDIT_COLUMNS,
@@ -103,7 +109,8 @@ def typed_groups(typed: DataFrame, statement: Statement) -> DataFrame:
         texts = [column for column in values if column in _TEXT_COLUMNS]
         numbers = first_values((column for column in values if column not in texts), ARRIVAL)
         groups = summarize(groups, ["valid", *key, *texts], **numbers, rows="sum(rows)")
-    return summarize(groups, ["valid", *key], **first_values(values, ARRIVAL), rows="sum(rows)")
+    firsts = first_values(values, ARRIVAL)
+    return summarize_sorting(groups, ["valid", *key], **firsts, rows="sum(rows)")
 
 
 def silver_table(groups: DataFrame, statement: Statement) -> DataFrame:

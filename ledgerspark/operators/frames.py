@@ -34,6 +34,15 @@ def summarize(rows: DataFrame, keys: Sequence[str | Column], /, **measures: str)
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
 
+def summarize_sorting(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """Like ``summarize``, for many small groups with a measure that picks text.
+
+    Spark sorts the input of such an aggregation, and only its first key is compared cheaply. A
+    date ties too often for that, so a hash of all keys goes first.
+    """
+    return summarize(rows, [F.hash(*keys).alias("_spread"), *keys], **measures).drop("_spread")
+
+
 def computed_once(**columns: Column) -> Column:
     """For ``select``: the given columns, each evaluated once per row.
 
@@ -72,4 +81,4 @@ def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str], order: str
         names = {column: f"{side}_{column}" for column in rows.columns if column not in keys}
         sides.append(rows.withColumnsRenamed(names))
         measures |= first_values(names.values(), names[order])
-    return summarize(union_all(sides, allow_missing=True), keys, **measures)
+    return summarize_sorting(union_all(sides, allow_missing=True), keys, **measures)
