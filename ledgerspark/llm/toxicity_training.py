@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.documents import shuffles_released
-from ledgerspark.llm.tasks import batch_function
+from ledgerspark.llm.tasks import SLICE_SIZE, ship_code, slices
 from ledgerspark.llm.toxicity import TOKEN, ToxicityModel, evidence, plain, score_toxicity, terms
 from ledgerspark.operators.frames import summarize
 from ledgerspark.runtime import materialize, materialize_measured
@@ -75,15 +76,11 @@ def fit_toxicity(
 
 def _suspect_uses(examples: DataFrame, given: Mapping[str, float], limit: int) -> pa.Table:
     """Per example, its uses of the given terms and of those most tied to toxic examples."""
-    list_terms = batch_function(
-        lambda texts: [_term_uses(text) for text in texts.to_pylist()],
-        "array<struct<term string, uses int, context bigint>>",
-    )
-    uses = materialize(
-        examples.select("doc_id", "toxic", F.inline_outer(list_terms("text"))), "toxicity-terms"
-    )
+    ship_code()
+    schema = f"{examples.drop('text').schema.toDDL()}, term string, uses int, context bigint"
+    uses = materialize(examples.mapInArrow(_term_rows, schema), "toxicity-terms")
     counted = summarize(
-        uses.where("term IS NOT NULL"),
+        uses,
         ["term"],
         toxic="count_if(toxic)",
         total="count(*)",
@@ -100,6 +97,19 @@ def _suspect_uses(examples: DataFrame, given: Mapping[str, float], limit: int) -
     return chosen.toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
 
 
+def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per example and term. They far outweigh the texts, so they leave in small batches."""
+    kind = pa.list_(pa.struct({"term": pa.string(), "uses": pa.int32(), "context": pa.int64()}))
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        for part in slices(sizes, SLICE_SIZE // 8):
+            listed = pa.array(list(map(_term_uses, batch["text"][part].to_pylist())), kind)
+            rows = batch[part].drop_columns("text").take(listed.value_parent_indices())
+            for field, values in zip(kind.value_type, listed.flatten().flatten()):
+                rows = rows.append_column(field, values)
+            yield rows
+
+
 def _term_uses(text: str | None) -> list[tuple[str, int, int]]:
     """Each term of a text, its number of uses, and a hash of the word before one of them."""
     words = [token for token in TOKEN.findall(plain(text)) if token[0].isalpha()]
