@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Working arrays are many times larger than their text, so a batch is handled in slices this long.
-SLICE_SIZE = 1 << 20
+SLICE_SIZE = 1 << 18
 
 _SPACE = ord(" ")
 
@@ -59,7 +59,11 @@ def batch_function(compute: Callable[..., Any], returns: str) -> Callable[..., C
         for part in slices(measure(columns[0]).fill_null(0).to_numpy()):
             result = compute(*(column[part] for column in columns))
             results.append(pa.array(result, kind))
-        return pa.concat_arrays(results)
+        joined = pa.concat_arrays(results)
+        # Workers outlive their tasks, and Arrow's allocator would keep what it no longer uses.
+        results.clear()
+        pa.default_memory_pool().release_unused()
+        return joined
 
     return F.arrow_udf(in_slices, returns)
 

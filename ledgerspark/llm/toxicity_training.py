@@ -102,7 +102,7 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct({"term": pa.string(), "uses": pa.int32(), "context": pa.int64()}))
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for part in slices(sizes, SLICE_SIZE // 8):
+        for part in slices(sizes, SLICE_SIZE // 2):
             listed = pa.array(list(map(_term_uses, batch["text"][part].to_pylist())), kind)
             rows = batch[part].drop_columns("text").take(listed.value_parent_indices())
             for field, values in zip(kind.value_type, listed.flatten().flatten()):

@@ -48,7 +48,7 @@ def test_posteriors_are_those_of_plain_naive_bayes(spark, model):
 def test_every_ngram_of_a_very_long_text_is_counted_once():
     text = "abc " * 300_000 + "d"
     parts = list(NGrams().counts(pa.array(["x", text])))
-    assert len(parts) == 2
+    assert len(parts) == 5
     assert sum(counts[rows == 1].sum() for rows, _, counts in parts) == 4 * (len(text) + 2) - 6
 
 
