@@ -20,6 +20,9 @@ from pyspark.sql.types import DataType
 # Working arrays are many times larger than their text, so a batch is handled in slices this long.
 SLICE_SIZE = 1 << 18
 
+# Arrow batches lie outside the heap, in the JVM and again in the worker, and so do their results.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _SPACE = ord(" ")
 
 
@@ -48,8 +51,12 @@ def batch_function(compute: Callable[..., Any], returns: str) -> Callable[..., C
     """A column function that calls ``compute`` on slices of Arrow batches.
 
     The first argument, texts or lists, decides where slices end. ``compute`` returns an Arrow
-    array or a list, with one value of the SQL type ``returns`` per row.
+    array or a list, with one value of the SQL type ``returns`` per row. A session that has not
+    chosen a size for Arrow batches gets a small one.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     ship_code()
     kind = to_arrow_type(DataType.fromDDL(returns))
 
