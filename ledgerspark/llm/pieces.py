@@ -21,6 +21,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.documents import with_fields
 from ledgerspark.llm.tasks import (
     as_text,
     batch_function,
@@ -35,6 +36,7 @@ _NO_PIECE = -1
 _CODE_BITS = 21
 _PAIR_SLOTS = 1 << 22
 _LONGEST_RUN = 4096
+_ROUND_TRIP = "struct<piece_ids array<int>, n_pieces int, lossless boolean>"
 
 
 class PieceTokenizer:
@@ -71,14 +73,17 @@ class PieceTokenizer:
         lattice = self._lattice
         return batch_function(lambda lists: lattice.value.spell(lists), "string")(ids)
 
-    def with_pieces(self, docs: DataFrame, **sampling: float) -> DataFrame:
+    def with_pieces(self, docs: DataFrame, *, alpha: float = 0.5, seed: int = 0) -> DataFrame:
         """Add ``piece_ids`` keyed by ``doc_id``, ``n_pieces``, and whether they are ``lossless``.
 
-        The last is found by decoding the ids again. Nothing is shuffled.
+        The last is found by decoding the ids again in the same call; given ``decode`` of an
+        encoded column, Catalyst would encode each text twice. Nothing is shuffled.
         """
-        encoded = docs.withColumn("piece_ids", self.encode("text", "doc_id", **sampling))
-        lossless = self.decode("piece_ids").eqNullSafe(F.col("text"))
-        return encoded.withColumns({"n_pieces": F.array_size("piece_ids"), "lossless": lossless})
+        lattice = self._lattice
+        round_trip = batch_function(
+            lambda texts, seeds: lattice.value.round_trip(texts, seeds, alpha), _ROUND_TRIP
+        )
+        return with_fields(docs, round_trip("text", F.xxhash64(F.lit(seed), "doc_id")))
 
 
 class PieceLattice:
@@ -149,6 +154,13 @@ class PieceLattice:
             for data in joined.to_pylist()
         ]
 
+    def round_trip(self, texts: pa.Array, seeds: pa.Array, alpha: float) -> pa.Array:
+        """Per text, its sampled ids, their number, and whether they spell it."""
+        ids = self.sample(texts, seeds, alpha)
+        same = [spelt == text for spelt, text in zip(self.spell(ids), texts.to_pylist())]
+        fields = {"piece_ids": ids, "n_pieces": ids.value_lengths(), "lossless": pa.array(same)}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
     def _cuts(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The offsets of the runs. Every path passes between two characters that no piece joins."""
         splits = np.ones(len(codes) + 1, bool)

@@ -76,6 +76,16 @@ def test_a_sample_depends_on_key_and_seed_only(spark, configure):
     assert len({tuple(ids) for _, ids in first}) > 25
 
 
+def test_a_round_trip_encodes_once_and_agrees_with_the_column_functions(spark, capsys):
+    tokenizer, docs = default_tokenizer(spark), frame(spark, ODD_ROWS)
+    encoded = tokenizer.with_pieces(docs, seed=3)
+    encoded.explain()
+    assert capsys.readouterr().out.count("in_slices(") == 1
+    again = tokenizer.encode("text", "doc_id", seed=3).alias("again")
+    for row in encoded.select("*", again, tokenizer.decode("piece_ids").alias("spelt")).collect():
+        assert (row.again, row.spelt) == (row.piece_ids, row.text)
+
+
 def test_odd_rows(spark):
     tokenizer, docs = default_tokenizer(spark), corpus.with_clashing_columns(frame(spark, ODD_ROWS))
     rows = tokenizer.with_pieces(docs).drop("piece_ids", "text").collect()
