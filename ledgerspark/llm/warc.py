@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import io
+import math
 import operator
 import os
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from ledgerspark.llm.tasks import ship_code
 from ledgerspark.llm.warc_format import WarcError, compressed_record, http_message, records
+from ledgerspark.llm.warc_ranges import open_range
 
 # Column -> the WARC header that it holds.
 HEADER_COLUMNS = {
@@ -99,6 +100,7 @@ class WarcDataSource(ds.DataSource):
     """Reads ``.warc`` and ``.warc.gz`` files, and writes the latter, wherever Arrow can reach.
 
     Reading takes the options of ``read_warc``, and ``partition_bytes`` and ``min_partitions``.
+    A larger archive is split if its records are compressed one by one, as the standard advises.
     ``pushdown`` is off unless set, since it is safe only for a relation that serves one filter.
     Writing takes ``file_bytes``, after which a task starts a new file, and the gzip ``level``.
     """
@@ -121,15 +123,31 @@ class WarcDataSource(ds.DataSource):
         return WarcWriter(self.options)
 
 
+@dataclass(frozen=True)
+class FileRange:
+    """The records of an archive that begin within ``size`` bytes from ``start``."""
+
+    path: str
+    start: int
+    size: int
+
+
 @dataclass
-class Archives(ds.InputPartition, ds.WriterCommitMessage):
-    """The files that one task reads, or has written."""
+class FileRanges(ds.InputPartition):
+    """What one task reads."""
+
+    ranges: list[FileRange]
+
+
+@dataclass
+class Archives(ds.WriterCommitMessage):
+    """The files that one task has written."""
 
     paths: list[str]
 
 
 class WarcReader(ds.DataSourceReader):
-    """Packs whole files into partitions, and tests each record's headers before its block."""
+    """Packs ranges of files into partitions, and tests each record's headers before its block."""
 
     def __init__(self, options: Mapping[str, str], schema: StructType) -> None:
         self.options, self.schema = dict(options), schema
@@ -147,22 +165,23 @@ class WarcReader(ds.DataSourceReader):
             else:
                 yield each
 
-    def partitions(self) -> list[Archives]:
+    def partitions(self) -> list[FileRanges]:
         files = _archive_files(*_file_system(self.options["path"]))
         share = sum(file.size for file in files) / int(self.options.get("min_partitions", 1))
-        limit = min(int(self.options.get("partition_bytes", _FILE_BYTES)), share)
-        parts, used = [Archives([])], 0
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if used and used + file.size > limit:
-                parts.append(Archives([]))
+        limit = int(self.options.get("partition_bytes", _FILE_BYTES))
+        ranges = (each for file in files for each in _ranges(file, limit))
+        parts, used = [FileRanges([])], 0
+        for each in sorted(ranges, key=lambda each: (-each.size, each.path, each.start)):
+            if used and used + each.size > min(limit, share):
+                parts.append(FileRanges([]))
                 used = 0
-            parts[-1].paths.append(file.path)
-            used += file.size
+            parts[-1].ranges.append(each)
+            used += each.size
         return parts
 
-    def read(self, partition: Archives) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: FileRanges) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self.schema), [], 0
-        for row in chain.from_iterable(map(self._rows, partition.paths)):
+        for row in chain.from_iterable(map(self._rows, partition.ranges)):
             rows.append(row)
             size += 1024 + len(row.get("payload", b""))
             if size >= _BATCH_BYTES:
@@ -171,11 +190,12 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, path: str) -> Iterator[dict[str, Any]]:
+    def _rows(self, part: FileRange) -> Iterator[dict[str, Any]]:
+        path, end = part.path, part.start + part.size
         wants_block = not {"payload", "http_status", "http_headers"}.isdisjoint(self.schema.names)
         with _file_system(self.options["path"])[0].open_input_file(path) as file:
             try:
-                for headers, read_block in records(io.BufferedReader(file, 1 << 20)):
+                for headers, read_block in records(open_range(file, part.start, end)):
                     row = {column: headers.get(name) for column, name in self.columns.items()}
                     length = int(headers["content-length"])
                     row |= {"content_length": length, "headers": headers, "file": path}
@@ -237,6 +257,13 @@ def _archive_files(files: fs.FileSystem, path: str) -> list[fs.FileInfo]:
     return [file for file in below if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
 
 
+def _ranges(file: fs.FileInfo, limit: int) -> list[FileRange]:
+    """Equal ranges within the limit. A plain file stays whole: any payload can mimic a record."""
+    count = max(math.ceil(file.size / limit), 1) if file.path.endswith(".gz") else 1
+    cuts = (file.size * number // count for number in range(count + 1))
+    return [FileRange(file.path, start, end - start) for start, end in pairwise(cuts)]
+
+
 def _holds(test: ds.Filter, row: Mapping[str, Any]) -> bool | None:
     """A filter's value in SQL's logic, where a comparison with null is neither true nor false."""
     if isinstance(test, ds.Not):

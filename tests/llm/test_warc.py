@@ -4,14 +4,18 @@ import base64
 import gzip
 import hashlib
 import io
+import random
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
 from ledgerspark.llm.page_archive import archive_index, archive_pages
-from ledgerspark.llm.warc import WarcReader, read_warc, write_warc
+from ledgerspark.llm.warc import WarcReader, read_warc, register, write_warc
 from ledgerspark.llm.warc_format import WarcError, compressed_record, records
+from ledgerspark.llm.warc_ranges import open_range
 from tests.compare import rows_of
 from tests.llm.corpus import frame, with_clashing_columns
 
@@ -55,10 +59,48 @@ def test_files_are_packed_into_partitions_by_size(tmp_path):
     for name, size in {"a.warc": 90, "b.warc.gz": 50, "c.warc": 40, "_d.draft": 10}.items():
         (tmp_path / name).write_bytes(b"x" * size)
     parts = WarcReader({"path": str(tmp_path), "partition_bytes": "100"}, StructType()).partitions()
-    names = [[path.rpartition("/")[2] for path in part.paths] for part in parts]
+    names = [[each.path.rpartition("/")[2] for each in part.ranges] for part in parts]
     assert names == [["a.warc"], ["b.warc.gz", "c.warc"]]
 
 
+def blocks_by_range(archive, step):
+    file, cuts = pa.BufferReader(archive), [*range(0, len(archive), step), len(archive)]
+    return [[read() for _, read in records(open_range(file, *ends))] for ends in pairwise(cuts)]
+
+
+@pytest.mark.parametrize("layout", [name for name in LAYOUTS if name != "plain"])
+@pytest.mark.parametrize("step", [1, 2, 97, 10_000])
+def test_ranges_share_out_the_records_wherever_they_are_cut(layout, step):
+    assert sum(blocks_by_range(LAYOUTS[layout], step), []) == BLOCKS
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("inner_records, inner_bytes", [(2, 50), (300, 900), (2, 150_000)])
+def test_an_archive_inside_a_payload_is_not_taken_for_records(level, inner_records, inner_bytes):
+    rng = random.Random(0)
+    inner = (compressed_record([], rng.randbytes(inner_bytes), 6) for _ in range(inner_records))
+    blocks = [b"before", b"".join(inner)] * 2
+    archive = b"".join(compressed_record([], block, level) for block in blocks)
+    assert sum(blocks_by_range(archive, len(archive) // 23), []) == blocks
+
+
+def test_a_damaged_member_is_not_lost_between_ranges():
+    with pytest.raises((WarcError, EOFError)):
+        blocks_by_range(LAYOUTS["other members"][:-6], 50)
+
+
+def test_a_large_archive_is_read_by_many_tasks(spark, tmp_path):
+    blocks = [random.Random(number).randbytes(1000) for number in range(400)]
+    archive = b"".join(compressed_record([], block, level=6) for block in blocks)
+    (tmp_path / "a.warc.gz").write_bytes(archive)
+    (tmp_path / "empty.warc.gz").touch()
+    register(spark)
+    found = spark.read.load(str(tmp_path), "warc", partition_bytes=len(archive) // 4 + 1)
+    rows = found.selectExpr("payload", "spark_partition_id() AS task").collect()
+    assert sorted(bytes(row.payload) for row in rows) == sorted(blocks)
+    assert all(95 < sum(row.task == task for row in rows) < 105 for task in range(4))
+
+
 def test_an_unwanted_payload_is_not_decoded(spark, tmp_path):
     broken = MEMBERS[2][:-60] + bytes(60)
     (tmp_path / "a.warc.gz").write_bytes(broken + MEMBERS[3])
