@@ -18,10 +18,11 @@ from typing import Any
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.documents import document_key, unused_name, with_findings
+from ledgerspark.llm.documents import document_key, let, unused_name, with_findings
 from ledgerspark.llm.tasks import as_text, batch_function, broadcast_model, folded, offsets, slices
 from ledgerspark.operators.frames import empty_frame, union_all
 from ledgerspark.runtime import materialize
@@ -56,18 +57,24 @@ def find_leaks(
         min_line_chars: A line of an item that is this long is also looked for alone, since line
             deduplication or a quotation may have left only that. None looks for whole items only.
         block_chars: The benchmark is broadcast in blocks that end at the first item to pass this
-            size. Each block costs one scan of the documents.
+            size. Each block costs one scan of the documents. The last is searched as the result is
+            read, so a benchmark of one block needs no join and no shuffle.
     """
     if not 0 <= error_rate <= 0.5:
         raise ValueError("The error rate must be between 0 and 0.5")
     leak = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, line int, edits int"
     keyed = docs.select(document_key().alias("document"), "text")
     found = [keyed.select("document").limit(0), empty_frame(docs.sparkSession, leak)]
-    for passages in _passage_blocks(benchmark, max(min_chars, 1), min_line_chars, block_chars):
-        found.append(_search(keyed, PieceIndex(passages, error_rate), leak))
-    leaks = F.sort_array(F.collect_set(F.struct("item_id", "line", "edits")))
-    per_document = union_all(found, allow_missing=True).groupBy("document").agg(leaks.alias(into))
-    return with_findings(docs, per_document).withColumn(into, F.coalesce(into, F.array()))
+    blocks = _passage_blocks(benchmark, max(min_chars, 1), min_line_chars, block_chars)
+    shared = None
+    for passages in blocks:
+        if shared:
+            found.append(_stored_search(keyed, shared, leak))
+        shared = broadcast_model(docs.sparkSession, PieceIndex(passages, error_rate))
+    leaks = F.collect_set(F.struct("item_id", "line", "edits")).alias(into)
+    earlier = union_all(found, allow_missing=True).groupBy("document").agg(leaks)
+    both = F.concat(F.coalesce(into, F.array()), _search(shared, leak) if shared else F.array())
+    return with_findings(docs, earlier).withColumn(into, let(F.sort_array(both), _without_repeats))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: Any) -> DataFrame:
@@ -99,16 +106,24 @@ def _passage_blocks(
         yield block
 
 
-def _search(keyed: DataFrame, index: PieceIndex, leak: str) -> DataFrame:
-    shared = broadcast_model(keyed.sparkSession, index)
-    leaks = batch_function(lambda texts: shared.value.leaks(texts), f"array<struct<{leak}>>")
+def _search(shared: Broadcast, leak: str) -> Column:
+    return batch_function(lambda texts: shared.value.leaks(texts), f"array<struct<{leak}>>")("text")
+
+
+def _stored_search(keyed: DataFrame, shared: Broadcast, leak: str) -> DataFrame:
+    """One row per leak of a block, after which executors can forget the block."""
     # An inner generator would make Catalyst run the search a second time, in a filter.
-    found = keyed.select("document", F.inline_outer(leaks("text"))).where("edits IS NOT NULL")
-    stored = materialize(found, "leaks")
+    found = keyed.select("document", F.inline_outer(_search(shared, leak)))
+    stored = materialize(found.where("edits IS NOT NULL"), "leaks")
     shared.destroy()
     return stored
 
 
+def _without_repeats(ordered: Column) -> Column:
+    """Like ``array_distinct``, which would compare every pair of structs."""
+    return F.filter(ordered, lambda leak, at: ~leak.eqNullSafe(F.get(ordered, at - 1)))
+
+
 def myers_distances(masks: Iterable, length: Any) -> Iterator:
     """For each character of a text, the fewest edits with which a pattern can end there.
 

@@ -65,3 +65,20 @@ def test_odd_rows(spark, as_if_large):
     corpus.assert_clashing_columns_kept(kept.collect())
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(ODD_ROWS)
     assert find_leaks(docs.limit(0), benchmark).isEmpty()
+
+
+@pytest.mark.parametrize("block_chars", [1, 1_000_000])
+def test_a_repeated_item_is_listed_once_within_and_across_blocks(spark, block_chars):
+    item, other = (prose(random.Random(seed), 10) for seed in (1, 2))
+    items = [(7, item), (None, item), (3, other), (None, item), (7, item)]
+    docs = frame(spark, [(1, f"{item} {other}"), (2, "clean")])
+    benchmark = frame(spark, items, ITEMS)
+    found = dict(find_leaks(docs, benchmark, block_chars=block_chars).drop("text").collect())
+    assert found == {1: [(None, 0, 0), (3, 0, 0), (7, 0, 0)], 2: []}
+
+
+@pytest.mark.parametrize("operator", [find_leaks, drop_contaminated])
+def test_one_block_is_searched_in_one_pass_without_a_join(spark, as_if_large, operator):
+    benchmark = frame(spark, [(1, "a made-up question to look for")], ITEMS)
+    plan = corpus.plan_of(operator(frame(spark, ODD_ROWS[:5]), benchmark))
+    assert plan.count("in_slices(") == 1 and "Join" not in plan and "Exchange" not in plan
