@@ -19,6 +19,7 @@ _MEMBER_START = (b"\x1f\x8b\x08\x04", 12, b"sl", 8)
 
 _MAX_HEADER_BYTES = 1 << 24
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 
 
 class WarcError(ValueError):
@@ -62,11 +63,24 @@ def records(file: BinaryIO) -> Iterator[tuple[dict[str, str], Callable[[], bytes
 
 
 def http_message(block: bytes) -> tuple[int | None, dict[str, str], bytes]:
-    """The status (none for a request), the headers and the body as it was sent."""
+    """The status (none for a request), the headers, and the body without chunk framing."""
     head, *body = re.split(rb"\r?\n\r?\n", block, maxsplit=1)
     first, *lines = head.split(b"\n")
     status = re.match(rb"HTTP/\S+ +(\d{3})", first)
-    return status and int(status[1]), _fields(lines), b"".join(body)
+    headers, body = _fields(lines), b"".join(body)
+    is_chunked = headers.get("transfer-encoding", "").lower().endswith("chunked")
+    return status and int(status[1]), headers, _joined_chunks(body) if is_chunked else body
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A body that is cut off, or whose chunks the crawler has joined already, stays as it is."""
+    chunks, place = [], 0
+    while head := _CHUNK_SIZE.match(body, place):
+        if not (size := int(head[1], 16)):
+            return b"".join(chunks)
+        place = head.end() + size
+        chunks.append(body[head.end() : place])
+    return body
 
 
 def _read_headers(stream: BinaryIO) -> dict[str, str] | None:

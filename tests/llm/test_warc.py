@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ledgerspark.llm.page_archive import archive_index, archive_pages
 from ledgerspark.llm.warc import WarcReader, read_warc, register, write_warc
-from ledgerspark.llm.warc_format import WarcError, compressed_record, records
+from ledgerspark.llm.warc_format import WarcError, compressed_record, http_message, records
 from ledgerspark.llm.warc_ranges import open_range
 from tests.compare import rows_of
 from tests.llm.corpus import frame, with_clashing_columns
@@ -55,6 +55,21 @@ def test_folded_and_repeated_headers():
     assert next(records(io.BytesIO(record)))[0]["note"] == "one two, three"
 
 
+@pytest.mark.parametrize(
+    ("coding", "sent", "payload"),
+    [
+        (b"Chunked", b"3\r\n0\r\n\r\nA;x=1\r\n0123456789\r\n0\r\nEnd: 1\r\n\r\n", b"0\r\n0123456789"),
+        (b"chunked", b"0\r\n\r\n", b""),
+        (b"chunked", b"<p>joined</p>", b"<p>joined</p>"),
+        (b"chunked", b"ff\r\ncut off", b"ff\r\ncut off"),
+        (b"identity", b"0\r\n\r\n", b"0\r\n\r\n"),
+    ],
+)
+def test_chunk_framing_is_not_part_of_a_payload(coding, sent, payload):
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: " + coding + b"\r\n\r\n" + sent
+    assert http_message(block) == (200, {"transfer-encoding": coding.decode()}, payload)
+
+
 def test_files_are_packed_into_partitions_by_size(tmp_path):
     for name, size in {"a.warc": 90, "b.warc.gz": 50, "c.warc": 40, "_d.draft": 10}.items():
         (tmp_path / name).write_bytes(b"x" * size)
