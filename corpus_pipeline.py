@@ -16,8 +16,9 @@ from ledgerspark.llm.line_dedup import dedup_lines, is_blank
 from ledgerspark.llm.near_duplicates import drop_near_duplicates
 from ledgerspark.llm.queries import default_tokenizer, toxicity_model
 from ledgerspark.llm.toxicity import drop_toxic
-from ledgerspark.runtime import materialize
+from ledgerspark.runtime import scratch_folder
 from ledgerspark.sources.inputs import read_input
+from ledgerspark.sources.tables import Table
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +64,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread."""
-    docs = read_input(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of ``sf_dir``. Each result is stored as Parquet and reread.
+
+    Args:
+        folder: Where the results go, one table per stage; by default a new scratch folder. Given
+            the folder of a stopped run on the same ``sf_dir``, this goes on after the last stage
+            that was finished. Take a new one when the input files have changed.
+    """
+    folder = folder or scratch_folder(spark, "corpus")
+    docs, origin = read_input(spark, sf_dir, "documents"), {"input": str(sf_dir)}
     for name, stage in STAGES:
-        kept = stage(spark, docs, sf_dir)
-        with shuffles_released(spark):
-            docs = materialize(kept, name)
+        table = Table(spark, f"{folder}/{name}")
+        version = table.latest()
+        if not version or version.labels != origin:
+            kept = stage(spark, docs, sf_dir)
+            with shuffles_released(spark):
+                version = table.replace(kept, origin)
+        docs, origin = table.read(version.number), {"input": version.parts}
     return docs

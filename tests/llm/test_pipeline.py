@@ -4,6 +4,8 @@ import random
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from ledgerspark.runtime import materialize
@@ -64,5 +66,28 @@ def test_each_stage_takes_effect(spark, data_dir):
     assert set(rows_of(docs, "lossless", "removed_lines", "leaks", "score")) == {(True, 1, 2, 3)}
 
 
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, data_dir, tmp_path, monkeypatch):
+    ran, results = [], str(tmp_path / "results")
+    conditions = {"low": "doc_id < 5", "even": "isnull(raise_error('stopped for the test'))"}
+
+    def filtering(name):
+        def stage(spark, docs, sf_dir):
+            ran.append(name)
+            return docs.where(conditions[name])
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(filtering, conditions)))
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped for the test"):
+        corpus_pipeline.run(spark, data_dir, results)
+    conditions["even"] = "doc_id % 2 = 0"
+    assert rows_of(corpus_pipeline.run(spark, data_dir, results), "doc_id") == [(2,), (4,)]
+    assert ran == ["low", "even", "even"]
+
+    (tmp_path / "other").mkdir()
+    other_dir = folder(tmp_path / "other", [(0, CLEAN), (1, OTHER)])
+    assert rows_of(corpus_pipeline.run(spark, other_dir, results), "doc_id") == [(0,)]
+
+
 def test_a_run_without_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder(tmp_path, [])).select("piece_ids").isEmpty()
