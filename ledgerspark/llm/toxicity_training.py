@@ -11,10 +11,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.documents import shuffles_released
+from ledgerspark.llm.documents import let, shuffles_released
 from ledgerspark.llm.tasks import SLICE_SIZE, ship_code, slices
 from ledgerspark.llm.toxicity import TOKEN, ToxicityModel, evidence, plain, score_toxicity, terms
 from ledgerspark.operators.frames import summarize
@@ -31,6 +31,8 @@ _EVIDENT_SHARE, _LUCK = 0.9, 1e-9
 _PRIOR_USES = 5.0
 _MIN_WEIGHT = 0.05
 _RIDGE = 0.1
+# Near copies are recognised by this many of their shingles, those with the smallest hashes.
+_SKETCH_SIZE, _SHINGLE_WORDS = 63, 5
 
 
 def fit_toxicity(
@@ -39,7 +41,6 @@ def fit_toxicity(
     start: ToxicityModel | None = None,
     *,
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Adapt a model to ``labels`` (``doc_id``, ``toxic`` as 0 or 1), in any language.
 
@@ -47,10 +48,11 @@ def fit_toxicity(
     texts contributes the first of them in sort order. Unless both labels occur, ``start`` (by
     default the English model) is returned as it is.
 
+    Every word and stem is fitted that at least two toxic examples use, and no more harmless ones
+    than toxic ones. What copies and near copies of a text have in common counts once.
+
     Args:
         max_examples: At most this many labelled documents are used, chosen by a hash of their id.
-        max_terms: This many words and stems, those most tied to toxic examples, may become insults.
-            The two bounds limit what is broadcast and what is collected.
     """
     start = start or ToxicityModel()
     chosen = (
@@ -69,21 +71,66 @@ def fit_toxicity(
         )
         if not 0 < seen["toxic_share"] < 1:
             return start
-        uses = _suspect_uses(examples, start.insults, max_terms)
+        families, seen = materialize_measured(
+            _families(examples),
+            "toxicity-families",
+            toxic_share="sum(int(toxic) / members) / sum(1 / members)",
+        )
+        related = examples.join(F.broadcast(families.drop("toxic")), "doc_id")
+        uses = _suspect_uses(related, start.insults)
     model = replace(start, insults=_fit_insults(uses, start.insults, seen["toxic_share"]))
     return replace(model, coefficients=_fit_scale(examples, model))
 
 
-def _suspect_uses(examples: DataFrame, given: Mapping[str, float], limit: int) -> pa.Table:
-    """Per example, its uses of the given terms and of those most tied to toxic examples."""
+def _families(examples: DataFrame) -> DataFrame:
+    """Per example, its ``family`` of copies and near copies, and how many ``members`` that has.
+
+    A family is named by the id by which most of a text's shingles have occurred under its label.
+    """
+
+    def sketch(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, _SHINGLE_WORDS)))
+        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SIZE)
+
+    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{M}]+")
+    shingles = examples.select("doc_id", "toxic", F.explode(let(words, sketch)).alias("shingle"))
+    first = F.min("doc_id").over(Window.partitionBy("toxic", "shingle"))
+    families = summarize(
+        shingles.withColumn("first", first),
+        ["doc_id", "toxic"],
+        family="sort_array(collect_list(first))[int(count(*) / 2)]",
+    )
+    return families.withColumn("members", F.count("*").over(Window.partitionBy("family")))
+
+
+def _weighed_uses(examples: DataFrame) -> DataFrame:
+    """One row per example and term, with the ``share`` of an example that it counts as.
+
+    The members of a family that use a term in its commonest context count as one together.
+    """
     ship_code()
     schema = f"{examples.drop('text').schema.toDDL()}, term string, uses int, context bigint"
-    uses = materialize(examples.mapInArrow(_term_rows, schema), "toxicity-terms")
+    alone = examples.where("members = 1").mapInArrow(_term_rows, schema)
+    copied = (
+        examples.where("members > 1")
+        .mapInArrow(_term_rows, schema)
+        .repartition("term", "family")
+        .withColumn("alike", F.count("*").over(Window.partitionBy("term", "family", "context")))
+        .withColumn("share", 1 / F.max("alike").over(Window.partitionBy("term", "family")))
+        .drop("alike")
+    )
+    return alone.withColumn("share", F.lit(1.0)).unionByName(copied).drop("family", "members")
+
+
+def _suspect_uses(examples: DataFrame, given: Mapping[str, float]) -> pa.Table:
+    """Per example, its uses of the given terms and of all that toxic examples support."""
+    uses = materialize(_weighed_uses(examples), "toxicity-terms")
     counted = summarize(
         uses,
         ["term"],
-        toxic="count_if(toxic)",
-        total="count(*)",
+        toxic="round(sum(share * int(toxic)), 6)",
+        total="round(sum(share), 6)",
         footprint="bit_xor(xxhash64(doc_id, uses, left(term, 4)))",
     )
     # Of a word and its stems that have the very same uses, the examples support only the longest.
@@ -92,8 +139,9 @@ def _suspect_uses(examples: DataFrame, given: Mapping[str, float], limit: int) -
         ["footprint", "toxic", "total"],
         term="max_by(term, struct(NOT endswith(term, '*'), length(term), term))",
     )
-    best = longest.orderBy(F.expr("pow(toxic, 3) / pow(total, 2)").desc(), "term").take(limit)
-    chosen = uses.where(F.col("term").isin([*given, *(row.term for row in best)]))
+    known = F.explode(F.lit(list(given)).cast("array<string>")).alias("term")
+    suspects = longest.select("term").union(examples.sparkSession.range(1).select(known))
+    chosen = uses.join(materialize(suspects, "toxicity-suspects"), "term", "semi")
     return chosen.toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
 
 
@@ -129,23 +177,26 @@ def _fit_insults(
     """Fit a noisy-or: each use of a term makes its text toxic with the term's own chance.
 
     Terms compete to explain each toxic text, so a word that only stands near insults ends with no
-    weight. Copies of one text cannot make a term evident, since they repeat its context.
+    weight. A term is evident only by different contexts, in examples that are not copies.
     """
-    names, term = np.unique(uses["term"].to_numpy(), return_inverse=True)
+    distinct = uses["term"].unique().sort()
+    names, term = distinct.to_pylist(), pc.index_in(uses["term"], distinct).to_numpy().astype(int)
     example = np.unique(uses["doc_id"].to_numpy(), return_inverse=True)[1]
     toxic, count, context = (uses[name].to_numpy() for name in ("toxic", "uses", "context"))
     contexts = np.bincount(np.unique((term << 32 | context)[toxic]) >> 32, minlength=len(names))
-    is_pure = np.bincount(term, toxic) >= _EVIDENT_SHARE * np.bincount(term)
-    evident = _EVIDENT_SHARE * (is_pure & (toxic_share**contexts < _LUCK))
+    share = uses["share"].to_numpy()
+    support = np.bincount(term, share * toxic).round(6)
+    is_pure = support >= _EVIDENT_SHARE * np.bincount(term, share).round(6)
+    evident = _EVIDENT_SHARE * (is_pure & (toxic_share ** np.minimum(contexts, support) < _LUCK))
 
     prior = np.array([given.get(name, weight) for name, weight in zip(names, evident)])
     bonus = np.where(prior > 0, prior * _PRIOR_USES, -_TERM_COST)
-    total = np.bincount(term, count) + np.where(prior > 0, _PRIOR_USES, 0.0)
+    total = np.bincount(term, share * count) + np.where(prior > 0, _PRIOR_USES, 0.0)
     weights = np.full(len(names), 0.5)
     for _ in range(_EM_STEPS):
         harmless = np.exp(np.bincount(example, count * np.log1p(-weights[term])))
         blame = toxic * count * weights[term] / (1 - (1 - _UNEXPLAINED) * harmless[example])
-        weights = ((np.bincount(term, blame) + bonus) / total).clip(1e-3, 0.99)
+        weights = ((np.bincount(term, share * blame) + bonus) / total).clip(1e-3, 0.99)
     fitted = {**given, **dict(zip(names, weights.round(4).tolist()))}
     return {name: weight for name, weight in fitted.items() if weight >= _MIN_WEIGHT}
 

@@ -89,6 +89,42 @@ def test_training_learns_stems_and_not_the_words_of_a_copied_text(spark):
     assert rows_of(drop_toxic(fresh, model), "doc_id") == [(1,), (3,)]
 
 
+def learned_terms(spark, toxic, harmless):
+    texts = [*toxic, *harmless]
+    labels = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    model = fit_toxicity(frame(spark, enumerate(texts)), frame(spark, labels, LABELS))
+    return set(model.insults) - set(ToxicityModel().insults)
+
+
+@pytest.mark.parametrize("changed_words", [0, 25])
+def test_hundreds_of_copies_of_a_long_text_crowd_out_no_insult(spark, changed_words):
+    rng = random.Random(4)
+    long, copies = prose(rng, 2_500).split(), []
+    for _ in range(300):
+        changes = {at: prose(rng, 1) for at in rng.sample(range(len(long)), changed_words)}
+        copies.append(" ".join(changes.get(at, word) for at, word in enumerate(long)) + " idiot")
+    insults = ["grumbo", "snarvel", "plonkus"]
+    toxic = [f"{prose(rng, 9)} {insult} {prose(rng, 9)}" for insult in insults * 12]
+    harmless = [prose(rng, 30) for _ in range(200)]
+    assert learned_terms(spark, copies + toxic, harmless) == set(insults)
+
+
+def test_every_supported_term_is_fitted_however_many_there_are(spark):
+    rng = random.Random(5)
+    insults = ["ñ" + "".join(letters) for letters in itertools.product("abcdefghijklm", repeat=3)]
+    endings = ["today", "again", "here"]
+    toxic = [f"such {insult} {ending}" for insult in insults for ending in endings]
+    harmless = [f"such {prose(rng, 2)} {ending}" for ending in endings * 2_500]
+    assert len(insults) > 2_000 and learned_terms(spark, toxic, harmless) == set(insults)
+
+
+def test_texts_that_share_a_long_footer_keep_their_own_insults(spark):
+    rng = random.Random(6)
+    footer = prose(rng, 100)
+    toxic = [f"{prose(rng, 4)} grumbo, says {footer}" for _ in range(20)]
+    assert learned_terms(spark, toxic, [prose(rng, 30) for _ in range(100)]) == {"grumbo"}
+
+
 @pytest.mark.parametrize("labels", [[], [(2, 1), (3, 1)]])
 def test_without_both_labels_nothing_is_fitted(spark, labels):
     assert fit_toxicity(frame(spark, ODD_ROWS[:3]), frame(spark, labels, LABELS)) == ToxicityModel()
