@@ -46,7 +46,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, or a long line of one."""
+    """Drop the documents that hold a benchmark item, or a line long enough to identify one."""
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 

@@ -41,6 +41,7 @@ def find_leaks(
     error_rate: float = 0.1,
     min_chars: int = 20,
     min_line_chars: int | None = 80,
+    min_line_words: int = 8,
     block_chars: int = 1_000_000,
     into: str = "leaks",
 ) -> DataFrame:
@@ -56,6 +57,7 @@ def find_leaks(
         min_chars: A shorter item, such as "yes" or a null, is no evidence and is not looked for.
         min_line_chars: A line of an item that is this long is also looked for alone, since line
             deduplication or a quotation may have left only that. None looks for whole items only.
+        min_line_words: So is a shorter line that has this many words and ``min_chars`` characters.
         block_chars: The benchmark is broadcast in blocks that end at the first item to pass this
             size. Each block costs one scan of the documents. The last is searched as the result is
             read, so a benchmark of one block needs no join and no shuffle.
@@ -65,7 +67,7 @@ def find_leaks(
     leak = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, line int, edits int"
     keyed = docs.select(document_key().alias("document"), "text")
     found = [keyed.select("document").limit(0), empty_frame(docs.sparkSession, leak)]
-    blocks = _passage_blocks(benchmark, max(min_chars, 1), min_line_chars, block_chars)
+    blocks = _passage_blocks(benchmark, min_chars, min_line_chars, min_line_words, block_chars)
     shared = None
     for passages in blocks:
         if shared:
@@ -84,19 +86,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: Any) ->
 
 
 def _passage_blocks(
-    benchmark: DataFrame, min_chars: int, min_line_chars: int | None, block_chars: int
+    benchmark: DataFrame,
+    min_chars: int,
+    min_line_chars: int | None,
+    min_line_words: int,
+    block_chars: int,
 ) -> Iterator[dict[str, list[tuple]]]:
     """Bounded blocks of folded passages, each with the items and lines that it stands for."""
+
+    def is_evidence(line: str) -> bool:
+        has_words = len(line) >= min_chars and len(line.split()) >= max(min_line_words, 1)
+        return has_words or len(line) >= min_line_chars
+
     block, size = defaultdict(list), 0
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     for item_id, text in items.toLocalIterator():
         lines = text.split("\n") if min_line_chars else []
         codes, bounds = folded([text, *lines], "LMN")
         whole, *lines = (as_text(codes[start:end]).strip() for start, end in pairwise(bounds))
-        if len(whole) < min_chars:
+        if len(whole) < max(min_chars, 1):
             continue
         for line, passage in enumerate([whole, *lines]):
-            if line == 0 or min_line_chars <= len(passage) < len(whole):
+            if line == 0 or (len(passage) < len(whole) and is_evidence(passage)):
                 block[passage].append((item_id, line))
                 size += len(passage)
         if size >= block_chars:

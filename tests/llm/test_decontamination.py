@@ -6,6 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerspark.llm.decontamination import PieceIndex, drop_contaminated, find_leaks
+from ledgerspark.llm.line_dedup import dedup_lines
+from ledgerspark.runtime import materialize
 from tests.compare import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, edit_distance, frame, mutated, prose
@@ -50,6 +52,19 @@ def test_edited_and_reformatted_items_are_found(spark, block_chars):
     ]
 
 
+def test_short_lines_that_line_deduplication_leaves_of_an_item_are_found(spark):
+    # The question and its answer are made up for the test.
+    first, last = "Which of the red boats left port first?", "Answer: the second"
+    item = f"{first}\n{prose(random.Random(1), 30)}\n{last}"
+    texts = [f"quiz {item} done", f"another quiz {item} the end", first.replace("red", "rad"), last]
+    docs = materialize(dedup_lines(frame(spark, enumerate(texts))), "deduplicated")
+    benchmark = frame(spark, [(7, item)], ITEMS)
+    found = dict(find_leaks(docs, benchmark).select("doc_id", "leaks").collect())
+    assert [found[1], found[2], found[3]] == [[(7, 1, 0)], [(7, 1, 1)], []]
+    whole_only = drop_contaminated(docs, benchmark, min_line_chars=None)
+    assert rows_of(whole_only, "doc_id") == [(1,), (2,), (3,)]
+
+
 def test_a_text_in_which_every_piece_hits_everywhere():
     index = PieceIndex({"a" * 99 + "b": [(7, 0)]}, 0.1)
     assert index.leaks(pa.array(["a" * 50_000, None])) == [[(7, 0, 1)], []]
