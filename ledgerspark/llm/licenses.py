@@ -15,7 +15,10 @@ from ledgerspark.llm.license_templates import default_templates
 MAX_TEMPLATE_CHARS = 20_000_000
 
 _TEMPLATES = "array<struct<license string, bigrams array<bigint>>>"
+_RUNS = "array<struct<first int, bigrams array<bigint>>>"
+_MATCHES = "array<struct<negated double, license string, clauses int, first int>>"
 _SIEVE_SLOTS_PER_BIGRAM = 32
+_CLAUSE_END = r"[\p{P}|][\s\p{Z}]|\n"
 
 
 def scan_licenses(
@@ -23,10 +26,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the ``licenses`` that a text declares, and the best as ``license`` and ``dice``.
 
-    The whole text, each paragraph and each line are compared with the templates, ignoring case,
-    punctuation and the spelling "licence". Each such passage declares the licence of its closest
-    template, if their Dice coefficient reaches ``threshold``. The list has each licence once, by
-    falling coefficient; ties go to the identifier that sorts first.
+    A clause ends with its line, or at punctuation before white space. Every run of neighbouring
+    clauses is a passage, and so are thus all sentences, lines, paragraphs and runs of them. Case,
+    punctuation and the spelling "licence" are ignored. A passage declares the licence of its
+    closest template, if their Dice coefficient reaches ``threshold``. Passages are taken from the
+    closest down and may not overlap, so that part of a licence is not read as a related one. The
+    list has each licence once, by falling coefficient; ties go to the identifier that sorts first.
 
     A text that declares nothing, is null or has fewer than two words gets an empty list and two
     nulls. Nothing is shuffled, and each row is scanned on its own.
@@ -38,34 +43,93 @@ def scan_licenses(
         raise ValueError("The threshold must be above 0 and at most 1")
     chosen = default_templates() if templates is None else templates
     prepared, sieve = _prepare(docs.sparkSession, chosen)
+    text = F.coalesce("text", F.lit(""))
 
-    def closest(bigrams: Column) -> Column:
-        size = F.size(bigrams)
-        known = F.size(F.filter(bigrams, lambda one: sieve[F.pmod(one, F.size(sieve)).cast("int")]))
+    # No passage shares more bigrams with a template than the whole text does.
+    def within_reach(known: Column) -> Column:
+        def reachable(template: Column) -> Column:
+            def suffices(shared: Column) -> Column:
+                return _dice(shared, shared, F.size(template.bigrams)) >= threshold
 
-        def dice(shared: Column, other_size: Column) -> Column:
-            return F.try_divide(2 * shared, size + other_size)
+            shared = F.size(F.array_intersect(known, template.bigrams))
+            return suffices(F.size(known)) & let(shared, suffices)
 
-        def compared(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template.bigrams))
-            negated = -dice(shared, F.size(template.bigrams))
-            return F.struct(negated.alias("negated"), template.license.alias("license"))
+        return F.filter(prepared, reachable)
 
-        # At most ``most`` bigrams can be shared, which is enough only for templates of some sizes.
-        def best(most: Column) -> Column:
-            def within_bounds(template: Column) -> Column:
-                other_size = F.size(template.bigrams)
-                return dice(F.least(most, other_size), other_size) >= threshold
+    def declared(candidates: Column) -> Column:
+        matches = let(_clauses(text), lambda clauses: _matches(clauses, candidates, threshold))
+        return F.when(F.size(candidates) > 0, _disjoint(matches)).otherwise(_empty(_MATCHES))
 
-            scores = F.transform(F.filter(prepared, within_bounds), compared)
-            return F.when(dice(most, most) >= threshold, F.array_min(scores))
+    known = F.filter(
+        _bigrams(_words(text)), lambda one: sieve[F.pmod(one, F.size(sieve)).cast("int")]
+    )
+    found = let(let(known, within_reach), declared)
+    return with_fields(docs, let(let(found, _once_each), _summary))
+
+
+def _matches(clauses: Column, templates: Column, threshold: float) -> Column:
+    """The runs of clauses that reach the threshold, each with its closest template.
+
+    A run grows until it has too many bigrams for any template. Of runs that end together and have
+    the same bigrams only the shortest goes on, so the templates' size bounds how many are open.
+    """
+    largest = F.array_max(F.transform(templates, lambda template: F.size(template.bigrams)))
+
+    def advance(state: Column, at: Column) -> Column:
+        def extended(added: Column) -> Column:
+            return F.transform(
+                state.runs, lambda run: run.withField("bigrams", F.array_union(run.bigrams, added))
+            )
+
+        def still_open(runs: Column) -> Column:
+            def stays(run: Column, place: Column) -> Column:
+                size = F.size(run.bigrams)
+                repeats = size.eqNullSafe(F.size(F.get(runs, place + 1).bigrams))
+                return ~repeats & (_dice(largest, size, largest) >= threshold)
+
+            return F.filter(runs, stays)
+
+        def closest(run: Column) -> Column:
+            def compared(template: Column) -> Column:
+                sizes = F.size(run.bigrams), F.size(template.bigrams)
+                shared = F.size(F.array_intersect(run.bigrams, template.bigrams))
+                match = F.struct(
+                    (-_dice(shared, *sizes)).alias("negated"),
+                    template.license.alias("license"),
+                    (at + 1 - run.first).alias("clauses"),
+                    run.first.alias("first"),
+                )
+                return F.when(_dice(F.least(*sizes), *sizes) >= threshold, match)
+
+            return F.array_min(F.transform(templates, compared))
 
-        return let(known, best)
+        def scored(runs: Column) -> Column:
+            close = F.filter(F.transform(runs, closest), lambda one: one.negated <= -threshold)
+            return F.struct(runs.alias("runs"), F.concat(state.found, close).alias("found"))
 
-    passages = let(_normalized(F.coalesce("text", F.lit(""))), _passages)
-    scores = F.transform(passages, lambda passage: let(_bigrams(passage), closest))
-    matches = F.sort_array(F.array_distinct(F.filter(scores, lambda s: s.negated <= -threshold)))
-    return with_fields(docs, let(let(matches, _once_each), _summary))
+        bridged = _bigrams(F.concat(F.slice(F.get(clauses, at - 1), -1, 1), clauses[at]))
+        fresh = F.struct(at.alias("first"), _bigrams(clauses[at]).alias("bigrams"))
+        return let(let(F.concat(let(bridged, extended), F.array(fresh)), still_open), scored)
+
+    start = F.struct(_empty(_RUNS).alias("runs"), _empty(_MATCHES).alias("found"))
+    return F.aggregate(F.transform(clauses, lambda _, at: at), start, advance).found
+
+
+def _disjoint(matches: Column) -> Column:
+    """From the closest match down, those that overlap none that was taken before."""
+
+    def take(taken: Column, match: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            end = F.least(match.first + match.clauses, other.first + other.clauses)
+            return F.greatest(match.first, other.first) < end
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(taken, F.array(match)))
+
+    return F.aggregate(F.sort_array(matches), _empty(_MATCHES), take)
+
+
+def _dice(shared: Column, size: Column, other_size: Column) -> Column:
+    return F.try_divide(2 * shared, size + other_size)
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
@@ -75,7 +139,7 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple
     prepared = F.transform(
         _constant(list(templates), "array<array<string>>"),
         lambda pair: F.struct(
-            pair[0].alias("license"), _bigrams(_normalized(pair[1])).alias("bigrams")
+            pair[0].alias("license"), _bigrams(_words(pair[1])).alias("bigrams")
         ),
     )
     rows = json.loads(spark.range(1).select(F.to_json(prepared)).first()[0])
@@ -90,15 +154,19 @@ def _constant(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def _normalized(text: Column) -> Column:
-    """Words in lower case, with spaces and the line feeds between them."""
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N} \n]+", " ")
-    return F.replace(words, F.lit("licence"), F.lit("license"))
+def _empty(kind: str) -> Column:
+    return F.array().cast(kind)
+
+
+def _words(text: Column) -> Column:
+    """The words of a text, in lower case."""
+    spelt = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.array_remove(F.split(spelt, r"[^\p{L}\p{N}]+"), "")
 
 
-def _passages(text: Column) -> Column:
-    paragraphs = F.split(text, r"\n *+\n")
-    return F.array_distinct(F.concat(F.array(text), paragraphs, F.split(text, "\n")))
+def _clauses(text: Column) -> Column:
+    """The words of each clause that has any."""
+    return F.filter(F.transform(F.split(text, _CLAUSE_END), _words), lambda one: F.size(one) > 0)
 
 
 def _bigrams(passage: Column) -> Column:
@@ -109,8 +177,7 @@ def _bigrams(passage: Column) -> Column:
         hashes = F.transform(firsts, lambda word, at: F.xxhash64(word, words[at + 1]))
         return F.array_distinct(hashes)
 
-    spaced = F.replace(passage, F.lit("\n"), F.lit(" "))
-    return let(F.array_remove(F.split(spaced, " "), ""), pairs)
+    return let(passage, pairs)
 
 
 def _once_each(matches: Column) -> Column:

@@ -1,8 +1,9 @@
 import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
+import regex
 
 from ledgerspark.llm.license_templates import default_templates
 from ledgerspark.llm.licenses import scan_licenses
@@ -17,9 +18,15 @@ def bigrams(text):
 
 def without_pruning(text, threshold):
     templates, best = [(name, bigrams(body)) for name, body in default_templates()], {}
-    for ours in map(bigrams, [text, *text.split("\n\n"), *text.split("\n")]):
+    clauses = [part for part in regex.split(r"[\p{P}|]\s|\n", text) if re.search(r"[^\W_]", part)]
+    matches, taken = [], set()
+    for first, end in combinations(range(len(clauses) + 1), 2):
+        ours = bigrams(" ".join(clauses[first:end]))
         negated, name = min((-2 * len(ours & t) / (len(ours) + len(t)), n) for n, t in templates)
-        if -negated >= threshold:
+        matches.append((negated, name, end - first, first))
+    for negated, name, length, first in sorted(matches):
+        if -negated >= threshold and taken.isdisjoint(range(first, first + length)):
+            taken.update(range(first, first + length))
             best[name] = max(best.get(name, 0), -negated)
     return sorted(best.items(), key=lambda pair: (-pair[1], pair[0]))
 
@@ -48,6 +55,34 @@ def test_similar_licences_are_told_apart(spark):
     assert [row.license for row in scan_licenses(docs).collect()] == list(notices.values())
 
 
+def declared(spark, texts):
+    found = scan_licenses(frame(spark, enumerate(texts))).collect()
+    return [list(map(tuple, row.licenses)) for row in found]
+
+
+def test_notices_that_share_their_line_are_found(spark):
+    # The copyright holders are made up for the test.
+    notices = {
+        "Copyright 2024 Acme. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Home | (c) 2024 Acme, all rights reserved | Contact": "LicenseRef-All-Rights-Reserved",
+        "Copyright (c) 2024 Jane Doe. Released under the MIT License.": "MIT",
+        "# Written by Jane Doe. Released under\n# the MIT License. Patches are welcome.": "MIT",
+        "so on\n" * 5_000 + "Made by Acme. Released under the MIT License.": "MIT",
+    }
+    assert declared(spark, notices) == [[(name, 1.0)] for name in notices.values()]
+
+
+def test_a_licence_of_several_paragraphs_is_found_and_its_relatives_are_not(spark):
+    wording, body = dict(default_templates()), prose(random.Random(2), 2_000)
+    bsd = re.sub(r"\n(?=\d\.|THIS)", "\n\n", wording["BSD-3-Clause"])
+    heads = [bsd, wording["GPL-3.0"], f"All rights reserved.\n{bsd}"]
+    assert declared(spark, [f"{head}\n\n{body}" for head in heads]) == [
+        [("BSD-3-Clause", 1.0)],
+        [("GPL-3.0", 1.0)],
+        [("BSD-3-Clause", 1.0), ("LicenseRef-All-Rights-Reserved", 1.0)],
+    ]
+
+
 def test_own_templates_and_ties(spark):
     docs = frame(spark, [(1, "free for all\nfree for all")])
     templates = [("b", "Free for all"), ("a", "free, for all"), ("c", "")]
