@@ -2,6 +2,8 @@
 
 Each job compares the extract with what is stored, so running it again changes nothing. On a table
 that is partitioned by fiscal year, the years without a change keep their files.
+
+Rows are stored and shuffled series by series, so that a series' labels compress to almost nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.incremental.merging import merge_changes
-from ledgerspark.operators.cleaning import dated_rows, entries
+from ledgerspark.operators.cleaning import SERIES_ORDER, dated_rows, entries
 from ledgerspark.operators.frames import side_by_side, union_all
 from ledgerspark.sources.tables import Table
 from ledgerspark.statements import ARRIVAL, AUDIT_COLUMNS, FULL_KEY, TYPED_COLUMNS, Statement
@@ -31,14 +33,16 @@ def upsert_extract(table: Table, extract: DataFrame, statement: Statement, load:
     """
     values, labels = ("amount", *AUDIT_COLUMNS), {"load": load}
     if not (latest := table.latest()):
-        first = entries(extract, statement)
-        table.replace(first.selectExpr(*FULL_KEY, *values, "'unchanged' AS last_action"), labels)
+        first = entries(extract, statement, ranged=True)
+        rows = first.selectExpr(*FULL_KEY, *values, "'unchanged' AS last_action")
+        table.replace(rows, labels, ranged_by=SERIES_ORDER)
         return
     if latest.labels.get("load", 0) >= load:
         return
 
     stored = table.read().selectExpr("*", f"0L AS {ARRIVAL}")
-    pairs = side_by_side(stored, dated_rows(extract, statement), FULL_KEY, ARRIVAL).selectExpr(
+    dated = dated_rows(extract, statement)
+    pairs = side_by_side(stored, dated, SERIES_ORDER, ARRIVAL, ranged=True).selectExpr(
         "*",
         """CASE WHEN new_amount IS NULL THEN 'withdrawn'
                 WHEN old_amount IS NULL THEN 'inserted'
@@ -51,19 +55,20 @@ def upsert_extract(table: Table, extract: DataFrame, statement: Statement, load:
         *(f"if({keeps_values}, old_{name}, new_{name}) AS {name}" for name in values),
         "last_action",
     )
-    merge_changes(table, changes, FULL_KEY, labels=labels)
+    merge_changes(table, changes, SERIES_ORDER, labels=labels)
 
 
 def start_history(table: Table, extract: DataFrame, statement: Statement) -> None:
     """Begin a change history: each entry is version 1, valid from the time it was loaded."""
     table.replace(
-        entries(extract, statement).selectExpr(
+        entries(extract, statement, ranged=True).selectExpr(
             *FULL_KEY,
             "1 AS version",
             "amount",
             "_ingested_at AS valid_from",
             "timestamp(NULL) AS valid_to",
-        )
+        ),
+        ranged_by=SERIES_ORDER,
     )
 
 
@@ -75,7 +80,8 @@ def extend_history(
     An entry that returns after it was withdrawn continues its version numbers.
     """
     latest_first = table.read().selectExpr("*", f"-version AS {ARRIVAL}")
-    pairs = side_by_side(latest_first, dated_rows(extract, statement), FULL_KEY, ARRIVAL)
+    dated = dated_rows(extract, statement)
+    pairs = side_by_side(latest_first, dated, SERIES_ORDER, ARRIVAL, ranged=True)
     changes = (
         pairs.selectExpr("*", "if(old_valid_to IS NULL, old_amount, NULL) AS current_amount")
         .where("NOT current_amount <=> new_amount")
@@ -87,7 +93,7 @@ def extend_history(
                AS (version, amount, valid_from, valid_to)""",
         )
     )
-    merge_changes(table, changes.where("amount IS NOT NULL"), [*FULL_KEY, "version"])
+    merge_changes(table, changes.where("amount IS NOT NULL"), [*SERIES_ORDER, "version"])
 
 
 def backfill_year(table: Table, extract: DataFrame, statement: Statement, year: int) -> None:

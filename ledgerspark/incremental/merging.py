@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import join_null_safe
+from ledgerspark.operators.frames import in_key_ranges
 from ledgerspark.runtime import materialize_measured
 from ledgerspark.sources.tables import Labels, Table
 
@@ -23,14 +24,22 @@ def merge_changes(
     Only the partitions with a change are rewritten, so a row's partition must follow from its
     keys. Without changes no version is committed, except the first. Null keys match.
 
+    One shuffle both brings each row to its change and lays out the files, sorted by ``keys``.
+
     Args:
         deleted: SQL that is true for a change that removes its row.
     """
     stored, parts, current = stage_changes(table, changes)
     if parts or not table.latest():
-        untouched = join_null_safe(current, stored.select(*keys), keys, "anti")
-        written = stored.where(f"NOT ({deleted})").select(*current.columns)
-        table.replace_parts(untouched.unionByName(written), parts, labels)
+        marked = stored.select(*current.columns, F.expr(f"({deleted}) IS FALSE AS _written"))
+        both = current.unionByName(marked, allowMissingColumns=True)
+        place = ["_partition", *keys]
+        merged = (
+            in_key_ranges(both.withColumn("_partition", F.expr(table.part_name)), place)
+            .withColumn("_changes", F.count("_written").over(Window.partitionBy(*place)))
+            .where("_written OR _changes = 0")
+        )
+        table.replace_parts(merged.select(*current.columns), parts, labels, ranged_by=keys)
 
 
 def stage_changes(table: Table, changes: DataFrame) -> tuple[DataFrame, list[str], DataFrame]:

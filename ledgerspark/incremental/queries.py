@@ -18,6 +18,7 @@ from ledgerspark.incremental.entries import (
 from ledgerspark.incremental.marts import merge_periods, refresh_monthly_mart
 from ledgerspark.incremental.snapshots import all_versions, append_extract
 from ledgerspark.operators.cleaning import (
+    SERIES_ORDER,
     dated_rows,
     entries,
     valid_rows,
@@ -105,7 +106,7 @@ def outlays_third_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     together(spark, merge_each, record_each)
     versions = history.read().selectExpr("*", "valid_to IS NULL AS is_current")
     latest = merged.read().select(*FULL_KEY, "last_action", *AUDIT_COLUMNS)
-    return with_own_names(join_null_safe(versions, latest, FULL_KEY, "inner"), OUTLAYS)
+    return with_own_names(join_null_safe(versions, latest, SERIES_ORDER, "inner"), OUTLAYS)
 
 
 def fiscal_year_backfill(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:

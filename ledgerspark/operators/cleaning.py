@@ -21,6 +21,7 @@ from ledgerspark.functions.names import quoted
 from ledgerspark.operators.frames import (
     computed_once,
     first_values,
+    in_key_ranges,
     keep_first,
     summarize,
     summarize_sorting,
@@ -36,6 +37,9 @@ from ledgerspark.statements import (
 
 SERIES = ("category", "line")
 
+# The full key, in the order that puts a year's entries of one series next to each other.
+SERIES_ORDER = ("fiscal_year", *SERIES, "date")
+
 _TEXT_COLUMNS = (*SERIES, "_source")
 
 
@@ -74,9 +78,16 @@ def dated_rows(
     return valid_rows(bronze, statement.at_stated_grain(), columns)
 
 
-def entries(bronze: DataFrame, statement: Statement) -> DataFrame:
-    """The first dated row per date, fiscal year, category and line."""
-    return keep_first(dated_rows(bronze, statement), FULL_KEY, ARRIVAL)
+def entries(bronze: DataFrame, statement: Statement, *, ranged: bool = False) -> DataFrame:
+    """The first dated row per date, fiscal year, category and line.
+
+    Args:
+        ranged: Shuffle in ranges of ``SERIES_ORDER``, for entries that are stored in that order.
+    """
+    dated = dated_rows(bronze, statement)
+    if ranged:
+        return keep_first(in_key_ranges(dated, SERIES_ORDER, ARRIVAL), SERIES_ORDER, ARRIVAL)
+    return keep_first(dated, FULL_KEY, ARRIVAL)
 
 
 def readings(cash_bronze: DataFrame) -> DataFrame:

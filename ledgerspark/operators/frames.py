@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerspark.functions.names import quoted
+from ledgerspark.operators.joins import rows_per_task
+from ledgerspark.runtime import sorting_tasks
+
+# Rows are counted in so many buckets of keys, among which that of a hot key stands out.
+_KEY_BUCKETS = 1024
+
+# To size a shuffle it is enough to parse one numbered row in so many.
+_SIZING_STEP = 64
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -43,6 +51,29 @@ def summarize_sorting(rows: DataFrame, keys: Sequence[str], /, **measures: str)
     return summarize(rows, [F.hash(*keys).alias("_spread"), *keys], **measures).drop("_spread")
 
 
+def in_key_ranges(rows: DataFrame, keys: Sequence[str], serial: str = "NULL") -> DataFrame:
+    """Give each task a range of ``keys``, so that grouping by them needs no shuffle of its own.
+
+    Where most keys have a row or two, reducing them before the shuffle only spills, and similar
+    rows that travel together compress far better than hashed ones. If one key is too large for a
+    task, the rows are left as they are, for an aggregation to reduce it first.
+
+    Args:
+        serial: A column that numbers rows, by which their count is estimated. The estimate only
+            chooses the layout; all rows are returned.
+    """
+    spark = rows.sparkSession
+    buckets = summarize(
+        rows.where(f"{serial} IS NULL OR pmod(xxhash64({serial}), {_SIZING_STEP}) = 0"),
+        [F.pmod(F.xxhash64(*keys), _KEY_BUCKETS)],
+        size=f"sum(if({serial} IS NULL, 1, {_SIZING_STEP}))",
+    )
+    total, largest = buckets.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    if largest - total / _KEY_BUCKETS > rows_per_task(spark):
+        return rows
+    return rows.repartitionByRange(sorting_tasks(spark, total), *keys)
+
+
 def computed_once(**columns: Column) -> Column:
     """For ``select``: the given columns, each evaluated once per row.
 
@@ -70,15 +101,23 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str, /, **measures:
     return groups.select(*rows.columns, *measures)
 
 
-def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def side_by_side(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], order: str, *, ranged: bool = False
+) -> DataFrame:
     """One row per key of either table, with each table's first row as ``old_*`` and ``new_*``.
 
     ``order`` is a column of both that is never null, so it also tells whether a side has the key.
     Null keys match. One shuffle does the work of two deduplications and a full outer join.
+
+    Args:
+        ranged: Shuffle ``in_key_ranges``, which reads the tables more often but writes less.
     """
     sides, measures = [], {}
     for side, rows in {"old": old, "new": new}.items():
         names = {column: f"{side}_{column}" for column in rows.columns if column not in keys}
         sides.append(rows.withColumnsRenamed(names))
         measures |= first_values(names.values(), names[order])
-    return summarize_sorting(union_all(sides, allow_missing=True), keys, **measures)
+    both = union_all(sides, allow_missing=True)
+    if ranged:
+        both = in_key_ranges(both, keys, f"new_{order}")
+    return summarize_sorting(both, keys, **measures)

@@ -66,7 +66,7 @@ def salted_join(
         key_size: A column of the lookup that says how many rows its key has. If the lookup has
             every key that could be hot, this spares a pass over ``rows`` to count them.
     """
-    per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+    per_task = rows_per_task(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     counted = lookup.where(f"{key_size} > {per_task}") if key_size else rows
     hot_keys = F.broadcast(
@@ -87,6 +87,11 @@ def salted_join(
     return join_null_safe(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one key that a single task should be given."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+
+
 def fits_broadcast(rows: DataFrame, row_count: int | None = None) -> bool:
     """Whether a flat table's uncompressed size is within the session's broadcast threshold.
 

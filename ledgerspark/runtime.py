@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -17,6 +18,8 @@ from ledgerspark.errors import TooManyRowsError
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_ROWS_PER_SORT = 500_000
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the shared folder that ``spark.checkpoint.dir`` names.
@@ -86,3 +89,12 @@ def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which is sized to the cluster."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def sorting_tasks(spark: SparkSession, row_count: int) -> int:
+    """How many tasks keep the cores busy and can each sort their share of the rows in memory.
+
+    Spark sizes tasks by compressed bytes, which gives them too many rows if these compress well.
+    """
+    busy = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(busy, math.ceil(row_count / _ROWS_PER_SORT))

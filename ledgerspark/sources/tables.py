@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from typing import Any
@@ -210,10 +210,17 @@ class Table(_Versioned):
         wanted = state.parts if parts is None else [name for name in parts if name in state.parts]
         return self._scan(state.schema, (state.parts[name] for name in wanted))
 
-    def replace(self, rows: DataFrame, labels: Labels | None = None) -> Version:
-        """Replace all rows and the schema."""
+    def replace(
+        self, rows: DataFrame, labels: Labels | None = None, *, ranged_by: Sequence[str] = ()
+    ) -> Version:
+        """Replace all rows and the schema.
+
+        Args:
+            ranged_by: The keys of which each task holds a range. Files are sorted by them.
+        """
         base = self.latest()
-        return self._commit(base, "write", rows.schema.jsonValue(), self._write_parts(rows), labels)
+        written = self._write_parts(rows, ranged_by)
+        return self._commit(base, "write", rows.schema.jsonValue(), written, labels)
 
     def stored(self, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows``, and return them as stored."""
@@ -232,14 +239,23 @@ class Table(_Versioned):
         return self._commit(base, "append", schema, parts, labels)
 
     def replace_parts(
-        self, rows: DataFrame, parts: Iterable[str], labels: Labels | None = None
+        self,
+        rows: DataFrame,
+        parts: Iterable[str],
+        labels: Labels | None = None,
+        *,
+        ranged_by: Sequence[str] = (),
     ) -> Version:
-        """Make ``rows`` the whole content of the named partitions; all others keep their files."""
+        """Make ``rows`` the whole content of the named partitions; all others keep their files.
+
+        Args:
+            ranged_by: As for ``replace``. Such rows are written without another shuffle.
+        """
         base, parts = self.latest(), set(parts)
         schema = _widened(base, rows.schema)
-        if len(parts) > _FILES_PER_TASK:
+        if len(parts) > _FILES_PER_TASK and not ranged_by:
             rows = rows.withColumn(_PART, F.expr(self.part_name)).hint("rebalance", _PART)
-        written = self._write_parts(rows)
+        written = self._write_parts(rows, ranged_by)
         if stray := written.keys() - parts:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(stray)}")
         return self._commit(base, "merge", schema, _parts_except(base, parts) | written, labels)
@@ -253,11 +269,13 @@ class Table(_Versioned):
         source = f"parquet.{files} WITH (mergeSchema = {len(version.parts) > 1})"
         return {name: f"SELECT {', '.join(map(quoted, fields.names))} FROM {source}"}
 
-    def _write_parts(self, rows: DataFrame) -> dict[str, str]:
+    def _write_parts(self, rows: DataFrame, order: Sequence[str]) -> dict[str, str]:
         if self.partition_by is None:
-            return {_WHOLE: self._write(rows)}
+            return {_WHOLE: self._write(rows.sortWithinPartitions(*order) if order else rows)}
         folder = _new_folder()
         named = rows.withColumn(_PART, F.expr(self.part_name))
+        if order:
+            named = named.sortWithinPartitions(_PART, *order)
         named.write.partitionBy(_PART).parquet(self._url(folder))
         names = self._folder.names(f"{folder}/{_PART}=*")
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.errors import TooManyRowsError
 from ledgerspark.operators.components import connected_components
-from ledgerspark.operators.frames import keep_first, side_by_side
+from ledgerspark.operators.frames import in_key_ranges, keep_first, side_by_side
 from ledgerspark.operators.joins import (
     ROWS_PER_TASK_SETTING,
     fits_broadcast,
@@ -173,3 +173,18 @@ def test_concurrent_jobs_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda n: finished.append(spark.range(6 // n).count()), [0, 2, 3])
     assert sorted(finished) == [2, 3]
+
+
+def test_key_ranges_grow_in_number_not_in_size(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    rows = spark.range(1_800_000).selectExpr("id AS seq", "id DIV 2 AS key")
+    tasks = in_key_ranges(rows, ["key"], "seq").groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in rows_of(tasks, "count")]
+    assert sum(sizes) == 1_800_000
+    assert max(sizes) < 700_000
+
+
+def test_a_hot_key_is_not_brought_into_one_range(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 1000)
+    rows = spark.range(20_000).selectExpr("id AS seq", "if(id % 2 = 0, NULL, id) AS key")
+    assert in_key_ranges(rows, ["key"], "seq") is rows

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -30,6 +31,19 @@ def explain(configure, capsys):
     return plan_of
 
 
+@pytest.fixture
+def written_plans(explain, monkeypatch):
+    """Fills with the plan of every table that is written."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.mark.parametrize(
     ("name", "scans", "shuffles"),
     [
@@ -100,3 +114,17 @@ def test_jobs_scan_their_input_no_more_than_they_must(
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     result = QUERIES[name](spark, small_dir)
     assert sum(f"/{table}.parquet" in leaf for leaf in [*leaves, *result.inputFiles()]) == scans
+
+
+def test_merged_extracts_are_shuffled_once_per_write_and_stored_by_series(
+    spark, small_dir, configure, written_plans
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    files = QUERIES["outlays_third_extract"](spark, small_dir).inputFiles()
+    assert {plan.count("- Exchange") for plan in written_plans} == {1}
+    for plan in written_plans:
+        assert not re.search("Sort|Aggregate", plan.partition("- Exchange")[2])
+    order = [(name, "ascending") for name in ("fiscal_year", "category", "line", "date")]
+    assert files
+    for stored in map(pq.read_table, files):
+        assert stored == stored.sort_by(order, null_placement="at_start")
