@@ -65,7 +65,9 @@ def unassigned_amounts(units: DataFrame, entries: DataFrame) -> DataFrame:
         amount="sum(amount)",
         last_date="max(date)",
     )
-    return yearly.join(_owners(units), "category", "anti")
+    # Spark may move an anti join below the sums, where one task sorts all rows of a large agency.
+    owned = _owners(units).selectExpr("category", "true AS is_owned")
+    return yearly.join(owned, "category", "left").where("is_owned IS NULL").drop("is_owned")
 
 
 def name_clusters(valid: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def agency_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def agencies_without_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net cost that the hierarchy misses because the master data lacks its agency."""
     units = read_input(spark, data_dir, "agency_units")
-    missed = unassigned_amounts(units, read_entries(spark, data_dir, REVENUES))
+    missed = unassigned_amounts(units, read_entries(spark, data_dir, REVENUES, ranged=True))
     return with_own_labels(missed, REVENUES)
 
 

@@ -40,9 +40,11 @@ def read_extracts(
     return concurrently(spark, lambda name: read_input(spark, data_dir, name), names)
 
 
-def read_entries(spark: SparkSession, data_dir: str, statement: Statement) -> DataFrame:
+def read_entries(
+    spark: SparkSession, data_dir: str, statement: Statement, *, ranged: bool = False
+) -> DataFrame:
     """A statement's entries: its first valid row per date, fiscal year, category and line."""
-    return entries(read_bronze(spark, data_dir, statement), statement)
+    return entries(read_bronze(spark, data_dir, statement), statement, ranged=ranged)
 
 
 def read_bronze_tables(

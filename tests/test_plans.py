@@ -128,3 +128,9 @@ def test_merged_extracts_are_shuffled_once_per_write_and_stored_by_series(
     assert files
     for stored in map(pq.read_table, files):
         assert stored == stored.sort_by(order, null_placement="at_start")
+
+
+def test_no_task_gathers_a_whole_agency_to_find_its_unit(spark, small_dir, explain):
+    plan = explain(QUERIES["agencies_without_unit"](spark, small_dir))
+    steps = re.findall("Join|Aggregate|Sort|Exchange", plan.partition("bronze_revenues")[0])
+    assert (steps[0], steps.count("Join"), steps[-1]) == ("Join", 1, "Exchange")
