@@ -2,35 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.names import quoted
 from ledgerspark.operators.cleaning import is_valid, raw_fields, typed_groups, typed_rows
 from ledgerspark.operators.frames import summarize
-from ledgerspark.operators.joins import lookup_join
+from ledgerspark.operators.joins import join_null_safe, rows_per_task
 from ledgerspark.plans.silver import replace_silver
-from ledgerspark.runtime import materialize, together
+from ledgerspark.runtime import materialize, materialize_measured, sorting_tasks, together
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.statements import ARRIVAL, AUDIT_COLUMNS, FULL_KEY, Statement
 
+# A key is large if fewer than this many of its size would fill a task.
+_KEYS_PER_TASK = 20
+
+# A large key is cut into so many slices, which are dealt over the tasks.
+_SLICES = 2**16
+
 
 def clean_with_quarantine(
     warehouse: Warehouse, bronze: DataFrame, statement: Statement
 ) -> DataFrame:
     """Replace the statement's Silver table and its quarantine, and return the quarantine.
 
-    Bronze is parsed once, into a narrow table on which everything is decided. The ``raw`` fields
-    of the dropped rows are then attached in one join.
+    Bronze is read twice: into a narrow table that yields Silver and the large keys, and with its
+    ``raw`` fields through the one shuffle in which every dropped row gets its reason.
     """
-    typed = materialize(typed_rows(bronze, statement), "typed-rows")
+    parsed = typed_rows(bronze, statement)
+    typed, found = materialize_measured(parsed, "typed-rows", rows="count(*)")
     groups = materialize(typed_groups(typed, statement), "kept-rows")
-    raw = F.struct(*map(quoted, raw_fields(bronze))).alias("raw")
+    raw = F.struct(*map(quoted, raw_fields(bronze)))
 
     def quarantine() -> DataFrame:
-        reasons = drop_reasons(typed, statement, groups.where("valid"))
-        dropped = reasons.join(bronze.select(ARRIVAL, raw, *AUDIT_COLUMNS), ARRIVAL)
-        return warehouse.table("quarantine", statement.name).stored(dropped)
+        rows = typed_rows(bronze.withColumn("raw", raw), statement, carry=["raw"])
+        marked = _with_firsts_of_large_keys(rows, typed, statement, groups.where("valid"))
+        dropped = drop_reasons(marked, statement, sorting_tasks(warehouse.spark, found["rows"]))
+        columns = (ARRIVAL, "reason", "missing_columns", "kept_seq", "raw", *AUDIT_COLUMNS)
+        return warehouse.table("quarantine", statement.name).stored(dropped.select(*columns))
 
     _, stored = together(
         warehouse.spark, lambda: replace_silver(warehouse, statement, groups), quarantine
@@ -38,26 +49,65 @@ def clean_with_quarantine(
     return stored
 
 
-def drop_reasons(typed: DataFrame, statement: Statement, kept: DataFrame) -> DataFrame:
-    """Why each of the stored typed rows that is not among the stored groups ``kept`` was dropped.
+def drop_reasons(rows: DataFrame, statement: Statement, tasks: int) -> DataFrame:
+    """The typed ``rows`` that cleaning drops, and why.
 
     ``reason`` is ``missing_value``, with the ``missing_columns``; ``repeat``, if an earlier valid
     row has the same full key; or ``short_key``, if only the narrower key of Silver was taken.
     For the last two, ``kept_seq`` names the row that Silver holds instead.
+
+    Args:
+        rows: With the first arrival of their Silver key as ``kept_seq`` and of their full key as
+            ``first_seq``, or nulls. Only rows that still lack one meet the others of that key.
     """
     valid, key = is_valid(statement), statement.dedup_key
     missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in statement.required)
-    incomplete = typed.where(f"NOT {valid}").selectExpr(
-        ARRIVAL, "'missing_value' AS reason", f"concat_ws(',', {missing}) AS missing_columns"
+    by_row = f"pmod(xxhash64({ARRIVAL}), {_SLICES})"
+    by_full_key = f"pmod(xxhash64({', '.join(FULL_KEY)}), {_SLICES})"
+    # Incomplete rows get slices of their own, below zero, so that they never claim a key.
+    sliced = rows.selectExpr(
+        "*",
+        f"if({valid}, NULL, concat_ws(',', {missing})) AS missing_columns",
+        f"""CASE WHEN NOT {valid} THEN -1 - {by_row} WHEN kept_seq IS NULL THEN 0
+                 WHEN first_seq IS NULL THEN {by_full_key} ELSE {by_row} END AS _slice""",
     )
+    rivals = [*key, "_slice"]
+    if _copies_share_key(statement):
+        copies = [*rivals, *(column for column in FULL_KEY if column not in key)]
+    else:
+        copies = [*FULL_KEY, F.expr(f"if({valid} AND first_seq IS NULL, -1, {by_row})")]
+
+    def first(known: str, among: Sequence[str | Column]) -> Column:
+        return F.coalesce(known, F.min(ARRIVAL).over(Window.partitionBy(*among)))
 
-    winners = kept.selectExpr(*key, f"{ARRIVAL} AS kept_seq", "rows")
-    rivals = lookup_join(typed.where(valid), winners, key, [ARRIVAL], key_size="rows")
-    # Joining on the arrival number, not on the full key, spreads a large group of copies.
-    firsts = summarize(typed.where(valid), FULL_KEY, first_seq=f"min({ARRIVAL})")
-    outranked = (
-        rivals.where(f"{ARRIVAL} != kept_seq")
-        .join(firsts.select("first_seq"), F.expr(f"{ARRIVAL} = first_seq"), "left")
-        .selectExpr(ARRIVAL, "if(first_seq IS NULL, 'repeat', 'short_key') AS reason", "kept_seq")
+    return (
+        sliced.repartition(tasks, *rivals)
+        .withColumn("first_seq", first("first_seq", copies))
+        .withColumn("kept_seq", F.when(F.isnull("missing_columns"), first("kept_seq", rivals)))
+        .where(f"kept_seq IS NULL OR kept_seq != {ARRIVAL}")
+        .selectExpr(
+            "* EXCEPT (_slice, first_seq)",
+            f"""CASE WHEN kept_seq IS NULL THEN 'missing_value'
+                     WHEN first_seq < {ARRIVAL} THEN 'repeat' ELSE 'short_key' END AS reason""",
+        )
     )
-    return incomplete.unionByName(outranked, allowMissingColumns=True)
+
+
+def _with_firsts_of_large_keys(
+    rows: DataFrame, typed: DataFrame, statement: Statement, kept: DataFrame
+) -> DataFrame:
+    """Add ``kept_seq`` and ``first_seq`` where the key is large. Only few keys can be."""
+    key = statement.dedup_key
+    is_large = f"rows * {_KEYS_PER_TASK} > {rows_per_task(rows.sparkSession)}"
+    winners = F.broadcast(kept.where(is_large).selectExpr(*key, f"{ARRIVAL} AS kept_seq"))
+    crowded = typed.where(is_valid(statement))
+    if _copies_share_key(statement):
+        crowded = join_null_safe(crowded, winners, key, "semi")
+    copies = summarize(crowded, FULL_KEY, first_seq=f"min({ARRIVAL})", rows="count(*)")
+    firsts = F.broadcast(copies.where(is_large).drop("rows"))
+    return join_null_safe(join_null_safe(rows, winners, key, "left"), firsts, FULL_KEY, "left")
+
+
+def _copies_share_key(statement: Statement) -> bool:
+    """Whether rows with the same full key always have the same Silver key."""
+    return set(statement.dedup_key) <= set(FULL_KEY)

@@ -134,3 +134,12 @@ def test_no_task_gathers_a_whole_agency_to_find_its_unit(spark, small_dir, expla
     plan = explain(QUERIES["agencies_without_unit"](spark, small_dir))
     steps = re.findall("Join|Aggregate|Sort|Exchange", plan.partition("bronze_revenues")[0])
     assert (steps[0], steps.count("Join"), steps[-1]) == ("Join", 1, "Exchange")
+
+
+def test_the_quarantine_shuffles_all_rows_only_once(spark, small_dir, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    QUERIES["silver_quarantine"](spark, small_dir)
+    quarantines = [plan for plan in written_plans if "missing_value" in plan]
+    # The second shuffle only counts the copies within large keys.
+    assert [plan.count("- Exchange") for plan in quarantines] == [2, 2, 2]
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", "".join(quarantines))

@@ -1,8 +1,12 @@
 """Checks, and what the gates and quarantines store. The rows are made up."""
 
+from dataclasses import replace
+from random import Random
+
 import pytest
 
 from ledgerspark.errors import ChecksFailedError
+from ledgerspark.operators.joins import ROWS_PER_TASK_SETTING
 from ledgerspark.quality.checks import (
     Check,
     check_results,
@@ -13,7 +17,7 @@ from ledgerspark.quality.checks import (
 from ledgerspark.quality.loads import publish_loads
 from ledgerspark.quality.quarantine import clean_with_quarantine
 from ledgerspark.quality.rules import read_suites
-from ledgerspark.statements import OUTLAYS
+from ledgerspark.statements import FULL_KEY, OUTLAYS, TYPED_COLUMNS
 from tests import made_up
 from tests.compare import rows_of
 
@@ -112,3 +116,30 @@ def test_every_row_is_in_silver_or_in_quarantine(spark, warehouse):
         ("2", "short_key", None, 2),
         ("3", "repeat", None, 2),
     ]
+
+
+@pytest.mark.parametrize("key", [("line",), FULL_KEY, ("line", "amount")])
+def test_keys_of_any_size_get_the_same_reasons(spark, warehouse, configure, key):
+    configure(ROWS_PER_TASK_SETTING, 200)
+    choices = (
+        ["2024-01-31"] * 6 + ["2024-02-29", None],
+        ["2024"],
+        ["Cost"] * 6 + ["Fees", None],
+        ["Rent", None] * 10 + list("abcdef"),
+        ["1"] * 6 + ["2", None],
+    )
+    random = Random(1)
+    rows = [tuple(map(random.choice, choices)) for _ in range(200)]
+    kept, firsts, expected = {}, {}, []
+    for seq, row in enumerate(rows, start=1):
+        values = dict(zip(TYPED_COLUMNS, row))
+        if missing := [name for name in OUTLAYS.required if values[name] is None]:
+            expected.append((seq, "missing_value", ",".join(missing), None))
+            continue
+        reason = "repeat" if firsts.setdefault(row[:4], seq) < seq else "short_key"
+        if (winner := kept.setdefault(tuple(map(values.get, key)), seq)) < seq:
+            expected.append((seq, reason, None, winner))
+
+    bronze = spark.createDataFrame(made_up.bronze(OUTLAYS, rows))
+    dropped = clean_with_quarantine(warehouse, bronze, replace(OUTLAYS, dedup_key=key))
+    assert rows_of(dropped, "arrival_seq", "reason", "missing_columns", "kept_seq") == expected
